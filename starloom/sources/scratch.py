@@ -1,0 +1,68 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from typing import Any, Self
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from starloom.errors import ConfigurationError
+from starloom.sources.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach.
+
+    Only a session that runs on one machine and names no such folder gets a temporary one.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses, grouped by Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/starloom/{application}/{label}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """A private folder of written intermediate results.
+
+    Writing a result cuts its lineage, lets several steps share it and tells Spark its true size.
+    Used in a ``with`` block, the folder is removed at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        Files(self._spark, self._folder).remove(self._folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read back."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like ``keep``, and compute one aggregate of the rows in the same pass."""
+        observation = Observation()
+        kept = self.keep(rows.observe(observation, measure.alias("measure")))
+        return kept, observation.get["measure"]
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` for a result that is handed on lazily, so that its files have to stay."""
+    return Scratch(rows.sparkSession).keep(rows)
