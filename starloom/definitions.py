@@ -19,6 +19,7 @@ FREELY_NUMBERED = {
     "dim_intraday_versions": ("ip_dim_id",),
     "dim_late_rows_repair": ("ip_dim_id",),
     "account_dim_key_assignment": ("ac_ar_dim_id",),
+    "numbered_resource_versions": ("rsc_dim_id",),
     "fact_balance_load": ("cst_dim_id", "ccy_dim_id", "pd_dim_id", "ou_dim_id"),
 }
 

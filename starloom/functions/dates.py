@@ -55,7 +55,16 @@ def arrived_late() -> Column:
 
 def date_array(dates: Sequence[date]) -> Column:
     """A list of load dates as one constant."""
-    return F.lit([day.isoformat() for day in dates]).cast("array<date>")
+    return F.expr(f"CAST(array({_date_literals(dates)}) AS array<date>)")
+
+
+def is_on_dates(dates: Sequence[date]) -> Column:
+    """Whether ``snap_dt`` is one of ``dates``, in a form that reaches the scan."""
+    return F.expr(f"snap_dt IN ({_date_literals(dates)})") if dates else F.lit(False)
+
+
+def _date_literals(dates: Sequence[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
 
 
 def date_position(day: Column, dates: Sequence[date]) -> Column:

@@ -13,7 +13,7 @@ from starloom.plans.audits.snapshots import (
     snapshot_churn,
     source_key_gate,
 )
-from starloom.plans.daily_run import warehouse_daily_run
+from starloom.plans.daily_run import dim_reject_report, warehouse_daily_run
 from starloom.plans.dimensions.account_versions import (
     account_dim_close_versions,
     account_dim_key_assignment,
@@ -141,6 +141,7 @@ _JOBS = (
     fact_report_date_reload,
     fact_missing_key_repair,
     warehouse_daily_run,
+    dim_reject_report,
     runlog_launch_append,
     runlog_status_upsert,
     runlog_batch_done,

@@ -18,6 +18,7 @@ from starloom.errors import UnknownJob
 from starloom.functions.dates import date_key_of
 from starloom.functions.run_status import (
     FAILED,
+    FAILED_STATUSES,
     FINISHED_STATUSES,
     LAUNCH,
     POLL,
@@ -26,10 +27,11 @@ from starloom.functions.run_status import (
 )
 from starloom.operators.snapshots import union_all
 from starloom.plans.dimensions import specs
-from starloom.plans.dimensions.loader import catch_up, dimension_table, load_date
+from starloom.plans.dimensions.loader import catch_up, dimension_table, load_date, rejected_rows
 from starloom.plans.facts.balance import FACT_DIMENSIONS, fact_table, load_fact
 from starloom.plans.runlog.log import apply_observations, log_table
 from starloom.sources.catalog import ParquetSources, Sources
+from starloom.sources.scratch import materialize
 from starloom.sources.sinks import REPORT_DATE, report_dates
 from starloom.sources.warehouse import Warehouse
 
@@ -60,8 +62,14 @@ class RunReport:
         """Whether every job is over, however it ended."""
         return all(status in FINISHED_STATUSES for status in self.statuses.values())
 
+    @property
+    def failed(self) -> bool:
+        """Whether any job has failed."""
+        return any(status in FAILED_STATUSES for status in self.statuses.values())
+
     @property
     def succeeded(self) -> bool:
+        """Whether every job has succeeded."""
         return all(status == SUCCEEDED for status in self.statuses.values())
 
 
@@ -70,9 +78,11 @@ def run_day(
     sources: Sources,
     day: date,
     job_names: Sequence[str] = DAILY_JOBS,
+    *,
+    again: bool = False,
     stop_before_fact: bool = False,
 ) -> RunReport:
-    """Run the named jobs for ``day``, except those that the log shows as succeeded.
+    """Run the named jobs for ``day``. Those that the log shows as succeeded run only ``again``.
 
     A job that fails is logged as such and holds back only the fact, if the fact reads its table.
     """
@@ -81,7 +91,7 @@ def run_day(
         raise UnknownJob(f"unknown jobs {unknown}; the daily jobs are {list(DAILY_JOBS)}")
 
     statuses = dict(run_report(warehouse, day, job_names).statuses)
-    due = [name for name, status in statuses.items() if status != SUCCEEDED]
+    due = [name for name, status in statuses.items() if again or status != SUCCEEDED]
     statuses |= _run_logged(warehouse, sources, day, [name for name in due if name != FACT_JOB])
 
     needed = [name for name in statuses if DIMENSION_JOBS.get(name) in FACT_DIMENSIONS]
@@ -188,3 +198,20 @@ def warehouse_daily_run(
     run_day(warehouse, sources, day, stop_before_fact=True)
     run_day(warehouse, sources, day)
     return day_summary(warehouse, day)
+
+
+def dim_reject_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count what each dimension job would set aside, by date and reason, without loading."""
+    sources = ParquetSources(spark, source_dir)
+
+    def rejects(job: str, dimension: specs.Dimension) -> DataFrame:
+        candidates = dimension.candidates(sources, sources.dates(dimension.source))
+        refused = candidates.select(dimension.key, "snap_dt", "reason").dropna()
+        rows = rejected_rows(dimension, sources.table(dimension.source), materialize(refused))
+        key = F.col(dimension.source_key).alias("key")
+        return rows.select(F.lit(job).alias("job_nm"), "snap_dt", "reason", key)
+
+    rejected = union_all(rejects(job, dimension) for job, dimension in DIMENSION_JOBS.items())
+    return rejected.groupBy("job_nm", "snap_dt", "reason").agg(
+        F.count("*").alias("rejected_rows"), F.count_distinct("key").alias("rejected_keys")
+    )

@@ -147,22 +147,26 @@ def _stage(
 
     with Scratch(warehouse.spark) as scratch:
         candidates = scratch.keep(dimension.candidates(sources, dates))
-        rejects = _rejected_rows(dimension, sources.snapshots(dimension.source, dates), candidates)
+        rejects = rejected_rows(dimension, sources.snapshots(dimension.source, dates), candidates)
         rejects_table(warehouse, dimension).replace_partitions(rejects, dates)
-
-        delta = dimension.delta(candidates, base.read([OPEN_END]))
-        last_key = F.lit(last_surrogate_key(base))
-        if dimension.surrogate_key:
-            identity = [dimension.key, "eff_dt"]
-            delta = surrogate_keys(delta, dimension.surrogate_key, identity, last_surrogate_key(base))
-            last_key = F.greatest(F.max(dimension.surrogate_key), last_key)
         staged = Observation()
-        delta = delta.observe(staged, F.count("*").alias("rows"), last_key.alias("last_key"))
+        delta = _numbered(dimension, dimension.delta(candidates, base.read([OPEN_END])), base, staged)
         staging = stage_overwrite(staging_table(warehouse, dimension), delta)
     return StagedLoad(dimension, base, staging, max(dates), **staged.get)
 
 
-def _rejected_rows(dimension: Dimension, delivered: DataFrame, candidates: DataFrame) -> DataFrame:
+def _numbered(dimension: Dimension, delta: DataFrame, base: Table, staged: Observation) -> DataFrame:
+    """The delta with its surrogate keys; writing it tells ``staged`` its size and its last key."""
+    column, used = dimension.surrogate_key, last_surrogate_key(base)
+    last_key = F.lit(used)
+    if column:
+        delta = surrogate_keys(delta, column, [dimension.key, "eff_dt"], above=used)
+        last_key = F.greatest(F.max(column), last_key)
+    return delta.observe(staged, F.count("*").alias("rows"), last_key.alias("last_key"))
+
+
+def rejected_rows(dimension: Dimension, delivered: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The source rows whose key is null or whose candidate was refused, each with the reason."""
     key = dimension.source_key
     has_reason = F.col("reason").isNotNull()
     refused = candidates.where(has_reason).select(dimension.key, "snap_dt", "reason")

@@ -38,6 +38,6 @@ SELECT
     job_nm, etl_dt, 1 AS status_code, 'SUCCEEDED' AS status,
     count(*) FILTER (eff_dt = etl_dt) AS rows_added,
     count(*) FILTER (end_dt = etl_dt) AS rows_closed,
-    count(eff_dt) AS rows_total
+    count(*) FILTER (eff_dt <= etl_dt) AS rows_total
 FROM jobs LEFT JOIN stored USING (job_nm)
 GROUP BY job_nm, etl_dt

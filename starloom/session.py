@@ -9,7 +9,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # A daily run has far more distinct stages than the 100 whose compiled code is kept by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

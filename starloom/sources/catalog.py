@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.dates import DEFAULT_LOAD_DATE
+from starloom.functions.dates import DEFAULT_LOAD_DATE, is_on_dates
 from starloom.sources.files import Files
 from starloom.sources.schemas import SOURCE_SCHEMAS, check_schema
 
@@ -27,7 +26,7 @@ class Sources(ABC):
 
     def snapshots(self, name: str, dates: Sequence[date]) -> DataFrame:
         """The rows of a daily table for the given business dates."""
-        return self.table(name).where(F.col("snap_dt").isin(list(dates)))
+        return self.table(name).where(is_on_dates(dates))
 
     def dates(self, name: str) -> list[date]:
         """The business dates that a daily table holds, ascending."""

@@ -1,12 +1,14 @@
 """Tables in a SQL database, read and written by the executors over JDBC."""
 
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,14 @@ _HEX_PREFIXES = 16**3
 _WRITE_ATTEMPTS = 3
 # The SQL state with which the embedded database confirms that it was dropped.
 _DROPPED = "08006"
+# The embedded database reads these as it starts. It is to write no log file, and to let writers
+# take turns on a table, which is faster than a lock for every inserted row.
+_EMBEDDED_STARTUP = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+}
+_SYSTEM_PROPERTIES_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -65,7 +75,7 @@ class Database:
 
     def transact(self, *statements: str) -> list[int]:
         """Run statements as one transaction, and return how many rows each one changed."""
-        with closing(self._connect(self.url)) as connection:
+        with closing(self.connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as statement:
@@ -76,11 +86,12 @@ class Database:
                 raise
         return changed
 
-    def _connect(self, url: str):
+    def connect(self, url: str | None = None) -> JavaObject:
+        """A JDBC connection for statements, which the caller has to close."""
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        return self.spark._jvm.java.sql.DriverManager.getConnection(url, properties)
+        return self.spark._jvm.java.sql.DriverManager.getConnection(url or self.url, properties)
 
 
 def table_name(name: str) -> str:
@@ -199,18 +210,30 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             "executors in other processes cannot see an embedded database; "
             f"name a shared one in {SETTINGS_PREFIX}url"
         )
-    system = spark._jvm.java.lang.System
-    if system.getProperty("derby.stream.error.file") is None:
-        # Otherwise the database writes a log file into the working directory.
-        system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:starloom_{uuid.uuid4().hex}"
     database = Database(spark, url)
-    database._connect(f"{url};create=true").close()
+    with _system_defaults(spark, _EMBEDDED_STARTUP):
+        database.connect(f"{url};create=true").close()
     try:
         yield database
     finally:
         try:
-            database._connect(f"{url};drop=true")
+            database.connect(f"{url};drop=true")
         except Py4JJavaError as signal:
             if signal.java_exception.getSQLState() != _DROPPED:
                 raise
+
+
+@contextmanager
+def _system_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give values to those JVM properties that have none, for the length of the block."""
+    system = spark._jvm.java.lang.System
+    with _SYSTEM_PROPERTIES_LOCK:
+        unset = [name for name in defaults if system.getProperty(name) is None]
+        for name in unset:
+            system.setProperty(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                system.clearProperty(name)

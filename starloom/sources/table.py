@@ -17,7 +17,6 @@ from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.errors import ConcurrentChange, SchemaMismatch
@@ -91,8 +90,8 @@ class Table:
         """The rows of this version: all, or those with the given values of the partition column."""
         folders = list(filter(self._holds_any(partitions), self.folders))
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            # The limit shows the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return (
             self.spark.read.schema(
                 StructType([*self.schema, StructField(_WRITE_COLUMN, StringType())])

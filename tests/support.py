@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.definitions import FREELY_NUMBERED, definition
+from starloom.sources.catalog import FrameSources, Sources
 from starloom.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -37,6 +38,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def sources_of(spark: SparkSession, **tables: Iterable[Sequence]) -> Sources:
+    """A full set of source tables in memory. Those that are not given are empty."""
+    return FrameSources(
+        {name: frame(spark, schema, tables.get(name, [])) for name, schema in SOURCE_SCHEMAS.items()}
+    )
+
+
 def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write a full set of source tables. Those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -55,6 +63,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action on ``result``, the one that was run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -86,9 +99,9 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_as_defined(result: DataFrame, name: str, folder: str) -> None:
+def assert_as_defined(result: pa.Table, name: str, folder: str) -> None:
     """``result`` has the columns, types and rows that the SQL definition gives on ``folder``."""
-    actual = result.drop(*FREELY_NUMBERED.get(name, ())).toArrow()
+    actual = result.drop_columns(list(FREELY_NUMBERED.get(name, ())))
     with duck(folder) as connection:
         expected = connection.sql(definition(name)).to_arrow_table()
     found, wanted = ([(f.name, str(f.type)) for f in t.schema] for t in (actual, expected))
