@@ -20,7 +20,7 @@ from starloom.operators.validity import (
     filter_open,
     filter_relation_type,
 )
-from starloom.plans.accounts import ACCOUNT_DAY, account_links
+from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, account_links
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.schemas import SNAPSHOT_COLUMNS
 
@@ -90,7 +90,7 @@ def account_products(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = ParquetSources(spark, source_dir)
     links = account_links(sources, sources.dates("ar"), LinkType.MAIN_PRODUCT)
     products = _entities(sources, "pd", "obj_id", pd_code="unq_id_in_src_stm")
-    return join_bridge(_accounts(sources), links, products, "ar_id", "obj_id")
+    return join_bridge(_accounts(sources), links, products, ACCOUNT_LINK_ENDS)
 
 
 def account_parties(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,4 +99,4 @@ def account_parties(spark: SparkSession, source_dir: str) -> DataFrame:
     links = account_links(sources, sources.dates("ar"), *_PARTY_LINKS)
     customers = _entities(sources, "cst", "obj_id", cst_code="unq_id_in_src_stm")
     units = _entities(sources, "ou", "obj_id", ou_code="ou_code")
-    return join_multi_role(_accounts(sources), links, [customers, units], "ar_id", "obj_id")
+    return join_multi_role(_accounts(sources), links, [customers, units], ACCOUNT_LINK_ENDS)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.skew import HotKeys, join_skewed
+from starloom.operators.skew import HotKeys, join_skewed, never_broadcast
 from starloom.operators.validity import valid_on_dates
 
 
@@ -27,31 +27,37 @@ def join_as_of(
     left: DataFrame, versions: DataFrame, on: Sequence[str], dates: Sequence[date]
 ) -> DataFrame:
     """Look up the versions that are valid on each row's ``snap_dt``, which is one of ``dates``."""
-    return join_lookup(left, valid_on_dates(versions, dates), [*on, "snap_dt"])
+    return join_lookup(left, never_broadcast(valid_on_dates(versions, dates)), [*on, "snap_dt"])
 
 
 def join_bridge(
-    left: DataFrame, links: DataFrame, target: DataFrame, source_id: str, target_id: str
+    left: DataFrame,
+    links: DataFrame,
+    target: DataFrame,
+    ends: tuple[str, str],
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """Follow each row's links to the rows of ``target`` that they point to on the same date.
 
-    ``links`` has ``source_id``, ``target_id`` and ``snap_dt``, as from ``valid_on_dates``.
-    A row without a link, or with a link that leads nowhere, stays with nulls.
+    ``links`` is dated as by ``valid_on_dates``. ``ends`` names the column that it shares with
+    ``left`` and the one that it shares with ``target``. A row without a link, or with a link that
+    leads nowhere, stays with nulls.
     """
-    return join_multi_role(left, links, [target], source_id, target_id)
+    return join_multi_role(left, links, [target], ends, measured_on)
 
 
 def join_multi_role(
     left: DataFrame,
     links: DataFrame,
     targets: Sequence[DataFrame],
-    source_id: str,
-    target_id: str,
+    ends: tuple[str, str],
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """``join_bridge`` for links whose far end is tried against several kinds of entity.
 
     The links are resolved first, so the wider rows of ``left`` take part in one join only.
     """
-    links = links.select(source_id, target_id, "snap_dt")
-    resolved = HotKeys.find(links, [target_id, "snap_dt"]).join(links, targets, "left")
-    return left.join(resolved.drop(target_id), [source_id, "snap_dt"], "left")
+    near, far = ends
+    links = links.select(near, far, "snap_dt")
+    resolved = HotKeys.find(links, [far, "snap_dt"]).join(links, targets, "left").drop(far)
+    return join_skewed(left, never_broadcast(resolved), [near, "snap_dt"], "left", measured_on)

@@ -15,15 +15,18 @@ from pyspark.sql.types import StructType
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SLICE_SETTING = "spark.starloom.skew.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 250_000
+DEFAULT_ROWS_PER_SLICE = 50_000
 # A lookup table is sent to every executor only if it measures no more than this.
 BROADCAST_BYTES_SETTING = "spark.starloom.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_SLICE = 100
-_LEAST_BYTES_PER_ROW = 8
+# An input is not even sampled if it is no larger than one slice of rows of this size.
+_USUAL_ROW_BYTES = 64
 # Keys beyond these are joined unsplit; each of them holds less than 1/2048 of the rows.
 _MOST_HOT_KEYS = 2048
+# More slices than a cluster has tasks would only add copies of the right side.
+_MOST_SLICES = 65_536
 _SALT = "_salt"
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -43,7 +46,7 @@ class HotKeys:
         """Measure the keys of ``rows``. Null counts as a key, since nulls share a task as well."""
         keys = rows.select(*on)
         limit = _setting(rows, ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE)
-        if _estimated_bytes(keys) < limit * _LEAST_BYTES_PER_ROW:
+        if _estimated_bytes(keys) < limit * _USUAL_ROW_BYTES:
             return cls(keys.schema, {})
         fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / limit)
         frequent = (
@@ -54,7 +57,10 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(_MOST_HOT_KEYS)
         )
-        slices = {digest: math.ceil(count / (limit * fraction)) for digest, count in frequent}
+        slices = {
+            digest: min(math.ceil(count / (limit * fraction)), _MOST_SLICES)
+            for digest, count in frequent
+        }
         return cls(keys.schema, slices)
 
     def join(self, left: DataFrame, rights: Sequence[DataFrame], how: str) -> DataFrame:
@@ -77,7 +83,9 @@ class HotKeys:
     def _slice_count(self) -> Column:
         digest = F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in self.key))
         entries = ", ".join(f"{key}L, {count}L" for key, count in self.slices.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), digest), F.lit(1))
+        # A map is searched from end to end, so a hashed test keeps ordinary keys away from it.
+        is_hot = digest.isin(list(self.slices))
+        return F.when(is_hot, F.element_at(F.expr(f"map({entries})"), digest)).otherwise(1)
 
 
 def join_skewed(
@@ -106,6 +114,14 @@ def join_small(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -
     return join_skewed(left, right, on, how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle ``rows``, however small Spark takes them to be.
+
+    Spark estimates from the size of the files and misses that rows were repeated for each date.
+    """
+    return rows.hint("merge")
+
+
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 

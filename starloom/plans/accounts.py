@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.link_types import LinkType, is_of_type
-from starloom.operators.skew import join_skewed
+from starloom.operators.skew import join_skewed, never_broadcast
 from starloom.operators.validity import filter_relation_type, valid_on_dates
 from starloom.sources.catalog import Sources
 
 ACCOUNT_DAY = ["ar_id", "snap_dt"]
+ACCOUNT_LINK_ENDS = ("ar_id", "obj_id")
 
 # What an account's links point to, by the column in which jobs report it.
 ROLES = {
@@ -55,7 +56,7 @@ def main_links(sources: Sources, dates: Sequence[date], *roles: str) -> DataFram
 
     Choosing one end is what keeps a joint or doubly linked account from being counted twice.
     """
-    links = account_links(sources, dates, *(ROLES[role] for role in roles))
+    links = never_broadcast(account_links(sources, dates, *(ROLES[role] for role in roles)))
     return links.groupBy(*ACCOUNT_DAY).agg(
         *(F.min(F.when(is_of_type(ROLES[role]), F.col("obj_id"))).alias(role) for role in roles)
     )
@@ -63,11 +64,12 @@ def main_links(sources: Sources, dates: Sequence[date], *roles: str) -> DataFram
 
 def product_sets(sources: Sources, dates: Sequence[date]) -> DataFrame:
     """Per account and date, its distinct main products: usually one, at most the product range."""
-    products = linked(sources, dates, "pd_id")
+    products = never_broadcast(linked(sources, dates, "pd_id"))
     return products.groupBy(*ACCOUNT_DAY).agg(F.collect_set("pd_id").alias("pd_ids"))
 
 
 def per_holder(sources: Sources, dates: Sequence[date], accounts: DataFrame) -> DataFrame:
     """Rows about an account on a date, once for each of its distinct holders (``cst_id``)."""
-    holders = linked(sources, dates, "cst_id")
-    return join_skewed(holders.distinct(), accounts, ACCOUNT_DAY, "inner", measured_on=holders)
+    links = linked(sources, dates, "cst_id")
+    holders = never_broadcast(links.distinct())
+    return join_skewed(holders, accounts, ACCOUNT_DAY, "inner", measured_on=links)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import DEFAULT_LOAD_DATE
 from starloom.operators.joins import join_lookup
 from starloom.operators.scd2 import close_at
-from starloom.operators.skew import join_skewed
+from starloom.operators.skew import join_skewed, never_broadcast
 from starloom.operators.surrogate_keys import free_range_start, require_unique, surrogate_keys
 from starloom.operators.validity import stamp_validity, valid_on_dates
 from starloom.sources.catalog import ParquetSources, Sources
@@ -38,7 +38,7 @@ def with_account_key(
     number_day = ["ac_nbr", "snap_dt"]
     valid = valid_on_dates(versions, dates)
     keys = valid.groupBy(*number_day).agg(F.max(ACCOUNT_KEY).alias("acg_ar_dim_id"))
-    return join_skewed(accounts, keys, number_day, "left", measured_on)
+    return join_skewed(accounts, never_broadcast(keys), number_day, "left", measured_on)
 
 
 def stored_account_dimension(warehouse: Warehouse, sources: Sources) -> Table:
@@ -117,7 +117,7 @@ def account_version_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        asked.join(found, number_day, "left")
+        asked.join(never_broadcast(found), number_day, "left")
         .join(known, "ac_nbr", "left")
         .select(
             *number_day,

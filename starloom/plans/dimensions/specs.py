@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import OPEN_END, parse_date
 from starloom.functions.link_types import LinkType
 from starloom.operators.scd2 import scd2_delta, scd2_track_validity
-from starloom.operators.skew import join_small
+from starloom.operators.skew import join_small, never_broadcast
 from starloom.operators.snapshots import project_rename, screen
 from starloom.plans.accounts import party_links
 from starloom.sources.catalog import Sources
@@ -126,7 +126,8 @@ def _customers(
     )
     named = _screened(sources, "ip", dates, "cst_id", {"cst_nm": "ip_nm"}, CONFLICTING_NAMES)
     profiles = _screened(sources, "cst", dates, "cst_id", profile, CONFLICTING_ROWS)
-    customers = profiles.join(named.join(placed, customer_day, "left"), customer_day, "left")
+    parties = named.join(never_broadcast(placed), customer_day, "left")
+    customers = profiles.join(parties, customer_day, "left")
     return _with_reason(customers, CONFLICTING_ROWS, CONFLICTING_NAMES, CONFLICTING_UNITS)
 
 

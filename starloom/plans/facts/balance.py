@@ -20,7 +20,7 @@ from starloom.operators.joins import join_as_of, join_bridge, join_lookup, join_
 from starloom.operators.skew import join_skewed, join_small
 from starloom.operators.snapshots import project_rename
 from starloom.operators.validity import valid_on_dates
-from starloom.plans.accounts import ACCOUNT_DAY, account_links, main_links
+from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, account_links, main_links
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, account_numbers
 from starloom.plans.dimensions.loader import catch_up, dimension_table, loaded_through
 from starloom.plans.dimensions.specs import CURRENCY, CUSTOMER, ORG_UNIT, PRODUCT, Dimension
@@ -92,8 +92,8 @@ def _account_keys(
     ]
     product_links = account_links(sources, dates, LinkType.MAIN_PRODUCT)
     party_links = account_links(sources, dates, LinkType.HOLDER, LinkType.BOOKING_UNIT)
-    keys = join_bridge(keys, product_links, products, "ar_id", "obj_id")
-    return join_multi_role(keys, party_links, parties, "ar_id", "obj_id")
+    keys = join_bridge(keys, product_links, products, ACCOUNT_LINK_ENDS, measured_on=accounts)
+    return join_multi_role(keys, party_links, parties, ACCOUNT_LINK_ENDS, measured_on=accounts)
 
 
 def load_fact(

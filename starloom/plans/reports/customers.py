@@ -10,6 +10,7 @@ from starloom.functions.amounts import total
 from starloom.functions.dates import DEFAULT_LOAD_DATE, previous_load_date
 from starloom.functions.link_types import LinkType
 from starloom.operators.scd2 import with_previous
+from starloom.operators.skew import never_broadcast
 from starloom.operators.snapshots import latest_per_key
 from starloom.plans.accounts import (
     ACCOUNT_DAY,
@@ -37,7 +38,7 @@ def customer_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
     holders = linked(sources, dates, "cst_id").distinct().groupBy(*ACCOUNT_DAY).count()
     accounts = (
         account_balances(sources.table("ar_tvr_smy"))
-        .join(holders, ACCOUNT_DAY)
+        .join(never_broadcast(holders), ACCOUNT_DAY)
         .join(product_sets(sources, dates), ACCOUNT_DAY, "left")
         .select(
             *ACCOUNT_DAY,
@@ -80,7 +81,7 @@ def top_customers_per_unit(
         per_holder(sources, dates, account_balances(sources.table("ar_tvr_smy")))
         .groupBy("cst_id", "snap_dt")
         .agg(total("balance_lcy").alias("balance_lcy"))
-        .join(primary_units(sources, dates), ["cst_id", "snap_dt"])
+        .join(never_broadcast(primary_units(sources, dates)), ["cst_id", "snap_dt"])
     )
     largest_first = [F.desc("balance_lcy"), F.asc("cst_id")]
     heat = Window.partitionBy("snap_dt", "ou_id", "heat")

@@ -43,8 +43,5 @@ class Files:
     def rename(self, source: str, target: str) -> bool:
         return self._system.rename(self._path(source), self._path(target))
 
-    def remove(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
-
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

@@ -7,7 +7,6 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starloom.errors import ConfigurationError
-from starloom.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,7 +36,8 @@ class Scratch:
     """A private folder of written intermediate results.
 
     Writing a result cuts its lineage, lets several steps share it and tells Spark its true size.
-    Used in a ``with`` block, the folder is removed at the end of the block.
+    Used in a ``with`` block, it removes its folder at the end. It made that folder itself, under
+    a fresh name, and nothing else in the library deletes files.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -48,7 +48,8 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        Files(self._spark, self._folder).remove(self._folder)
+        own = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""

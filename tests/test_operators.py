@@ -184,9 +184,9 @@ def edges():
     chain = [(n, n + 1) for n in range(70)]
     ring_with_tail = [(100, 101), (101, 102), (102, 100), (103, 100), (104, 104)]
     forks_in_a_row = [(n, n + step) for n in range(200, 220) for step in (1, 2)]
-    long_way_round = [(300, 0), (300, 301), (301, 302), (301, 303), (302, 70), (302, 303)]
+    detours = [(300, 0), (300, 301), (301, 302), (301, 303), (302, 70), (302, 303)]
     tangle = [(chance.randrange(400, 440), chance.randrange(400, 440)) for _ in range(45)]
-    return [*chain, *ring_with_tail, *forks_in_a_row, *long_way_round, *tangle, *tangle[:5]]
+    return [*chain, *ring_with_tail, *forks_in_a_row, *detours, *tangle, *tangle[:5]]
 
 
 def distances_from(start, edges):
