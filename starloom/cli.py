@@ -7,11 +7,20 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starloom.errors import ConfigurationError, StarloomError
+from starloom.functions.dates import arrived_late
 from starloom.jobs import JOBS
-from starloom.plans.daily_run import DAILY_JOBS, RunReport, backfill, run_day, run_report
-from starloom.plans.dimensions.recovery import roll_back
+from starloom.plans.daily_run import (
+    DAILY_JOBS,
+    DIMENSION_JOBS,
+    RunReport,
+    backfill,
+    run_day,
+    run_report,
+)
+from starloom.plans.dimensions.recovery import repair_late_rows, roll_back
 from starloom.plans.facts.balance import load_fact
 from starloom.session import build_session
 from starloom.sources.catalog import ParquetSources, Sources
@@ -25,6 +34,8 @@ EXIT_UNFINISHED = 3
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+_DIMENSIONS = {dimension.name: dimension for dimension in DIMENSION_JOBS.values()}
+
 
 def _sources(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
     if arguments.sources:
@@ -72,6 +83,21 @@ def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
     roll_back(Warehouse(spark, arguments.warehouse), arguments.dimension, arguments.date)
 
 
+def _repair_late(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Work into a dimension the late rows of its source that have arrived since a date."""
+    dimension, sources = _DIMENSIONS[arguments.dimension], _sources(spark, arguments)
+    since = F.col("ld_ts").cast("date") >= arguments.date
+    late_rows = sources.table(dimension.source).where(arrived_late() & since)
+    repair_late_rows(Warehouse(spark, arguments.warehouse), dimension, sources, late_rows)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge a stored table's small files, and list the folders that it no longer reads."""
+    table = Warehouse(spark, arguments.warehouse).open(arguments.table).compact()
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run any listed job over a folder of sources, and show or save its result."""
     job = JOBS[arguments.name]
@@ -92,9 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs.")
 
-    def warehouse_command(name: str, run: Command, reads_sources: bool) -> argparse.ArgumentParser:
+    def add_command(name: str, run: Command) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        return command
+
+    def warehouse_command(name: str, run: Command, reads_sources: bool) -> argparse.ArgumentParser:
+        command = add_command(name, run)
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         command.add_argument("--date", required=True, type=date.fromisoformat)
         if reads_sources:
@@ -110,9 +140,14 @@ def _parser() -> argparse.ArgumentParser:
     reload_fact = warehouse_command("reload-fact", _reload_fact, reads_sources=True)
     reload_fact.add_argument("--through", type=date.fromisoformat)
     warehouse_command("roll-back", _roll_back, reads_sources=False).add_argument("dimension")
+    repair_late = warehouse_command("repair-late", _repair_late, reads_sources=True)
+    repair_late.add_argument("dimension", choices=_DIMENSIONS)
+
+    compact = add_command("compact", _compact)
+    compact.add_argument("table")
+    compact.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
-    job = commands.add_parser("job", help=_job.__doc__, description=_job.__doc__)
-    job.set_defaults(run=_job)
+    job = add_command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("--sources", required=True, help="folder of source tables")
     job.add_argument("--warehouse", help="where to keep the tables that the job stores")

@@ -1,7 +1,8 @@
-"""Independent loads side by side in one Spark session, so that small ones fill idle executors."""
+"""Independent steps side by side in one Spark session, so that small ones fill idle executors."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,3 +34,12 @@ def run_together(
     errors = [error for ended in as_they_finish(spark, work, items) for error in ended.values()]
     for error in filter(None, errors):
         raise error
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Do ``work`` alongside the block, which ends only when the work has, and fails if it does."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(work))
+        yield
+        outcome.result()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 OPEN_END = date(9999, 12, 31)
 # The business date that single-date jobs use when they are given none.
 DEFAULT_LOAD_DATE = date(2022, 9, 30)
+ISO_LAYOUT = "yyyy-MM-dd"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -24,7 +25,7 @@ _DATE_FIELDS = {
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def parse_date(text: Column, layout: str = "yyyy-MM-dd") -> Column:
+def parse_date(text: Column, layout: str = ISO_LAYOUT) -> Column:
     """Read a real date written exactly in ``layout``, and give null for any other text.
 
     ``layout`` holds ``yyyy``, ``MM`` and ``dd`` once each; its other characters stand for
@@ -34,7 +35,9 @@ def parse_date(text: Column, layout: str = "yyyy-MM-dd") -> Column:
     if sorted(pieces[1::2]) != sorted(_DATE_FIELDS):
         raise ValueError(f"date layout {layout!r} must hold yyyy, MM and dd once each")
     pattern = r"\A" + "".join(_DATE_FIELDS.get(p, re.escape(p)) for p in pieces) + r"\z"
-    iso_text = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    iso_text = text
+    if layout != ISO_LAYOUT:
+        iso_text = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
     return F.when(text.rlike(pattern), iso_text.try_cast("date"))
 
 

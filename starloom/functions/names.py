@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 _ACCENTED_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 # Letters with a stroke, which Unicode does not take apart.
 _STROKED_LETTERS = {"đ": "d", "ł": "l", "ø": "o"}
-# In a shorter word, one different letter more often makes another name than a slip.
-LEAST_LETTERS_FOR_TYPO = 5
+# In a word of fewer than five letters, one different letter usually makes another name.
+_LONG_WORD = r"^\p{L}{5,}$"
 
 
 @cache
 def _plain_letters() -> dict[str, str]:
-    letters = (chr(point) for block in _ACCENTED_BLOCKS for point in block)
+    letters = filter(str.islower, (chr(point) for block in _ACCENTED_BLOCKS for point in block))
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
-    accented = {letter: base for letter, base in bases.items() if letter.islower() and base != letter}
-    return accented | _STROKED_LETTERS
+    return {letter: base for letter, base in bases.items() if base != letter} | _STROKED_LETTERS
 
 
 def name_words(name: Column) -> Column:
@@ -51,7 +50,7 @@ def typo_keys(words: Column) -> Column:
         return (so_far + digest(word)).cast("decimal(30,0)")
 
     def variants(whole: Column) -> Column:
-        varied = F.filter(words, lambda word: word.rlike(rf"^\p{{L}}{{{LEAST_LETTERS_FOR_TYPO},}}$"))
+        varied = F.filter(words, lambda word: word.rlike(_LONG_WORD))
         offsets = F.array_append(F.flatten(F.transform(varied, changes)), F.lit(0))
         return F.array_distinct(F.transform(offsets, lambda offset: F.xxhash64(whole + offset)))
 

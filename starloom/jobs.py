@@ -6,6 +6,7 @@ from starloom.plans.audits.integrity import (
     link_type_validity_counts,
     reference_orphan_audit,
 )
+from starloom.plans.audits.rejects import dim_reject_report
 from starloom.plans.audits.snapshots import (
     customer_fingerprints,
     customer_lifetime_dates,
@@ -13,7 +14,7 @@ from starloom.plans.audits.snapshots import (
     snapshot_churn,
     source_key_gate,
 )
-from starloom.plans.daily_run import dim_reject_report, warehouse_daily_run
+from starloom.plans.daily_run import warehouse_daily_run
 from starloom.plans.dimensions.account_versions import (
     account_dim_close_versions,
     account_dim_key_assignment,
@@ -141,7 +142,6 @@ _JOBS = (
     fact_report_date_reload,
     fact_missing_key_repair,
     warehouse_daily_run,
-    dim_reject_report,
     runlog_launch_append,
     runlog_status_upsert,
     runlog_batch_done,
@@ -160,6 +160,7 @@ _JOBS = (
     shared_code_audit,
     customer_fingerprints,
     customer_lifetime_dates,
+    dim_reject_report,
     account_dim_integrity,
     link_type_validity_counts,
     reference_orphan_audit,

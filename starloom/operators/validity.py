@@ -53,13 +53,31 @@ def stamp_validity(rows: DataFrame, day: date | Column) -> DataFrame:
     return rows.withColumns({"eff_dt": F.lit(day), "end_dt": F.lit(OPEN_END)})
 
 
+def clip_to_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The rows whose period reaches into the span of ``dates``, none starting before that span."""
+    if not dates:
+        return rows.limit(0)
+    reaching = rows.where((F.col("eff_dt") <= max(dates)) & (F.col("end_dt") > min(dates)))
+    return reaching.withColumn("eff_dt", F.greatest("eff_dt", F.lit(min(dates))))
+
+
 def valid_on_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each row once for every load date on which it is valid, with that date as ``snap_dt``.
 
     This turns an as-of lookup into an equi-join on key and date. A range condition would compare
     every row of a key with every period of that key, all in one task.
     """
-    if dates:
-        rows = rows.where((F.col("eff_dt") <= max(dates)) & (F.col("end_dt") > min(dates)))
-    dated = rows.withColumn("snap_dt", F.explode(date_array(dates)))
+    dated = clip_to_dates(rows, dates).withColumn("snap_dt", F.explode(date_array(dates)))
     return dated.where(is_valid_on(F.col("snap_dt"))).drop("eff_dt", "end_dt")
+
+
+def least_on_dates(rows: DataFrame, key: str, dates: Sequence[date]) -> DataFrame:
+    """Per key and load date, the least value of each other column among the valid rows.
+
+    Most of a key's rows are valid on all of the dates, so they are merged before being repeated.
+    """
+    period = [key, "eff_dt", "end_dt"]
+    least = [F.min(name).alias(name) for name in rows.columns if name not in period]
+    if len(dates) > 1:
+        rows = clip_to_dates(rows, dates).groupBy(*period).agg(*least)
+    return valid_on_dates(rows, dates).groupBy(key, "snap_dt").agg(*least)

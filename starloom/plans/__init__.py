@@ -1 +1 @@
-"""The batch jobs. Those that start from a folder of source tables are listed in ``starloom.jobs``."""
+"""The batch jobs. ``starloom.jobs`` lists those that start from a folder of source tables."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import total
 from starloom.functions.link_types import LinkType, is_of_type
 from starloom.operators.skew import join_skewed, never_broadcast
-from starloom.operators.validity import filter_relation_type, valid_on_dates
+from starloom.operators.validity import filter_relation_type, least_on_dates, valid_on_dates
 from starloom.sources.catalog import Sources
 
 ACCOUNT_DAY = ["ar_id", "snap_dt"]
@@ -51,21 +51,20 @@ def linked(sources: Sources, dates: Sequence[date], role: str) -> DataFrame:
     )
 
 
+def links_by_role(links: DataFrame, *roles: str) -> DataFrame:
+    """Account links with a column per role, of which each link fills the one of its type."""
+    ends = [F.when(is_of_type(ROLES[role]), F.col("obj_id")).alias(role) for role in roles]
+    in_role = filter_relation_type(links, *(ROLES[role] for role in roles))
+    return in_role.select("ar_id", *ends, "eff_dt", "end_dt")
+
+
 def main_links(sources: Sources, dates: Sequence[date], *roles: str) -> DataFrame:
     """One row per account and date, with the least valid link end in each role.
 
     Choosing one end is what keeps a joint or doubly linked account from being counted twice.
     """
-    links = never_broadcast(account_links(sources, dates, *(ROLES[role] for role in roles)))
-    return links.groupBy(*ACCOUNT_DAY).agg(
-        *(F.min(F.when(is_of_type(ROLES[role]), F.col("obj_id"))).alias(role) for role in roles)
-    )
-
-
-def product_sets(sources: Sources, dates: Sequence[date]) -> DataFrame:
-    """Per account and date, its distinct main products: usually one, at most the product range."""
-    products = never_broadcast(linked(sources, dates, "pd_id"))
-    return products.groupBy(*ACCOUNT_DAY).agg(F.collect_set("pd_id").alias("pd_ids"))
+    links = links_by_role(sources.table("arx_rltnp"), *roles)
+    return never_broadcast(least_on_dates(links, "ar_id", dates))
 
 
 def per_holder(sources: Sources, dates: Sequence[date], accounts: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ def reference_orphan_audit(
 
 
 def balance_rate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find balances whose implied exchange rate strays from the median of their currency and day."""
+    """Find balances whose implied rate strays from the median of their currency and day."""
     currency_day = ["snap_dt", "ccy_id"]
     foreign, local = F.col("cls_bal_fcy"), F.col("cls_bal_lcy")
     rated = (

@@ -27,11 +27,10 @@ from starloom.functions.run_status import (
 )
 from starloom.operators.snapshots import union_all
 from starloom.plans.dimensions import specs
-from starloom.plans.dimensions.loader import catch_up, dimension_table, load_date, rejected_rows
+from starloom.plans.dimensions.loader import catch_up, dimension_table, load_date
 from starloom.plans.facts.balance import FACT_DIMENSIONS, fact_table, load_fact
 from starloom.plans.runlog.log import apply_observations, log_table
 from starloom.sources.catalog import ParquetSources, Sources
-from starloom.sources.scratch import materialize
 from starloom.sources.sinks import REPORT_DATE, report_dates
 from starloom.sources.warehouse import Warehouse
 
@@ -163,7 +162,7 @@ def _now() -> str:
 
 
 def day_summary(warehouse: Warehouse, day: date) -> DataFrame:
-    """Per job logged for ``day``: its status, the rows it added and closed, and its table's size."""
+    """Per job logged for ``day``: its status, the rows it added and closed, and all its rows."""
 
     def counted(job: str, rows: DataFrame, added: Column, closed: Column) -> DataFrame:
         return rows.select(F.lit(job).alias("job_nm"), added.alias("added"), closed.alias("closed"))
@@ -198,20 +197,3 @@ def warehouse_daily_run(
     run_day(warehouse, sources, day, stop_before_fact=True)
     run_day(warehouse, sources, day)
     return day_summary(warehouse, day)
-
-
-def dim_reject_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count what each dimension job would set aside, by date and reason, without loading."""
-    sources = ParquetSources(spark, source_dir)
-
-    def rejects(job: str, dimension: specs.Dimension) -> DataFrame:
-        candidates = dimension.candidates(sources, sources.dates(dimension.source))
-        refused = candidates.select(dimension.key, "snap_dt", "reason").dropna()
-        rows = rejected_rows(dimension, sources.table(dimension.source), materialize(refused))
-        key = F.col(dimension.source_key).alias("key")
-        return rows.select(F.lit(job).alias("job_nm"), "snap_dt", "reason", key)
-
-    rejected = union_all(rejects(job, dimension) for job, dimension in DIMENSION_JOBS.items())
-    return rejected.groupBy("job_nm", "snap_dt", "reason").agg(
-        F.count("*").alias("rejected_rows"), F.count_distinct("key").alias("rejected_keys")
-    )

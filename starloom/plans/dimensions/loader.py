@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starloom.concurrency import meanwhile
 from starloom.errors import BackdatedLoad, ConcurrentChange
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END
 from starloom.operators.scd2 import scd2_apply
@@ -145,24 +146,28 @@ def _stage(
     if latest is not None and min(dates) < latest:
         raise BackdatedLoad(f"{dimension.name} is loaded through {latest}; {min(dates)} is earlier")
 
-    with Scratch(warehouse.spark) as scratch:
-        candidates = scratch.keep(dimension.candidates(sources, dates))
+    def set_rejects_aside() -> None:
         rejects = rejected_rows(dimension, sources.snapshots(dimension.source, dates), candidates)
         rejects_table(warehouse, dimension).replace_partitions(rejects, dates)
-        staged = Observation()
-        delta = _numbered(dimension, dimension.delta(candidates, base.read([OPEN_END])), base, staged)
-        staging = stage_overwrite(staging_table(warehouse, dimension), delta)
+
+    staged = Observation()
+    with Scratch(warehouse.spark) as scratch:
+        candidates = scratch.keep(dimension.candidates(sources, dates))
+        with meanwhile(warehouse.spark, set_rejects_aside):
+            delta = dimension.delta(candidates, base.read([OPEN_END]))
+            delta, last_key = number_delta(dimension, delta, base)
+            delta = delta.observe(staged, F.count("*").alias("rows"), last_key.alias("last_key"))
+            staging = stage_overwrite(staging_table(warehouse, dimension), delta)
     return StagedLoad(dimension, base, staging, max(dates), **staged.get)
 
 
-def _numbered(dimension: Dimension, delta: DataFrame, base: Table, staged: Observation) -> DataFrame:
-    """The delta with its surrogate keys; writing it tells ``staged`` its size and its last key."""
+def number_delta(dimension: Dimension, delta: DataFrame, base: Table) -> tuple[DataFrame, Column]:
+    """The delta with keys that ``base`` has never used, and the aggregate that finds the last."""
     column, used = dimension.surrogate_key, last_surrogate_key(base)
-    last_key = F.lit(used)
-    if column:
-        delta = surrogate_keys(delta, column, [dimension.key, "eff_dt"], above=used)
-        last_key = F.greatest(F.max(column), last_key)
-    return delta.observe(staged, F.count("*").alias("rows"), last_key.alias("last_key"))
+    if column is None:
+        return delta, F.lit(used)
+    numbered = surrogate_keys(delta, column, [dimension.key, "eff_dt"], above=used)
+    return numbered, F.greatest(F.max(column), F.lit(used))
 
 
 def rejected_rows(dimension: Dimension, delivered: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END, arrived_late
-from starloom.operators.scd2 import chain_versions
+from starloom.operators.scd2 import scd2_apply
 from starloom.operators.snapshots import union_all
-from starloom.operators.surrogate_keys import surrogate_keys
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, stored_account_dimension
 from starloom.plans.dimensions.loader import (
     catch_up,
     dimension_table,
     ending_from,
-    last_surrogate_key,
     load_date,
     loaded_through,
+    number_delta,
     stage_load,
 )
 from starloom.plans.dimensions.specs import ACCOUNT_NUMBER, CUSTOMER, PARTY, Dimension
@@ -53,43 +52,43 @@ def roll_back(warehouse: Warehouse, name: str, day: date) -> Table:
 def repair_late_rows(
     warehouse: Warehouse, dimension: Dimension, sources: Sources, late_rows: DataFrame
 ) -> Table:
-    """Rebuild the history of the keys in ``late_rows``, which came after their date was loaded.
+    """Work in ``late_rows``, which came after their date was loaded, as one change.
 
-    ``sources`` holds all rows, the late ones included. A version that still starts on the same
-    day keeps its surrogate key, so facts that use it stay right. Other keys are left alone.
+    The history of their keys is wound back to their earliest date and replayed from ``sources``,
+    which holds them too. A version that still starts on the same day keeps its surrogate key, so
+    facts that use it stay right. Other keys, and the rejects of past loads, are left alone.
     """
     table, key = dimension_table(warehouse, dimension), dimension.key
-    latest = loaded_through(table)
-    late_keys = late_rows.groupBy(F.col(dimension.source_key).alias(key)).agg(
-        F.min("snap_dt").alias("since")
-    )
+    latest = loaded_through(table) or date.min
+    by_key = late_rows.where(F.col("snap_dt") <= latest).groupBy(dimension.source_key)
     with Scratch(warehouse.spark) as scratch:
-        late_keys, since = scratch.keep_measured(late_keys.dropna(), F.min("since"))
-        if since is None or latest is None:
+        late_keys, since = scratch.keep_measured(
+            by_key.agg(F.min("snap_dt")).toDF(key, "since").dropna(), F.min("since")
+        )
+        if since is None:
             return table
-        dates = [day for day in sources.dates(dimension.source) if day <= latest]
+        partitions = ending_from(table, since)
+        stored = table.read(partitions)
+        replaced = stored.join(late_keys, key, "left_semi")
+        standing = replaced.where(F.col("eff_dt") < since).withColumn("end_dt", F.lit(OPEN_END))
+
+        dates = [day for day in sources.dates(dimension.source) if since <= day <= latest]
         candidates = dimension.candidates(sources, dates).join(late_keys, key, "left_semi")
-        history = chain_versions(dimension.delta(candidates, None), key)
-        rebuilt = history.where(F.col("end_dt") >= since).drop("rec_ind")
+        delta, last_key = number_delta(dimension, dimension.delta(candidates, standing), table)
+        delta, last_key = scratch.keep_measured(_inherit_keys(dimension, delta, replaced), last_key)
 
-        partitions, last_key = ending_from(table, since), last_surrogate_key(table)
-        stored = table.read(partitions)
-        if dimension.surrogate_key:
-            rebuilt, last_key = scratch.keep_measured(
-                _inherit_keys(dimension, rebuilt, stored.join(late_keys, key, "left_semi"), last_key),
-                F.greatest(F.max(dimension.surrogate_key), F.lit(last_key)),
-            )
-        versions = stored.join(late_keys, key, "left_anti").unionByName(rebuilt)
+        untouched = stored.join(late_keys, key, "left_anti")
+        versions = untouched.unionByName(scd2_apply(standing, delta, key))
         return table.replace_partitions(versions, partitions, last_key=last_key)
 
 
-def _inherit_keys(
-    dimension: Dimension, rebuilt: DataFrame, stored: DataFrame, last_key: int
-) -> DataFrame:
+def _inherit_keys(dimension: Dimension, delta: DataFrame, replaced: DataFrame) -> DataFrame:
     identity, column = [dimension.key, "eff_dt"], dimension.surrogate_key
-    in_use = stored.where(F.col("eff_dt") < F.col("end_dt")).select(*identity, column)
-    numbered = surrogate_keys(rebuilt.join(in_use, identity, "left"), "fresh", identity, last_key)
-    return numbered.withColumn(column, F.coalesce(column, "fresh")).drop("fresh")
+    if column is None:
+        return delta
+    in_use = replaced.where(F.col("eff_dt") < F.col("end_dt"))
+    matched = delta.join(in_use.select(*identity, F.col(column).alias("in_use")), identity, "left")
+    return matched.withColumn(column, F.coalesce("in_use", column)).drop("in_use")
 
 
 def dim_late_rows_repair(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -63,8 +63,9 @@ def fact_account_balance(
     balances, by far the largest input, are shuffled once.
     """
     balances = sources.snapshots("ar_tvr_smy", dates).select(*ACCOUNT_DAY, "ccy_id", *AMOUNTS)
-    currencies = valid_on_dates(dimensions[CURRENCY], dates).select("ccy_id", "snap_dt", "ccy_dim_id")
-    priced = join_small(balances, currencies, ["ccy_id", "snap_dt"], "left").drop("ccy_id")
+    currency_day = ["ccy_id", "snap_dt"]
+    currencies = valid_on_dates(dimensions[CURRENCY], dates).select(*currency_day, "ccy_dim_id")
+    priced = join_small(balances, currencies, currency_day, "left").drop("ccy_id")
     keys = _account_keys(sources, dimensions, dates)
     rows = join_skewed(priced, keys, ACCOUNT_DAY, "inner", measured_on=balances)
     return rows.withColumns(fact_columns()).select(

@@ -112,7 +112,9 @@ def _clues(sources: Sources, day: date, parties: DataFrame) -> DataFrame:
 
 def _shared(rows: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key has several parties, each with the least of those as ``first_id``."""
-    parties = rows.groupBy(*key).agg(F.min("ip_id").alias("first_id"), F.max("ip_id").alias("last_id"))
+    parties = rows.groupBy(*key).agg(
+        F.min("ip_id").alias("first_id"), F.max("ip_id").alias("last_id")
+    )
     several = parties.where(F.col("first_id") != F.col("last_id")).drop("last_id")
     return join_inner(rows, several, key)
 

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.link_types import is_of_type
 from starloom.operators.periods import least_over_time, merge_periods
-from starloom.operators.validity import filter_relation_type
-from starloom.plans.accounts import ROLES
+from starloom.plans.accounts import ROLES, links_by_role
 from starloom.sources.catalog import ParquetSources
 from starloom.sources.warehouse import Warehouse
 
@@ -44,6 +42,5 @@ def account_link_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     Where an account has several links in one role at a time, the least id counts.
     """
     links = _with_defects(ParquetSources(spark, source_dir).table("arx_rltnp"))
-    usable = filter_relation_type(links, *ROLES.values()).where(F.col("reason").isNull())
-    ends = [F.when(is_of_type(kind), F.col("obj_id")).alias(role) for role, kind in ROLES.items()]
-    return least_over_time(usable.select("ar_id", *ends, "eff_dt", "end_dt"), "ar_id", list(ROLES))
+    usable = links.where(F.col("reason").isNull())
+    return least_over_time(links_by_role(usable, *ROLES), "ar_id", list(ROLES))

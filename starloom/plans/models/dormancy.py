@@ -97,7 +97,8 @@ def train_dormancy_model(warehouse: Warehouse, examples: DataFrame) -> None:
 def score_dormancy(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Add ``score``, the stored model's probability that a customer falls dormant."""
     inputs = {INTERCEPT: F.lit(1.0), **features()}
-    log_odds = sum(inputs[name] * weight for name, weight in sorted(warehouse.read(MODEL).collect()))
+    weights = sorted(warehouse.read(MODEL).collect())
+    log_odds = sum(inputs[name] * weight for name, weight in weights)
     return customers.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 

@@ -51,7 +51,8 @@ def train_segments(warehouse: Warehouse, customers: DataFrame, segments: int = S
     ).first()
     centres = [[0.0] * len(MEASURES)]
     if any(scales):
-        points = customers.select(array_to_vector(F.array(*_point(means, scales))).alias("features"))
+        point = array_to_vector(F.array(*_point(means, scales)))
+        points = customers.select(point.alias("features"))
         fits = [KMeans(k=segments, seed=seed, tol=0.01).fit(points) for seed in range(STARTS)]
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())

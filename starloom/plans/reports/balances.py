@@ -134,7 +134,10 @@ def balance_movement(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("snap_dt", F.when(carried, next_load_date(day, dates)).otherwise(day))
         .where(day.isin(dates[1:]))
         .groupBy("snap_dt", "ccy_id", "ar_id")
-        .agg(F.sum(F.when(carried, amount)).alias("old"), F.sum(F.when(~carried, amount)).alias("new"))
+        .agg(
+            F.sum(F.when(carried, amount)).alias("old"),
+            F.sum(F.when(~carried, amount)).alias("new"),
+        )
     )
     old, new = F.col("old"), F.col("new")
     return positions.groupBy("snap_dt", "ccy_id").agg(

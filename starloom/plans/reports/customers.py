@@ -12,14 +12,7 @@ from starloom.functions.link_types import LinkType
 from starloom.operators.scd2 import with_previous
 from starloom.operators.skew import never_broadcast
 from starloom.operators.snapshots import latest_per_key
-from starloom.plans.accounts import (
-    ACCOUNT_DAY,
-    account_balances,
-    linked,
-    party_links,
-    per_holder,
-    product_sets,
-)
+from starloom.plans.accounts import ACCOUNT_DAY, account_balances, linked, party_links, per_holder
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.scratch import Scratch
 
@@ -35,23 +28,8 @@ def customer_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = ParquetSources(spark, source_dir)
     dates = sources.dates("ar_tvr_smy")
-    holders = linked(sources, dates, "cst_id").distinct().groupBy(*ACCOUNT_DAY).count()
-    accounts = (
-        account_balances(sources.table("ar_tvr_smy"))
-        .join(never_broadcast(holders), ACCOUNT_DAY)
-        .join(product_sets(sources, dates), ACCOUNT_DAY, "left")
-        .select(
-            *ACCOUNT_DAY,
-            "pd_ids",
-            (F.col("count") > 1).alias("joint"),
-            (F.col("balance_lcy").cast("double") / F.col("count")).alias("share"),
-        )
-    )
-    held = per_holder(sources, dates, accounts).select(
-        "*", F.posexplode_outer("pd_ids").alias("nth_product", "pd_id")
-    )
-    # An account has a row per product; everything but the products is counted on its first.
-    counted, share = F.coalesce("nth_product", F.lit(0)) == 0, F.col("share")
+    held = per_holder(sources, dates, _account_products(sources, dates))
+    counted, share = F.col("counted"), F.col("share")
     return held.groupBy("snap_dt", "cst_id").agg(
         F.count_if(counted).alias("accounts"),
         F.count_if(counted & F.col("joint")).alias("joint_accounts"),
@@ -61,6 +39,27 @@ def customer_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _account_products(sources: Sources, dates: Sequence[date]) -> DataFrame:
+    """Each account and date with a holder's ``share``, once per product; one row is ``counted``."""
+    holders, products = (linked(sources, dates, role).distinct() for role in ("cst_id", "pd_id"))
+    ends = holders.unionByName(products, allowMissingColumns=True)
+    summaries = ends.groupBy(*ACCOUNT_DAY).agg(
+        F.count("cst_id").alias("holders"), F.min("pd_id").alias("first_product")
+    )
+    return (
+        account_balances(sources.table("ar_tvr_smy"))
+        .join(never_broadcast(summaries), ACCOUNT_DAY)
+        .join(never_broadcast(products), ACCOUNT_DAY, "left")
+        .select(
+            *ACCOUNT_DAY,
+            "pd_id",
+            F.col("pd_id").eqNullSafe(F.col("first_product")).alias("counted"),
+            (F.col("holders") > 1).alias("joint"),
+            F.try_divide(F.col("balance_lcy").cast("double"), "holders").alias("share"),
+        )
+    )
+
+
 def primary_units(sources: Sources, dates: Sequence[date]) -> DataFrame:
     """Per customer and date, the least of the units that it is linked to."""
     links = party_links(sources, dates, LinkType.CUSTOMER_UNIT).dropna(subset=["obj_ip_id"])

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import join_skewed
 from starloom.operators.snapshots import union_all
-from starloom.plans.accounts import ACCOUNT_DAY, per_holder, product_sets
+from starloom.plans.accounts import ACCOUNT_DAY, linked, per_holder
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
@@ -31,15 +32,11 @@ def store_holder_sketches(warehouse: Warehouse, sources: Sources) -> Table:
     """Store a sketch of the holders of each product for each date of balances in ``sources``."""
     dates = sources.dates("ar_tvr_smy")
     funded = sources.table("ar_tvr_smy").select(*ACCOUNT_DAY).distinct()
-    accounts = product_sets(sources, dates).join(funded, ACCOUNT_DAY, "left_semi")
+    products = linked(sources, dates, "pd_id")
+    accounts = join_skewed(products.distinct(), funded, ACCOUNT_DAY, "left_semi", products)
     # Ids are hashed first because the sketch would skip one that is empty text.
     holders = F.hll_sketch_agg(F.xxhash64("cst_id"), REGISTER_BITS).alias("sketch")
-    sketches = (
-        per_holder(sources, dates, accounts)
-        .withColumn("pd_id", F.explode("pd_ids"))
-        .groupBy("pd_id", "snap_dt")
-        .agg(holders)
-    )
+    sketches = per_holder(sources, dates, accounts).groupBy("pd_id", "snap_dt").agg(holders)
     table = warehouse.table("product_holder_sketches", SKETCH_SCHEMA, partition_by="snap_dt")
     return table.replace_partitions(sketches, dates)
 
@@ -54,8 +51,8 @@ def approx_customers_per_product(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Estimate each product's customers per date and overall, from stored daily sketches alone."""
-    table = store_holder_sketches(Warehouse(spark, warehouse_dir), ParquetSources(spark, source_dir))
-    return estimate_holders(table.read())
+    sources, warehouse = ParquetSources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    return estimate_holders(store_holder_sketches(warehouse, sources).read())
 
 
 def approx_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

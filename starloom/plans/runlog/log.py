@@ -100,7 +100,7 @@ def batch_progress(observations: DataFrame) -> DataFrame:
 
 
 def append_launches(warehouse: Warehouse, observations: DataFrame) -> Table:
-    """Append launches to the stored log, and list them by batch in ``launched_runs`` for polling."""
+    """Append launches to the stored log, and hand them on by batch in ``launched_runs``."""
     log = log_table(warehouse).append(runlog_start(observations))
     launched = warehouse.table("launched_runs", LAUNCHED_RUNS_SCHEMA)
     launched.append(runlog_start(observations, "batch_id"))

@@ -53,12 +53,13 @@ def bulk_load(warehouse: Warehouse, name: str, folder: str) -> tuple[Table, Tabl
 def staging_file_bulk_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Unload all parties to CSV files by date, bulk-load them, and show staged and rejected rows."""
+    """Unload the parties to CSV files, bulk-load those, and show the staged and rejected rows."""
     parties, folder = ParquetSources(spark, source_dir).table("ip"), new_folder(spark, "unload")
     write_delimited(parties, folder, split_by="snap_dt")
     staging, rejects = bulk_load(Warehouse(spark, warehouse_dir), "ip", folder)
     staged = staging.read().withColumn("rejected", F.lit(False))
-    return staged.unionByName(rejects.read().select(*parties.columns, F.lit(True).alias("rejected")))
+    rejected = rejects.read().select(*parties.columns, F.lit(True).alias("rejected"))
+    return staged.unionByName(rejected)
 
 
 def sql_job_over_views(

@@ -11,6 +11,9 @@ from starloom.functions.dates import DEFAULT_LOAD_DATE, is_on_dates
 from starloom.sources.files import Files
 from starloom.sources.schemas import SOURCE_SCHEMAS, check_schema
 
+# A long backlog is taken in by steps of this many files, so that a stop loses one step at most.
+FILES_PER_DELIVERY = 10_000
+
 
 def distinct_dates(rows: DataFrame, column: str = "snap_dt") -> list[date]:
     """The dates that occur in a column, ascending. The calendar bounds the list, not the rows."""
@@ -71,16 +74,14 @@ class ParquetSources(Sources):
         """Refuse a table whose files do not have the declared columns and types."""
         check_schema(name, self._spark.read.parquet(self._path(name)).schema, SOURCE_SCHEMAS[name])
 
-    def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_delivery: int = FILES_PER_DELIVERY) -> DataFrame:
         """A table as a stream that delivers each of its files once, as they appear."""
         reader = self._spark.readStream.schema(SOURCE_SCHEMAS[name])
-        if files_per_delivery:
-            reader = reader.option("maxFilesPerTrigger", files_per_delivery)
         path = self._path(name)
         if not Files(self._spark, path).is_folder(path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self._folder}/{{{name}.parquet}}"
-        return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_delivery).parquet(path)
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"

@@ -12,6 +12,7 @@ deleted, so a job may read the version that it replaces, and earlier versions st
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
@@ -119,6 +120,17 @@ class Table:
         dropped = self._holds_any(partitions)
         return self._commit(self._write(rows), dropped, properties)
 
+    def compact(self) -> Self:
+        """Rewrite the partitions that were written in several goes into files of a good size."""
+        if self.partition_by is None:
+            return self.overwrite(self.read().hint("rebalance")) if self.folders[1:] else self
+        writes = Counter(map(_partition_of, self.folders))
+        scattered = [partition for partition, count in writes.items() if count > 1]
+        if not scattered:
+            return self
+        rows = self.read(scattered).hint("rebalance", self.partition_by)
+        return self.replace_partitions(rows, scattered)
+
     def annotate(self, **properties: Any) -> Self:
         """Change properties only."""
         return self._commit([], lambda folder: False, properties)

@@ -7,7 +7,7 @@ from starloom.sources.table import Table
 
 
 class Warehouse:
-    """Tables by name under one root folder; without a root, under a new one in the shared folder."""
+    """Tables by name under one root, which by default is a new folder in the shared one."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark

@@ -79,7 +79,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def moment() -> datetime:
         base = pick([datetime(2022, 10, 2, 2), datetime(2022, 10, 2, 14), datetime(2022, 10, 6)])
-        return base + timedelta(minutes=5 * chance.randint(-4, 4), microseconds=pick([0, 0, 999_999]))
+        minutes, micros = 5 * chance.randint(-4, 4), pick([0, 0, 999_999])
+        return base + timedelta(minutes=minutes, microseconds=micros)
 
     observations = []
     targets = ["bal_fct", "ou_dim", "ccy_dim", "pd_dim", "cst_dim", "x.bal_fct"]

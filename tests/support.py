@@ -41,7 +41,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 def sources_of(spark: SparkSession, **tables: Iterable[Sequence]) -> Sources:
     """A full set of source tables in memory. Those that are not given are empty."""
     return FrameSources(
-        {name: frame(spark, schema, tables.get(name, [])) for name, schema in SOURCE_SCHEMAS.items()}
+        {name: frame(spark, SOURCE_SCHEMAS[name], tables.get(name, [])) for name in SOURCE_SCHEMAS}
     )
 
 

@@ -37,8 +37,8 @@ def test_holder_estimates_are_close(spark, folder):
     held = definition("held_products")
     counts = f"SELECT pd_id, snap_dt, count(DISTINCT cst_id) FROM ({held})"
     exact = {row[:2]: row[2] for row in exactly(folder, f"{counts} GROUP BY CUBE (pd_id, snap_dt)")}
-    found = {row[:2]: row[2] for row in rows_of(sketches.approx_customers_per_product(spark, folder))}
-    assert found == pytest.approx(exact, rel=0.03, abs=1)
+    found = rows_of(sketches.approx_customers_per_product(spark, folder))
+    assert {row[:2]: row[2] for row in found} == pytest.approx(exact, rel=0.03, abs=1)
 
 
 def test_estimated_percentiles_are_amounts_near_their_rank(spark, tmp_path):
@@ -123,7 +123,8 @@ def test_segments_are_tight_and_apply_to_later_dates(spark, warehouse, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_run_times_are_predicted_far_better_than_by_the_median(spark, scale):
     runs = f"""
-        SELECT job_nm, run_id, start_ts, epoch(end_ts - start_ts) FROM ({definition("run_outcomes")})
+        SELECT job_nm, run_id, start_ts, epoch(end_ts - start_ts)
+        FROM ({definition("run_outcomes")})
         WHERE outcome = 'SUCCEEDED' AND end_ts >= start_ts
     """
     runs = sorted(exactly(data_folder(scale), runs))
@@ -135,8 +136,8 @@ def test_run_times_are_predicted_far_better_than_by_the_median(spark, scale):
 
 
 def test_an_unseen_job_is_timed_by_its_mart_and_its_target(spark, warehouse):
-    marts, targets = {"s": 1, "m": 2, "n": 2, "o": 2, "l": 4}, {"x": 100, "y": 200, "z": 900}
-    seen = [(f"{m}.{t}", float(size * base)) for m, size in marts.items() for t, base in targets.items()]
+    marts, targets = {"s": 1, "m": 2, "n": 2, "o": 2, "l": 4}, {"x": 100.0, "y": 200.0, "z": 900.0}
+    seen = [(f"{m}.{t}", marts[m] * targets[t]) for m in marts for t in targets]
     run_times.train_run_times(warehouse, frame(spark, "job_nm string, actual_s double", seen[:-1]))
     unseen = frame(spark, "job_nm string", [("l.z",), ("new.z",), ("nameless",)])
     predicted = dict(rows_of(run_times.predict_run_times(warehouse, unseen)))

@@ -32,7 +32,9 @@ def test_only_exact_real_dates_parse(spark):
     assert_maps(spark, dates.parse_date, "string", real | dict.fromkeys(other))
 
 
-@pytest.mark.parametrize(("layout", "text"), [("yyyyMMdd", "20220930"), ("dd.MM.yyyy", "30.09.2022")])
+@pytest.mark.parametrize(
+    ("layout", "text"), [("yyyyMMdd", "20220930"), ("dd.MM.yyyy", "30.09.2022")]
+)
 def test_other_date_layouts(spark, layout, text):
     expected = {text: date(2022, 9, 30), "30x09x2022": None, "2022-09-30": None}
     assert_maps(spark, lambda x: dates.parse_date(x, layout), "string", expected)
@@ -57,7 +59,8 @@ def test_neighbouring_load_dates_skip_the_weekend(spark):
 
 def test_times_ignore_the_session_zone(strained):
     skipped_by_local_clocks = datetime(2022, 10, 2, 2, 30, 0, 999_999)
-    moments = [skipped_by_local_clocks, datetime.min, datetime.max, datetime(1969, 12, 31, 0, 0, 0, 1)]
+    before_1970 = datetime(1969, 12, 31, 0, 0, 0, 1)
+    moments = [skipped_by_local_clocks, before_1970, datetime.min, datetime.max]
     texts = [moment.isoformat(" ", "seconds") for moment in moments]
     micros = [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments]
     assert applied(strained, dates.format_timestamp, "timestamp_ntz", moments) == texts

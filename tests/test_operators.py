@@ -171,7 +171,8 @@ def test_merged_periods_cover_the_same_days(strained, periods):
 
 def test_a_timeline_holds_the_least_value_of_each_day(strained, periods):
     def least(key, d):
-        return min((v for k, v, start, end in periods if k == key and start <= d < end), default=None)
+        valid = [v for k, v, start, end in periods if k == key and start <= d < end]
+        return min(valid, default=None)
 
     expected = [(key, *run) for key in "hab" for run in stretches(lambda d: least(key, d))]
     rows = frame(strained, "k string, v int, eff_dt date, end_dt date", periods)

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from starloom.concurrency import as_they_finish, run_together
 from starloom.errors import ConcurrentChange, ConfigurationError, SchemaMismatch
 from starloom.sources.scratch import Scratch, shared_folder
-from starloom.sources.sinks import append_columns, replace_report_date, report_dates, stage_overwrite
+from starloom.sources.sinks import (
+    append_columns,
+    replace_report_date,
+    report_dates,
+    stage_overwrite,
+)
 from tests.support import frame, rows_of
 
 SCHEMA = "name string, rpt_dt_dim_id int"
@@ -49,7 +54,8 @@ def test_replacing_a_date_leaves_the_files_of_other_dates_alone(table, rows):
 
 
 def test_an_empty_reload_clears_its_date(table, rows):
-    assert report_dates(replace_report_date(table, rows(), date(2022, 9, 30))) == [date(2022, 10, 3)]
+    cleared = replace_report_date(table, rows(), date(2022, 9, 30))
+    assert report_dates(cleared) == [date(2022, 10, 3)]
 
 
 def test_a_row_of_another_date_fails_the_reload_and_changes_nothing(table):
@@ -90,6 +96,15 @@ def test_racing_appends_all_arrive(spark, table, rows):
     assert rows_of(table.latest().read([FRIDAY]), "name") == [(name,) for name in "auvwxyz"]
 
 
+def test_compaction_rewrites_only_scattered_partitions(table, rows):
+    scattered = table.append(rows(("c", FRIDAY), ("c", FRIDAY)))
+    compacted = scattered.compact()
+    assert rows_of(compacted.read()) == rows_of(scattered.read())
+    assert len(compacted.read([FRIDAY]).inputFiles()) == 1
+    assert compacted.read([MONDAY]).inputFiles() == table.read([MONDAY]).inputFiles()
+    assert compacted.compact() == compacted
+
+
 def test_a_table_keeps_its_layout_until_it_is_widened(warehouse, table):
     wider = f"{SCHEMA}, note string"
     with pytest.raises(SchemaMismatch):

@@ -57,7 +57,8 @@ def test_ranges_give_every_row_once(database, ranges):
 
 
 def test_the_database_itself_picks_the_open_versions(database):
-    put(database, "d", VERSION, [("a", None, FRIDAY, OPEN_END), ("b", "x", FRIDAY, MONDAY)], "rsc_id")
+    stored = [("a", None, FRIDAY, OPEN_END), ("b", "x", FRIDAY, MONDAY)]
+    put(database, "d", VERSION, stored, "rsc_id")
     versions = read_open_versions(database, "d", FRIDAY, "rsc_id")
     assert rows_of(versions, "rsc_id") == [("a",)]
     assert "PushedFilters: [*" in plan_of(versions)
