@@ -7,10 +7,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from starloom.errors import ConfigurationError, StarloomError
-from starloom.functions.dates import arrived_late
 from starloom.jobs import JOBS
 from starloom.plans.daily_run import (
     DAILY_JOBS,
@@ -23,7 +21,7 @@ from starloom.plans.daily_run import (
 from starloom.plans.dimensions.recovery import repair_late_rows, roll_back
 from starloom.plans.facts.balance import load_fact
 from starloom.session import build_session
-from starloom.sources.catalog import ParquetSources, Sources
+from starloom.sources.catalog import ExtractedSources, ParquetSources, Sources
 from starloom.sources.database import SETTINGS_PREFIX, Database, DatabaseSources
 from starloom.sources.warehouse import Warehouse
 
@@ -43,7 +41,7 @@ def _sources(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
     database = Database.from_settings(spark)
     if database is None:
         raise ConfigurationError(f"give --sources, or name a database in {SETTINGS_PREFIX}url")
-    return DatabaseSources(database, arguments.table_prefix)
+    return ExtractedSources(DatabaseSources(database, arguments.table_prefix))
 
 
 def _print_report(report: RunReport) -> int:
@@ -86,9 +84,7 @@ def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _repair_late(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Work into a dimension the late rows of its source that have arrived since a date."""
     dimension, sources = _DIMENSIONS[arguments.dimension], _sources(spark, arguments)
-    since = F.col("ld_ts").cast("date") >= arguments.date
-    late_rows = sources.table(dimension.source).where(arrived_late() & since)
-    repair_late_rows(Warehouse(spark, arguments.warehouse), dimension, sources, late_rows)
+    repair_late_rows(Warehouse(spark, arguments.warehouse), dimension, sources, arguments.date)
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -126,7 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     def warehouse_command(name: str, run: Command, reads_sources: bool) -> argparse.ArgumentParser:
         command = add_command(name, run)
         command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-        command.add_argument("--date", required=True, type=date.fromisoformat)
+        if run in (_daily, _status):
+            command.add_argument("--date", type=date.fromisoformat, default=date.today())
+        else:
+            command.add_argument("--date", type=date.fromisoformat, required=True)
         if reads_sources:
             command.add_argument("--sources", help="folder of source tables, if not a database")
             command.add_argument("--table-prefix", default="", help="schema in it, as 'core.'")

@@ -54,7 +54,7 @@ from starloom.plans.facts.corrections import (
     fact_missing_key_repair,
     fact_report_date_reload,
 )
-from starloom.plans.facts.reconciliation import fact_control_totals
+from starloom.plans.facts.reconciliation import fact_control_totals, fact_stale_key_audit
 from starloom.plans.links.duplicates import duplicate_party_match
 from starloom.plans.links.networks import (
     connected_customer_exposure,
@@ -136,6 +136,7 @@ _JOBS = (
     account_version_as_of,
     fact_balance_load,
     fact_account_grain,
+    fact_stale_key_audit,
     fact_control_totals,
     backdated_link_impact,
     balance_correction_merge,

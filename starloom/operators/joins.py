@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.skew import HotKeys, join_skewed, never_broadcast
+from starloom.operators.skew import HotKeys, join_skewed, join_small, never_broadcast
 from starloom.operators.validity import valid_on_dates
 
 
@@ -37,13 +37,15 @@ def join_bridge(
     ends: tuple[str, str],
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Follow each row's links to the rows of ``target`` that they point to on the same date.
+    """Follow each row's links into ``target``, a small table such as products, on the same date.
 
     ``links`` is dated as by ``valid_on_dates``. ``ends`` names the column that it shares with
     ``left`` and the one that it shares with ``target``. A row without a link, or with a link that
-    leads nowhere, stays with nulls.
+    leads nowhere, stays with nulls. The links are resolved first, so ``left`` is joined only once.
     """
-    return join_multi_role(left, links, [target], ends, measured_on)
+    near, far = ends
+    resolved = join_small(links.select(near, far, "snap_dt"), target, [far, "snap_dt"], "left")
+    return _attach(left, resolved.drop(far), near, measured_on)
 
 
 def join_multi_role(
@@ -53,11 +55,12 @@ def join_multi_role(
     ends: tuple[str, str],
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
-    """``join_bridge`` for links whose far end is tried against several kinds of entity.
-
-    The links are resolved first, so the wider rows of ``left`` take part in one join only.
-    """
+    """Like ``join_bridge``, trying each link's far end against several tables of any size."""
     near, far = ends
     links = links.select(near, far, "snap_dt")
-    resolved = HotKeys.find(links, [far, "snap_dt"]).join(links, targets, "left").drop(far)
-    return join_skewed(left, never_broadcast(resolved), [near, "snap_dt"], "left", measured_on)
+    resolved = HotKeys.find(links, [far, "snap_dt"]).join(links, targets, "left")
+    return _attach(left, resolved.drop(far), near, measured_on)
+
+
+def _attach(left: DataFrame, links: DataFrame, key: str, sample: DataFrame | None) -> DataFrame:
+    return join_skewed(left, never_broadcast(links), [key, "snap_dt"], "left", measured_on=sample)

@@ -25,7 +25,7 @@ _SAMPLED_ROWS_PER_SLICE = 100
 _USUAL_ROW_BYTES = 64
 # Keys beyond these are joined unsplit; each of them holds less than 1/2048 of the rows.
 _MOST_HOT_KEYS = 2048
-# More slices than a cluster has tasks would only add copies of the right side.
+# Beyond this many in all, slices grow instead, which bounds the copies made of the right side.
 _MOST_SLICES = 65_536
 _SALT = "_salt"
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -57,11 +57,8 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(_MOST_HOT_KEYS)
         )
-        slices = {
-            digest: min(math.ceil(count / (limit * fraction)), _MOST_SLICES)
-            for digest, count in frequent
-        }
-        return cls(keys.schema, slices)
+        per_slice = max(limit * fraction, sum(count for _, count in frequent) / _MOST_SLICES)
+        return cls(keys.schema, {key: math.ceil(count / per_slice) for key, count in frequent})
 
     def join(self, left: DataFrame, rights: Sequence[DataFrame], how: str) -> DataFrame:
         """Join ``left`` to each of ``rights`` in turn, shuffling it only once."""
@@ -103,15 +100,26 @@ def join_skewed(
     return hot_keys.join(left, [right], how)
 
 
-def join_small(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def join_small(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    measured_on: DataFrame | None = None,
+) -> DataFrame:
     """An equi-join to a table that is expected to be small, so that ``left`` needs no shuffle.
 
     The table is measured first. If it is too large to broadcast, this is ``join_skewed``.
     """
     size = right.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= _setting(left, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES):
+    if size <= broadcast_limit(left):
         return left.join(F.broadcast(right), list(on), how)
-    return join_skewed(left, right, on, how)
+    return join_skewed(left, right, on, how, measured_on)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """How many bytes may be broadcast in the session of ``rows``."""
+    return _setting(rows, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

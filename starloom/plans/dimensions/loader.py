@@ -4,7 +4,8 @@ A dimension is partitioned by ``end_dt``. A load reads and rewrites only the ope
 the ones it closes, so its cost does not grow with the length of the history.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.concurrency import meanwhile
-from starloom.errors import BackdatedLoad, ConcurrentChange
+from starloom.errors import BackdatedLoad
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END
 from starloom.operators.scd2 import scd2_apply
 from starloom.operators.skew import join_small
@@ -22,11 +23,10 @@ from starloom.sources.catalog import Sources
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.sources.scratch import Scratch
 from starloom.sources.sinks import stage_overwrite
-from starloom.sources.table import Table
+from starloom.sources.table import Table, until_committed
 from starloom.sources.warehouse import Warehouse
 
-# How often a load starts over because other loads of the dimension keep getting in first.
-MOST_ATTEMPTS = 8
+logger = logging.getLogger(__name__)
 
 
 def dimension_table(warehouse: Warehouse, dimension: Dimension) -> Table:
@@ -82,6 +82,7 @@ class StagedLoad:
     def publish(self) -> Table:
         """Close and add versions in one change; refused if the dimension changed after staging."""
         progress = {"loaded_through": self.through.isoformat(), "last_key": self.last_key}
+        logger.info("%s: %d new versions through %s", self.dimension.name, self.rows, self.through)
         if self.rows:
             open_versions = self.base.read([OPEN_END])
             versions = scd2_apply(open_versions, self.staging.read(), self.dimension.key)
@@ -106,7 +107,7 @@ def load_date(
     Loading the latest date again changes nothing, unless its snapshot has changed meanwhile. A
     version that is then replaced on its own first day stays behind as an empty period.
     """
-    return _until_published(lambda: stage_load(warehouse, dimension, sources, [day]).publish())
+    return until_committed(lambda: stage_load(warehouse, dimension, sources, [day]).publish())
 
 
 def catch_up(
@@ -126,17 +127,7 @@ def catch_up(
         pending = [day for day in dates if latest is None or day > latest]
         return _stage(warehouse, dimension, base, sources, pending).publish() if pending else base
 
-    return _until_published(attempt)
-
-
-def _until_published(attempt: Callable[[], Table]) -> Table:
-    """Start over on top of the other load's result whenever another load publishes first."""
-    for _ in range(MOST_ATTEMPTS - 1):
-        try:
-            return attempt()
-        except ConcurrentChange:
-            continue
-    return attempt()
+    return until_committed(attempt)
 
 
 def _stage(

@@ -20,7 +20,7 @@ from starloom.plans.dimensions.loader import (
     stage_load,
 )
 from starloom.plans.dimensions.specs import ACCOUNT_NUMBER, CUSTOMER, PARTY, Dimension
-from starloom.sources.catalog import FrameSources, ParquetSources, Sources
+from starloom.sources.catalog import OnTimeSources, ParquetSources, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
@@ -50,20 +50,25 @@ def roll_back(warehouse: Warehouse, name: str, day: date) -> Table:
 
 
 def repair_late_rows(
-    warehouse: Warehouse, dimension: Dimension, sources: Sources, late_rows: DataFrame
+    warehouse: Warehouse, dimension: Dimension, sources: Sources, arrived_since: date | None = None
 ) -> Table:
-    """Work in ``late_rows``, which came after their date was loaded, as one change.
+    """Work in, as one change, the source rows that came late: all, or those since a given day.
 
-    The history of their keys is wound back to their earliest date and replayed from ``sources``,
-    which holds them too. A version that still starts on the same day keeps its surrogate key, so
-    facts that use it stay right. Other keys, and the rejects of past loads, are left alone.
+    The history of their keys is wound back to their earliest date and replayed from the sources.
+    A version that still starts on the same day keeps its surrogate key, so facts that use it stay
+    right. Other keys, and the rejects of past loads, are left alone.
     """
     table, key = dimension_table(warehouse, dimension), dimension.key
-    latest = loaded_through(table) or date.min
-    by_key = late_rows.where(F.col("snap_dt") <= latest).groupBy(dimension.source_key)
+    latest = loaded_through(table)
+    if latest is None:
+        return table
+    late = arrived_late() & (F.col("snap_dt") <= latest)
+    if arrived_since:
+        late &= F.col("ld_ts") >= F.lit(arrived_since).cast("timestamp_ntz")
+    touched = dimension.keys_touched(sources, late).dropna()
     with Scratch(warehouse.spark) as scratch:
         late_keys, since = scratch.keep_measured(
-            by_key.agg(F.min("snap_dt")).toDF(key, "since").dropna(), F.min("since")
+            touched.groupBy(key).agg(F.min("snap_dt").alias("since")), F.min("since")
         )
         if since is None:
             return table
@@ -97,10 +102,8 @@ def dim_late_rows_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     Every version from before or after the repair is listed as added, removed, changed or kept.
     """
     sources, warehouse = ParquetSources(spark, source_dir), Warehouse(spark)
-    parties = sources.table("ip")
-    on_time = FrameSources({"ip": parties.where(~arrived_late())})
-    before = catch_up(warehouse, PARTY, on_time, through=sources.latest_date("ip"))
-    after = repair_late_rows(warehouse, PARTY, sources, parties.where(arrived_late()))
+    before = catch_up(warehouse, PARTY, OnTimeSources(sources))
+    after = repair_late_rows(warehouse, PARTY, sources)
 
     def versions(table: Table, name: str) -> DataFrame:
         content = F.struct("ip_dim_id", "ip_nm", "end_dt").alias(name)

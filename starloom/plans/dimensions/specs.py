@@ -1,7 +1,7 @@
 """The warehouse's dimensions. One loader serves them all, so a dimension is only a description."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from starloom.functions.link_types import LinkType
 from starloom.operators.scd2 import scd2_delta, scd2_track_validity
 from starloom.operators.skew import join_small, never_broadcast
 from starloom.operators.snapshots import project_rename, screen
+from starloom.operators.validity import filter_relation_type, is_valid_on
 from starloom.plans.accounts import party_links
 from starloom.sources.catalog import Sources
 from starloom.sources.schemas import SNAPSHOT_COLUMNS
@@ -22,6 +23,14 @@ CONFLICTING_ROWS = "conflicting_rows"
 CONFLICTING_NAMES = "conflicting_names"
 CONFLICTING_UNITS = "conflicting_units"
 
+# The tracked columns that come from the customer table itself, and all that are tracked.
+CUSTOMER_PROFILE = {
+    "cst_code": "unq_id_in_src_stm",
+    "cst_tp": "cst_tp_id",
+    "cst_lc_st_tp": "cst_lcs_tp_id",
+}
+CUSTOMER_VALUES = ("cst_code", "cst_nm", "cst_tp", "cst_lc_st_tp", "prim_ou_code")
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
@@ -30,16 +39,16 @@ class Dimension:
     A change in a ``tracked`` column opens a version. ``untracked`` columns take their value when
     a version opens. In a ``dated`` dimension every load date opens a version of every key.
 
-    ``candidates`` gives, for some dates, one row per non-null ``key`` and ``snap_dt`` with those
-    columns and a ``reason`` to reject it, which is null for rows that can be loaded. Columns are
-    text unless ``types`` says otherwise.
+    ``columns`` says where values come from: a column of the source, or a function that builds an
+    expression over them. They are text unless ``types`` says otherwise.
     """
 
     name: str
+    _: KW_ONLY
     source: str
     key: str
+    columns: Mapping[str, str | Callable[[], Column]]
     tracked: tuple[str, ...]
-    candidates: Callable[[Sources, Sequence[date]], DataFrame]
     untracked: tuple[str, ...] = ()
     types: Mapping[str, str] = field(default_factory=dict)
     surrogate_key: str | None = None
@@ -58,43 +67,68 @@ class Dimension:
         values = [f"{name} {self.types.get(name, 'string')}" for name in names]
         return ", ".join([*surrogate, *values, "eff_dt date", "end_dt date"])
 
+    def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
+        """One row per non-null key and date, with a ``reason`` to reject it or null if loadable."""
+        return _with_reason(self._own_rows(sources, dates), CONFLICTING_ROWS)
+
+    def keys_touched(self, sources: Sources, which_rows: Column) -> DataFrame:
+        """The keys and dates whose candidate draws on a snapshot row that meets the condition."""
+        rows = sources.table(self.source).where(which_rows)
+        return project_rename(rows, {self.key: self.source_key, "snap_dt": "snap_dt"})
+
     def delta(self, candidates: DataFrame, baseline: DataFrame | None) -> DataFrame:
         """The versions that the loadable candidates open on top of ``baseline``."""
         accepted = candidates.where(F.col("reason").isNull()).drop("reason")
         compare = scd2_track_validity if self.dated else scd2_delta
         return compare(accepted, baseline, self.key, self.tracked)
 
+    def _own_rows(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
+        values = {name: c if isinstance(c, str) else c() for name, c in self.columns.items()}
+        rows = sources.snapshots(self.source, dates)
+        return self._screened(rows, self.source_key, values, CONFLICTING_ROWS)
 
-def copied_dimension(
-    name: str,
-    source: str,
-    key: str,
-    tracked: Mapping[str, str],
-    surrogate_key: str | None = None,
-    dated: bool = False,
-) -> Dimension:
-    """A dimension whose ``tracked`` columns are copied from the named columns of one source."""
+    def _screened(
+        self, rows: DataFrame, key: str, values: Mapping[str, str | Column], flag: str
+    ) -> DataFrame:
+        renamed = project_rename(rows, {self.key: key, "snap_dt": "snap_dt", **values})
+        return screen(renamed.where(F.col(self.key).isNotNull()), [self.key, "snap_dt"], flag)
 
-    def candidates(sources: Sources, dates: Sequence[date]) -> DataFrame:
-        screened = _screened(sources, source, dates, key, tracked, CONFLICTING_ROWS)
-        return _with_reason(screened, CONFLICTING_ROWS)
 
-    return Dimension(
-        name, source, key, tuple(tracked), candidates, surrogate_key=surrogate_key, dated=dated
-    )
+@dataclass(frozen=True, eq=False, kw_only=True)
+class CustomerDimension(Dimension):
+    """A dimension that adds ``cst_nm`` from the customer's party and ``prim_ou_code`` from a unit.
 
+    The link to the unit hangs on the party, so a customer without a party has no unit either.
+    """
 
-def _screened(
-    sources: Sources,
-    source: str,
-    dates: Sequence[date],
-    key: str,
-    values: Mapping[str, str | Column],
-    flag: str,
-) -> DataFrame:
-    columns = {key: SNAPSHOT_COLUMNS[source][0], "snap_dt": "snap_dt", **values}
-    rows = project_rename(sources.snapshots(source, dates), columns)
-    return screen(rows.where(F.col(key).isNotNull()), [key, "snap_dt"], flag)
+    unit_link: LinkType
+    unit_column: str
+
+    def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
+        """A customer has one joined row exactly when its rows, names and units each agree.
+
+        The three are screened apart and joined one to one, so repeated rows never multiply.
+        """
+        unit_day, customer_day = ["obj_ip_id", "snap_dt"], [self.key, "snap_dt"]
+        units = sources.snapshots("ou", dates).select("ou_id", "snap_dt", self.unit_column)
+        links = party_links(sources, dates, self.unit_link)
+        linked = join_small(links, units.toDF(*unit_day, "unit").distinct(), unit_day, "left")
+        placed = self._screened(linked, "sbj_ip_id", {"prim_ou_code": "unit"}, CONFLICTING_UNITS)
+        named = self._screened(
+            sources.snapshots("ip", dates), "ip_id", {"cst_nm": "ip_nm"}, CONFLICTING_NAMES
+        )
+        parties = named.join(never_broadcast(placed), customer_day, "left")
+        customers = self._own_rows(sources, dates).join(parties, customer_day, "left")
+        return _with_reason(customers, CONFLICTING_ROWS, CONFLICTING_NAMES, CONFLICTING_UNITS)
+
+    def keys_touched(self, sources: Sources, which_rows: Column) -> DataFrame:
+        """A row of a party touches its customer, and a row of a unit all who are linked to it."""
+        parties = sources.table("ip").where(which_rows).select("ip_id", "snap_dt")
+        units = sources.table("ou").where(which_rows).select("ou_id", "snap_dt").distinct()
+        links = filter_relation_type(sources.table("ipx_rltnp"), self.unit_link)
+        linked = join_small(links, units.toDF("obj_ip_id", "snap_dt"), ["obj_ip_id"], "inner")
+        members = linked.where(is_valid_on(F.col("snap_dt"))).select("sbj_ip_id", "snap_dt")
+        return super().keys_touched(sources, which_rows).union(parties).union(members)
 
 
 def _with_reason(screened: DataFrame, *flags: str) -> DataFrame:
@@ -102,63 +136,26 @@ def _with_reason(screened: DataFrame, *flags: str) -> DataFrame:
     return screened.withColumn("reason", reason).drop(*flags)
 
 
-def _customers(
-    sources: Sources,
-    dates: Sequence[date],
-    profile: Mapping[str, str | Column],
-    unit_link: LinkType,
-    unit_column: str,
-) -> DataFrame:
-    """Customers with their name and unit. The link hangs on the party, so no party means no unit.
-
-    A customer has one joined row exactly when its own rows, its names and its units each agree.
-    The three are screened apart and joined one to one, so repeated rows never multiply.
-    """
-    customer_day = ["cst_id", "snap_dt"]
-    links = party_links(sources, dates, unit_link).withColumnRenamed("sbj_ip_id", "cst_id")
-    units = project_rename(
-        sources.snapshots("ou", dates),
-        {"obj_ip_id": "ou_id", "snap_dt": "snap_dt", "prim_ou_code": unit_column},
-    )
-    linked_units = join_small(links, units.distinct(), ["obj_ip_id", "snap_dt"], "left")
-    placed = screen(
-        linked_units.select(*customer_day, "prim_ou_code"), customer_day, CONFLICTING_UNITS
+def copied_dimension(
+    name: str,
+    source: str,
+    key: str,
+    tracked: Mapping[str, str],
+    surrogate_key: str | None = None,
+    dated: bool = False,
+) -> Dimension:
+    """A dimension whose columns are all copied from the named source columns, and all tracked."""
+    return Dimension(
+        name,
+        source=source,
+        key=key,
+        columns=tracked,
+        tracked=tuple(tracked),
+        surrogate_key=surrogate_key,
+        dated=dated,
     )
-    named = _screened(sources, "ip", dates, "cst_id", {"cst_nm": "ip_nm"}, CONFLICTING_NAMES)
-    profiles = _screened(sources, "cst", dates, "cst_id", profile, CONFLICTING_ROWS)
-    parties = named.join(never_broadcast(placed), customer_day, "left")
-    customers = profiles.join(parties, customer_day, "left")
-    return _with_reason(customers, CONFLICTING_ROWS, CONFLICTING_NAMES, CONFLICTING_UNITS)
 
 
-def _customers_by_unit(sources: Sources, dates: Sequence[date]) -> DataFrame:
-    profile = {
-        **CUSTOMER_PROFILE,
-        "eff_cst_date": parse_date(F.col("eff_cst_dt")),
-        "end_cst_date": parse_date(F.col("end_cst_dt")),
-    }
-    return _customers(sources, dates, profile, LinkType.CUSTOMER_UNIT, "ou_code")
-
-
-def _customers_by_location(sources: Sources, dates: Sequence[date]) -> DataFrame:
-    """Here the type is the legal form, and ``prim_ou_code`` holds the unit's id."""
-    profile = {
-        **CUSTOMER_PROFILE,
-        "cst_tp": "cst_tp",
-        "eff_cst_dt": "snap_dt",
-        "end_cst_dt": F.lit(OPEN_END),
-    }
-    return _customers(sources, dates, profile, LinkType.CUSTOMER_LOCATION, "ou_id")
-
-
-# The tracked columns that come from the customer table itself, and all that are tracked.
-CUSTOMER_PROFILE = {
-    "cst_code": "unq_id_in_src_stm",
-    "cst_tp": "cst_tp_id",
-    "cst_lc_st_tp": "cst_lcs_tp_id",
-}
-CUSTOMER_VALUES = ("cst_code", "cst_nm", "cst_tp", "cst_lc_st_tp", "prim_ou_code")
-
 ORG_UNIT = copied_dimension(
     "ou_dim",
     source="ou",
@@ -187,12 +184,18 @@ RESOURCE = copied_dimension(
     tracked={"rsc_code": "unq_id_in_src_stm"},
     surrogate_key="rsc_dim_id",
 )
-CUSTOMER = Dimension(
+CUSTOMER = CustomerDimension(
     "cst_dim",
     source="cst",
     key="cst_id",
+    columns={
+        **CUSTOMER_PROFILE,
+        "eff_cst_date": lambda: parse_date(F.col("eff_cst_dt")),
+        "end_cst_date": lambda: parse_date(F.col("end_cst_dt")),
+    },
+    unit_link=LinkType.CUSTOMER_UNIT,
+    unit_column="ou_code",
     tracked=CUSTOMER_VALUES,
-    candidates=_customers_by_unit,
     untracked=("eff_cst_date", "end_cst_date"),
     types={"eff_cst_date": "date", "end_cst_date": "date"},
     surrogate_key="cst_dim_id",
@@ -212,12 +215,20 @@ DATED_ORG_UNIT = copied_dimension(
     tracked={"ou_code": "org_code", "src_stm_id": "src_stm_id"},
     dated=True,
 )
-DATED_CUSTOMER = Dimension(
+# Here the type is the customer's legal form, and the unit is given by its id and not its code.
+DATED_CUSTOMER = CustomerDimension(
     "cst_dim_dated",
     source="cst",
     key="cst_id",
+    columns={
+        **CUSTOMER_PROFILE,
+        "cst_tp": "cst_tp",
+        "eff_cst_dt": "snap_dt",
+        "end_cst_dt": lambda: F.lit(OPEN_END),
+    },
+    unit_link=LinkType.CUSTOMER_LOCATION,
+    unit_column="ou_id",
     tracked=(*CUSTOMER_VALUES, "eff_cst_dt", "end_cst_dt"),
-    candidates=_customers_by_location,
     types={"eff_cst_dt": "date", "end_cst_dt": "date"},
     dated=True,
 )

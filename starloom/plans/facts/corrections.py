@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import DEFAULT_LOAD_DATE, arrived_late, date_array, date_key
 from starloom.operators.joins import join_inner
 from starloom.operators.skew import join_small
-from starloom.operators.snapshots import latest_per_key
 from starloom.plans.accounts import ACCOUNT_DAY, ROLES, account_balances, account_links
 from starloom.plans.dimensions.account_versions import (
     ACCOUNT_DIMENSION,
@@ -21,7 +20,7 @@ from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.scratch import Scratch
 from starloom.sources.sinks import (
     REPORT_DATE,
-    merge_into,
+    merge_latest,
     replace_report_date,
     report_dates,
     touched_partitions,
@@ -51,9 +50,7 @@ DEFAULT_CLEARED_DATE = date(2022, 10, 3)
 def merge_balances(warehouse: Warehouse, delivery: DataFrame) -> Table:
     """Merge a delivery into the stored table of current balances. An older row never wins."""
     table = warehouse.table("current_balances", CURRENT_BALANCES_SCHEMA, partition_by="snap_dt")
-    keys = ["sub_ac_id", "snap_dt"]
-    merged = merge_into(table, delivery, lambda rows: latest_per_key(rows, keys, CORRECTION_ORDER))
-    return merged.table
+    return merge_latest(table, delivery, ["sub_ac_id", "snap_dt"], CORRECTION_ORDER).table
 
 
 def repair_account_keys(fact: Table, versions: DataFrame) -> Table:

@@ -1,13 +1,18 @@
-"""Proof that the balance fact accounts for every unit of money in its source."""
+"""Proof that the balance fact agrees with its source, and that its keys still mean something."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.amounts import cast_measure, or_zero, total
 from starloom.functions.dates import date_key
+from starloom.operators.snapshots import union_all
 from starloom.plans.accounts import ACCOUNT_DAY
-from starloom.plans.facts.balance import load_star
-from starloom.sources.catalog import ParquetSources, Sources
+from starloom.plans.dimensions.loader import dimension_table
+from starloom.plans.dimensions.recovery import repair_late_rows
+from starloom.plans.dimensions.specs import Dimension
+from starloom.plans.facts.balance import FACT_DIMENSIONS, fact_table, load_star
+from starloom.sources.catalog import OnTimeSources, ParquetSources, Sources
 from starloom.sources.sinks import REPORT_DATE
 from starloom.sources.warehouse import Warehouse
 
@@ -68,6 +73,43 @@ def _source_totals(sources: Sources) -> DataFrame:
     )
 
 
+def stale_keys(warehouse: Warehouse) -> DataFrame:
+    """Per report date and dimension, the fact rows whose key is not that of a version valid then.
+
+    A rollback or a repair of the dimension leaves such keys behind. Those dates need reloading.
+    """
+    fact = fact_table(warehouse).read()
+
+    def checked(dimension: Dimension) -> DataFrame:
+        key, day = dimension.surrogate_key, F.col(REPORT_DATE)
+        used = fact.dropna(subset=[key]).groupBy(REPORT_DATE, key).count()
+        valid = (date_key(F.col("eff_dt")) <= day) & (day < date_key(F.col("end_dt")))
+        return used.join(dimension_table(warehouse, dimension).read(), key, "left").select(
+            REPORT_DATE,
+            F.lit(dimension.name).alias("table_nm"),
+            "count",
+            F.coalesce(~valid, F.lit(True)).alias("stale"),
+        )
+
+    return (
+        union_all(map(checked, FACT_DIMENSIONS))
+        .groupBy(REPORT_DATE, "table_nm")
+        .agg(
+            F.sum("count").alias("keyed_rows"),
+            F.sum(F.when(F.col("stale"), F.col("count")).otherwise(0)).alias("stale_rows"),
+            F.count_if("stale").alias("stale_keys"),
+        )
+    )
+
+
+def fact_stale_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the fact rows whose keys go stale once late snapshot rows reach the dimensions."""
+    sources, warehouse = ParquetSources(spark, source_dir), Warehouse(spark)
+    load_star(warehouse, OnTimeSources(sources))
+    run_together(spark, lambda d: repair_late_rows(warehouse, d, sources), FACT_DIMENSIONS)
+    return stale_keys(warehouse)
+
+
 def fact_control_totals(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

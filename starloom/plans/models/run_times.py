@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import seconds_between
 from starloom.functions.run_status import SUCCEEDED
 from starloom.operators.joins import join_lookup
+from starloom.operators.skew import join_skewed
 from starloom.operators.snapshots import union_all
 from starloom.plans.runlog.reports import RUN, job_parts, summarise_runs
 from starloom.sources.catalog import ParquetSources
 from starloom.sources.scratch import Scratch, materialize
+from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 
 MODEL = "run_time_model"
+MODEL_SCHEMA = "level string, member string, effect double"
 # By default, runs from this date on are predicted and earlier ones are learned from.
 DEFAULT_FIRST_PREDICTED = date(2022, 10, 6)
 
-_EFFECT = ["level", "member"]
-
 
 def successful_runs(observations: DataFrame) -> DataFrame:
     """The runs that succeeded, with their start and their length ``actual_s`` in seconds."""
@@ -38,7 +39,6 @@ def _levels() -> dict[str, Column]:
     """From the widest level to the narrowest, the member of it that a job belongs to."""
     parts = job_parts()
     return {
-        "all": F.lit(""),
         "target": F.coalesce(parts["target"], F.lit("")),
         "mart": parts["mart"],
         "job": F.col("job_nm"),
@@ -51,36 +51,36 @@ def _median(value: Column) -> Column:
     return (middle[0] + middle[1]) / 2
 
 
-def train_run_times(warehouse: Warehouse, runs: DataFrame) -> None:
-    """Fit and store an ``effect`` per level and member."""
+def train_run_times(warehouse: Warehouse, runs: DataFrame) -> Table:
+    """Fit and store an ``effect`` per level and member, with the overall one as a property."""
+    unexplained = F.col("unexplained")
     with Scratch(warehouse.spark) as scratch:
-        typical = _median(F.log1p("actual_s")).alias("unexplained")
-        jobs = scratch.keep(runs.groupBy("job_nm").agg(typical))
-        effects = []
+        jobs, overall = scratch.keep_measured(
+            runs.groupBy("job_nm").agg(_median(F.log1p("actual_s")).alias("unexplained")),
+            F.coalesce(_median(unexplained), F.lit(0.0)),
+        )
+        jobs, effects = jobs.withColumn("unexplained", unexplained - overall), []
         for level, member in _levels().items():
-            jobs = jobs.withColumns({"level": F.lit(level), "member": member})
-            fitted = jobs.groupBy(*_EFFECT).agg(_median(F.col("unexplained")).alias("effect"))
-            effects.append(scratch.keep(fitted))
-            jobs = join_lookup(jobs, effects[-1], _EFFECT).select(
-                "job_nm", (F.col("unexplained") - F.col("effect")).alias("unexplained")
+            jobs = jobs.withColumn("member", member)
+            fitted = scratch.keep(jobs.groupBy("member").agg(_median(unexplained).alias("effect")))
+            effects.append(fitted.withColumn("level", F.lit(level)))
+            jobs = join_lookup(jobs, fitted, ["member"]).select(
+                "job_nm", (unexplained - F.col("effect")).alias("unexplained")
             )
-        warehouse.store(MODEL, union_all(effects))
+        return warehouse.table(MODEL, MODEL_SCHEMA).overwrite(union_all(effects), overall=overall)
 
 
 def predict_run_times(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     """Add ``predicted_s`` from the stored model, by the job's name alone."""
-    memberships = [
-        F.struct(F.lit(level).alias("level"), member.alias("member"))
-        for level, member in _levels().items()
-    ]
-    jobs = materialize(runs.select("job_nm").distinct())
-    effects = join_lookup(
-        jobs.select("job_nm", F.inline(F.array(*memberships))), warehouse.read(MODEL), _EFFECT
-    )
-    # Summing decimals gives the same result in whatever order the effects arrive.
-    log_seconds = F.sum(F.col("effect").cast("decimal(20,12)")).cast("double")
+    model = warehouse.open(MODEL)
+    names = runs.select("job_nm").withColumns(_levels())
+    jobs, log_seconds = names.distinct(), F.lit(model.properties["overall"])
+    for level in _levels():
+        effects = model.read().where(F.col("level") == level).select("member", "effect")
+        jobs = join_skewed(jobs, effects.toDF(level, f"{level}_effect"), [level], "left", names)
+        log_seconds += F.coalesce(f"{level}_effect", F.lit(0.0))
     seconds = F.greatest(F.expm1(log_seconds), F.lit(0.0)).alias("predicted_s")
-    predicted = join_lookup(runs, effects.groupBy("job_nm").agg(seconds), ["job_nm"])
+    predicted = join_lookup(runs, jobs.select("job_nm", seconds), ["job_nm"])
     return predicted.select(*runs.columns, "predicted_s")
 
 

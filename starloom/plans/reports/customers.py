@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
@@ -19,6 +19,8 @@ from starloom.sources.scratch import Scratch
 TOP_PLACES = 10
 # Each unit's customers are ranked in this many separate heats before the winners meet.
 RANKING_HEATS = 256
+# Dividing this type gives shares with 16 decimals, whose sum does not depend on their order.
+_SHARED_TYPE = "decimal(24,2)"
 
 
 def customer_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,12 +32,16 @@ def customer_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
     dates = sources.dates("ar_tvr_smy")
     held = per_holder(sources, dates, _account_products(sources, dates))
     counted, share = F.col("counted"), F.col("share")
+
+    def positive_part(amount: Column) -> Column:
+        return F.sum(F.when(counted & (amount > 0), amount).otherwise(0)).cast("double")
+
     return held.groupBy("snap_dt", "cst_id").agg(
         F.count_if(counted).alias("accounts"),
         F.count_if(counted & F.col("joint")).alias("joint_accounts"),
         F.count_distinct("pd_id").alias("products"),
-        F.sum(F.when(counted & (share > 0), share).otherwise(0.0)).alias("deposit_lcy"),
-        F.sum(F.when(counted & (share < 0), -share).otherwise(0.0)).alias("debt_lcy"),
+        positive_part(share).alias("deposit_lcy"),
+        positive_part(-share).alias("debt_lcy"),
     )
 
 
@@ -55,7 +61,7 @@ def _account_products(sources: Sources, dates: Sequence[date]) -> DataFrame:
             "pd_id",
             F.col("pd_id").eqNullSafe(F.col("first_product")).alias("counted"),
             (F.col("holders") > 1).alias("joint"),
-            F.try_divide(F.col("balance_lcy").cast("double"), "holders").alias("share"),
+            F.try_divide(F.col("balance_lcy").cast(_SHARED_TYPE), "holders").alias("share"),
         )
     )
 

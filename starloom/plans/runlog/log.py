@@ -16,7 +16,7 @@ from starloom.operators.joins import join_lookup
 from starloom.operators.snapshots import latest_per_key
 from starloom.sources.catalog import ParquetSources
 from starloom.sources.sinks import touched_partitions
-from starloom.sources.table import Table
+from starloom.sources.table import Table, until_committed
 from starloom.sources.warehouse import Warehouse
 
 LOG_SCHEMA = (
@@ -109,9 +109,13 @@ def append_launches(warehouse: Warehouse, observations: DataFrame) -> Table:
 
 def apply_observations(warehouse: Warehouse, observations: DataFrame) -> Table:
     """Apply launches and polls to the stored log as one change, rewriting only their days."""
-    log = log_table(warehouse)
-    days = touched_partitions(log, observations)
-    return log.replace_partitions(runlog_upsert(log.read(days), observations), days)
+    days = touched_partitions(log_table(warehouse), observations)
+
+    def apply() -> Table:
+        log = log_table(warehouse)
+        return log.replace_partitions(runlog_upsert(log.read(days), observations), days)
+
+    return until_committed(apply)
 
 
 def runlog_launch_append(

@@ -1,15 +1,18 @@
 """The source tables by name. Jobs read through ``Sources`` and do not care where a table lives."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.dates import DEFAULT_LOAD_DATE, is_on_dates
+from starloom.functions.dates import DEFAULT_LOAD_DATE, arrived_late, is_on_dates
 from starloom.sources.files import Files
-from starloom.sources.schemas import SOURCE_SCHEMAS, check_schema
+from starloom.sources.schemas import SNAPSHOT_COLUMNS, SOURCE_SCHEMAS, check_schema
+from starloom.sources.scratch import materialize
 
 # A long backlog is taken in by steps of this many files, so that a stop loses one step at most.
 FILES_PER_DELIVERY = 10_000
@@ -50,6 +53,61 @@ class FrameSources(Sources):
         return self._tables[name]
 
 
+class CurrentStateSources(FrameSources):
+    """Tables that hold only the present state, with no dates, taken as the snapshots of ``day``."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], day: date) -> None:
+        super().__init__(tables)
+        self._day = day
+
+    def table(self, name: str) -> DataFrame:
+        day = F.lit(self._day)
+        stamps = {"snap_dt": day, "ld_ts": day.cast("timestamp_ntz")}
+        dated = super().table(name).withColumns(stamps)
+        return dated.select(StructType.fromDDL(SOURCE_SCHEMAS[name]).names)
+
+
+class OnTimeSources(Sources):
+    """Other sources as the loads saw them on each day, without the snapshot rows that came late."""
+
+    def __init__(self, origin: Sources) -> None:
+        self._origin = origin
+
+    def table(self, name: str) -> DataFrame:
+        rows = self._origin.table(name)
+        return rows.where(~arrived_late()) if name in SNAPSHOT_COLUMNS else rows
+
+    def dates(self, name: str) -> list[date]:
+        return self._origin.dates(name)
+
+
+class ExtractedSources(Sources):
+    """Other sources, copied to the shared folder when first asked for.
+
+    A live database is then read once, and all loads of a run see the same rows.
+    """
+
+    def __init__(self, origin: Sources) -> None:
+        self._origin = origin
+        self._copies: dict[tuple, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def table(self, name: str) -> DataFrame:
+        return self._copy((name,), lambda: self._origin.table(name))
+
+    def snapshots(self, name: str, dates: Sequence[date]) -> DataFrame:
+        return self._copy((name, tuple(dates)), lambda: self._origin.snapshots(name, dates))
+
+    def dates(self, name: str) -> list[date]:
+        return self._origin.dates(name)
+
+    def _copy(self, request: tuple, read: Callable[[], DataFrame]) -> DataFrame:
+        with self._lock:
+            if request not in self._copies:
+                self._copies[request] = materialize(read())
+            return self._copies[request]
+
+
 class ParquetSources(Sources):
     """Sources kept as ``<folder>/<table>.parquet``, each a file or a folder of files.
 

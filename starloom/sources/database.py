@@ -185,7 +185,10 @@ def jdbc_sink(database: Database, table: str, rows: DataFrame) -> None:
 
 
 class DatabaseSources(Sources):
-    """Sources read straight from a database, from the tables ``<prefix><name>``."""
+    """Sources read straight from a database, from the tables ``<prefix><name>``.
+
+    Every use of a table reads it anew. For a run of loads, wrap them in ``ExtractedSources``.
+    """
 
     def __init__(self, database: Database, prefix: str = "", ranges: int = DEFAULT_RANGES) -> None:
         self._database = database

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key_of
+from starloom.operators.skew import broadcast_limit
+from starloom.operators.snapshots import latest_per_key
 from starloom.sources.table import Table
 
 REPORT_DATE = "rpt_dt_dim_id"
 
+_BYTES_PER_BROADCAST_HASH = 32
+
 
 def stage_overwrite(staging: Table, delta: DataFrame) -> Table:
     """Empty a staging table and fill it with a delta, which may itself be empty."""
@@ -66,15 +70,36 @@ class Merged(NamedTuple):
 
 
 def merge_into(
-    table: Table, delivery: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+    table: Table, delivery: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
 ) -> Merged:
-    """Reduce a delivery together with the stored rows of the partitions that it touches.
+    """Merge a delivery into the partitions that it touches; ``reduce`` leaves one row per key.
 
     If ``reduce`` picks a minimum, a maximum or the distinct rows, the table comes out the same
     for any order and repetition of deliveries, so a delivery may be replayed after a stop.
+    For a small delivery, only the stored rows of its keys are shuffled; the others are copied.
     """
-    partitions = touched_partitions(table, delivery)
-    if partitions:
-        together = table.read(partitions).unionByName(delivery.select(table.schema.names))
-        table = table.replace_partitions(reduce(together), partitions)
-    return Merged(table, partitions)
+    counts = dict(delivery.groupBy(table.partition_by).count().collect())
+    partitions = sorted(counts)
+    if not partitions:
+        return Merged(table, partitions)
+    contested = table.read(partitions)
+    copied = contested.limit(0)
+    if sum(counts.values()) * _BYTES_PER_BROADCAST_HASH <= broadcast_limit(delivery):
+        delivered = F.broadcast(delivery.select(F.xxhash64(*keys).alias("_delivered")))
+        same_key = F.xxhash64(*keys) == F.col("_delivered")
+        copied = contested.join(delivered, same_key, "left_anti")
+        contested = contested.join(delivered, same_key, "left_semi")
+    reduced = reduce(contested.unionByName(delivery.select(table.schema.names)))
+    return Merged(table.replace_partitions(copied.unionByName(reduced), partitions), partitions)
+
+
+def merge_latest(
+    table: Table, delivery: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> Merged:
+    """``merge_into`` that keeps each key's greatest row by ``order``, stored or delivered."""
+    return merge_into(table, delivery, keys, lambda rows: latest_per_key(rows, keys, order))
+
+
+def merge_distinct(table: Table, delivery: DataFrame) -> Merged:
+    """``merge_into`` that adds the rows that the table does not hold yet."""
+    return merge_into(table, delivery, table.schema.names, lambda rows: rows.distinct())

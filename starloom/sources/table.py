@@ -14,6 +14,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
@@ -24,6 +25,8 @@ from starloom.errors import ConcurrentChange, SchemaMismatch
 from starloom.sources.files import Files
 from starloom.sources.schemas import check_schema
 
+MOST_ATTEMPTS = 8
+
 _WRITE_COLUMN = "write"
 
 
@@ -230,5 +233,13 @@ class Table:
         return Files(self.spark, self.path)
 
 
+def until_committed(change: Callable[[], Table]) -> Table:
+    """Run a change, starting it over whenever another writer has got in first."""
+    for _ in range(MOST_ATTEMPTS - 1):
+        with suppress(ConcurrentChange):
+            return change()
+    return change()
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

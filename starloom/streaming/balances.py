@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.operators.joins import join_inner
-from starloom.operators.snapshots import latest_per_key
 from starloom.plans.accounts import ACCOUNT_DAY, main_links
 from starloom.plans.dimensions.account_versions import (
     ACCOUNT_DIMENSION,
@@ -14,7 +13,7 @@ from starloom.plans.dimensions.account_versions import (
 )
 from starloom.plans.facts.balance import fact_columns
 from starloom.sources.catalog import ParquetSources, Sources, distinct_dates
-from starloom.sources.sinks import REPORT_DATE, merge_into
+from starloom.sources.sinks import REPORT_DATE, merge_latest
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import Delivery, StreamJob
@@ -62,10 +61,11 @@ def balance_fact_job(sources: Sources) -> StreamJob:
 
 
 def _update_totals(warehouse: Warehouse, totals: Table, delivery: Delivery) -> None:
-    counted = merge_into(
+    counted = merge_latest(
         warehouse.table("counted_balances", COUNTED_BALANCES_SCHEMA, partition_by="snap_dt"),
         delivery.rows,
-        lambda rows: latest_per_key(rows, ["sub_ac_id", "snap_dt"], COUNTING_ORDER),
+        ["sub_ac_id", "snap_dt"],
+        COUNTING_ORDER,
     )
     currencies = counted.rewritten_rows().groupBy("snap_dt", "ccy_id")
     fresh = currencies.agg(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.scd2 import scd2_history
-from starloom.operators.snapshots import latest_per_key, project_rename
+from starloom.operators.snapshots import project_rename
 from starloom.plans.dimensions.loader import ending_from
 from starloom.plans.dimensions.specs import CUSTOMER_PROFILE
-from starloom.sources.sinks import merge_into
+from starloom.sources.sinks import merge_latest
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import Delivery, StreamJob
@@ -28,10 +28,11 @@ def _update_history(warehouse: Warehouse, dimension: Table, delivery: Delivery)
     late change, it is what says that the old values came back. An on-time delivery replays one day.
     """
     schema = f"{_CUSTOMER}, snap_dt date, ld_ts timestamp_ntz"
-    days = merge_into(
+    days = merge_latest(
         warehouse.table("streamed_cst_days", schema, partition_by="snap_dt"),
         delivery.rows,
-        lambda rows: latest_per_key(rows, ["cst_id", "snap_dt"], ["ld_ts", *_TRACKED]),
+        ["cst_id", "snap_dt"],
+        ["ld_ts", *_TRACKED],
     )
     if not days.partitions:
         return

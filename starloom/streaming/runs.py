@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import MICROS_PER_MINUTE, floor_to, from_micros, to_micros
 from starloom.functions.run_status import LAUNCH, POLL, RUNNING, has_failed, has_finished
 from starloom.operators.joins import join_inner
-from starloom.operators.snapshots import latest_per_key
 from starloom.plans.runlog.log import JOB_DAY, LOG_SCHEMA, OBSERVED_ORDER, logged_polls
 from starloom.plans.runlog.reports import RUN, finish
 from starloom.sources.scratch import Scratch
-from starloom.sources.sinks import merge_into, touched_partitions
+from starloom.sources.sinks import merge_distinct, merge_into, merge_latest, touched_partitions
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import Delivery, StreamJob
@@ -37,7 +36,7 @@ def _with_neighbours(days: list[date], step: int) -> list[date]:
 
 
 def _update_log(warehouse: Warehouse, log: Table, delivery: Delivery) -> None:
-    merge_into(log, delivery.rows, lambda rows: latest_per_key(rows, JOB_DAY, OBSERVED_ORDER))
+    merge_latest(log, delivery.rows, JOB_DAY, OBSERVED_ORDER)
 
 
 POLLED_LOG = StreamJob(
@@ -66,6 +65,7 @@ def _update_batches(warehouse: Warehouse, batches: Table, delivery: Delivery) ->
     runs = merge_into(
         warehouse.table("batch_runs", schema, partition_by="shelf"),
         delivery.rows,
+        ["batch_id", *RUN],
         lambda rows: rows.groupBy("shelf", "batch_id", *RUN).agg(*earliest),
     )
     all_finished = F.count("finish") == F.count("*")
@@ -119,11 +119,8 @@ def _update_deadlines(warehouse: Warehouse, deadlines: Table, delivery: Delivery
         return
     clock = max(latest, deadlines.properties.get("clock", latest))
     schema = "job_nm string, run_id string, seen_ts timestamp_ntz, seen_dt date"
-    finishes = merge_into(
-        warehouse.table("run_finishes", schema, partition_by="seen_dt"),
-        delivery.rows.where("finishes"),
-        DataFrame.distinct,
-    ).table
+    finishes = warehouse.table("run_finishes", schema, partition_by="seen_dt")
+    finishes = merge_distinct(finishes, delivery.rows.where("finishes")).table
 
     first_start = F.min("start_ts").alias("start_ts")
     relevant = delivery.rows.where(F.col("finishes") | F.col("start_ts").isNotNull())
@@ -182,11 +179,8 @@ def _window_observations(observations: DataFrame) -> DataFrame:
 def _update_windows(warehouse: Warehouse, windows: Table, delivery: Delivery) -> None:
     """Recount the windows that start on the delivery's days or, across midnight, the day before."""
     schema = "job_nm string, run_id string, seen_ts timestamp_ntz, status string, seen_dt date"
-    seen = merge_into(
-        warehouse.table("distinct_observations", schema, partition_by="seen_dt"),
-        delivery.rows,
-        DataFrame.distinct,
-    )
+    stored = warehouse.table("distinct_observations", schema, partition_by="seen_dt")
+    seen = merge_distinct(stored, delivery.rows)
     days = _with_neighbours(seen.partitions, -1)
     counted = status_windows(seen.table.read(_with_neighbours(days, 1)))
     fresh = counted.withColumn("start_dt", F.col("window_start").cast("date"))

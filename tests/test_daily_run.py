@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom import cli
 from starloom.errors import UnknownJob
-from starloom.functions.dates import arrived_late
 from starloom.jobs import JOBS
 from starloom.plans.daily_run import DAILY_JOBS, FACT_JOB, run_day, run_report
 from starloom.plans.dimensions.loader import catch_up
 from starloom.plans.dimensions.specs import RESOURCE
 from starloom.plans.runlog.log import append_launches, apply_observations, log_table
-from starloom.sources.catalog import FrameSources, ParquetSources
+from starloom.sources.catalog import FrameSources, OnTimeSources, ParquetSources
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from tests.support import assert_as_defined, rows_of
 
@@ -84,8 +83,7 @@ def test_commands_report_through_their_exit_codes(warehouse, awkward, capsys):
 
 
 def test_late_rows_can_be_repaired_and_the_table_compacted(warehouse, sources, awkward, capsys):
-    on_time = FrameSources({"ri": sources.table("ri").where(~arrived_late())})
-    before = catch_up(warehouse, RESOURCE, on_time, through=sources.latest_date("ri"))
+    before = catch_up(warehouse, RESOURCE, OnTimeSources(sources))
     table = ["rsc_dim", "--warehouse", warehouse.root]
     assert cli.main(["repair-late", *table, "--sources", awkward, "--date", "2022-01-01"]) == 0
     assert cli.main(["compact", *table]) == cli.EXIT_OK

@@ -10,6 +10,7 @@ from starloom.concurrency import run_together
 from starloom.errors import BackdatedLoad, ConcurrentChange
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END
 from starloom.functions.link_types import LinkType
+from starloom.plans.daily_run import DIMENSION_JOBS
 from starloom.plans.dimensions.account_versions import account_dim_key_assignment
 from starloom.plans.dimensions.loader import (
     catch_up,
@@ -22,9 +23,10 @@ from starloom.plans.dimensions.loader import (
 )
 from starloom.plans.dimensions.recovery import repair_late_rows, roll_back
 from starloom.plans.dimensions.specs import CUSTOMER, RESOURCE, copied_dimension
+from starloom.sources.catalog import CurrentStateSources, OnTimeSources, ParquetSources
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import type_id
-from tests.support import evening, in_order, rows_of, sources_of
+from tests.support import assert_as_defined, evening, frame, in_order, rows_of, sources_of
 
 D1, D2, D3, D4 = DAYS = [DEFAULT_LOAD_DATE + timedelta(days=n) for n in range(4)]
 VERSION = ("rsc_id", "rsc_code", "eff_dt", "end_dt")
@@ -165,14 +167,32 @@ def test_late_rows_are_worked_in_without_changing_keys_in_use(spark, warehouse):
     on_time = [("r", "a", D1), ("r", "b", D3), ("s", "a", D1), ("s", "a", D3), ("t", "a", D1)]
     late = [("r", "b", D2), ("s", "x", D2), ("t", "not loaded yet", D4)]
     before = catch_up(warehouse, RESOURCE, resources(spark, *on_time))
-    everything = resources(spark, *on_time, *late)
-    after = repair_late_rows(warehouse, RESOURCE, everything, resources(spark, *late).table("ri"))
+    arrived = [(*row, evening(row[-1])) for row in on_time]
+    arrived += [(*row, evening(D4 + timedelta(days=1))) for row in late]
+    everything = sources_of(spark, ri=arrived)
+    assert repair_late_rows(warehouse, RESOURCE, everything, D4 + timedelta(days=2)) == before
+    after = repair_late_rows(warehouse, RESOURCE, everything)
     assert versions(after) == versions(catch_up(Warehouse(spark), RESOURCE, everything, through=D3))
     old, new = keys(before), keys(load_date(warehouse, RESOURCE, everything, D4))
     assert all(new[version] == old[version] for version in old.keys() & new.keys())
     assert len({*old.values(), *new.values()}) == len(old.keys() | new.keys())
 
 
+@pytest.mark.parametrize("job", ["dim_customer_load", "dim_customer_dated_load"])
+def test_late_parties_and_units_reach_their_customers(spark, awkward, warehouse, job):
+    sources = ParquetSources(spark, awkward)
+    catch_up(warehouse, DIMENSION_JOBS[job], OnTimeSources(sources))
+    repaired = repair_late_rows(warehouse, DIMENSION_JOBS[job], sources)
+    assert_as_defined(repaired.read().toArrow(), job, awkward)
+
+
+def test_tables_without_dates_load_as_the_snapshot_of_the_day(spark, warehouse):
+    for day, code in ((D1, "a"), (D2, "b")):
+        present = frame(spark, "RI_ID string, UNQ_ID_IN_SRC_STM string", [("r", code)])
+        table = load_date(warehouse, RESOURCE, CurrentStateSources({"ri": present}, day), day)
+    assert versions(table) == [("r", "a", D1, D2), ("r", "b", D2, OPEN_END)]
+
+
 def test_customers_get_their_unit_through_their_party(spark, warehouse):
     def customer(key, day, since="2020-01-01"):
         return key, "code", "RETAIL", "PERSON", "ACTIVE", since, None, day, evening(day)

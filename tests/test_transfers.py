@@ -13,6 +13,7 @@ from starloom.plans.dimensions.loader import load_date
 from starloom.plans.dimensions.specs import RESOURCE
 from starloom.plans.transfers.database import publish_day, publish_dimension, read_open_versions
 from starloom.plans.transfers.files import bulk_load
+from starloom.sources.catalog import ExtractedSources
 from starloom.sources.database import (
     SETTINGS_PREFIX,
     Database,
@@ -94,8 +95,10 @@ def test_loads_read_from_the_database_that_the_settings_name(spark, database, wa
     session.conf.set(f"{SETTINGS_PREFIX}password", "made-up")
     named = Database.from_settings(session)
     assert "made-up" not in repr(named)
-    sources = DatabaseSources(named, prefix="src_")
+    sources = ExtractedSources(DatabaseSources(named, prefix="src_"))
     assert rows_of(load_date(warehouse, RESOURCE, sources).read(), "rsc_id") == [("r",)]
+    database.transact("DELETE FROM src_ri")
+    assert sources.snapshots("ri", [FRIDAY]).count() == 1
     with pytest.raises(SchemaMismatch, match="ip_nm is missing"):
         sources.table("ip")
 
