@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from starloom.errors import ConfigurationError, StarloomError
@@ -106,7 +107,7 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output, mode="errorifexists")
     else:
-        result.show()
+        result.orderBy(result.columns).show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,6 +165,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return EXIT_OK
     try:
         return arguments.run(build_session(), arguments) or EXIT_OK
-    except (StarloomError, FileNotFoundError) as refusal:
+    except (StarloomError, FileNotFoundError, AnalysisException) as refusal:
         print(f"starloom: {refusal}", file=sys.stderr)
         return EXIT_REFUSED

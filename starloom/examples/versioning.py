@@ -17,8 +17,8 @@ from starloom.operators.scd2 import (
 from starloom.operators.snapshots import accepted_snapshots, project_rename
 from starloom.operators.surrogate_keys import surrogate_keys
 from starloom.operators.validity import filter_open, stamp_validity
+from starloom.scratch import materialize
 from starloom.sources.catalog import ParquetSources
-from starloom.sources.scratch import materialize
 from starloom.sources.sinks import append_columns, stage_overwrite
 from starloom.sources.warehouse import Warehouse
 

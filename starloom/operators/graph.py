@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_inner, join_lookup
 from starloom.operators.skew import join_skewed
-from starloom.sources.scratch import Scratch, materialize
+from starloom.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.running import OrderedGroups, after, before
 from starloom.operators.skew import join_small
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 
 # The bracket around the median is ten times as wide as the sketch's worst error of rank.
 _SKETCH_ACCURACY = 2_000

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import materialize
+from starloom.scratch import materialize
 
 Aggregate = Callable[[Column], Column]
 

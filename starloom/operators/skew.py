@@ -27,6 +27,7 @@ _USUAL_ROW_BYTES = 64
 _MOST_HOT_KEYS = 2048
 # Beyond this many in all, slices grow instead, which bounds the copies made of the right side.
 _MOST_SLICES = 65_536
+_BYTES_PER_BROADCAST_HASH = 32
 _SALT = "_salt"
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -112,14 +113,37 @@ def join_small(
     The table is measured first. If it is too large to broadcast, this is ``join_skewed``.
     """
     size = right.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_limit(left):
+    if size <= _broadcast_limit(left):
         return left.join(F.broadcast(right), list(on), how)
     return join_skewed(left, right, on, how, measured_on)
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """How many bytes may be broadcast in the session of ``rows``."""
-    return _setting(rows, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+@dataclass(frozen=True)
+class FewKeys:
+    """The keys of a small delivery, by which a large table can be cut down without a shuffle.
+
+    If there are too many to broadcast, every row counts as one that may match.
+    """
+
+    on: Sequence[str]
+    hashes: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> Self:
+        hashes = rows.select(F.xxhash64(*on).alias("_wanted"))
+        few = rows.count() * _BYTES_PER_BROADCAST_HASH <= _broadcast_limit(rows)
+        return cls(on, F.broadcast(hashes) if few else None)
+
+    def may_match(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and possibly others."""
+        return rows if self.hashes is None else self._join(rows, "left_semi")
+
+    def cannot_match(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``may_match`` leaves out."""
+        return rows.limit(0) if self.hashes is None else self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.hashes, F.xxhash64(*self.on) == F.col("_wanted"), how)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -130,6 +154,10 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return _setting(rows, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+
+
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 

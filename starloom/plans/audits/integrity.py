@@ -14,9 +14,9 @@ from starloom.operators.skew import join_small
 from starloom.operators.snapshots import union_all
 from starloom.operators.validity import is_open_on, is_valid_on, touches
 from starloom.plans.accounts import account_links, party_links
+from starloom.scratch import materialize
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.schemas import SNAPSHOT_COLUMNS
-from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 # The link types that the dimension and fact loads follow.

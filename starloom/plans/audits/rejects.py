@@ -7,8 +7,8 @@ from starloom.operators.snapshots import union_all
 from starloom.plans.daily_run import DIMENSION_JOBS
 from starloom.plans.dimensions.loader import rejected_rows
 from starloom.plans.dimensions.specs import Dimension
+from starloom.scratch import materialize
 from starloom.sources.catalog import ParquetSources
-from starloom.sources.scratch import materialize
 
 
 def dim_reject_report(spark: SparkSession, source_dir: str) -> DataFrame:

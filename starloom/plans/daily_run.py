@@ -97,7 +97,9 @@ def run_day(
     ready = all(statuses[name] == SUCCEEDED for name in needed)
     if FACT_JOB in due and ready and not stop_before_fact:
         statuses |= _run_logged(warehouse, sources, day, [FACT_JOB])
-    return RunReport(statuses)
+    report = RunReport(statuses)
+    logger.info("the run for %s has %s", day, "finished" if report.finished else "jobs left")
+    return report
 
 
 def run_report(warehouse: Warehouse, day: date, job_names: Sequence[str] = DAILY_JOBS) -> RunReport:

@@ -12,9 +12,9 @@ from starloom.operators.scd2 import close_at
 from starloom.operators.skew import join_skewed, never_broadcast
 from starloom.operators.surrogate_keys import free_range_start, require_unique, surrogate_keys
 from starloom.operators.validity import stamp_validity, valid_on_dates
+from starloom.scratch import Scratch
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.schemas import SOURCE_SCHEMAS
-from starloom.sources.scratch import Scratch
 from starloom.sources.sinks import append_columns
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse

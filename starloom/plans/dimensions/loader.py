@@ -19,9 +19,9 @@ from starloom.operators.scd2 import scd2_apply
 from starloom.operators.skew import join_small
 from starloom.operators.surrogate_keys import surrogate_keys
 from starloom.plans.dimensions.specs import NULL_KEY, Dimension
+from starloom.scratch import Scratch
 from starloom.sources.catalog import Sources
 from starloom.sources.schemas import SOURCE_SCHEMAS
-from starloom.sources.scratch import Scratch
 from starloom.sources.sinks import stage_overwrite
 from starloom.sources.table import Table, until_committed
 from starloom.sources.warehouse import Warehouse
@@ -139,11 +139,13 @@ def _stage(
 
     def set_rejects_aside() -> None:
         rejects = rejected_rows(dimension, sources.snapshots(dimension.source, dates), candidates)
-        rejects_table(warehouse, dimension).replace_partitions(rejects, dates)
+        rejects_table(warehouse, dimension).unguarded().replace_partitions(rejects, dates)
 
     staged = Observation()
     with Scratch(warehouse.spark) as scratch:
-        candidates = scratch.keep(dimension.candidates(sources, dates))
+        candidates, keys = scratch.keep_measured(dimension.candidates(sources, dates), F.count("*"))
+        if not keys:
+            logger.warning("%s has no keys from %s to %s", dimension.source, min(dates), max(dates))
         with meanwhile(warehouse.spark, set_rejects_aside):
             delta = dimension.delta(candidates, base.read([OPEN_END]))
             delta, last_key = number_delta(dimension, delta, base)

@@ -20,8 +20,8 @@ from starloom.plans.dimensions.loader import (
     stage_load,
 )
 from starloom.plans.dimensions.specs import ACCOUNT_NUMBER, CUSTOMER, PARTY, Dimension
+from starloom.scratch import Scratch
 from starloom.sources.catalog import OnTimeSources, ParquetSources, Sources
-from starloom.sources.scratch import Scratch
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 

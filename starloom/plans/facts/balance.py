@@ -26,7 +26,7 @@ from starloom.plans.dimensions.loader import catch_up, dimension_table, loaded_t
 from starloom.plans.dimensions.specs import CURRENCY, CUSTOMER, ORG_UNIT, PRODUCT, Dimension
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.sinks import REPORT_DATE, replace_report_dates, report_dates
-from starloom.sources.table import Table, until_committed
+from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 
 FACT = "bal_fct"
@@ -110,13 +110,12 @@ def load_fact(
     if behind:
         raise DimensionsNotReady(f"not loaded through {last}: {', '.join(behind)}")
 
-    dates = [first]
+    fact, dates = fact_table(warehouse).unguarded(), [first]
     if first != last:
-        known = {*sources.dates("ar_tvr_smy"), *report_dates(fact_table(warehouse))}
+        known = {*sources.dates("ar_tvr_smy"), *report_dates(fact)}
         dates = sorted(day for day in known if first <= day <= last)
     dimensions = {dimension: table.read() for dimension, table in tables.items()}
-    rows = fact_account_balance(sources, dimensions, dates)
-    return until_committed(lambda: replace_report_dates(fact_table(warehouse), rows, dates))
+    return replace_report_dates(fact, fact_account_balance(sources, dimensions, dates), dates)
 
 
 def load_star(warehouse: Warehouse, sources: Sources) -> Table:

@@ -16,8 +16,8 @@ from starloom.plans.dimensions.account_versions import (
     with_account_key,
 )
 from starloom.plans.facts.balance import fact_columns
+from starloom.scratch import Scratch
 from starloom.sources.catalog import ParquetSources, Sources
-from starloom.sources.scratch import Scratch
 from starloom.sources.sinks import (
     REPORT_DATE,
     merge_latest,

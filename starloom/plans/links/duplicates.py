@@ -20,8 +20,8 @@ from starloom.operators.graph import connected_components
 from starloom.operators.joins import join_inner
 from starloom.operators.snapshots import latest_per_key, union_all
 from starloom.plans.accounts import linked, party_links
+from starloom.scratch import Scratch, materialize
 from starloom.sources.catalog import ParquetSources, Sources
-from starloom.sources.scratch import Scratch, materialize
 
 # What two parties can have in common.
 SAME_ACCOUNT = "account"

@@ -13,8 +13,8 @@ from starloom.operators.joins import join_inner
 from starloom.operators.skew import join_skewed, join_small
 from starloom.operators.validity import filter_as_of, filter_relation_type
 from starloom.plans.accounts import ACCOUNT_DAY, account_balances, linked, main_links
+from starloom.scratch import materialize
 from starloom.sources.catalog import ParquetSources, Sources
-from starloom.sources.scratch import materialize
 
 
 def party_edges(sources: Sources, day: date, *types: LinkType) -> DataFrame:

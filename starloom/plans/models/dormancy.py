@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import DEFAULT_LOAD_DATE
 from starloom.functions.digests import sha256_hex
 from starloom.plans.accounts import per_holder
+from starloom.scratch import materialize
 from starloom.sources.catalog import ParquetSources, Sources
-from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 MODEL = "dormancy_model"

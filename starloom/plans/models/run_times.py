@@ -17,8 +17,8 @@ from starloom.operators.joins import join_lookup
 from starloom.operators.skew import join_skewed
 from starloom.operators.snapshots import union_all
 from starloom.plans.runlog.reports import RUN, job_parts, summarise_runs
+from starloom.scratch import Scratch, materialize
 from starloom.sources.catalog import ParquetSources
-from starloom.sources.scratch import Scratch, materialize
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 

@@ -13,8 +13,8 @@ from starloom.operators.scd2 import with_previous
 from starloom.operators.skew import never_broadcast
 from starloom.operators.snapshots import latest_per_key
 from starloom.plans.accounts import ACCOUNT_DAY, account_balances, linked, party_links, per_holder
+from starloom.scratch import Scratch
 from starloom.sources.catalog import ParquetSources, Sources
-from starloom.sources.scratch import Scratch
 
 TOP_PLACES = 10
 # Each unit's customers are ranked in this many separate heats before the winners meet.

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END
+from starloom.scratch import Scratch, new_folder
 from starloom.sources.catalog import ParquetSources
 from starloom.sources.delimited import MALFORMED, read_delimited, write_delimited
 from starloom.sources.schemas import SNAPSHOT_COLUMNS, SOURCE_SCHEMAS
-from starloom.sources.scratch import Scratch, new_folder
 from starloom.sources.sinks import stage_overwrite
 from starloom.sources.table import Table
 from starloom.sources.views import sql_over_views

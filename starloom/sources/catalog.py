@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.dates import DEFAULT_LOAD_DATE, arrived_late, is_on_dates
+from starloom.scratch import materialize
 from starloom.sources.files import Files
 from starloom.sources.schemas import SNAPSHOT_COLUMNS, SOURCE_SCHEMAS, check_schema
-from starloom.sources.scratch import materialize
 
 # A long backlog is taken in by steps of this many files, so that a stop loses one step at most.
 FILES_PER_DELIVERY = 10_000

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key_of
-from starloom.operators.skew import broadcast_limit
+from starloom.operators.skew import FewKeys
 from starloom.operators.snapshots import latest_per_key
 from starloom.sources.table import Table
 
 REPORT_DATE = "rpt_dt_dim_id"
 
-_BYTES_PER_BROADCAST_HASH = 32
-
 
 def stage_overwrite(staging: Table, delta: DataFrame) -> Table:
     """Empty a staging table and fill it with a delta, which may itself be empty."""
-    return staging.overwrite(delta)
+    return staging.unguarded().overwrite(delta)
 
 
 def append_columns(table: Table, rows: DataFrame, columns: Sequence[str]) -> Table:
@@ -78,19 +76,14 @@ def merge_into(
     for any order and repetition of deliveries, so a delivery may be replayed after a stop.
     For a small delivery, only the stored rows of its keys are shuffled; the others are copied.
     """
-    counts = dict(delivery.groupBy(table.partition_by).count().collect())
-    partitions = sorted(counts)
-    if not partitions:
-        return Merged(table, partitions)
-    contested = table.read(partitions)
-    copied = contested.limit(0)
-    if sum(counts.values()) * _BYTES_PER_BROADCAST_HASH <= broadcast_limit(delivery):
-        delivered = F.broadcast(delivery.select(F.xxhash64(*keys).alias("_delivered")))
-        same_key = F.xxhash64(*keys) == F.col("_delivered")
-        copied = contested.join(delivered, same_key, "left_anti")
-        contested = contested.join(delivered, same_key, "left_semi")
-    reduced = reduce(contested.unionByName(delivery.select(table.schema.names)))
-    return Merged(table.replace_partitions(copied.unionByName(reduced), partitions), partitions)
+    delivery = delivery.select(table.schema.names).to(table.schema)
+    partitions = touched_partitions(table, delivery)
+    if partitions:
+        stored, delivered = table.read(partitions), FewKeys.of(delivery, keys)
+        reduced = reduce(delivered.may_match(stored).unionByName(delivery))
+        rows = delivered.cannot_match(stored).unionByName(reduced)
+        table = table.replace_partitions(rows, partitions)
+    return Merged(table, partitions)
 
 
 def merge_latest(

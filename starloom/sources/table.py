@@ -36,7 +36,8 @@ class Table:
 
     ``partition_by`` names a date or whole-number column whose values can be read and replaced
     separately. ``properties`` are small facts, such as the last loaded date, that take effect
-    together with the rows.
+    together with the rows. A change is refused if another writer has meanwhile changed the rows
+    that it replaces, or any property.
     """
 
     spark: SparkSession = field(repr=False, compare=False)
@@ -46,6 +47,7 @@ class Table:
     version: int = 0
     folders: tuple[str, ...] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
+    guarded: bool = field(default=True, compare=False)
 
     @classmethod
     def declare(
@@ -71,7 +73,7 @@ class Table:
 
     def latest(self) -> Self:
         """The newest version of this table."""
-        name = self._files().last_name(f"{self.path}/commits/*")
+        name = self._files().last_name(f"{self.path}/commits/[0-9]*")
         return self if name is None or int(name) == self.version else self.at(int(name))
 
     def at(self, version: int) -> Self:
@@ -86,6 +88,10 @@ class Table:
             properties=manifest["properties"],
         )
 
+    def unguarded(self) -> Self:
+        """This version for changes that do not depend on its content: the last writer wins."""
+        return replace(self, guarded=False)
+
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
         return sorted({_partition_of(folder) for folder in self.folders})
@@ -181,7 +187,8 @@ class Table:
         """Publish a change, after those of other writers if they left its basis untouched."""
 
         def basis(table: Table) -> tuple:
-            return table.schema, table.properties, set(filter(dropped, table.folders))
+            content = table.properties, set(filter(dropped, table.folders))
+            return table.schema, content if self.guarded else None
 
         base = self
         while basis(base) == basis(self):
@@ -190,6 +197,7 @@ class Table:
                 version=base.version + 1,
                 folders=(*(folder for folder in base.folders if not dropped(folder)), *added),
                 properties={**base.properties, **properties},
+                guarded=True,
             )
             if changed._claim_version():
                 return changed

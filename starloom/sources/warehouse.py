@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.scratch import new_folder
+from starloom.scratch import new_folder
 from starloom.sources.table import Table
 
 

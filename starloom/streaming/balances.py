@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.operators.joins import join_inner
+from starloom.operators.skew import FewKeys
 from starloom.plans.accounts import ACCOUNT_DAY, main_links
 from starloom.plans.dimensions.account_versions import (
     ACCOUNT_DIMENSION,
@@ -12,7 +13,7 @@ from starloom.plans.dimensions.account_versions import (
     with_account_key,
 )
 from starloom.plans.facts.balance import fact_columns
-from starloom.sources.catalog import ParquetSources, Sources, distinct_dates
+from starloom.sources.catalog import FrameSources, ParquetSources, Sources, distinct_dates
 from starloom.sources.sinks import REPORT_DATE, merge_latest
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
@@ -26,25 +27,31 @@ COUNTED_BALANCES_SCHEMA = (
 COUNTING_ORDER = ("ld_ts", "cls_bal_lcy", "cls_bal_fcy", "ccy_id")
 
 
+def _account_keys(sources: Sources, balances: DataFrame) -> DataFrame:
+    """One row per known account and date among the balances, with its version and its product."""
+    dates, accounts = distinct_dates(balances), FewKeys.of(balances, ["ar_id"])
+    numbers = account_numbers(accounts.may_match(sources.snapshots("ar", dates)))
+    versions = FewKeys.of(numbers, ["ac_nbr"]).may_match(sources.table(ACCOUNT_DIMENSION))
+    links = FrameSources({"arx_rltnp": accounts.may_match(sources.table("arx_rltnp"))})
+    return (
+        with_account_key(numbers, versions, dates)
+        .groupBy(*ACCOUNT_DAY)
+        .agg(F.max("acg_ar_dim_id").alias("acg_ar_dim_id"))
+        .join(main_links(links, dates, "pd_id"), ACCOUNT_DAY, "left")
+    )
+
+
 def balance_fact_job(sources: Sources) -> StreamJob:
     """Append balances with the account version and product of their own business date.
 
-    The lookups are read anew for each delivery, and only for its dates. The delivery's number is
-    stored with its rows, so one that is handed over again is recognised and skipped.
+    The lookups are read anew for each delivery, and only for its dates and accounts. The
+    delivery's number is stored with its rows, so one that is handed over again is skipped.
     """
 
     def append(warehouse: Warehouse, fact: Table, delivery: Delivery) -> None:
         if delivery.number <= fact.properties.get("last_delivery", -1):
             return
-        dates = distinct_dates(delivery.rows)
-        numbers = account_numbers(sources.snapshots("ar", dates))
-        accounts = (
-            with_account_key(numbers, sources.table(ACCOUNT_DIMENSION), dates)
-            .groupBy(*ACCOUNT_DAY)
-            .agg(F.max("acg_ar_dim_id").alias("acg_ar_dim_id"))
-            .join(main_links(sources, dates, "pd_id"), ACCOUNT_DAY, "left")
-        )
-        rows = join_inner(delivery.rows, accounts, ACCOUNT_DAY)
+        rows = join_inner(delivery.rows, _account_keys(sources, delivery.rows), ACCOUNT_DAY)
         fact.append(rows, last_delivery=delivery.number)
 
     return StreamJob(

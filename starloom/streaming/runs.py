@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import MICROS_PER_MINUTE, floor_to, from_micros, to_micros
 from starloom.functions.run_status import LAUNCH, POLL, RUNNING, has_failed, has_finished
 from starloom.operators.joins import join_inner
+from starloom.operators.skew import join_small
 from starloom.plans.runlog.log import JOB_DAY, LOG_SCHEMA, OBSERVED_ORDER, logged_polls
 from starloom.plans.runlog.reports import RUN, finish
-from starloom.sources.scratch import Scratch
+from starloom.scratch import Scratch
 from starloom.sources.sinks import merge_distinct, merge_into, merge_latest, touched_partitions
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
@@ -122,18 +123,13 @@ def _update_deadlines(warehouse: Warehouse, deadlines: Table, delivery: Delivery
     finishes = warehouse.table("run_finishes", schema, partition_by="seen_dt")
     finishes = merge_distinct(finishes, delivery.rows.where("finishes")).table
 
-    first_start = F.min("start_ts").alias("start_ts")
-    relevant = delivery.rows.where(F.col("finishes") | F.col("start_ts").isNotNull())
-    news, stored = relevant.groupBy(*RUN).agg(first_start), deadlines.read()
-    overtaken = stored.where((F.col("state") == PENDING) & (_deadline() < clock))
-    stale = stored.join(news, RUN, "left_semi").unionByName(overtaken)
-    days = touched_partitions(deadlines, stale)
+    news = delivery.rows.where(F.col("finishes") | F.col("start_ts").isNotNull())
+    days = _days_to_judge(deadlines, news, clock)
+    launches = news.select(*RUN, "start_ts").dropna()
     runs = (
-        deadlines.read(days)
-        .select(news.columns)
-        .unionByName(news.dropna())
+        launches.unionByName(deadlines.read(days).select(launches.columns))
         .groupBy(*RUN)
-        .agg(first_start)
+        .agg(F.min("start_ts").alias("start_ts"))
         .withColumn("start_dt", F.col("start_ts").cast("date"))
     )
     with Scratch(warehouse.spark) as scratch:
@@ -142,6 +138,13 @@ def _update_deadlines(warehouse: Warehouse, deadlines: Table, delivery: Delivery
         deadlines.replace_partitions(_judge(runs, polls, clock), days, clock=clock)
 
 
+def _days_to_judge(deadlines: Table, news: DataFrame, clock: int) -> list[date]:
+    stored = deadlines.read()
+    with_news = join_small(stored, news.select(*RUN).distinct(), RUN, "left_semi")
+    overtaken = stored.where((F.col("state") == PENDING) & (_deadline() < clock))
+    return touched_partitions(deadlines, with_news.unionByName(overtaken))
+
+
 def _judge(runs: DataFrame, finishing_polls: DataFrame, clock: int) -> DataFrame:
     in_time = (
         join_inner(finishing_polls, runs, RUN)

@@ -25,7 +25,8 @@ EVERYTHING = JOBS | EXAMPLES
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
-def check(session, name: str, folder: str) -> None:
+def check(session, name: str, folder: str) -> int:
+    """Run a job, check its plan and its rows, and return how many rows it gave."""
     result = EVERYTHING[name](session, folder)
     assert not UNSCALABLE.search(plan_of(result))
     rows = result.toArrow()
@@ -34,6 +35,7 @@ def check(session, name: str, folder: str) -> None:
     if name != "fact_balance_load":
         for column in FREELY_NUMBERED.get(name, ()):
             assert len(set(rows[column].to_pylist()) - {None}) == len(rows)
+    return len(rows)
 
 
 @pytest.fixture(scope="module")
@@ -60,4 +62,5 @@ def checks(request, spark, strained, awkward, tmp_path_factory) -> Iterator[dict
 @pytest.mark.parametrize("tables", ["given", "awkward", "empty"])
 @pytest.mark.parametrize("name", EVERYTHING)
 def test_job_returns_what_is_defined(checks, name, tables):
-    checks[name, tables].result()
+    row_count = checks[name, tables].result()
+    assert row_count > 0 or tables == "empty" or not is_defined(name)

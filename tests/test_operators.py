@@ -15,7 +15,13 @@ from starloom.operators import graph, validity
 from starloom.operators.periods import least_over_time, merge_periods
 from starloom.operators.quantiles import exact_median, exact_quantiles
 from starloom.operators.running import OrderedGroups, after, before
-from starloom.operators.skew import ROWS_PER_SLICE_SETTING, HotKeys, join_skewed, join_small
+from starloom.operators.skew import (
+    ROWS_PER_SLICE_SETTING,
+    FewKeys,
+    HotKeys,
+    join_skewed,
+    join_small,
+)
 from starloom.operators.surrogate_keys import free_range_start, require_unique, surrogate_keys
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -81,6 +87,15 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, strained):
         assert joined.count() == 5
 
 
+def test_few_keys_divide_a_table_and_many_leave_it_whole(spark, strained):
+    values = [(None,), ("a",), ("a",), ("b",)]
+    for session, matching in ((spark, 3), (strained, 4)):
+        rows = frame(session, "k string", values)
+        keys = FewKeys.of(frame(session, "k string", values[:3]), ["k"])
+        assert rows_of(keys.may_match(rows)) == values[:matching]
+        assert rows_of(keys.cannot_match(rows)) == values[matching:]
+
+
 def test_surrogate_keys_are_distinct_and_ignore_partitioning(spark):
     def numbered(partitions):
         return surrogate_keys(spark.range(0, 200_000, 1, partitions), "key", ["id"], above=77)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import as_they_finish, run_together
 from starloom.errors import ConcurrentChange, ConfigurationError, SchemaMismatch
-from starloom.sources.scratch import Scratch, shared_folder
+from starloom.scratch import Scratch, shared_folder
 from starloom.sources.sinks import (
     append_columns,
     replace_report_date,
@@ -82,6 +82,12 @@ def test_a_change_based_on_replaced_rows_is_refused_and_others_go_through(table,
     assert rows_of(merged.read()) == [("elsewhere", MONDAY), ("first", FRIDAY)]
 
 
+def test_of_unguarded_writers_the_last_wins_and_each_can_read_its_own(table, rows):
+    first, last = (stage_overwrite(table, rows((name, FRIDAY))) for name in ("first", "last"))
+    assert rows_of(first.read()) == [("first", FRIDAY)]
+    assert rows_of(table.latest().read()) == rows_of(last.read()) == [("last", FRIDAY)]
+
+
 def test_of_racing_writers_exactly_one_wins(spark, table):
     outcomes = {}
     for ended in as_they_finish(spark, lambda writer: table.annotate(winner=writer), range(12)):
