@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_inner
 from starloom.operators.scd2 import has_changed, with_previous
+from starloom.operators.skew import join_skewed
 
 
 def merge_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,7 +61,8 @@ def least_over_time(periods: DataFrame, key: str, values: Sequence[str]) -> Data
         .agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
     )
     least = [F.min(name).alias(name) for name in values]
-    blocks = _covering_blocks(join_inner(periods, cuts, [key]))
+    distinct = periods.groupBy(key, "eff_dt", "end_dt").agg(*least)
+    blocks = _covering_blocks(join_skewed(distinct, cuts, [key], "inner", measured_on=periods))
     reduced = blocks.groupBy(key, "first_step", "width").agg(*least)
     each_step = F.sequence("first_step", F.col("first_step") + F.col("width") - 1)
     steps = reduced.withColumn("step", F.explode(each_step)).groupBy(key, "step").agg(*least)

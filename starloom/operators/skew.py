@@ -15,14 +15,14 @@ from pyspark.sql.types import StructType
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SLICE_SETTING = "spark.starloom.skew.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 50_000
+DEFAULT_ROWS_PER_SLICE = 20_000
 # A lookup table is sent to every executor only if it measures no more than this.
 BROADCAST_BYTES_SETTING = "spark.starloom.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_SLICE = 100
 # An input is not even sampled if it is no larger than one slice of rows of this size.
-_USUAL_ROW_BYTES = 64
+_USUAL_ROW_BYTES = 16
 # Keys beyond these are joined unsplit; each of them holds less than 1/2048 of the rows.
 _MOST_HOT_KEYS = 2048
 # Beyond this many in all, slices grow instead, which bounds the copies made of the right side.
@@ -68,9 +68,10 @@ class HotKeys:
         on = self.key.names
         if self.slices:
             # No random numbers: a task that runs again must send each row to the same slice.
-            spread = F.xxhash64(F.spark_partition_id(), *left.columns)
+            # Its partition number keeps exact copies of a row from all going to one slice.
             count = self._slice_count()
-            left = left.withColumn(_SALT, F.when(count > 1, F.pmod(spread, count)).otherwise(0))
+            spread = F.pmod(F.hash(*left.columns).cast("bigint") + F.spark_partition_id(), count)
+            left = left.withColumn(_SALT, F.when(count > 1, spread).otherwise(0))
             every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
             rights = [right.withColumn(_SALT, every_slice) for right in rights]
             on = [*on, _SALT]

@@ -81,8 +81,9 @@ def connected_customer_exposure(
     """
     sources = ParquetSources(spark, source_dir)
     customers = materialize(sources.snapshots("cst", [day]).select("cst_id").dropna().distinct())
+    holders = linked(sources, [day], "cst_id")
     holdings = materialize(
-        join_skewed(linked(sources, [day], "cst_id"), customers, ["cst_id"], "left_semi")
+        join_skewed(holders.distinct(), customers, ["cst_id"], "left_semi", measured_on=holders)
     )
     accounts = holdings.groupBy(*ACCOUNT_DAY).agg(F.min("cst_id").alias("first_holder"))
 
