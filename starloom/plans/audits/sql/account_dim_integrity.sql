@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *,
         CASE
             WHEN ac_nbr IS NULL OR eff_dt IS NULL OR end_dt IS NULL THEN 'incomplete'
@@ -14,10 +14,10 @@ compared AS (
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS covered,
         count(*) OVER (PARTITION BY ac_nbr, end_dt) AS ending_together
-    FROM judged WHERE problem IS NULL
+    FROM assessed WHERE problem IS NULL
 )
 SELECT ac_ar_dim_id, problem, ac_nbr, NULL::DATE AS covered_until
-FROM judged WHERE problem IS NOT NULL
+FROM assessed WHERE problem IS NOT NULL
 UNION ALL
 SELECT ac_ar_dim_id, 'overlap', ac_nbr, covered FROM compared WHERE eff_dt < covered
 UNION ALL

@@ -34,7 +34,7 @@ joined AS (
     LEFT JOIN ou u ON ou_id = obj_ip_id AND u.snap_dt = p.snap_dt
     GROUP BY ALL
 ),
-judged AS (
+assessed AS (
     SELECT job_nm, snap_dt, id,
         CASE
             WHEN id IS NULL THEN 'null_key'
@@ -46,6 +46,6 @@ judged AS (
     FROM delivered LEFT JOIN joined USING (job_nm, snap_dt, id)
 )
 SELECT job_nm, snap_dt, reason, count(*) AS rejected_rows, count(DISTINCT id) AS rejected_keys
-FROM judged
+FROM assessed
 WHERE reason IS NOT NULL
 GROUP BY ALL

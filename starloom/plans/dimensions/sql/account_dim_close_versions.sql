@@ -3,7 +3,7 @@ WITH departed AS (
     EXCEPT
     SELECT unq_id_in_src_stm FROM ar WHERE snap_dt >= DATE '2022-09-30'
 ),
-judged AS (
+assessed AS (
     SELECT *,
         coalesce(
             ac_nbr IN (SELECT * FROM departed) AND DATE '2022-09-30' BETWEEN eff_dt AND end_dt,
@@ -15,4 +15,4 @@ SELECT
     ac_ar_dim_id, ac_nbr, eff_dt,
     CASE WHEN hit THEN DATE '2022-09-30' ELSE end_dt END AS end_dt,
     hit
-FROM judged
+FROM assessed

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *,
         coalesce(
             eff_dt <= DATE '2022-09-30' AND end_dt > DATE '2022-09-30'
@@ -12,4 +12,4 @@ SELECT
     ac_ar_dim_id, ac_nbr, eff_dt,
     CASE WHEN reopened THEN DATE '9999-12-31' ELSE end_dt END AS end_dt,
     reopened
-FROM judged
+FROM assessed

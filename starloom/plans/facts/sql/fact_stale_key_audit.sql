@@ -13,7 +13,7 @@ used AS (
         unnest([ou_id, ccy_id, pd_id, cst_id]) AS id
     FROM (${fact_balance_load})
 ),
-judged AS (
+assessed AS (
     SELECT rpt_dt_dim_id, table_nm, id, r.end_dt IS NULL OR r.end_dt <= report_dt AS stale
     FROM used
     JOIN loaded l USING (table_nm, id)
@@ -25,5 +25,5 @@ SELECT
     count(*) AS keyed_rows,
     count(*) FILTER (stale) AS stale_rows,
     count(DISTINCT id) FILTER (stale) AS stale_keys
-FROM judged
+FROM assessed
 GROUP BY ALL

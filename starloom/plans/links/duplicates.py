@@ -18,7 +18,7 @@ from starloom.functions.link_types import LinkType
 from starloom.functions.names import name_words, typo_keys
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import join_inner
-from starloom.operators.snapshots import latest_per_key, union_all
+from starloom.operators.snapshots import union_all
 from starloom.plans.accounts import linked, party_links
 from starloom.scratch import Scratch, materialize
 from starloom.sources.catalog import ParquetSources, Sources
@@ -30,22 +30,26 @@ SAME_ID = "id"
 SAME_UNIT = "unit"
 
 _CLUE = ["evidence", "clue"]
+# Text without a letter or a digit is a placeholder.
+_MEANINGFUL = r"[\p{L}\p{N}]"
 
 
 def named_parties(sources: Sources, day: date) -> DataFrame:
     """Each party under the last name, up to ``day``, that holds a letter or a digit."""
-    order = ["snap_dt", "ld_ts", "ip_nm"]
-    usable = F.col("ip_id").isNotNull() & F.col("ip_nm").rlike(r"[\p{L}\p{N}]")
+    usable = F.col("ip_id").isNotNull() & F.col("ip_nm").rlike(_MEANINGFUL)
     rows = sources.table("ip").where(usable & (F.col("snap_dt") <= day))
-    latest = latest_per_key(rows.select("ip_id", *order), ["ip_id"], order)
-    return latest.select("ip_id", "ip_nm", "snap_dt", name_words(F.col("ip_nm")).alias("words"))
+    latest = rows.groupBy("ip_id").agg(
+        F.max(F.struct("snap_dt", "ld_ts", "ip_nm"))["ip_nm"].alias("ip_nm"),
+        F.count("*").alias("sightings"),
+    )
+    return latest.withColumn("words", name_words(F.col("ip_nm")))
 
 
 def duplicate_parties(sources: Sources, day: date) -> DataFrame:
     """One row per party that should be merged into another, with that survivor and the evidence.
 
-    Matches chain into groups. The survivor of a group is the party seen in the latest snapshot,
-    and of several such the one with the least id.
+    Matches chain into groups. The survivor of a group is the party that the snapshots have shown
+    most often, so a garbled id gives way to the proper one; on a tie, the one with the least id.
     """
     parties = materialize(named_parties(sources, day))
     matches = _matches(sources, day, parties)
@@ -57,7 +61,7 @@ def duplicate_parties(sources: Sources, day: date) -> DataFrame:
         components.toDF("ip_id", "component").join(parties, "ip_id").join(evidence, "ip_id")
     )
     survivors = members.groupBy("component").agg(
-        F.min(F.struct(-F.unix_date("snap_dt"), "ip_id", "ip_nm", "words")).alias("survivor"),
+        F.min(F.struct(-F.col("sightings"), "ip_id", "ip_nm", "words")).alias("survivor"),
         F.count("*").alias("group_size"),
     )
     name, other = F.array_join("words", " "), F.array_join("survivor.words", " ")
@@ -107,7 +111,7 @@ def _clues(sources: Sources, day: date, parties: DataFrame) -> DataFrame:
         rows.toDF("ip_id", "clue").withColumn("evidence", F.lit(kind))
         for kind, rows in kinds.items()
     )
-    return clues.dropna().where(F.col("clue").rlike(r"[\p{L}\p{N}]")).distinct()
+    return clues.dropna().where(F.col("clue").rlike(_MEANINGFUL)).distinct()
 
 
 def _shared(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import total
 from starloom.functions.dates import DEFAULT_LOAD_DATE, previous_load_date
 from starloom.functions.link_types import LinkType
+from starloom.operators.bitsets import bit_positions, pack_sets
 from starloom.operators.scd2 import with_previous
-from starloom.operators.skew import never_broadcast
+from starloom.operators.skew import join_small, never_broadcast
 from starloom.operators.snapshots import latest_per_key
 from starloom.plans.accounts import ACCOUNT_DAY, account_balances, linked, party_links, per_holder
 from starloom.scratch import Scratch
@@ -30,38 +31,44 @@ def customer_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = ParquetSources(spark, source_dir)
     dates = sources.dates("ar_tvr_smy")
-    held = per_holder(sources, dates, _account_products(sources, dates))
     counted, share = F.col("counted"), F.col("share")
-
-    def positive_part(amount: Column) -> Column:
-        return F.sum(F.when(counted & (amount > 0), amount).otherwise(0)).cast("double")
-
-    return held.groupBy("snap_dt", "cst_id").agg(
-        F.count_if(counted).alias("accounts"),
-        F.count_if(counted & F.col("joint")).alias("joint_accounts"),
-        F.count_distinct("pd_id").alias("products"),
-        positive_part(share).alias("deposit_lcy"),
-        positive_part(-share).alias("debt_lcy"),
+    per_word = (
+        per_holder(sources, dates, _shared_accounts(sources, dates))
+        .groupBy("snap_dt", "cst_id", "word")
+        .agg(
+            F.count_if(counted).alias("accounts"),
+            F.count_if(counted & F.col("joint")).alias("joint_accounts"),
+            F.bit_count(F.bit_or("bits")).alias("products"),
+            F.sum(F.when(counted & (share > 0), share).otherwise(0)).alias("deposit_lcy"),
+            F.sum(F.when(counted & (share < 0), -share).otherwise(0)).alias("debt_lcy"),
+        )
+    )
+    return per_word.groupBy("snap_dt", "cst_id").agg(
+        *(F.sum(name).alias(name) for name in ("accounts", "joint_accounts", "products")),
+        *(F.sum(name).cast("double").alias(name) for name in ("deposit_lcy", "debt_lcy")),
     )
 
 
-def _account_products(sources: Sources, dates: Sequence[date]) -> DataFrame:
-    """Each account and date with a holder's ``share``, once per product; one row is ``counted``."""
-    holders, products = (linked(sources, dates, role).distinct() for role in ("cst_id", "pd_id"))
-    ends = holders.unionByName(products, allowMissingColumns=True)
-    summaries = ends.groupBy(*ACCOUNT_DAY).agg(
-        F.count("cst_id").alias("holders"), F.min("pd_id").alias("first_product")
-    )
+def _shared_accounts(sources: Sources, dates: Sequence[date]) -> DataFrame:
+    """Each account and date with a holder's ``share`` and its packed products.
+
+    There is a row per word of products, which is nearly always one. The first is ``counted``.
+    """
+    holders = linked(sources, dates, "cst_id").distinct().groupBy(*ACCOUNT_DAY).count()
+    products = linked(sources, dates, "pd_id")
+    packed = pack_sets(products, ACCOUNT_DAY, bit_positions(products, "pd_id"))
+    first_word = F.row_number().over(Window.partitionBy(*ACCOUNT_DAY).orderBy("word")) == 1
     return (
         account_balances(sources.table("ar_tvr_smy"))
-        .join(never_broadcast(summaries), ACCOUNT_DAY)
-        .join(never_broadcast(products), ACCOUNT_DAY, "left")
+        .join(never_broadcast(holders), ACCOUNT_DAY)
+        .join(never_broadcast(packed), ACCOUNT_DAY, "left")
         .select(
             *ACCOUNT_DAY,
-            "pd_id",
-            F.col("pd_id").eqNullSafe(F.col("first_product")).alias("counted"),
-            (F.col("holders") > 1).alias("joint"),
-            F.try_divide(F.col("balance_lcy").cast(_SHARED_TYPE), "holders").alias("share"),
+            "word",
+            F.coalesce("bits", F.lit(0)).alias("bits"),
+            first_word.alias("counted"),
+            (F.col("count") > 1).alias("joint"),
+            (F.col("balance_lcy").cast(_SHARED_TYPE) / F.col("count")).alias("share"),
         )
     )
 
@@ -128,6 +135,29 @@ def customer_status_transitions(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def _baskets(sources: Sources, day: date) -> DataFrame:
+    """Each distinct set of products that is held, as a sorted ``basket``, and its ``customers``."""
+    products = linked(sources, [day], "pd_id")
+    positions = bit_positions(products, "pd_id")
+    packed = (
+        per_holder(sources, [day], pack_sets(products, ACCOUNT_DAY, positions))
+        .groupBy("cst_id", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("cst_id")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("packed"))
+        .groupBy("packed")
+        .agg(F.count("*").alias("customers"), F.min("cst_id").alias("basket_id"))
+    )
+    words = packed.select("basket_id", "customers", F.inline("packed"))
+    return (
+        join_small(words, positions, ["word"], "inner")
+        .where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+        .groupBy("basket_id", "customers")
+        .agg(F.sort_array(F.collect_list("pd_id")).alias("basket"))
+        .drop("basket_id")
+    )
+
+
 def product_pair_holdings(
     spark: SparkSession, source_dir: str, day: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
@@ -139,14 +169,7 @@ def product_pair_holdings(
     """
     sources = ParquetSources(spark, source_dir)
     basket, customers = F.col("basket"), F.sum("customers").alias("customers")
-    baskets, everyone = Scratch(spark).keep_measured(
-        per_holder(sources, [day], linked(sources, [day], "pd_id").distinct())
-        .groupBy("cst_id")
-        .agg(F.array_sort(F.collect_set("pd_id")).alias("basket"))
-        .groupBy("basket")
-        .agg(F.count("*").alias("customers")),
-        F.sum("customers"),
-    )
+    baskets, everyone = Scratch(spark).keep_measured(_baskets(sources, day), F.sum("customers"))
     pairs = (
         baskets.select("*", F.posexplode(basket).alias("at", "pd_id_a"))
         .groupBy("pd_id_a", F.slice(basket, F.col("at") + 2, F.size(basket)).alias("ending"))

@@ -1,11 +1,15 @@
 """Reports from summaries of fixed size, which tasks build on their own and which then combine."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import join_skewed
+from starloom.operators.skew import join_small
 from starloom.operators.snapshots import union_all
 from starloom.plans.accounts import ACCOUNT_DAY, linked, per_holder
+from starloom.scratch import materialize
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
@@ -28,17 +32,33 @@ JOIN_COLUMNS = (
 HOT_PERCENT = 1
 
 
-def store_holder_sketches(warehouse: Warehouse, sources: Sources) -> Table:
-    """Store a sketch of the holders of each product for each date of balances in ``sources``."""
-    dates = sources.dates("ar_tvr_smy")
-    funded = sources.table("ar_tvr_smy").select(*ACCOUNT_DAY).distinct()
+def holder_sketches(sources: Sources, dates: Sequence[date]) -> DataFrame:
+    """Per product and date, a sketch of the holders of its accounts that have a balance.
+
+    Holders go straight into the sketch of their account's least product. For any further products
+    they are sketched once per account and merged in, so no holder is paired with every product.
+    """
+    funded = sources.snapshots("ar_tvr_smy", dates).select(*ACCOUNT_DAY).distinct()
     products = linked(sources, dates, "pd_id")
-    accounts = join_skewed(products.distinct(), funded, ACCOUNT_DAY, "left_semi", products)
+    least = products.groupBy(*ACCOUNT_DAY).agg(
+        F.min("pd_id").alias("pd_id"), (F.min("pd_id") != F.max("pd_id")).alias("has_more")
+    )
+    held = per_holder(sources, dates, least.join(funded, ACCOUNT_DAY, "left_semi"))
+    own_sketch = F.when(F.col("has_more"), F.col("ar_id")).alias("ar_id")
     # Ids are hashed first because the sketch would skip one that is empty text.
     holders = F.hll_sketch_agg(F.xxhash64("cst_id"), REGISTER_BITS).alias("sketch")
-    sketches = per_holder(sources, dates, accounts).groupBy("pd_id", "snap_dt").agg(holders)
+    partial = materialize(held.groupBy("pd_id", "snap_dt", own_sketch).agg(holders))
+    of_accounts = partial.drop("pd_id").dropna(subset=["ar_id"])
+    further = join_small(products.distinct(), of_accounts, ACCOUNT_DAY, "inner", products)
+    united = F.hll_union_agg("sketch").alias("sketch")
+    return partial.unionByName(further).groupBy("pd_id", "snap_dt").agg(united)
+
+
+def store_holder_sketches(warehouse: Warehouse, sources: Sources) -> Table:
+    """Replace the stored sketches of the dates for which ``sources`` has balances."""
+    dates = sources.dates("ar_tvr_smy")
     table = warehouse.table("product_holder_sketches", SKETCH_SCHEMA, partition_by="snap_dt")
-    return table.replace_partitions(sketches, dates)
+    return table.replace_partitions(holder_sketches(sources, dates), dates)
 
 
 def estimate_holders(sketches: DataFrame) -> DataFrame:

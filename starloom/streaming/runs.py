@@ -110,7 +110,7 @@ def _deadline() -> Column:
 
 
 def _update_deadlines(warehouse: Warehouse, deadlines: Table, delivery: Delivery) -> None:
-    """Judge anew the days on which a run got news or was overtaken by the clock.
+    """Assess anew the days on which a run got news or was overtaken by the clock.
 
     The clock is the latest time seen in any observation, so a run becomes overdue without a poll
     of its own. All finishing polls are kept, as the launch that they answer may be yet to come.
@@ -124,7 +124,7 @@ def _update_deadlines(warehouse: Warehouse, deadlines: Table, delivery: Delivery
     finishes = merge_distinct(finishes, delivery.rows.where("finishes")).table
 
     news = delivery.rows.where(F.col("finishes") | F.col("start_ts").isNotNull())
-    days = _days_to_judge(deadlines, news, clock)
+    days = _days_to_assess(deadlines, news, clock)
     launches = news.select(*RUN, "start_ts").dropna()
     runs = (
         launches.unionByName(deadlines.read(days).select(launches.columns))
@@ -135,17 +135,17 @@ def _update_deadlines(warehouse: Warehouse, deadlines: Table, delivery: Delivery
     with Scratch(warehouse.spark) as scratch:
         runs, start_days = scratch.keep_measured(runs, F.collect_set("start_dt"))
         polls = finishes.read(_with_neighbours(start_days, 1))
-        deadlines.replace_partitions(_judge(runs, polls, clock), days, clock=clock)
+        deadlines.replace_partitions(_assess(runs, polls, clock), days, clock=clock)
 
 
-def _days_to_judge(deadlines: Table, news: DataFrame, clock: int) -> list[date]:
+def _days_to_assess(deadlines: Table, news: DataFrame, clock: int) -> list[date]:
     stored = deadlines.read()
     with_news = join_small(stored, news.select(*RUN).distinct(), RUN, "left_semi")
     overtaken = stored.where((F.col("state") == PENDING) & (_deadline() < clock))
     return touched_partitions(deadlines, with_news.unionByName(overtaken))
 
 
-def _judge(runs: DataFrame, finishing_polls: DataFrame, clock: int) -> DataFrame:
+def _assess(runs: DataFrame, finishing_polls: DataFrame, clock: int) -> DataFrame:
     in_time = (
         join_inner(finishing_polls, runs, RUN)
         .where(F.col("seen_ts") >= F.col("start_ts"))

@@ -157,7 +157,7 @@ def test_parties_match_on_a_similar_name_together_with_other_evidence(strained):
         ("near name in unit", "Kan Marvelt", None, "u1", None),
         ("b1", "Sel Torquin", None, "u3", "$"),
         ("b2", "Torquin Sel", None, "u3", "$"),
-        ("c1", "Pelvor Trading", None, None, None),
+        *[("c1", "Pelvor Trading", None, None, None)] * 2,
         ("C1 ", "Pelvor Tradng", None, None, None),
         ("no name 1", "$", "acc2", "u1", None),
         ("no name 2", "$", "acc2", "u1", None),
@@ -172,9 +172,9 @@ def test_parties_match_on_a_similar_name_together_with_other_evidence(strained):
         tables["ipx_rltnp"].append((party, unit, type_id(LinkType.CUSTOMER_UNIT), *valid))
     found = duplicate_parties(sources_of(strained, **tables), DAY)
     assert rows_of(found, "ip_id", "survivor_id", "evidence", "needs_check", "group_size") == [
+        ("C1 ", "c1", "id", False, 2),
         ("a2", "a1", "account,code", False, 3),
         ("a3", "a1", "code", False, 3),
         ("b2", "b1", "unit", True, 2),
-        ("c1", "C1 ", "id", False, 2),
         *((f"m{n:03}", "m000", "account,unit", False, 200) for n in range(1, 200)),
     ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.errors import DuplicateKey
 from starloom.functions.dates import OPEN_END
 from starloom.operators import graph, validity
+from starloom.operators.bitsets import bit_positions, pack_sets
 from starloom.operators.periods import least_over_time, merge_periods
 from starloom.operators.quantiles import exact_median, exact_quantiles
 from starloom.operators.running import OrderedGroups, after, before
@@ -96,6 +97,15 @@ def test_few_keys_divide_a_table_and_many_leave_it_whole(spark, strained):
         assert rows_of(keys.cannot_match(rows)) == values[matching:]
 
 
+def test_packed_sets_keep_every_member_apart(strained):
+    members = [*(("all", n) for n in range(700)), ("one", 5), ("one", 5)]
+    rows = frame(strained, "k string, m int", members)
+    packed = pack_sets(rows, ["k"], bit_positions(rows, "m"))
+    sizes = packed.groupBy("k").agg(F.sum(F.bit_count("bits")))
+    assert rows_of(sizes) == [("all", 700), ("one", 1)]
+    assert packed.count() < 20
+
+
 def test_surrogate_keys_are_distinct_and_ignore_partitioning(spark):
     def numbered(partitions):
         return surrogate_keys(spark.range(0, 200_000, 1, partitions), "key", ["id"], above=77)
