@@ -9,7 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.skew import HotKeys, join_skewed, join_small, never_broadcast
+from starloom.operators.skew import (
+    HotKeys,
+    join_many_to_many,
+    join_skewed,
+    join_small,
+    never_broadcast,
+)
 from starloom.operators.validity import valid_on_dates
 
 
@@ -27,7 +33,8 @@ def join_as_of(
     left: DataFrame, versions: DataFrame, on: Sequence[str], dates: Sequence[date]
 ) -> DataFrame:
     """Look up the versions that are valid on each row's ``snap_dt``, which is one of ``dates``."""
-    return join_lookup(left, never_broadcast(valid_on_dates(versions, dates)), [*on, "snap_dt"])
+    valid = valid_on_dates(versions, dates)
+    return _attach(left, valid, on, measured_on=(left, valid))
 
 
 def join_bridge(
@@ -44,8 +51,9 @@ def join_bridge(
     leads nowhere, stays with nulls. The links are resolved first, so ``left`` is joined only once.
     """
     near, far = ends
-    resolved = join_small(links.select(near, far, "snap_dt"), target, [far, "snap_dt"], "left")
-    return _attach(left, resolved.drop(far), near, measured_on)
+    links = links.select(near, far, "snap_dt")
+    resolved = join_small(links, target, [far, "snap_dt"], "left")
+    return _attach(left, resolved.drop(far), [near], (measured_on or left, links))
 
 
 def join_multi_role(
@@ -59,8 +67,10 @@ def join_multi_role(
     near, far = ends
     links = links.select(near, far, "snap_dt")
     resolved = HotKeys.find(links, [far, "snap_dt"]).join(links, targets, "left")
-    return _attach(left, resolved.drop(far), near, measured_on)
+    return _attach(left, resolved.drop(far), [near], (measured_on or left, links))
 
 
-def _attach(left: DataFrame, links: DataFrame, key: str, sample: DataFrame | None) -> DataFrame:
-    return join_skewed(left, never_broadcast(links), [key, "snap_dt"], "left", measured_on=sample)
+def _attach(
+    left: DataFrame, dated: DataFrame, on: Sequence[str], measured_on: tuple[DataFrame, DataFrame]
+) -> DataFrame:
+    return join_many_to_many(left, never_broadcast(dated), [*on, "snap_dt"], "left", measured_on)

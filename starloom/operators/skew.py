@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold much of the left side.
+"""Joins that stay balanced when a few keys hold much of the rows.
 
 Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. The
 right side of a lookup is usually an aggregate, so these joins split the hot keys themselves.
@@ -6,8 +6,8 @@ right side of a lookup is usually an aggregate, so these joins split the hot key
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, field
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +29,20 @@ _MOST_HOT_KEYS = 2048
 _MOST_SLICES = 65_536
 _BYTES_PER_BROADCAST_HASH = 32
 _SALT = "_salt"
+_RIGHT_SALT = "_right_salt"
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The join keys that are too frequent for one task, by hash, and how many slices each gets.
+    """The join keys that are too frequent for one task: how many ``slices`` each gets, by its hash.
 
     They are estimated from a sample. The estimate decides only where rows meet, never which.
     """
 
     key: StructType
-    slices: Mapping[int, int]
+    slices: Mapping[int, int] = field(default_factory=dict)
+    texts: Sequence[str] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str]) -> Self:
@@ -48,33 +50,44 @@ class HotKeys:
         keys = rows.select(*on)
         limit = _setting(rows, ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE)
         if _estimated_bytes(keys) < limit * _USUAL_ROW_BYTES:
-            return cls(keys.schema, {})
+            return cls(keys.schema)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / limit)
         frequent = (
             keys.sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*on))
+            .groupBy(*on)
             .count()
             .where(F.col("count") > limit * fraction)
+            .select(F.xxhash64(*on), _key_text(on), "count")
             .orderBy(F.desc("count"))
             .take(_MOST_HOT_KEYS)
         )
-        per_slice = max(limit * fraction, sum(count for _, count in frequent) / _MOST_SLICES)
-        return cls(keys.schema, {key: math.ceil(count / per_slice) for key, count in frequent})
-
-    def join(self, left: DataFrame, rights: Sequence[DataFrame], how: str) -> DataFrame:
+        per_slice = max(limit * fraction, sum(count for *_, count in frequent) / _MOST_SLICES)
+        slices = {digest: math.ceil(count / per_slice) for digest, _, count in frequent}
+        return cls(keys.schema, slices, [text for _, text, _ in frequent])
+
+    def spread(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Give each row one of its key's slices in the column ``salt``."""
+        # No random numbers: a task that runs again must send each row to the same slice.
+        # Its partition number keeps exact copies of a row from all going to one slice.
+        count = self._slice_count()
+        chosen = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), count)
+        return rows.withColumn(salt, F.when(count > 1, chosen).otherwise(0))
+
+    def repeat(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row for every slice of its key."""
+        every_slice = F.sequence(F.lit(0).cast("bigint"), self._slice_count() - 1)
+        return rows.withColumn(salt, F.explode(every_slice))
+
+    def join(
+        self, left: DataFrame, rights: Sequence[DataFrame], how: str, also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """Join ``left`` to each of ``rights`` in turn, shuffling it only once."""
         if how not in _LEFT_DRIVEN_JOINS:
             raise ValueError(f"a {how} join would repeat unmatched rows of the right side")
-        on = self.key.names
+        on = [*self.key.names, *also_on]
         if self.slices:
-            # No random numbers: a task that runs again must send each row to the same slice.
-            # Its partition number keeps exact copies of a row from all going to one slice.
-            count = self._slice_count()
-            spread = F.pmod(F.hash(*left.columns).cast("bigint") + F.spark_partition_id(), count)
-            left = left.withColumn(_SALT, F.when(count > 1, spread).otherwise(0))
-            every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
-            rights = [right.withColumn(_SALT, every_slice) for right in rights]
-            on = [*on, _SALT]
+            left, rights = self.spread(left, _SALT), [self.repeat(rows, _SALT) for rows in rights]
+            on.append(_SALT)
         for right in rights:
             left = left.join(right, on, how)
         return left.drop(_SALT)
@@ -102,6 +115,29 @@ def join_skewed(
     return hot_keys.join(left, [right], how)
 
 
+def join_many_to_many(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"],
+    measured_on: tuple[DataFrame, DataFrame],
+) -> DataFrame:
+    """``join_skewed`` for when the right side is not one row per key and may have hot keys too.
+
+    ``measured_on`` has rows for each side. In a left join, every key of those for the right side
+    must occur in ``right``.
+    """
+    hot = HotKeys.find(measured_on[0], on)
+    crowded = HotKeys.find(measured_on[1].dropna(subset=list(on)), on)
+    if not crowded.slices:
+        return hot.join(left, [right], how)
+    right = crowded.spread(right, _RIGHT_SALT).withColumn("_matched", F.lit(True))
+    joined = hot.join(crowded.repeat(left, _RIGHT_SALT), [right], how, also_on=[_RIGHT_SALT])
+    # A crowded key has matches, so a copy of its left row that found its slice empty is no miss.
+    wanted = F.col("_matched").isNotNull() | ~_key_text(on).isin(list(crowded.texts))
+    return joined.where(wanted).drop(_RIGHT_SALT, "_matched")
+
+
 def join_small(
     left: DataFrame,
     right: DataFrame,
@@ -155,6 +191,10 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _key_text(on: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*on))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return _setting(rows, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
 

@@ -17,10 +17,10 @@ from starloom.functions.amounts import cast_measure
 from starloom.functions.dates import date_key
 from starloom.functions.link_types import LinkType
 from starloom.operators.joins import join_as_of, join_bridge, join_lookup, join_multi_role
-from starloom.operators.skew import join_skewed, join_small
-from starloom.operators.snapshots import project_rename
+from starloom.operators.skew import join_many_to_many, join_small
+from starloom.operators.snapshots import project_rename, union_all
 from starloom.operators.validity import valid_on_dates
-from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, account_links, main_links
+from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, ROLES, account_links, main_links
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, account_numbers
 from starloom.plans.dimensions.loader import catch_up, dimension_table, loaded_through
 from starloom.plans.dimensions.specs import CURRENCY, CUSTOMER, ORG_UNIT, PRODUCT, Dimension
@@ -67,7 +67,10 @@ def fact_account_balance(
     currencies = valid_on_dates(dimensions[CURRENCY], dates).select(*currency_day, "ccy_dim_id")
     priced = join_small(balances, currencies, currency_day, "left").drop("ccy_id")
     keys = _account_keys(sources, dimensions, dates)
-    rows = join_skewed(priced, keys, ACCOUNT_DAY, "inner", measured_on=balances)
+    # An account has many combinations of keys if it has many rows or many links.
+    causes = [sources.snapshots("ar", dates), account_links(sources, dates, *ROLES.values())]
+    fan_out = union_all(rows.select(*ACCOUNT_DAY) for rows in causes).dropna()
+    rows = join_many_to_many(priced, keys, ACCOUNT_DAY, "inner", measured_on=(balances, fan_out))
     return rows.withColumns(fact_columns()).select(
         F.col("ac_ar_dim_id").alias("acg_ar_dim_id"),
         *("cst_dim_id", "ccy_dim_id", "pd_dim_id", "ou_dim_id", *AMOUNTS, REPORT_DATE),

@@ -20,6 +20,7 @@ from starloom.operators.skew import (
     ROWS_PER_SLICE_SETTING,
     FewKeys,
     HotKeys,
+    join_many_to_many,
     join_skewed,
     join_small,
 )
@@ -64,6 +65,18 @@ def test_a_split_join_gives_the_rows_of_a_plain_one(strained, how):
     assert rows_of(join_skewed(left, right, ["k"], how)) == rows_of(left.join(right, "k", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_split_on_both_sides_gives_the_rows_of_a_plain_one(strained, how):
+    def side(column, counts):
+        rows = [(key, n % 4) for key, count in counts.items() for n in range(count)]
+        return frame(strained, f"k string, {column} int", rows)
+
+    left = side("a", {"left": 20, "right": 2, "both": 9, None: 5, "unmatched": 1, "plain": 1})
+    right = side("b", {"left": 2, "right": 20, "both": 9, None: 9, "unwanted": 9, "plain": 1})
+    joined = join_many_to_many(left, right, ["k"], how, measured_on=(left, right))
+    assert rows_of(joined) == rows_of(left.join(right, "k", how))
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, 1000)
