@@ -63,9 +63,7 @@ def last_surrogate_key(table: Table) -> int:
 
 def ending_from(table: Table, day: date) -> list[str] | None:
     """The partitions of a dimension that a change on or after ``day`` can affect."""
-    if table.partition_by != "end_dt":
-        return None
-    return [end for end in table.partitions() if end >= day.isoformat()]
+    return table.partitions_from(day) if table.partition_by == "end_dt" else None
 
 
 @dataclass(frozen=True)

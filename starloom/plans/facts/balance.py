@@ -22,7 +22,7 @@ from starloom.operators.snapshots import project_rename, union_all
 from starloom.operators.validity import valid_on_dates
 from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, ROLES, account_links, main_links
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, account_numbers
-from starloom.plans.dimensions.loader import catch_up, dimension_table, loaded_through
+from starloom.plans.dimensions.loader import catch_up, dimension_table, ending_from, loaded_through
 from starloom.plans.dimensions.specs import CURRENCY, CUSTOMER, ORG_UNIT, PRODUCT, Dimension
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.sinks import REPORT_DATE, replace_report_dates, report_dates
@@ -117,7 +117,7 @@ def load_fact(
     if first != last:
         known = {*sources.dates("ar_tvr_smy"), *report_dates(fact)}
         dates = sorted(day for day in known if first <= day <= last)
-    dimensions = {dimension: table.read() for dimension, table in tables.items()}
+    dimensions = {d: table.read(ending_from(table, first)) for d, table in tables.items()}
     return replace_report_dates(fact, fact_account_balance(sources, dimensions, dates), dates)
 
 

@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
+from datetime import date
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,10 @@ class Table:
         """The values of the partition column that have rows, as text."""
         return sorted({_partition_of(folder) for folder in self.folders})
 
+    def partitions_from(self, day: date) -> list[str]:
+        """The partitions on or after ``day``, in a table that is partitioned by a date."""
+        return [partition for partition in self.partitions() if partition >= day.isoformat()]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of this version: all, or those with the given values of the partition column."""
         folders = list(filter(self._holds_any(partitions), self.folders))

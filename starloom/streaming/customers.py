@@ -39,7 +39,7 @@ def _update_history(warehouse: Warehouse, dimension: Table, delivery: Delivery)
     since = days.partitions[0]
     affected = ending_from(dimension, since)
     standing = dimension.read(affected).where(F.col("eff_dt") < since)
-    replayed = days.table.read().where(F.col("snap_dt") >= since).drop("ld_ts")
+    replayed = days.table.read(days.table.partitions_from(since)).drop("ld_ts")
     snapshots = standing.drop("end_dt").withColumnRenamed("eff_dt", "snap_dt").unionByName(replayed)
     dimension.replace_partitions(scd2_history(snapshots, "cst_id", _TRACKED), affected)
 

@@ -7,7 +7,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from starloom.concurrency import run_together
-from starloom.errors import BackdatedLoad, ConcurrentChange
+from starloom.errors import BackdatedLoad, ConcurrentChange, SchemaMismatch
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END
 from starloom.functions.link_types import LinkType
 from starloom.plans.daily_run import DIMENSION_JOBS
@@ -21,8 +21,9 @@ from starloom.plans.dimensions.loader import (
     stage_load,
     staging_table,
 )
+from starloom.plans.dimensions.maintenance import widen_dimension
 from starloom.plans.dimensions.recovery import repair_late_rows, roll_back
-from starloom.plans.dimensions.specs import CUSTOMER, RESOURCE, copied_dimension
+from starloom.plans.dimensions.specs import CURRENCY, CUSTOMER, RESOURCE, copied_dimension
 from starloom.sources.catalog import CurrentStateSources, OnTimeSources, ParquetSources
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import type_id
@@ -222,6 +223,24 @@ def test_customers_get_their_unit_through_their_party(spark, warehouse):
     assert rows_of(rejects, "cst_id", "reason") == [("two units", "conflicting_units")]
 
 
+def test_a_new_column_needs_widening_and_leaves_old_versions_as_they_are(spark, warehouse):
+    sources = sources_of(spark, ccy=[("y", "EUR", "CORE", day, evening(day)) for day in (D1, D2)])
+    narrow = copied_dimension("ccy_dim", "ccy", "ccy_id", {"ccy_code": "ccy_code"}, "ccy_dim_id")
+    before = load_date(warehouse, narrow, sources, D1)
+    with pytest.raises(SchemaMismatch):
+        load_date(warehouse, CURRENCY, sources, D2)
+    assert widen_dimension(warehouse, CURRENCY).folders == before.folders
+    stored = load_date(warehouse, CURRENCY, sources, D2).read()
+    assert rows_of(stored, "eff_dt", "src_stm_id") == [(D1, None), (D2, "CORE")]
+
+
+def test_a_load_leaves_the_files_of_closed_versions_alone(spark, warehouse):
+    sources = resources(spark, ("r", "a", D1), ("r", "b", D2), ("r", "c", D3))
+    before = catch_up(warehouse, RESOURCE, sources, through=D2)
+    after = load_date(warehouse, RESOURCE, sources, D3)
+    assert after.read([D2]).inputFiles() == before.read([D2]).inputFiles() != []
+
+
 def test_adding_missing_accounts_again_changes_nothing(spark, awkward, warehouse):
     first = account_dim_key_assignment(spark, awkward, warehouse.root)
     again = account_dim_key_assignment(spark, awkward, warehouse.root)

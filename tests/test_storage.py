@@ -111,6 +111,13 @@ def test_compaction_rewrites_only_scattered_partitions(table, rows):
     assert compacted.compact() == compacted
 
 
+def test_a_table_without_partitions_is_compacted_whole(warehouse, rows):
+    scattered = warehouse.table("whole", SCHEMA).append(rows(("a", 1))).append(rows(("b", 2)))
+    compacted = scattered.compact()
+    assert rows_of(compacted.read()) == [("a", 1), ("b", 2)]
+    assert len(compacted.folders) == 1
+
+
 def test_a_table_keeps_its_layout_until_it_is_widened(warehouse, table):
     wider = f"{SCHEMA}, note string"
     with pytest.raises(SchemaMismatch):

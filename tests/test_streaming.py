@@ -29,7 +29,8 @@ BOOKKEEPING_COLUMNS = ("seen_ts", "seq", "shelf", "start_dt")
 def deliver(inbox: Path, source: str, rows) -> None:
     folder = inbox / f"{source}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(rows, inbox / "incoming")
+    (inbox / "incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -72,3 +73,25 @@ def test_a_silent_run_becomes_overdue_and_a_late_poll_clears_it(spark, warehouse
     assert state_after("other", "POLL", 15, "RUNNING") == [("pending",)]
     assert state_after("other", "POLL", 16, "RUNNING") == [("overdue",)]
     assert state_after("silent", "POLL", 14, "FAILED") == [("on_time",)]
+
+
+def test_a_running_stream_rewrites_only_the_days_that_it_is_sent(spark, warehouse, tmp_path):
+    def poll(seq, day):
+        seen = datetime(2022, 9, day, 21)
+        row = (seq, 1, "m.ou_dim", "run", seen.date(), "POLL", seen, seen, "RUNNING")
+        deliver(tmp_path, "run_status", arrow_table(SOURCE_SCHEMAS["run_status"], [row]))
+
+    poll(1, 29)
+    stream = ParquetSources(spark, str(tmp_path)).stream("run_status")
+    query = runs.POLLED_LOG.start(warehouse, stream, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        first = runs.POLLED_LOG.table(warehouse)
+        poll(2, 30)
+        # A look for new files that was already under way can end the first wait.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert set(first.folders) < set(first.latest().folders)
+    assert rows_of(first.latest().read(), "seq") == [(1,), (2,)]
