@@ -11,7 +11,10 @@ from starloom.errors import BackdatedLoad, ConcurrentChange, SchemaMismatch
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END
 from starloom.functions.link_types import LinkType
 from starloom.plans.daily_run import DIMENSION_JOBS
-from starloom.plans.dimensions.account_versions import account_dim_key_assignment
+from starloom.plans.dimensions.account_versions import (
+    account_dim_key_assignment,
+    close_departed_accounts,
+)
 from starloom.plans.dimensions.loader import (
     catch_up,
     dimension_table,
@@ -247,3 +250,16 @@ def test_adding_missing_accounts_again_changes_nothing(spark, awkward, warehouse
     assert not first.where("old_id IS NULL").isEmpty()
     assert again.where("old_id IS NULL").isEmpty()
     assert rows_of(again.drop("old_id")) == rows_of(first.drop("old_id"))
+
+
+def test_closing_departed_accounts_again_changes_nothing(spark):
+    sources = sources_of(
+        spark,
+        ar=[("a", "left", D1, evening(D1)), ("b", "stays", D2, evening(D2))],
+        ac_ar_dim=[(1, "left", D1, OPEN_END), (2, "left", D3, D4), (3, "stays", D1, OPEN_END)],
+    )
+    expected = [(1, D2, True), (2, D4, False), (3, OPEN_END, False)]
+    closed = sources.table("ac_ar_dim")
+    for _ in range(2):
+        closed = close_departed_accounts(closed.drop("hit"), sources.table("ar"), D2)
+        assert rows_of(closed, "ac_ar_dim_id", "end_dt", "hit") == expected

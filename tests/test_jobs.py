@@ -51,7 +51,7 @@ def checks(request, spark, strained, awkward, tmp_path_factory) -> Iterator[dict
         for item in request.session.items
         if "checks" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (name, tables): pool.submit(check, inputs[tables][0], name, inputs[tables][1])
         for name, tables in selected
