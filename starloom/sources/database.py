@@ -1,5 +1,6 @@
 """Tables in a SQL database, read and written by the executors over JDBC."""
 
+import logging
 import re
 import threading
 import uuid
@@ -18,6 +19,8 @@ from starloom.errors import ConcurrentChange, ConfigurationError
 from starloom.sources.catalog import Sources
 from starloom.sources.schemas import SOURCE_SCHEMAS, check_schema
 
+logger = logging.getLogger(__name__)
+
 # Session settings with this prefix, such as ``url``, ``user`` and ``password``, name a database.
 SETTINGS_PREFIX = "spark.starloom.jdbc."
 DEFAULT_RANGES = 8
@@ -48,6 +51,12 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        # Spark hands zone-free timestamps to JDBC as instants, which a database may localise.
+        zone = self.spark._jvm.java.time.ZoneId.systemDefault()
+        if zone.normalized().getId() != "Z":
+            logger.warning("the JVM runs in %s, not UTC: database timestamps can shift", zone)
+
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Self | None:
         """The database that the session's settings name, if they do."""
