@@ -5,15 +5,16 @@ right side of a lookup is usually an aggregate, so these joins split the hot key
 """
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A key with more rows than this is spread over several tasks.
+# A key with no more rows than this is never spread over several tasks.
 ROWS_PER_SLICE_SETTING = "spark.starloom.skew.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
 # A lookup table is sent to every executor only if it measures no more than this.
@@ -21,12 +22,8 @@ BROADCAST_BYTES_SETTING = "spark.starloom.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_SLICE = 100
-# An input is not even sampled if it is no larger than one slice of rows of this size.
-_USUAL_ROW_BYTES = 64
-# Keys beyond these are joined unsplit; each of them holds less than 1/2048 of the rows.
-_MOST_HOT_KEYS = 2048
-# Beyond this many in all, slices grow instead, which bounds the copies made of the right side.
-_MOST_SLICES = 65_536
+# A slice need not be smaller than this part of the rows that an average task joins anyway.
+_SLICES_PER_TASK = 8
 _BYTES_PER_BROADCAST_HASH = 32
 _SALT = "_salt"
 _RIGHT_SALT = "_right_salt"
@@ -46,31 +43,39 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str]) -> Self:
-        """Measure the keys of ``rows``. Null counts as a key, since nulls share a task as well."""
+        """Measure the keys of ``rows``. Null counts as a key, since nulls share a task as well.
+
+        The size of a slice follows from the row count and the parallelism. So few keys can exceed
+        it that all of them are fetched, however large the input.
+        """
         keys = rows.select(*on)
-        limit = _setting(rows, ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE)
-        if _estimated_bytes(keys) < limit * _USUAL_ROW_BYTES:
-            return cls(keys.schema)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / limit)
-        frequent = (
+        least = _setting(rows, ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least)
+        most_slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+        counted = (
             keys.sample(fraction, seed=0)
-            .groupBy(*on)
+            .select(F.xxhash64(*on).alias("digest"), _key_text(on).alias("text"))
+            .groupingSets([["digest", "text"], []], "digest", "text")
             .count()
-            .where(F.col("count") > limit * fraction)
-            .select(F.xxhash64(*on), _key_text(on), "count")
-            .orderBy(F.desc("count"))
-            .take(_MOST_HOT_KEYS)
+            .where(F.col("count") > least * fraction)
+            .orderBy(F.desc("count"), F.asc_nulls_first("digest"))
+            .take(1 + most_slices)
         )
-        per_slice = max(limit * fraction, sum(count for *_, count in frequent) / _MOST_SLICES)
-        slices = {digest: math.ceil(count / per_slice) for digest, _, count in frequent}
-        return cls(keys.schema, slices, [text for _, text, _ in frequent])
+        if not counted:
+            return cls(keys.schema)
+        everything, *frequent = counted
+        per_slice = max(least * fraction, everything["count"] / most_slices)
+        hot = [key for key in frequent if key["count"] > per_slice]
+        slices = {key.digest: math.ceil(key["count"] / per_slice) for key in hot}
+        return cls(keys.schema, slices, [key.text for key in hot])
 
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's slices in the column ``salt``."""
         # No random numbers: a task that runs again must send each row to the same slice.
         # Its partition number keeps exact copies of a row from all going to one slice.
         count = self._slice_count()
-        chosen = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), count)
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        chosen = F.pmod(F.hash(*hashable).cast("bigint") + F.spark_partition_id(), count)
         return rows.withColumn(salt, F.when(count > 1, chosen).otherwise(0))
 
     def repeat(self, rows: DataFrame, salt: str) -> DataFrame:
@@ -191,6 +196,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle, or could run at once."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def _key_text(on: Sequence[str]) -> Column:
     return F.to_json(F.struct(*on))
 
@@ -201,8 +212,3 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows, which takes no Spark job to find."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -89,6 +89,21 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert max(per_task) < 25_000
 
 
+def test_a_hot_key_is_found_however_well_its_file_compresses(spark, tmp_path):
+    path = str(tmp_path / "one_key")
+    spark.range(3_000_000).select(F.lit("pooled").alias("k")).write.parquet(path)
+    (slices,) = HotKeys.find(spark.read.parquet(path), ["k"]).slices.values()
+    assert slices >= 8
+
+
+def test_every_hot_key_is_split_when_there_are_tasks_enough(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_SLICE_SETTING, 3)
+    session.conf.set("spark.sql.shuffle.partitions", 1000)
+    rows = session.range(30_000).select((F.col("id") % 3000).alias("k"))
+    assert len(HotKeys.find(rows, ["k"]).slices) == 3000
+
+
 def test_a_join_that_keeps_unmatched_right_rows_cannot_be_split(spark):
     with pytest.raises(ValueError, match="full join"):
         join_skewed(spark.range(1), spark.range(1), ["id"], "full")
