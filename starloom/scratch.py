@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +12,8 @@ from starloom.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -54,7 +58,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -67,3 +71,19 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` for a result that is handed on lazily, so that its files have to stay."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay until the next garbage collection, and a job of several written steps needs
+    the disk space of all its shuffles at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
