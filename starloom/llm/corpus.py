@@ -14,10 +14,22 @@ ROW = "row"
 
 # The n-grams of this much text, about a million, are what one Python call sorts at a time.
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_SIZE = "4m"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand Python a few megabytes of rows at a time, unless the session has chosen a size.
+
+    Spark's default of 64 MB, as texts and again as results, takes most of a worker's memory.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, on any file system that Spark reads."""
+    """The table ``<folder>/<name>.parquet``, from any store, to be worked on in small batches."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
