@@ -8,12 +8,15 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.scratch import measure
+
 # A key with no more rows than this is never spread over several tasks.
 ROWS_PER_SLICE_SETTING = "spark.starloom.skew.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
@@ -43,31 +46,44 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str]) -> Self:
-        """Measure the keys of ``rows``. Null counts as a key, since nulls share a task as well.
+        """Measure the keys of ``rows``. Null counts as a key, since nulls share a task as well."""
+        return cls.find_each([rows], on)[0]
+
+    @classmethod
+    def find_each(cls, sides: Sequence[DataFrame], on: Sequence[str]) -> list[Self]:
+        """Measure the sides of one join together.
 
-        The size of a slice follows from the row count and the parallelism. So few keys can exceed
+        The size of a slice follows from their row count and the parallelism. So few keys can exceed
         it that all of them are fetched, however large the input.
         """
-        keys = rows.select(*on)
-        least = _setting(rows, ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE)
+        least = _setting(sides[0], ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least)
-        most_slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+        most_slices = _SLICES_PER_TASK * parallelism(sides[0].sparkSession)
+        keys, described = [rows.select(*on) for rows in sides], ["side", "digest", "text"]
+        samples = [
+            rows.sample(fraction, seed=0).select(F.lit(side), F.xxhash64(*on), _key_text(on))
+            for side, rows in enumerate(keys)
+        ]
+        # The first row, which belongs to no side, counts all keys.
         counted = (
-            keys.sample(fraction, seed=0)
-            .select(F.xxhash64(*on).alias("digest"), _key_text(on).alias("text"))
-            .groupingSets([["digest", "text"], []], "digest", "text")
-            .count()
-            .where(F.col("count") > least * fraction)
-            .orderBy(F.desc("count"), F.asc_nulls_first("digest"))
+            reduce(DataFrame.union, samples)
+            .toDF(*described)
+            .groupingSets([described, []], *described)
+            .agg(F.count("*").alias("rows"))
+            .where(F.col("rows") > least * fraction)
+            .orderBy(F.desc("rows"), F.asc_nulls_first("side"))
             .take(1 + most_slices)
         )
-        if not counted:
-            return cls(keys.schema)
-        everything, *frequent = counted
-        per_slice = max(least * fraction, everything["count"] / most_slices)
-        hot = [key for key in frequent if key["count"] > per_slice]
-        slices = {key.digest: math.ceil(key["count"] / per_slice) for key in hot}
-        return cls(keys.schema, slices, [key.text for key in hot])
+        per_slice = max(least * fraction, counted[0].rows / most_slices if counted else 0)
+
+        def of(key: StructType, hot: list[Row]) -> Self:
+            slices = {each.digest: math.ceil(each.rows / per_slice) for each in hot}
+            return cls(key, slices, [each.text for each in hot])
+
+        return [
+            of(rows.schema, [key for key in counted if key.side == side and key.rows > per_slice])
+            for side, rows in enumerate(keys)
+        ]
 
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's slices in the column ``salt``."""
@@ -132,8 +148,7 @@ def join_many_to_many(
     ``measured_on`` has rows for each side. In a left join, every key of those for the right side
     must occur in ``right``.
     """
-    hot = HotKeys.find(measured_on[0], on)
-    crowded = HotKeys.find(measured_on[1].dropna(subset=list(on)), on)
+    hot, crowded = HotKeys.find_each([measured_on[0], measured_on[1].dropna(subset=list(on))], on)
     if not crowded.slices:
         return hot.join(left, [right], how)
     right = crowded.spread(right, _RIGHT_SALT).withColumn("_matched", F.lit(True))
@@ -149,17 +164,30 @@ def join_small(
     on: Sequence[str],
     how: str,
     measured_on: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """An equi-join to a table that is expected to be small, so that ``left`` needs no shuffle.
 
-    The table is measured first. If it is too large to broadcast, this is ``join_skewed``.
+    The table is measured first, unless its ``size`` is known from writing it. If it is too large to
+    broadcast, this is ``join_skewed``.
     """
-    size = right.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= _broadcast_limit(left):
+    if is_small(right, size):
         return left.join(F.broadcast(right), list(on), how)
     return join_skewed(left, right, on, how, measured_on)
 
 
+def is_small(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether the sum of ``row_bytes``, given as ``size`` or measured now, allows a broadcast."""
+    if size is None:
+        size = measure(rows, F.sum(row_bytes(*rows.columns))) or 0
+    return size <= _broadcast_limit(rows)
+
+
+def row_bytes(*columns: str) -> Column:
+    """About how much room these columns of a row take in a broadcast."""
+    return sum(F.nvl(F.octet_length(F.col(name).cast("string")), F.lit(0)) + 8 for name in columns)
+
+
 @dataclass(frozen=True)
 class FewKeys:
     """The keys of a small delivery, by which a large table can be cut down without a shuffle.
@@ -173,7 +201,7 @@ class FewKeys:
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> Self:
         hashes = rows.select(F.xxhash64(*on).alias("_wanted"))
-        few = rows.count() * _BYTES_PER_BROADCAST_HASH <= _broadcast_limit(rows)
+        few = is_small(hashes, measure(rows.select(), F.count("*")) * _BYTES_PER_BROADCAST_HASH)
         return cls(on, F.broadcast(hashes) if few else None)
 
     def may_match(self, rows: DataFrame) -> DataFrame:

@@ -61,13 +61,20 @@ class Scratch:
         rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    def keep_measured(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Like ``keep``, and compute one aggregate of the rows in the same pass."""
         observation = Observation()
-        kept = self.keep(rows.observe(observation, measure.alias("measure")))
+        kept = self.keep(rows.observe(observation, aggregate.alias("measure")))
         return kept, observation.get["measure"]
 
 
+def measure(rows: DataFrame, aggregate: Column) -> Any:
+    """One aggregate of bounded size, such as a sum, in a single job and without a shuffle."""
+    observation = Observation()
+    rows.observe(observation, aggregate.alias("measure")).write.save(format="noop", mode="append")
+    return observation.get["measure"]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` for a result that is handed on lazily, so that its files have to stay."""
     return Scratch(rows.sparkSession).keep(rows)
