@@ -18,12 +18,8 @@ class Files:
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [match.getPath().getName() for match in matches]
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -42,6 +38,3 @@ class Files:
 
     def rename(self, source: str, target: str) -> bool:
         return self._system.rename(self._path(source), self._path(target))
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []

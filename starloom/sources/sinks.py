@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key_of
 from starloom.operators.skew import FewKeys
 from starloom.operators.snapshots import latest_per_key
+from starloom.scratch import Scratch, measure
 from starloom.sources.table import Table
 
 REPORT_DATE = "rpt_dt_dim_id"
@@ -35,7 +36,9 @@ def report_dates(fact: Table) -> list[date]:
     return sorted(date.fromisoformat(key.zfill(8)) for key in fact.partitions())
 
 
-def replace_report_dates(fact: Table, rows: DataFrame, dates: Iterable[date]) -> Table:
+def replace_report_dates(
+    fact: Table, rows: DataFrame, dates: Iterable[date], **properties: Any
+) -> Table:
     """Make ``rows`` the whole content of the given report dates, and leave all others untouched.
 
     A date without rows is cleared. A row of any other date fails the write, since a rerun would
@@ -44,7 +47,7 @@ def replace_report_dates(fact: Table, rows: DataFrame, dates: Iterable[date]) ->
     keys = [date_key_of(day) for day in dates]
     stray = F.raise_error("a fact row lies outside the report dates that are being replaced")
     checked = F.when(F.col(REPORT_DATE).isin(keys), F.col(REPORT_DATE)).otherwise(stray)
-    return fact.replace_partitions(rows.withColumn(REPORT_DATE, checked), keys)
+    return fact.replace_partitions(rows.withColumn(REPORT_DATE, checked), keys, **properties)
 
 
 def replace_report_date(fact: Table, rows: DataFrame, day: date) -> Table:
@@ -54,18 +57,48 @@ def replace_report_date(fact: Table, rows: DataFrame, day: date) -> Table:
 
 def touched_partitions(table: Table, rows: DataFrame) -> list[Any]:
     """The partitions of ``table`` that ``rows`` fall into, ascending."""
-    return sorted(row[0] for row in rows.select(table.partition_by).distinct().collect())
+    return sorted(measure(rows.select(table.partition_by), F.collect_set(table.partition_by)))
+
+
+def differing_partitions(table: Table, old: DataFrame, new: DataFrame) -> list[Any]:
+    """The partitions in which two sets of a table's rows differ, ascending.
+
+    They are compared by the sums of their rows' hashes, so that no row is shuffled.
+    """
+    names = table.schema.names
+    digest = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")
+    signed = new.select(table.partition_by, digest).union(old.select(table.partition_by, -digest))
+    sums = signed.toDF("partition", "digest").groupBy("partition").agg(F.sum("digest"))
+    return sorted(partition for partition, difference in sums.collect() if difference)
+
+
+def replace_keys(
+    table: Table, partitions: Sequence[Any], keys: FewKeys, fresh: DataFrame, **properties: Any
+) -> Table:
+    """Put ``fresh`` in the place of ``keys.may_match(table.read(partitions))``.
+
+    Only partitions whose rows change are rewritten, and their other rows are copied unshuffled.
+    """
+    stored = set(map(str, partitions)) & set(table.partitions())
+    if not stored:
+        return table.replace_partitions(fresh, partitions, **properties)
+    with Scratch(table.spark) as scratch:
+        fresh = scratch.keep(fresh.select(table.schema.names).to(table.schema))
+        changed = differing_partitions(table, keys.may_match(table.read(stored)), fresh)
+        if not changed:
+            return table.annotate(**properties) if properties else table
+        rewritten = set(map(str, changed)) & set(map(str, partitions))
+        others = keys.cannot_match(table.read(rewritten))
+        rows = others.unionByName(fresh.where(F.col(table.partition_by).isin(changed)))
+        return table.replace_partitions(rows, rewritten, **properties)
 
 
 class Merged(NamedTuple):
-    """A table after a merge, and the partitions that were rewritten."""
+    """A table after a merge, and the partitions that the delivery fell into."""
 
     table: Table
     partitions: list[Any]
 
-    def rewritten_rows(self) -> DataFrame:
-        return self.table.read(self.partitions)
-
 
 def merge_into(
     table: Table, delivery: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
@@ -74,15 +107,15 @@ def merge_into(
 
     If ``reduce`` picks a minimum, a maximum or the distinct rows, the table comes out the same
     for any order and repetition of deliveries, so a delivery may be replayed after a stop.
-    For a small delivery, only the stored rows of its keys are shuffled; the others are copied.
+    For a small delivery, only the stored rows of its keys are shuffled; the others are copied,
+    and a partition in which nothing changes is left alone.
     """
     delivery = delivery.select(table.schema.names).to(table.schema)
     partitions = touched_partitions(table, delivery)
     if partitions:
         stored, delivered = table.read(partitions), FewKeys.of(delivery, keys)
         reduced = reduce(delivered.may_match(stored).unionByName(delivery))
-        rows = delivered.cannot_match(stored).unionByName(reduced)
-        table = table.replace_partitions(rows, partitions)
+        table = replace_keys(table, partitions, delivered, reduced)
     return Merged(table, partitions)
 
 

@@ -73,12 +73,19 @@ class Table:
         return table
 
     def latest(self) -> Self:
-        """The newest version of this table."""
-        name = self._files().last_name(f"{self.path}/commits/[0-9]*")
-        return self if name is None or int(name) == self.version else self.at(int(name))
+        """The newest version of this table. Versions have no gaps, so a few probes find it."""
+        files, newest, step = self._files(), self.version, 1
+        while step:
+            if files.is_folder(self._commit_folder(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        return self if newest == self.version else self.at(newest)
 
     def at(self, version: int) -> Self:
-        """This table as it was after its change number ``version``."""
+        """This table as it was after its change number ``version``, unless that was withdrawn."""
+        if version < self.properties.get("readable_from", 0):
+            raise FileNotFoundError(f"version {version} of {self.path} has been withdrawn")
         manifest = json.loads(self._files().read_text(self._manifest_path(version)))
         return replace(
             self,
@@ -134,12 +141,13 @@ class Table:
         dropped = self._holds_any(partitions)
         return self._commit(self._write(rows), dropped, properties)
 
-    def compact(self) -> Self:
-        """Rewrite the partitions that were written in several goes into files of a good size."""
+    def compact(self, most_writes: int = 1) -> Self:
+        """Rewrite the partitions of more than ``most_writes`` writes into files of a good size."""
         if self.partition_by is None:
-            return self.overwrite(self.read().hint("rebalance")) if self.folders[1:] else self
+            scattered = self.folders[most_writes:]
+            return self.overwrite(self.read().hint("rebalance")) if scattered else self
         writes = Counter(map(_partition_of, self.folders))
-        scattered = [partition for partition, count in writes.items() if count > 1]
+        scattered = [partition for partition, count in writes.items() if count > most_writes]
         if not scattered:
             return self
         rows = self.read(scattered).hint("rebalance", self.partition_by)
@@ -228,7 +236,7 @@ class Table:
         draft, target = f"{self.path}/drafts/{claim}", self._manifest_path(self.version)
         files.write_text(f"{draft}/manifest.json", manifest)
         files.make_folder(f"{self.path}/commits")
-        files.rename(draft, target.rpartition("/")[0])
+        files.rename(draft, self._commit_folder(self.version))
         return files.read_text(target) == manifest
 
     def _holds_any(self, partitions: Iterable[object] | None) -> Callable[[str], bool]:
@@ -239,8 +247,11 @@ class Table:
         wanted = {str(value) for value in partitions}
         return lambda folder: _partition_of(folder) in wanted
 
+    def _commit_folder(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}"
+
     def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:010d}/manifest.json"
+        return f"{self._commit_folder(version)}/manifest.json"
 
     def _files(self) -> Files:
         return Files(self.spark, self.path)

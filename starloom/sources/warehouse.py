@@ -20,6 +20,10 @@ class Warehouse:
         """The latest version of a table with a declared layout; empty if never written."""
         return Table.declare(self.spark, self.path(name), schema, partition_by)
 
+    def has(self, name: str) -> bool:
+        """Whether a table of this name has been written."""
+        return Table(self.spark, self.path(name)).latest().version > 0
+
     def open(self, name: str) -> Table:
         """The latest version of an existing table, in whatever layout it has."""
         return Table.open(self.spark, self.path(name))
