@@ -24,12 +24,9 @@ logger = logging.getLogger(__name__)
 # Session settings with this prefix, such as ``url``, ``user`` and ``password``, name a database.
 SETTINGS_PREFIX = "spark.starloom.jdbc."
 DEFAULT_RANGES = 8
-# The longest text key in the tables that this library creates.
-KEY_LENGTH = 4_000
 
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
-_HEX_PREFIXES = 16**3
 _WRITE_ATTEMPTS = 3
 # The SQL state with which the embedded database confirms that it was dropped.
 _DROPPED = "08006"
@@ -119,18 +116,16 @@ def jdbc_scan(
 ) -> DataFrame:
     """A whole table with lower-case column names, read in ranges of ``split_by`` at once.
 
-    A whole-number column is cut evenly between its extremes. A text column is cut as for hex ids.
-    The outer ranges are open and the first also takes nulls, so any values give every row once.
+    A whole-number column is cut evenly between its extremes. A text column is cut at its quantiles,
+    which the database finds. The outer ranges are open and the first also takes nulls, so any
+    values give every row once.
     """
     reader, predicates = database.reader(), None
     if split_by is not None and ranges > 1:
         column = next(f for f in database.schema(table) if f.name.lower() == split_by.lower())
-        if isinstance(column.dataType, IntegralType):
-            bounds = _even_bounds(database, table, column.name, ranges)
-        else:
-            cuts = {_HEX_PREFIXES * part // ranges for part in range(1, ranges)}
-            bounds = [f"'{cut:03x}'" for cut in sorted(cuts)]
-        predicates = range_predicates(_quoted(column.name), bounds)
+        find = _even_bounds if isinstance(column.dataType, IntegralType) else _quantile_bounds
+        name = _quoted(column.name)
+        predicates = range_predicates(name, find(database, table_name(table), name, ranges))
     rows = reader.jdbc(database.url, table_name(table), predicates=predicates)
     return rows.select([F.col(name).alias(name.lower(), metadata={}) for name in rows.columns])
 
@@ -144,34 +139,57 @@ def range_predicates(column: str, bounds: Sequence[object]) -> list[str] | None:
 
 
 def _even_bounds(database: Database, table: str, column: str, ranges: int) -> list[int]:
-    name = _quoted(column)
-    extremes = f"SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table_name(table)}"
-    low, high = database.first_row(extremes)
+    low, high = database.first_row(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
     if low is None:
         return []
     return sorted({low + (high - low + 1) * part // ranges for part in range(1, ranges)})
 
 
+def _quantile_bounds(database: Database, table: str, column: str, ranges: int) -> list[str]:
+    """Values of the column itself, so that they ascend in the database's own collation."""
+    ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+    with closing(database.connect()) as connection, closing(connection.createStatement()) as asking:
+
+        def answer(query: str) -> str | None:
+            rows = asking.executeQuery(query)
+            return rows.getString(1) if rows.next() else None
+
+        count = int(answer(f"SELECT COUNT({column}) FROM {table}"))
+        places = (count * part // ranges for part in range(1, ranges))
+        values = [answer(f"{ordered} OFFSET {n} ROWS FETCH FIRST 1 ROW ONLY") for n in places]
+    # Databases disagree on what a backslash means in a literal, so such a value is no bound.
+    usable = (value for value in values if value is not None and "\\" not in value)
+    return ["'" + value.replace("'", "''") + "'" for value in usable]
+
+
 def jdbc_scan_filtered(
-    database: Database, table: str, condition: Column, split_by: str | None = None
+    database: Database,
+    table: str,
+    condition: Column,
+    split_by: str | None = None,
+    ranges: int = DEFAULT_RANGES,
 ) -> DataFrame:
     """The rows that meet a condition. Spark hands comparisons with constants to the database."""
-    return jdbc_scan(database, table, split_by).where(condition)
+    return jdbc_scan(database, table, split_by, ranges).where(condition)
 
 
-def create_table(database: Database, table: str, like: DataFrame, key: str | None = None) -> None:
+def create_table(
+    database: Database, table: str, like: DataFrame, keys: Mapping[str, int] | None = None
+) -> None:
     """Create an empty table with the columns of ``like`` in upper case. It must not exist yet.
 
-    ``key`` names a text column without nulls that the database has to compare; it is given a
-    bounded type and an index. Other text gets the database's type for text of any length.
+    ``keys`` gives the greatest length of each text column without nulls that the database has to
+    compare and index. Other text gets the database's type for text of any length.
     """
+    keys = keys or {}
     shape = like.toDF(*(name.upper() for name in like.columns)).limit(0)
     writer = shape.write.options(**database.properties)
-    if key:
-        writer = writer.option("createTableColumnTypes", f"{key.upper()} VARCHAR({KEY_LENGTH})")
+    if keys:
+        types = ", ".join(f"{key.upper()} VARCHAR({length:d})" for key, length in keys.items())
+        writer = writer.option("createTableColumnTypes", types)
     writer.jdbc(database.url, table_name(table), mode="errorifexists")
-    if key:
-        index = f"{table.rpartition('.')[2]}_key"
+    for number, key in enumerate(keys):
+        index = f"{table.rpartition('.')[2]}_key{number}"
         database.transact(f"CREATE INDEX {index} ON {table} ({_quoted(key.upper())})")
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from starloom.errors import BackdatedLoad, SchemaMismatch
 from starloom.functions.dates import OPEN_END
@@ -40,7 +41,7 @@ def database(spark):
 
 def put(database, table, schema, rows=(), key=None):
     rows = frame(database.spark, schema, rows)
-    create_table(database, table, rows, key)
+    create_table(database, table, rows, {key: 5000} if key else None)
     jdbc_sink(database, table, rows)
 
 
@@ -57,6 +58,13 @@ def test_ranges_give_every_row_once(database, ranges):
         assert rows_of(scan, "n", "t", "x", "m") == in_order(rows)
 
 
+def test_text_keys_are_cut_evenly_whatever_they_start_with(database):
+    keys = [(f"O'Neill-{number:04}",) for number in range(399)] + [("\\" + "long" * 1200,)]
+    put(database, "t", "t string", keys, key="t")
+    scan = jdbc_scan(database, "t", "t", ranges=4)
+    assert rows_of(scan.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 4
+
+
 def test_the_database_itself_picks_the_open_versions(database):
     stored = [("a", None, FRIDAY, OPEN_END), ("b", "x", FRIDAY, MONDAY)]
     put(database, "d", VERSION, stored, "rsc_id")
