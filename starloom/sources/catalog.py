@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.dates import DEFAULT_LOAD_DATE, arrived_late, is_on_dates
-from starloom.scratch import materialize
+from starloom.scratch import materialize, measure
 from starloom.sources.files import Files
-from starloom.sources.schemas import SNAPSHOT_COLUMNS, SOURCE_SCHEMAS, check_schema
+from starloom.sources.parquet import check_files, check_types, failing_on_absent, marking_absent
+from starloom.sources.schemas import SNAPSHOT_COLUMNS, SOURCE_SCHEMAS
 
 # A long backlog is taken in by steps of this many files, so that a stop loses one step at most.
 FILES_PER_DELIVERY = 10_000
@@ -20,7 +21,7 @@ FILES_PER_DELIVERY = 10_000
 
 def distinct_dates(rows: DataFrame, column: str = "snap_dt") -> list[date]:
     """The dates that occur in a column, ascending. The calendar bounds the list, not the rows."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+    return sorted(measure(rows.select(column), F.collect_set(column)))
 
 
 class Sources(ABC):
@@ -53,29 +54,16 @@ class FrameSources(Sources):
         return self._tables[name]
 
 
-class CurrentStateSources(FrameSources):
-    """Tables that hold only the present state, with no dates, taken as the snapshots of ``day``."""
-
-    def __init__(self, tables: Mapping[str, DataFrame], day: date) -> None:
-        super().__init__(tables)
-        self._day = day
-
-    def table(self, name: str) -> DataFrame:
-        day = F.lit(self._day)
-        stamps = {"snap_dt": day, "ld_ts": day.cast("timestamp_ntz")}
-        dated = super().table(name).withColumns(stamps)
-        return dated.select(StructType.fromDDL(SOURCE_SCHEMAS[name]).names)
-
-
 class OnTimeSources(Sources):
-    """Other sources as the loads saw them on each day, without the snapshot rows that came late."""
+    """Other sources as the loads saw them on each day, without the late rows of ``tables``."""
 
-    def __init__(self, origin: Sources) -> None:
+    def __init__(self, origin: Sources, tables: Collection[str] = SNAPSHOT_COLUMNS) -> None:
         self._origin = origin
+        self._tables = tables
 
     def table(self, name: str) -> DataFrame:
         rows = self._origin.table(name)
-        return rows.where(~arrived_late()) if name in SNAPSHOT_COLUMNS else rows
+        return rows.where(~arrived_late()) if name in self._tables else rows
 
     def dates(self, name: str) -> list[date]:
         return self._origin.dates(name)
@@ -111,35 +99,54 @@ class ExtractedSources(Sources):
 class ParquetSources(Sources):
     """Sources kept as ``<folder>/<table>.parquet``, each a file or a folder of files.
 
-    A table's dates are looked up once, so all steps of a run work on the same dates.
+    A table's dates are looked up once, so all steps of a run work on the same dates. Before rows
+    are first handed out, every file that holds some must have the declared columns and types.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder.rstrip("/")
         self._dates: dict[str, list[date]] = {}
+        self._is_folder: dict[str, bool] = {}
+        self._checked: set[tuple] = set()
 
     def table(self, name: str) -> DataFrame:
-        declared = StructType.fromDDL(SOURCE_SCHEMAS[name])
-        return self._spark.read.schema(declared).parquet(self._path(name)).select(declared.names)
+        self.check(name)
+        return self._read(name)
+
+    def snapshots(self, name: str, dates: Sequence[date]) -> DataFrame:
+        self.check(name, dates)
+        return self._read(name).where(is_on_dates(dates))
 
     def dates(self, name: str) -> list[date]:
         if name not in self._dates:
-            self._dates[name] = super().dates(name)
+            self.check(name, dates=[])
+            self._dates[name] = distinct_dates(self._read(name))
         return self._dates[name]
 
-    def check(self, name: str) -> None:
-        """Refuse a table whose files do not have the declared columns and types."""
-        check_schema(name, self._spark.read.parquet(self._path(name)).schema, SOURCE_SCHEMAS[name])
+    def check(self, name: str, dates: Sequence[date] | None = None) -> None:
+        """Refuse a table whose files, or those of ``dates`` or of no date, are not as declared."""
+        path, request = self._path(name), (name, None if dates is None else tuple(dates))
+        if name not in self._is_folder:
+            check_types(self._spark, name, path, all_files=True)
+            self._is_folder[name] = Files(self._spark, path).is_folder(path)
+        if self._is_folder[name] and self._checked.isdisjoint({request, (name, None)}):
+            check_files(self._spark, name, path, None if dates is None else is_on_dates(dates))
+            self._checked.add(request)
 
     def stream(self, name: str, files_per_delivery: int = FILES_PER_DELIVERY) -> DataFrame:
-        """A table as a stream that delivers each of its files once, as they appear."""
-        reader = self._spark.readStream.schema(SOURCE_SCHEMAS[name])
+        """A stream of each of a table's files once. It fails on a file that is not as declared."""
         path = self._path(name)
+        check_types(self._spark, name, path, all_files=False)
         if not Files(self._spark, path).is_folder(path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self._folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_delivery).parquet(path)
+        reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_delivery)
+        return failing_on_absent(name, reader.schema(marking_absent(name)).parquet(path))
+
+    def _read(self, name: str) -> DataFrame:
+        declared = StructType.fromDDL(SOURCE_SCHEMAS[name])
+        return self._spark.read.schema(declared).parquet(self._path(name)).select(declared.names)
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
