@@ -25,6 +25,10 @@ class DimensionsNotReady(StarloomError):
     """A fact was asked for a date that its dimensions have not reached."""
 
 
+class StaleKeys(StarloomError):
+    """A fact row has the key of a version that is not valid on its date."""
+
+
 class DuplicateKey(StarloomError):
     """A column that must identify its rows does not."""
 

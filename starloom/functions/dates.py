@@ -1,8 +1,9 @@
 """Dates, date keys and zone-free timestamps. No result depends on the session's time zone."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ OPEN_END = date(9999, 12, 31)
 # The business date that single-date jobs use when they are given none.
 DEFAULT_LOAD_DATE = date(2022, 9, 30)
 ISO_LAYOUT = "yyyy-MM-dd"
+# Links and versions are repeated for each date of a load, so a long backlog is loaded in steps.
+DATES_PER_STEP = 32
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -51,9 +54,15 @@ def date_key_of(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def arrived_late() -> Column:
-    """Whether a row arrived (``ld_ts``) on a day after its business date (``snap_dt``)."""
-    return F.col("ld_ts").cast("date") > F.col("snap_dt")
+def arrived_late(since: date | None = None) -> Column:
+    """Whether a row arrived (``ld_ts``) after its business date, and not before ``since``."""
+    late = F.col("ld_ts").cast("date") > F.col("snap_dt")
+    return late & (F.col("ld_ts") >= F.lit(since).cast("timestamp_ntz")) if since else late
+
+
+def in_steps(dates: Iterable[date]) -> list[tuple[date, ...]]:
+    """All the dates, ascending, in groups that one load takes at once."""
+    return list(batched(sorted(dates), DATES_PER_STEP))
 
 
 def date_array(dates: Sequence[date]) -> Column:

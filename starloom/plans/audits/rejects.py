@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.snapshots import union_all
-from starloom.plans.daily_run import DIMENSION_JOBS
 from starloom.plans.dimensions.loader import rejected_rows
-from starloom.plans.dimensions.specs import Dimension
+from starloom.plans.dimensions.specs import DIMENSION_JOBS, Dimension
 from starloom.scratch import materialize
 from starloom.sources.catalog import ParquetSources
 

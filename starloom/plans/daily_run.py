@@ -1,19 +1,19 @@
 """One day's loads from a single entry point: the dimensions side by side, and then the fact.
 
-The run log is the only record of progress. A run that is started again reads it and leaves out
-the jobs that have succeeded; repeating any other job is safe, however far it had got.
+A run that is started again reads the run log and leaves out the jobs that have succeeded, unless
+their extract has arrived only since. Repeating any other job is safe, however far it had got.
 """
 
 import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import as_they_finish, run_together
+from starloom.concurrency import as_they_finish
 from starloom.errors import UnknownJob
 from starloom.functions.dates import date_key_of
 from starloom.functions.run_status import (
@@ -26,9 +26,17 @@ from starloom.functions.run_status import (
     SUCCEEDED,
 )
 from starloom.operators.snapshots import union_all
-from starloom.plans.dimensions import specs
-from starloom.plans.dimensions.loader import catch_up, dimension_table, load_date
-from starloom.plans.facts.balance import FACT_DIMENSIONS, fact_table, load_fact
+from starloom.plans.backfill import backfill
+from starloom.plans.dimensions.loader import dimension_table, load_date
+from starloom.plans.dimensions.progress import loaded_through
+from starloom.plans.dimensions.specs import DIMENSION_JOBS
+from starloom.plans.facts.balance import (
+    FACT_DIMENSIONS,
+    FACT_JOB,
+    fact_table,
+    load_fact,
+    withheld_dates,
+)
 from starloom.plans.runlog.log import apply_observations, log_table
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.sinks import REPORT_DATE, report_dates
@@ -36,17 +44,6 @@ from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-DIMENSION_JOBS = {
-    "dim_org_unit_load": specs.ORG_UNIT,
-    "dim_currency_load": specs.CURRENCY,
-    "dim_product_load": specs.PRODUCT,
-    "dim_resource_load": specs.RESOURCE,
-    "dim_customer_load": specs.CUSTOMER,
-    "dim_currency_dated_load": specs.DATED_CURRENCY,
-    "dim_org_unit_dated_load": specs.DATED_ORG_UNIT,
-    "dim_customer_dated_load": specs.DATED_CUSTOMER,
-}
-FACT_JOB = "fact_balance_load"
 DAILY_JOBS = (*DIMENSION_JOBS, FACT_JOB)
 
 
@@ -83,6 +80,7 @@ def run_day(
 ) -> RunReport:
     """Run the named jobs for ``day``. Those that the log shows as succeeded run only ``again``.
 
+    A job that succeeded before its extract was there runs again once it is, and so does the fact.
     A job that fails is logged as such and holds back only the fact, if the fact reads its table.
     """
     unknown = [name for name in job_names if name not in DAILY_JOBS]
@@ -90,10 +88,19 @@ def run_day(
         raise UnknownJob(f"unknown jobs {unknown}; the daily jobs are {list(DAILY_JOBS)}")
 
     statuses = dict(run_report(warehouse, day, job_names).statuses)
-    due = [name for name, status in statuses.items() if again or status != SUCCEEDED]
+    needed = [name for name in statuses if DIMENSION_JOBS.get(name) in FACT_DIMENSIONS]
+    due = [
+        name
+        for name, status in statuses.items()
+        if again or status != SUCCEEDED or _ran_too_early(warehouse, sources, day, name)
+    ]
+    if statuses.get(FACT_JOB) == SUCCEEDED and set(needed) & set(due):
+        # Logged first, so that a stop after the dimensions does not leave the fact as done.
+        statuses[FACT_JOB] = STARTING
+        _Run(warehouse, day).log(LAUNCH, {FACT_JOB: STARTING})
+        due.append(FACT_JOB)
     statuses |= _run_logged(warehouse, sources, day, [name for name in due if name != FACT_JOB])
 
-    needed = [name for name in statuses if DIMENSION_JOBS.get(name) in FACT_DIMENSIONS]
     ready = all(statuses[name] == SUCCEEDED for name in needed)
     if FACT_JOB in due and ready and not stop_before_fact:
         statuses |= _run_logged(warehouse, sources, day, [FACT_JOB])
@@ -105,64 +112,72 @@ def run_day(
 def run_report(warehouse: Warehouse, day: date, job_names: Sequence[str] = DAILY_JOBS) -> RunReport:
     """Where the named jobs stand for ``day``, by the latest row of each in the run log."""
     rows = log_table(warehouse).read([day]).where(F.col("job_nm").isin(list(job_names)))
-    logged = dict(rows.groupBy("job_nm").agg(F.max_by("status", "end_ts")).collect())
+    logged = dict(rows.groupBy("job_nm").agg(F.max_by("status", "seen_ts")).collect())
     return RunReport({name: logged.get(name) for name in job_names})
 
 
-def backfill(warehouse: Warehouse, sources: Sources, through: date) -> None:
-    """Bring all dimensions and the fact up to ``through``, each in one pass over what it lacks."""
-    run_together(
-        warehouse.spark,
-        lambda dimension: catch_up(warehouse, dimension, sources, through),
-        DIMENSION_JOBS.values(),
-    )
-    loaded = report_dates(fact_table(warehouse))
-    first = loaded[-1] + timedelta(days=1) if loaded else date.min
-    if first <= through:
-        load_fact(warehouse, sources, first, through)
+def _ran_too_early(warehouse: Warehouse, sources: Sources, day: date, job_name: str) -> bool:
+    """Whether a job has stored nothing for ``day``, although its source has rows now."""
+    if job_name == FACT_JOB:
+        fact, source = fact_table(warehouse), "ar_tvr_smy"
+        lacking = day not in {*report_dates(fact), *withheld_dates(fact)}
+    else:
+        dimension = DIMENSION_JOBS[job_name]
+        latest, source = loaded_through(dimension_table(warehouse, dimension)), dimension.source
+        lacking = latest is None or latest < day
+    return lacking and not sources.snapshots(source, [day]).isEmpty()
 
 
-def _run_logged(
-    warehouse: Warehouse, sources: Sources, day: date, job_names: Collection[str]
-) -> dict[str, str]:
-    """Log the jobs as started, run them side by side and log how each one ends."""
-    if not job_names:
-        return {}
-    run_id, started = f"run_{uuid.uuid4().hex}", _now()
+def _now() -> str:
+    return datetime.now(UTC).replace(tzinfo=None).isoformat()
+
 
-    def log(kind: str, statuses: Mapping[str, str]) -> None:
-        observations = warehouse.spark.range(1, numPartitions=1).select(
+@dataclass(frozen=True)
+class _Run:
+    """Jobs that are started together, as the run log knows them."""
+
+    warehouse: Warehouse
+    day: date
+    run_id: str = field(default_factory=lambda: f"run_{uuid.uuid4().hex}")
+    started: str = field(default_factory=_now)
+
+    def log(self, kind: str, statuses: Mapping[str, str]) -> None:
+        observations = self.warehouse.spark.range(1, numPartitions=1).select(
             F.posexplode(F.lit(list(statuses))).alias("seq", "job_nm"),
-            F.lit(run_id).alias("run_id"),
-            F.lit(day).alias("etl_dt"),
+            F.lit(self.run_id).alias("run_id"),
+            F.lit(self.day).alias("etl_dt"),
             F.lit(kind).alias("obs_tp"),
-            F.lit(started).cast("timestamp_ntz").alias("start_ts"),
+            F.lit(self.started).cast("timestamp_ntz").alias("start_ts"),
             F.lit(_now()).cast("timestamp_ntz").alias("seen_ts"),
         )
         status = F.get(F.lit(list(statuses.values())), "seq")
-        apply_observations(warehouse, observations.withColumn("status", status))
+        apply_observations(self.warehouse, observations.withColumn("status", status))
+
+
+def _run_logged(
+    warehouse: Warehouse, sources: Sources, day: date, job_names: Collection[str]
+) -> dict[str, str]:
+    """Log the jobs as started, run them side by side and log how each one ends."""
+    if not job_names:
+        return {}
 
-    def run(name: str) -> None:
+    def load(name: str) -> None:
         if name == FACT_JOB:
             load_fact(warehouse, sources, day)
         else:
             load_date(warehouse, DIMENSION_JOBS[name], sources, day)
 
-    log(LAUNCH, dict.fromkeys(job_names, STARTING))
-    outcomes = {}
-    for errors in as_they_finish(warehouse.spark, run, job_names):
+    run, outcomes = _Run(warehouse, day), {}
+    run.log(LAUNCH, dict.fromkeys(job_names, STARTING))
+    for errors in as_they_finish(warehouse.spark, load, job_names):
         for name, error in errors.items():
             outcomes[name] = FAILED if error else SUCCEEDED
             if error:
                 logger.error("%s failed for %s", name, day, exc_info=error)
-        log(POLL, {name: outcomes[name] for name in errors})
+        run.log(POLL, {name: outcomes[name] for name in errors})
     return outcomes
 
 
-def _now() -> str:
-    return datetime.now(UTC).replace(tzinfo=None).isoformat()
-
-
 def day_summary(warehouse: Warehouse, day: date) -> DataFrame:
     """Per job logged for ``day``: its status, the rows it added and closed, and all its rows."""
 
@@ -195,7 +210,7 @@ def warehouse_daily_run(
     """
     sources, warehouse = ParquetSources(spark, source_dir), Warehouse(spark, warehouse_dir)
     day = sources.latest_date("ar_tvr_smy")
-    backfill(warehouse, sources, through=day - timedelta(days=1))
+    backfill(warehouse, sources, day - timedelta(days=1))
     run_day(warehouse, sources, day, stop_before_fact=True)
     run_day(warehouse, sources, day)
     return day_summary(warehouse, day)

@@ -34,7 +34,8 @@ def history_with_departures(
     """
     key, tracked = dimension.key, dimension.tracked
     timeline = Window.partitionBy(key).orderBy("eff_dt")
-    seen = dimension.candidates(sources, dates).withColumnRenamed("snap_dt", "eff_dt")
+    candidates = dimension.candidates(sources, dates).dropna(subset=key)
+    seen = candidates.withColumnRenamed("snap_dt", "eff_dt")
     next_date = next_load_date(F.col("eff_dt"), dates)
     leaves = ~F.lead("eff_dt").over(timeline).eqNullSafe(next_date)
     present = F.col("present")

@@ -5,22 +5,31 @@ the ones it closes, so its cost does not grow with the length of the history.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.concurrency import meanwhile
 from starloom.errors import BackdatedLoad
-from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END
+from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END, in_steps
 from starloom.operators.scd2 import scd2_apply
-from starloom.operators.skew import join_small
+from starloom.operators.skew import join_small, row_bytes
 from starloom.operators.surrogate_keys import surrogate_keys
+from starloom.plans.dimensions.progress import (
+    checked_through,
+    loaded_dates,
+    loaded_through,
+    progress,
+)
 from starloom.plans.dimensions.specs import NULL_KEY, Dimension
 from starloom.scratch import Scratch
 from starloom.sources.catalog import Sources
+from starloom.sources.erased import respecting_erasure
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.sources.sinks import stage_overwrite
 from starloom.sources.table import Table, until_committed
@@ -50,12 +59,6 @@ def rejects_table(warehouse: Warehouse, dimension: Dimension) -> Table:
     return warehouse.table(f"{dimension.name}_rejects", schema, partition_by="snap_dt")
 
 
-def loaded_through(table: Table) -> date | None:
-    """The latest date that a stored dimension was loaded for."""
-    text = table.properties.get("loaded_through")
-    return date.fromisoformat(text) if text else None
-
-
 def last_surrogate_key(table: Table) -> int:
     """The greatest key ever given out. Keys of versions removed since are not used again."""
     return table.properties.get("last_key", 0)
@@ -73,21 +76,21 @@ class StagedLoad:
     dimension: Dimension
     base: Table
     staging: Table
-    through: date
+    progress: Mapping[str, Any]
     rows: int
     last_key: int
 
     def publish(self) -> Table:
         """Close and add versions in one change; refused if the dimension changed after staging."""
-        progress = {"loaded_through": self.through.isoformat(), "last_key": self.last_key}
-        logger.info("%s: %d new versions through %s", self.dimension.name, self.rows, self.through)
+        properties = {**self.progress, "last_key": self.last_key}
+        logger.info("%s: %d new versions", self.dimension.name, self.rows)
         if self.rows:
             open_versions = self.base.read([OPEN_END])
             versions = scd2_apply(open_versions, self.staging.read(), self.dimension.key)
-            return self.base.replace_partitions(versions, [OPEN_END], **progress)
-        if loaded_through(self.base) != self.through:
-            return self.base.annotate(**progress)
-        return self.base
+            return self.base.replace_partitions(versions, [OPEN_END], **properties)
+        if properties.items() <= self.base.properties.items():
+            return self.base
+        return self.base.annotate(**properties)
 
 
 def stage_load(
@@ -111,7 +114,7 @@ def load_date(
 def catch_up(
     warehouse: Warehouse, dimension: Dimension, sources: Sources, through: date | None = None
 ) -> Table:
-    """Load all snapshots after the latest loaded date, up to ``through``, in a single pass.
+    """Load all snapshots after the latest loaded date, up to ``through``, many dates at a time.
 
     The versions are those that loading the dates one by one would give.
     """
@@ -119,13 +122,19 @@ def catch_up(
     if through is not None:
         dates = [*(day for day in dates if day < through), through]
 
-    def attempt() -> Table:
+    def pending(table: Table, days: Sequence[date]) -> list[date]:
+        latest = loaded_through(table)
+        return [day for day in days if latest is None or day > latest]
+
+    def attempt(step: Sequence[date]) -> Table:
         base = dimension_table(warehouse, dimension)
-        latest = loaded_through(base)
-        pending = [day for day in dates if latest is None or day > latest]
-        return _stage(warehouse, dimension, base, sources, pending).publish() if pending else base
+        days = pending(base, step)
+        return _stage(warehouse, dimension, base, sources, days).publish() if days else base
 
-    return until_committed(attempt)
+    table = dimension_table(warehouse, dimension)
+    for step in in_steps(pending(table, dates)):
+        table = until_committed(partial(attempt, step))
+    return table
 
 
 def _stage(
@@ -136,20 +145,28 @@ def _stage(
         raise BackdatedLoad(f"{dimension.name} is loaded through {latest}; {min(dates)} is earlier")
 
     def set_rejects_aside() -> None:
-        rejects = rejected_rows(dimension, sources.snapshots(dimension.source, dates), candidates)
-        rejects_table(warehouse, dimension).unguarded().replace_partitions(rejects, dates)
-
-    staged = Observation()
+        rejects = rejects_table(warehouse, dimension).unguarded()
+        if refused_bytes or set(rejects.partitions()) & set(map(date.isoformat, dates)):
+            delivered = sources.snapshots(dimension.source, dates)
+            rows = rejected_rows(dimension, delivered, candidates, refused_bytes or 0)
+            rejects.replace_partitions(rows, dates)
+
+    sources, staged = respecting_erasure(warehouse, sources), Observation()
+    refused = F.when(F.col("reason").isNotNull(), row_bytes(dimension.key, "snap_dt", "reason"))
     with Scratch(warehouse.spark) as scratch:
-        candidates, keys = scratch.keep_measured(dimension.candidates(sources, dates), F.count("*"))
-        if not keys:
-            logger.warning("%s has no keys from %s to %s", dimension.source, min(dates), max(dates))
+        candidates, (arrived, refused_bytes) = scratch.keep_measured(
+            dimension.candidates(sources, dates), F.struct(F.collect_set("snap_dt"), F.sum(refused))
+        )
+        if not arrived:
+            logger.warning("%s has no rows from %s to %s", dimension.source, min(dates), max(dates))
         with meanwhile(warehouse.spark, set_rejects_aside):
             delta = dimension.delta(candidates, base.read([OPEN_END]))
             delta, last_key = number_delta(dimension, delta, base)
             delta = delta.observe(staged, F.count("*").alias("rows"), last_key.alias("last_key"))
             staging = stage_overwrite(staging_table(warehouse, dimension), delta)
-    return StagedLoad(dimension, base, staging, max(dates), **staged.get)
+    checked = max(*dates, checked_through(base) or date.min)
+    reached = progress({*loaded_dates(base), *arrived}, checked)
+    return StagedLoad(dimension, base, staging, reached, **staged.get)
 
 
 def number_delta(dimension: Dimension, delta: DataFrame, base: Table) -> tuple[DataFrame, Column]:
@@ -161,11 +178,17 @@ def number_delta(dimension: Dimension, delta: DataFrame, base: Table) -> tuple[D
     return numbered, F.greatest(F.max(column), F.lit(used))
 
 
-def rejected_rows(dimension: Dimension, delivered: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The source rows whose key is null or whose candidate was refused, each with the reason."""
+def rejected_rows(
+    dimension: Dimension, delivered: DataFrame, candidates: DataFrame, size: int | None = None
+) -> DataFrame:
+    """The source rows whose key is null or whose candidate was refused, each with the reason.
+
+    ``size`` is that of the refused keys, if it is known.
+    """
     key = dimension.source_key
     has_reason = F.col("reason").isNotNull()
     refused = candidates.where(has_reason).select(dimension.key, "snap_dt", "reason")
-    marked = join_small(delivered, refused.toDF(key, "snap_dt", "reason"), [key, "snap_dt"], "left")
+    refused = refused.toDF(key, "snap_dt", "reason")
+    marked = join_small(delivered, refused, [key, "snap_dt"], "left", size=size)
     reason = F.when(F.col(key).isNull(), NULL_KEY).otherwise(F.col("reason"))
     return marked.withColumn("reason", reason).where(has_reason)

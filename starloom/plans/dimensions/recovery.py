@@ -1,12 +1,13 @@
 """Getting a dimension right again after stopped, overlapping, late or bad loads."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END, arrived_late
+from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END, arrived_late, is_on_dates
 from starloom.operators.scd2 import scd2_apply
 from starloom.operators.snapshots import union_all
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, stored_account_dimension
@@ -15,13 +16,19 @@ from starloom.plans.dimensions.loader import (
     dimension_table,
     ending_from,
     load_date,
-    loaded_through,
     number_delta,
     stage_load,
 )
+from starloom.plans.dimensions.progress import (
+    checked_through,
+    loaded_dates,
+    loaded_through,
+    progress,
+)
 from starloom.plans.dimensions.specs import ACCOUNT_NUMBER, CUSTOMER, PARTY, Dimension
 from starloom.scratch import Scratch
-from starloom.sources.catalog import OnTimeSources, ParquetSources, Sources
+from starloom.sources.catalog import OnTimeSources, ParquetSources, Sources, distinct_dates
+from starloom.sources.erased import respecting_erasure
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -45,8 +52,9 @@ def roll_back(warehouse: Warehouse, name: str, day: date) -> Table:
     kept = versions.where(~started_later).withColumn(
         "end_dt", F.when(closed_later, OPEN_END).otherwise(F.col("end_dt"))
     )
-    through = min(day, loaded_through(table) or day)
-    return table.replace_partitions(kept, partitions, loaded_through=through.isoformat())
+    still_loaded = (loaded for loaded in loaded_dates(table) if loaded <= day)
+    reached = progress(still_loaded, min(day, checked_through(table) or day))
+    return table.replace_partitions(kept, partitions, **reached)
 
 
 def repair_late_rows(
@@ -56,16 +64,56 @@ def repair_late_rows(
 
     The history of their keys is wound back to their earliest date and replayed from the sources.
     A version that still starts on the same day keeps its surrogate key, so facts that use it stay
-    right. Other keys, and the rejects of past loads, are left alone.
+    right. Other keys, and the rejects of past loads, are left alone. An extract that no load has
+    seen, although later ones have run, is late as a whole.
     """
-    table, key = dimension_table(warehouse, dimension), dimension.key
-    latest = loaded_through(table)
+    table = dimension_table(warehouse, dimension)
+    latest = checked_through(table)
     if latest is None:
         return table
-    late = arrived_late() & (F.col("snap_dt") <= latest)
-    if arrived_since:
-        late &= F.col("ld_ts") >= F.lit(arrived_since).cast("timestamp_ntz")
-    touched = dimension.keys_touched(sources, late).dropna()
+    unseen = _unseen_dates(table, dimension, sources, latest)
+    if unseen and arrived_since:
+        rows = sources.snapshots(dimension.source, unseen)
+        unseen = distinct_dates(rows.where(F.col("ld_ts").cast("date") >= arrived_since))
+    return _replay(warehouse, dimension, table, sources, arrived_late(arrived_since), unseen)
+
+
+def skipped_dates(warehouse: Warehouse, dimension: Dimension, sources: Sources) -> list[date]:
+    """The dates of the source that were never loaded, although a later one was."""
+    table = dimension_table(warehouse, dimension)
+    return _unseen_dates(table, dimension, sources, loaded_through(table) or date.min)
+
+
+def load_skipped_dates(warehouse: Warehouse, dimension: Dimension, sources: Sources) -> Table:
+    """Work in the ``skipped_dates`` as ``repair_late_rows`` would, and no other late rows."""
+    table = dimension_table(warehouse, dimension)
+    if skipped := skipped_dates(warehouse, dimension, sources):
+        return _replay(warehouse, dimension, table, sources, F.lit(False), skipped)
+    return table
+
+
+def _unseen_dates(table: Table, dimension: Dimension, sources: Sources, last: date) -> list[date]:
+    unseen = set(sources.dates(dimension.source)) - loaded_dates(table)
+    return sorted(day for day in unseen if day <= last)
+
+
+def _replay(
+    warehouse: Warehouse,
+    dimension: Dimension,
+    table: Table,
+    sources: Sources,
+    late: Column,
+    unseen: Sequence[date],
+) -> Table:
+    """Redo the history of the keys that have a ``late`` row, or any row on an ``unseen`` date."""
+    key, loaded = dimension.key, {*loaded_dates(table), *unseen}
+    latest = max(filter(None, [loaded_through(table), *unseen]), default=None)
+    sources = respecting_erasure(warehouse, sources)
+    which_rows = late & (F.col("snap_dt") <= latest) | is_on_dates(unseen)
+    touched = dimension.keys_touched(sources, which_rows).dropna()
+    if archived := table.properties.get("archived_through"):
+        # History that has gone to the archive is closed, and replaying it would bring it back.
+        touched = touched.where(F.col("snap_dt") > date.fromisoformat(archived))
     with Scratch(warehouse.spark) as scratch:
         late_keys, since = scratch.keep_measured(
             touched.groupBy(key).agg(F.min("snap_dt").alias("since")), F.min("since")
@@ -84,7 +132,8 @@ def repair_late_rows(
 
         untouched = stored.join(late_keys, key, "left_anti")
         versions = untouched.unionByName(scd2_apply(standing, delta, key))
-        return table.replace_partitions(versions, partitions, last_key=last_key)
+        reached = progress({*loaded, latest}, checked_through(table))
+        return table.replace_partitions(versions, partitions, last_key=last_key, **reached)
 
 
 def _inherit_keys(dimension: Dimension, delta: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import OPEN_END, parse_date
 from starloom.functions.link_types import LinkType
 from starloom.operators.scd2 import scd2_delta, scd2_track_validity
-from starloom.operators.skew import join_small, never_broadcast
+from starloom.operators.skew import join_small, never_broadcast, row_bytes
 from starloom.operators.snapshots import project_rename, screen
 from starloom.operators.validity import filter_relation_type, is_valid_on
 from starloom.plans.accounts import party_links
+from starloom.scratch import measure
 from starloom.sources.catalog import Sources
 from starloom.sources.schemas import SNAPSHOT_COLUMNS
 
@@ -68,8 +69,8 @@ class Dimension:
         return ", ".join([*surrogate, *values, "eff_dt date", "end_dt date"])
 
     def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
-        """One row per non-null key and date, with a ``reason`` to reject it or null if loadable."""
-        return _with_reason(self._own_rows(sources, dates), CONFLICTING_ROWS)
+        """One row per key, null too, and date, with a ``reason`` to reject it unless loadable."""
+        return self._with_reason(self._own_rows(sources, dates), CONFLICTING_ROWS)
 
     def keys_touched(self, sources: Sources, which_rows: Column) -> DataFrame:
         """The keys and dates whose candidate draws on a snapshot row that meets the condition."""
@@ -91,7 +92,12 @@ class Dimension:
         self, rows: DataFrame, key: str, values: Mapping[str, str | Column], flag: str
     ) -> DataFrame:
         renamed = project_rename(rows, {self.key: key, "snap_dt": "snap_dt", **values})
-        return screen(renamed.where(F.col(self.key).isNotNull()), [self.key, "snap_dt"], flag)
+        return screen(renamed, [self.key, "snap_dt"], flag)
+
+    def _with_reason(self, screened: DataFrame, *flags: str) -> DataFrame:
+        no_key = F.when(F.col(self.key).isNull(), NULL_KEY)
+        reason = F.coalesce(no_key, *(F.when(F.col(flag), flag) for flag in flags))
+        return screened.withColumn("reason", reason).drop(*flags)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -112,14 +118,16 @@ class CustomerDimension(Dimension):
         unit_day, customer_day = ["obj_ip_id", "snap_dt"], [self.key, "snap_dt"]
         units = sources.snapshots("ou", dates).select("ou_id", "snap_dt", self.unit_column)
         links = party_links(sources, dates, self.unit_link)
-        linked = join_small(links, units.toDF(*unit_day, "unit").distinct(), unit_day, "left")
+        size = measure(units, F.sum(row_bytes(*units.columns))) or 0
+        units = units.toDF(*unit_day, "unit").distinct()
+        linked = join_small(links, units, unit_day, "left", size=size)
         placed = self._screened(linked, "sbj_ip_id", {"prim_ou_code": "unit"}, CONFLICTING_UNITS)
         named = self._screened(
             sources.snapshots("ip", dates), "ip_id", {"cst_nm": "ip_nm"}, CONFLICTING_NAMES
         )
         parties = named.join(never_broadcast(placed), customer_day, "left")
         customers = self._own_rows(sources, dates).join(parties, customer_day, "left")
-        return _with_reason(customers, CONFLICTING_ROWS, CONFLICTING_NAMES, CONFLICTING_UNITS)
+        return self._with_reason(customers, CONFLICTING_ROWS, CONFLICTING_NAMES, CONFLICTING_UNITS)
 
     def keys_touched(self, sources: Sources, which_rows: Column) -> DataFrame:
         """A row of a party touches its customer, and a row of a unit all who are linked to it."""
@@ -131,11 +139,6 @@ class CustomerDimension(Dimension):
         return super().keys_touched(sources, which_rows).union(parties).union(members)
 
 
-def _with_reason(screened: DataFrame, *flags: str) -> DataFrame:
-    reason = F.coalesce(*(F.when(F.col(flag), flag) for flag in flags))
-    return screened.withColumn("reason", reason).drop(*flags)
-
-
 def copied_dimension(
     name: str,
     source: str,
@@ -239,3 +242,15 @@ PARTY = copied_dimension(
 ACCOUNT_NUMBER = copied_dimension(
     "ar_dim", source="ar", key="ar_id", tracked={"ac_nbr": "unq_id_in_src_stm"}
 )
+
+# The dimensions of the daily run, by the name of the job that loads each.
+DIMENSION_JOBS = {
+    "dim_org_unit_load": ORG_UNIT,
+    "dim_currency_load": CURRENCY,
+    "dim_product_load": PRODUCT,
+    "dim_resource_load": RESOURCE,
+    "dim_customer_load": CUSTOMER,
+    "dim_currency_dated_load": DATED_CURRENCY,
+    "dim_org_unit_dated_load": DATED_ORG_UNIT,
+    "dim_customer_dated_load": DATED_CUSTOMER,
+}

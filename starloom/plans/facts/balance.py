@@ -5,24 +5,25 @@ unit therefore appears twice, each time with its full balance. ``fact_control_to
 that, and ``fact_account_grain`` is the fact to use for plain sums.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.errors import DimensionsNotReady
+from starloom.errors import BackdatedLoad, DimensionsNotReady
 from starloom.functions.amounts import cast_measure
-from starloom.functions.dates import date_key
+from starloom.functions.dates import date_key, in_steps
 from starloom.functions.link_types import LinkType
-from starloom.operators.joins import join_as_of, join_bridge, join_lookup, join_multi_role
+from starloom.operators.joins import join_as_of, join_bridge, join_multi_role
 from starloom.operators.skew import join_many_to_many, join_small
 from starloom.operators.snapshots import project_rename, union_all
 from starloom.operators.validity import valid_on_dates
 from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, ROLES, account_links, main_links
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, account_numbers
-from starloom.plans.dimensions.loader import catch_up, dimension_table, ending_from, loaded_through
+from starloom.plans.dimensions.loader import catch_up, dimension_table, ending_from
+from starloom.plans.dimensions.progress import checked_through, loaded_through
 from starloom.plans.dimensions.specs import CURRENCY, CUSTOMER, ORG_UNIT, PRODUCT, Dimension
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.sinks import REPORT_DATE, replace_report_dates, report_dates
@@ -30,8 +31,12 @@ from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 
 FACT = "bal_fct"
+FACT_JOB = "fact_balance_load"
 FACT_DIMENSIONS = (ORG_UNIT, CURRENCY, PRODUCT, CUSTOMER)
 AMOUNTS = ("cls_bal_fcy", "cls_bal_lcy")
+# Why a report date is withheld from the fact.
+CLEARED = "cleared"
+ARCHIVED = "archived"
 
 FACT_SCHEMA = (
     "acg_ar_dim_id bigint, cst_dim_id bigint, ccy_dim_id bigint, pd_dim_id bigint, "
@@ -80,19 +85,26 @@ def fact_account_balance(
 def _account_keys(
     sources: Sources, dimensions: Mapping[Dimension, DataFrame], dates: Sequence[date]
 ) -> DataFrame:
-    def keys_by_code(dimension: Dimension, code: str, source_code: str) -> DataFrame:
-        """Each entity of the day, as ``obj_id``, with the keys of the versions under its code."""
-        columns = {"obj_id": dimension.source_key, code: source_code, "snap_dt": "snap_dt"}
-        entities = project_rename(sources.snapshots(dimension.source, dates), columns)
-        versions = dimensions[dimension].select(code, dimension.surrogate_key, "eff_dt", "end_dt")
-        return join_as_of(entities, versions, [code], dates).drop(code)
+    def coded(dimension: Dimension, code: str, source_code: str) -> tuple[DataFrame, DataFrame]:
+        """Each entity of the day as ``obj_id``, and the versions, both with their code."""
+        columns = {"obj_id": dimension.source_key, "code": source_code, "snap_dt": "snap_dt"}
+        versions = dimensions[dimension].withColumnRenamed(code, "code")
+        return (
+            project_rename(sources.snapshots(dimension.source, dates), columns),
+            versions.select("code", dimension.surrogate_key, "eff_dt", "end_dt"),
+        )
+
+    def keys_of_few(entities: DataFrame, versions: DataFrame) -> DataFrame:
+        """Products and units do not grow with the bank, so Spark is left to broadcast them."""
+        valid = valid_on_dates(versions, dates)
+        return entities.join(valid, ["code", "snap_dt"], "left").drop("code")
 
     accounts = account_numbers(sources.snapshots("ar", dates))
     keys = join_as_of(accounts, sources.table(ACCOUNT_DIMENSION), ["ac_nbr"], dates).drop("ac_nbr")
-    products = keys_by_code(PRODUCT, "pd_code", "unq_id_in_src_stm")
+    products = keys_of_few(*coded(PRODUCT, "pd_code", "unq_id_in_src_stm"))
     parties = [
-        keys_by_code(CUSTOMER, "cst_code", "unq_id_in_src_stm"),
-        keys_by_code(ORG_UNIT, "ou_code", "ou_code"),
+        join_as_of(*coded(CUSTOMER, "cst_code", "unq_id_in_src_stm"), ["code"], dates).drop("code"),
+        keys_of_few(*coded(ORG_UNIT, "ou_code", "ou_code")),
     ]
     product_links = account_links(sources, dates, LinkType.MAIN_PRODUCT)
     party_links = account_links(sources, dates, LinkType.HOLDER, LinkType.BOOKING_UNIT)
@@ -100,25 +112,73 @@ def _account_keys(
     return join_multi_role(keys, party_links, parties, ACCOUNT_LINK_ENDS, measured_on=accounts)
 
 
+def withheld_dates(fact: Table) -> dict[date, str]:
+    """The report dates that are empty on purpose, each ``CLEARED`` or ``ARCHIVED``."""
+    withheld = fact.properties.get("withheld", {})
+    return {date.fromisoformat(day): why for day, why in withheld.items()}
+
+
+def withhold_dates(fact: Table, dates: Collection[date], why: str = CLEARED) -> Table:
+    """Empty report dates, and keep all loads but one that names such a date from filling them."""
+    withheld = fact.properties.get("withheld", {}) | {day.isoformat(): why for day in dates}
+    return replace_report_dates(fact, fact.read([]), dates, withheld=withheld)
+
+
+def missed_dates(warehouse: Warehouse, sources: Sources) -> list[date]:
+    """The dates that have balances but no fact rows, and are not withheld."""
+    fact = fact_table(warehouse)
+    return sorted(set(sources.dates("ar_tvr_smy")) - {*report_dates(fact), *withheld_dates(fact)})
+
+
+def fact_rows(warehouse: Warehouse, sources: Sources, dates: Sequence[date]) -> DataFrame:
+    """The fact rows of some dates by the stored dimensions; refused while one of those is behind.
+
+    It is behind if no load has run for the last date, or an extract has arrived since one did.
+    """
+    tables = {dimension: dimension_table(warehouse, dimension) for dimension in FACT_DIMENSIONS}
+
+    def is_behind(dimension: Dimension, table: Table) -> bool:
+        if (checked_through(table) or date.min) < max(dates):
+            return True
+        latest = loaded_through(table) or date.min
+        arrived = sources.dates(dimension.source) if latest < max(dates) else []
+        return any(latest < day <= max(dates) for day in arrived)
+
+    if behind := [d.name for d, table in tables.items() if is_behind(d, table)]:
+        raise DimensionsNotReady(f"not loaded through {max(dates)}: {', '.join(behind)}")
+    dimensions = {d: table.read(ending_from(table, min(dates))) for d, table in tables.items()}
+    return fact_account_balance(sources, dimensions, dates)
+
+
+def load_fact_dates(warehouse: Warehouse, sources: Sources, dates: Collection[date]) -> Table:
+    """Replace the fact's rows for these dates, in steps that each take effect as a whole."""
+    fact = fact_table(warehouse)
+    if archived := [day for day in dates if withheld_dates(fact).get(day) == ARCHIVED]:
+        raise BackdatedLoad(f"{min(archived)} has been moved to the archive")
+    for step in in_steps(dates):
+        rows, withheld = fact_rows(warehouse, sources, step), withheld_dates(fact)
+        if withheld.keys() & step:
+            rest = {day.isoformat(): why for day, why in withheld.items() if day not in step}
+            fact = replace_report_dates(fact, rows, step, withheld=rest)
+        else:
+            fact = replace_report_dates(fact.unguarded(), rows, step)
+    return fact
+
+
 def load_fact(
     warehouse: Warehouse, sources: Sources, first: date, last: date | None = None
 ) -> Table:
-    """Replace the fact's rows for one report date, or for all from ``first`` to ``last``.
+    """Replace the fact's rows for one report date, or for all up to ``last`` but the withheld."""
+    if last is None:
+        return load_fact_dates(warehouse, sources, [first])
+    return load_fact_dates(warehouse, sources, live_dates(warehouse, sources, first, last))
 
-    The load is refused until its four dimensions have been loaded that far.
-    """
-    last = last or first
-    tables = {dimension: dimension_table(warehouse, dimension) for dimension in FACT_DIMENSIONS}
-    behind = [d.name for d, table in tables.items() if (loaded_through(table) or date.min) < last]
-    if behind:
-        raise DimensionsNotReady(f"not loaded through {last}: {', '.join(behind)}")
 
-    fact, dates = fact_table(warehouse).unguarded(), [first]
-    if first != last:
-        known = {*sources.dates("ar_tvr_smy"), *report_dates(fact)}
-        dates = sorted(day for day in known if first <= day <= last)
-    dimensions = {d: table.read(ending_from(table, first)) for d, table in tables.items()}
-    return replace_report_dates(fact, fact_account_balance(sources, dimensions, dates), dates)
+def live_dates(warehouse: Warehouse, sources: Sources, first: date, last: date) -> list[date]:
+    """The dates in a range that have balances or fact rows, and are not withheld."""
+    fact = fact_table(warehouse)
+    known = {*sources.dates("ar_tvr_smy"), *report_dates(fact)} - withheld_dates(fact).keys()
+    return sorted(day for day in known if first <= day <= last)
 
 
 def load_star(warehouse: Warehouse, sources: Sources) -> Table:
@@ -132,17 +192,29 @@ def load_star(warehouse: Warehouse, sources: Sources) -> Table:
     return load_fact(warehouse, sources, min([last, *sources.dates("ar_tvr_smy")]), last)
 
 
-def with_business_keys(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Fact rows with the ids of the customer, currency, product and unit that their keys mean."""
+def with_versions(
+    warehouse: Warehouse, rows: DataFrame, wanted: Mapping[Dimension, Sequence[str | Column]]
+) -> DataFrame:
+    """Add the ``wanted`` columns of the versions that the rows' surrogate keys identify."""
+    keyed = rows
+    for dimension, columns in wanted.items():
+        key = dimension.surrogate_key
+        versions = dimension_table(warehouse, dimension).read().select(key, *columns)
+        if dimension is CUSTOMER:
+            # Customers can be too many to broadcast, and the rows without one need no shuffle.
+            known = F.col(key).isNotNull()
+            found = join_small(rows.where(known), versions, [key], "left", keyed.where(known))
+            rows = found.unionByName(rows.where(~known), allowMissingColumns=True)
+        else:
+            rows = join_small(rows, versions, [key], "left", keyed)
+    return rows
 
-    def ids(dimension: Dimension) -> DataFrame:
-        versions = dimension_table(warehouse, dimension).read()
-        return versions.select(dimension.surrogate_key, dimension.key)
 
-    rows = join_lookup(fact, ids(CUSTOMER), [CUSTOMER.surrogate_key])
-    for dimension in (CURRENCY, PRODUCT, ORG_UNIT):
-        rows = join_small(rows, ids(dimension), [dimension.surrogate_key], "left")
-    return rows.select(*fact.columns, "cst_id", "ccy_id", "pd_id", "ou_id")
+def with_business_keys(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Fact rows with the ids of the customer, currency, product and unit that their keys mean."""
+    dimensions = CUSTOMER, CURRENCY, PRODUCT, ORG_UNIT
+    rows = with_versions(warehouse, fact, {dimension: [dimension.key] for dimension in dimensions})
+    return rows.select(*fact.columns, *(dimension.key for dimension in dimensions))
 
 
 def account_grain_rows(sources: Sources, dates: Sequence[date]) -> DataFrame:

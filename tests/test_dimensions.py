@@ -10,7 +10,6 @@ from starloom.concurrency import run_together
 from starloom.errors import BackdatedLoad, ConcurrentChange, SchemaMismatch
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END
 from starloom.functions.link_types import LinkType
-from starloom.plans.daily_run import DIMENSION_JOBS
 from starloom.plans.dimensions.account_versions import (
     account_dim_key_assignment,
     close_departed_accounts,
@@ -19,15 +18,22 @@ from starloom.plans.dimensions.loader import (
     catch_up,
     dimension_table,
     load_date,
-    loaded_through,
     rejects_table,
     stage_load,
     staging_table,
 )
 from starloom.plans.dimensions.maintenance import widen_dimension
+from starloom.plans.dimensions.progress import loaded_through
 from starloom.plans.dimensions.recovery import repair_late_rows, roll_back
-from starloom.plans.dimensions.specs import CURRENCY, CUSTOMER, RESOURCE, copied_dimension
-from starloom.sources.catalog import CurrentStateSources, OnTimeSources, ParquetSources
+from starloom.plans.dimensions.specs import (
+    CURRENCY,
+    CUSTOMER,
+    DIMENSION_JOBS,
+    RESOURCE,
+    copied_dimension,
+)
+from starloom.sources.catalog import OnTimeSources, ParquetSources
+from starloom.sources.current_state import CurrentStateSources
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import type_id
 from tests.support import assert_as_defined, evening, frame, in_order, rows_of, sources_of
