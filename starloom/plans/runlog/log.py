@@ -28,11 +28,14 @@ LAUNCHED_RUNS_SCHEMA = "batch_id bigint, job_nm string, run_id string, start_ts
 JOB_DAY = ["job_nm", "etl_dt"]
 # The order in which observations were made.
 OBSERVED_ORDER = ["seen_ts", "seq"]
+# What the stored log keeps of the observation behind each row, to place later ones against it.
+PROVENANCE = [*OBSERVED_ORDER, "obs_tp"]
 
 
 def log_table(warehouse: Warehouse) -> Table:
-    """The stored run log."""
-    return warehouse.table("etl_log", LOG_SCHEMA, partition_by="etl_dt")
+    """The stored run log, with the ``PROVENANCE`` of its rows."""
+    schema = f"{LOG_SCHEMA}, seen_ts timestamp_ntz, seq bigint, obs_tp string"
+    return warehouse.table("etl_log", schema, partition_by="etl_dt")
 
 
 def runlog_classify(observations: DataFrame) -> DataFrame:
@@ -70,16 +73,20 @@ def _log_columns(code: Column, end: Column) -> list[Column | str]:
 def runlog_upsert(log: DataFrame, observations: DataFrame) -> DataFrame:
     """The log after applying observations in their order, without stepping through them.
 
-    Per job and day only the last logged poll matters: it and the launches after it remain.
+    Per job and day only the last logged poll matters: it and the launches after it remain. Stored
+    rows take part by their own place in the order, so observations may come late or twice.
     """
-    last_polls = latest_per_key(logged_polls(observations), JOB_DAY, OBSERVED_ORDER)
-    place = F.struct(*OBSERVED_ORDER)
-    launches = runlog_start(observations, *OBSERVED_ORDER)
-    # Rows that are already in the log get a null place, which comes before that of any poll.
-    rows = log.unionByName(launches, allowMissingColumns=True)
-    marked = join_lookup(rows, last_polls.select(*JOB_DAY, place.alias("last_poll")), JOB_DAY)
+    launches = runlog_start(observations, *PROVENANCE)
+    polls = logged_polls(observations).withColumn("obs_tp", F.lit(POLL))
+    is_poll, place = F.col("obs_tp").eqNullSafe(POLL), F.struct(*OBSERVED_ORDER)
+    last_polls = latest_per_key(log.where(is_poll).unionByName(polls), JOB_DAY, OBSERVED_ORDER)
+    marked = join_lookup(
+        log.where(~is_poll).unionByName(launches),
+        last_polls.select(*JOB_DAY, place.alias("last_poll")),
+        JOB_DAY,
+    )
     remaining = marked.where(F.col("last_poll").isNull() | (place > F.col("last_poll")))
-    return remaining.select(log.columns).unionByName(last_polls.select(log.columns))
+    return remaining.select(log.columns).distinct().unionByName(last_polls)
 
 
 def batch_progress(observations: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def batch_progress(observations: DataFrame) -> DataFrame:
 
 def append_launches(warehouse: Warehouse, observations: DataFrame) -> Table:
     """Append launches to the stored log, and hand them on by batch in ``launched_runs``."""
-    log = log_table(warehouse).append(runlog_start(observations))
+    log = log_table(warehouse).append(runlog_start(observations, *PROVENANCE))
     launched = warehouse.table("launched_runs", LAUNCHED_RUNS_SCHEMA)
     launched.append(runlog_start(observations, "batch_id"))
     return log
@@ -123,7 +130,7 @@ def runlog_launch_append(
 ) -> DataFrame:
     """Add a start row to the stored run log for every launch, repeated ones included."""
     observations = ParquetSources(spark, source_dir).table("run_status")
-    return append_launches(Warehouse(spark, warehouse_dir), observations).read()
+    return append_launches(Warehouse(spark, warehouse_dir), observations).read().drop(*PROVENANCE)
 
 
 def runlog_status_upsert(
@@ -131,7 +138,8 @@ def runlog_status_upsert(
 ) -> DataFrame:
     """Bring the stored run log up to date with all launches and polls."""
     observations = ParquetSources(spark, source_dir).table("run_status")
-    return apply_observations(Warehouse(spark, warehouse_dir), observations).read()
+    log = apply_observations(Warehouse(spark, warehouse_dir), observations)
+    return log.read().drop(*PROVENANCE)
 
 
 def runlog_batch_done(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from starloom.jobs import JOBS
 from starloom.plans.daily_run import DAILY_JOBS, FACT_JOB, run_day, run_report
 from starloom.plans.dimensions.loader import catch_up
 from starloom.plans.dimensions.specs import RESOURCE
-from starloom.plans.runlog.log import append_launches, apply_observations, log_table
+from starloom.plans.runlog.log import PROVENANCE, append_launches, apply_observations, log_table
 from starloom.sources.catalog import FrameSources, OnTimeSources, ParquetSources
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from tests.support import assert_as_defined, rows_of
@@ -46,12 +46,14 @@ def test_a_failure_holds_back_only_the_fact_and_the_run_resumes(warehouse, sourc
     assert done < set(log)
 
 
-def test_observations_applied_in_parts_give_the_same_log(warehouse, sources, awkward):
-    observations = sources.table("run_status")
-    earlier = F.col("seen_ts") < F.expr("TIMESTAMP_NTZ '2022-10-02 14:05:00'")
-    apply_observations(warehouse, observations.where(earlier))
-    log = apply_observations(warehouse, observations.where(~earlier))
-    assert_as_defined(log.read().toArrow(), "runlog_status_upsert", awkward)
+@pytest.mark.parametrize(
+    "part", ["int(seen_ts >= TIMESTAMP_NTZ '2022-10-02 14:05:00')", "seq % 3", "int(obs_tp < 'M')"]
+)
+def test_any_division_order_and_repetition_give_the_same_log(warehouse, sources, awkward, part):
+    for number in (0, 1, 2, 1, 0):
+        observations = sources.table("run_status").where(F.expr(part) == number)
+        log = apply_observations(warehouse, observations)
+    assert_as_defined(log.read().drop(*PROVENANCE).toArrow(), "runlog_status_upsert", awkward)
 
 
 def test_launches_are_appended_and_handed_on(warehouse, sources, awkward):
@@ -59,7 +61,7 @@ def test_launches_are_appended_and_handed_on(warehouse, sources, awkward):
     first = append_launches(warehouse, observations.where("seq < 100"))
     log = append_launches(warehouse, observations.where("seq >= 100"))
     assert set(first.folders) < set(log.folders)
-    assert_as_defined(log.read().toArrow(), "runlog_launch_append", awkward)
+    assert_as_defined(log.read().drop(*PROVENANCE).toArrow(), "runlog_launch_append", awkward)
     launched = warehouse.read("launched_runs")
     assert rows_of(launched) == rows_of(observations.where("obs_tp = 'LAUNCH'"), *launched.columns)
 
