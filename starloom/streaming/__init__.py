@@ -1,6 +1,7 @@
 """Tables that are kept current from a stream of deliveries.
 
 No row is ever too late, so there is no watermark, and Spark's own state store could never let go
-of anything. The state lives in partitioned warehouse tables instead: a delivery reads and rewrites
-only the partitions that it touches, and old dates cost nothing until a late row reaches them.
+of anything. The state lives in partitioned warehouse tables instead: a delivery reads only the
+partitions that it touches and shuffles only the rows of its own keys, and old dates cost nothing
+until a late row reaches them.
 """

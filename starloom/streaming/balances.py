@@ -1,9 +1,9 @@
 """Tables kept from a stream of balances."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.amounts import total
+from starloom.functions.amounts import or_zero
 from starloom.operators.joins import join_inner
 from starloom.operators.skew import FewKeys
 from starloom.plans.accounts import ACCOUNT_DAY, main_links
@@ -13,8 +13,9 @@ from starloom.plans.dimensions.account_versions import (
     with_account_key,
 )
 from starloom.plans.facts.balance import fact_columns
+from starloom.scratch import Scratch
 from starloom.sources.catalog import FrameSources, ParquetSources, Sources, distinct_dates
-from starloom.sources.sinks import REPORT_DATE, merge_latest
+from starloom.sources.sinks import REPORT_DATE
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import Delivery, StreamJob
@@ -26,6 +27,8 @@ COUNTED_BALANCES_SCHEMA = (
 # Of two rows for one sub-account and date, the one that is greater in this order counts.
 COUNTING_ORDER = ("ld_ts", "cls_bal_lcy", "cls_bal_fcy", "ccy_id")
 
+_SUMS = ("sub_accounts", "total_fcy", "total_lcy")
+
 
 def _account_keys(sources: Sources, balances: DataFrame) -> DataFrame:
     """One row per known account and date among the balances, with its version and its product."""
@@ -49,10 +52,9 @@ def balance_fact_job(sources: Sources) -> StreamJob:
     """
 
     def append(warehouse: Warehouse, fact: Table, delivery: Delivery) -> None:
-        if delivery.number <= fact.properties.get("last_delivery", -1):
-            return
-        rows = join_inner(delivery.rows, _account_keys(sources, delivery.rows), ACCOUNT_DAY)
-        fact.append(rows, last_delivery=delivery.number)
+        if not delivery.is_in(fact):
+            keys = _account_keys(sources, delivery.rows)
+            delivery.append(fact, join_inner(delivery.rows, keys, ACCOUNT_DAY))
 
     return StreamJob(
         name="streamed_bal_fct",
@@ -68,19 +70,31 @@ def balance_fact_job(sources: Sources) -> StreamJob:
 
 
 def _update_totals(warehouse: Warehouse, totals: Table, delivery: Delivery) -> None:
-    counted = merge_latest(
-        warehouse.table("counted_balances", COUNTED_BALANCES_SCHEMA, partition_by="snap_dt"),
-        delivery.rows,
-        ["sub_ac_id", "snap_dt"],
-        COUNTING_ORDER,
-    )
-    currencies = counted.rewritten_rows().groupBy("snap_dt", "ccy_id")
-    fresh = currencies.agg(
-        F.count("*").alias("sub_accounts"),
-        total("cls_bal_fcy").alias("total_fcy"),
-        total("cls_bal_lcy").alias("total_lcy"),
+    """Subtract the rows that a delivery replaces, add those that replace them, and append these.
+
+    The totals change first. If the job stops then, the repeated delivery finds the same winners.
+    """
+    counted = warehouse.table("counted_balances", COUNTED_BALANCES_SCHEMA, partition_by="snap_dt")
+    key, row = ["sub_ac_id", "snap_dt"], F.struct(*COUNTING_ORDER)
+    dates = distinct_dates(delivery.rows)
+    stored = FewKeys.of(delivery.rows, key).may_match(counted.read(dates))
+    contests = (
+        stored.select(*key, row.alias("new"), row.alias("old"))
+        .unionByName(delivery.rows.select(*key, row.alias("new")), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
     )
-    totals.replace_partitions(fresh, counted.partitions)
+    with Scratch(warehouse.spark) as scratch:
+        winners = scratch.keep(contests.where(~F.col("new").eqNullSafe(F.col("old"))))
+        replaced = winners.dropna(subset="old").select(_signed("old", -1))
+        delivery.add(totals, dates, winners.select(_signed("new", 1)).union(replaced), _SUMS)
+        delivery.append(counted, winners.select(*key, "new.*"))
+
+
+def _signed(row: str, sign: int) -> list[Column]:
+    amounts = [or_zero(F.col(row)[name] * sign) for name in ("cls_bal_fcy", "cls_bal_lcy")]
+    sums = (value.alias(name) for value, name in zip([F.lit(sign), *amounts], _SUMS, strict=True))
+    return [F.col("snap_dt"), F.col(f"{row}.ccy_id"), *sums]
 
 
 CORRECTED_TOTALS = StreamJob(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.scd2 import scd2_history
+from starloom.operators.skew import FewKeys
 from starloom.operators.snapshots import project_rename
 from starloom.plans.dimensions.loader import ending_from
 from starloom.plans.dimensions.specs import CUSTOMER_PROFILE
-from starloom.sources.sinks import merge_latest
+from starloom.sources.sinks import merge_latest, replace_keys
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import Delivery, StreamJob
@@ -22,7 +23,7 @@ def _profiles(customers: DataFrame) -> DataFrame:
 
 
 def _update_history(warehouse: Warehouse, dimension: Table, delivery: Delivery) -> None:
-    """Wind the history back to the delivery's earliest date and replay the days from there.
+    """Wind the delivered customers back to the earliest delivered date, and replay their days.
 
     The row that counts is kept for every customer and day, even where nothing changed: after a
     late change, it is what says that the old values came back. An on-time delivery replays one day.
@@ -36,12 +37,13 @@ def _update_history(warehouse: Warehouse, dimension: Table, delivery: Delivery)
     )
     if not days.partitions:
         return
-    since = days.partitions[0]
+    since, customers = days.partitions[0], FewKeys.of(delivery.rows, ["cst_id"])
     affected = ending_from(dimension, since)
     standing = dimension.read(affected).where(F.col("eff_dt") < since)
     replayed = days.table.read(days.table.partitions_from(since)).drop("ld_ts")
     snapshots = standing.drop("end_dt").withColumnRenamed("eff_dt", "snap_dt").unionByName(replayed)
-    dimension.replace_partitions(scd2_history(snapshots, "cst_id", _TRACKED), affected)
+    versions = scd2_history(customers.may_match(snapshots), "cst_id", _TRACKED)
+    replace_keys(dimension, affected, customers, versions)
 
 
 CUSTOMER_HISTORY = StreamJob(

@@ -1,15 +1,23 @@
 """Feeding a stream into the warehouse, delivery by delivery."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.errors import SchemaMismatch
 from starloom.sources.catalog import ParquetSources
+from starloom.sources.parquet import MISSING_FROM_A_FILE
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 
+# A partition is compacted after this many appends, which bounds its folders and small files.
+MOST_APPENDS = 32
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -18,6 +26,29 @@ class Delivery:
     rows: DataFrame
     number: int
 
+    def is_in(self, table: Table) -> bool:
+        """Whether ``append`` or ``add`` has already taken this delivery into a table."""
+        return self.number <= table.properties.get("last_delivery", -1)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Append this delivery's ``rows`` to a table, once."""
+        if not self.is_in(table):
+            table.append(rows, last_delivery=self.number).compact(MOST_APPENDS)
+
+    def add(
+        self, totals: Table, partitions: Sequence[object], changes: DataFrame, sums: Sequence[str]
+    ) -> None:
+        """Add signed ``changes``, which lie in ``partitions``, to the ``sums`` of a table, once.
+
+        The first sum is a count, and a row in which it falls to zero goes.
+        """
+        if not self.is_in(totals):
+            keys = [name for name in totals.schema.names if name not in sums]
+            rows = totals.read(partitions).unionByName(changes).groupBy(*keys)
+            summed = rows.agg(*(F.sum(name).alias(name) for name in sums))
+            remaining = summed.where(F.col(sums[0]) != 0)
+            totals.replace_partitions(remaining, partitions, last_delivery=self.number)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -62,5 +93,10 @@ class StreamJob:
         """Take in the files of the source that are new, and return the table as stored."""
         warehouse = Warehouse(spark, warehouse_dir)
         stream = ParquetSources(spark, source_dir).stream(self.source)
-        self.start(warehouse, stream).awaitTermination()
+        try:
+            self.start(warehouse, stream).awaitTermination()
+        except StreamingQueryException as failure:
+            if missing := re.search(rf"{self.source}: \w+ {MISSING_FROM_A_FILE}", str(failure)):
+                raise SchemaMismatch(missing[0]) from failure
+            raise
         return self.table(warehouse).read()

@@ -1,5 +1,6 @@
 """Tables kept from a stream of observations of load runs."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import MICROS_PER_MINUTE, floor_to, from_micros, to_micros
 from starloom.functions.run_status import LAUNCH, POLL, RUNNING, has_failed, has_finished
 from starloom.operators.joins import join_inner
-from starloom.operators.skew import join_small
+from starloom.operators.skew import FewKeys
+from starloom.operators.snapshots import union_all
 from starloom.plans.runlog.log import JOB_DAY, LOG_SCHEMA, OBSERVED_ORDER, logged_polls
 from starloom.plans.runlog.reports import RUN, finish
-from starloom.scratch import Scratch
-from starloom.sources.sinks import merge_distinct, merge_into, merge_latest, touched_partitions
+from starloom.scratch import Scratch, measure
+from starloom.sources.catalog import distinct_dates
+from starloom.sources.sinks import merge_into, merge_latest, replace_keys, touched_partitions
 from starloom.sources.table import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runner import Delivery, StreamJob
@@ -21,6 +24,8 @@ from starloom.streaming.runner import Delivery, StreamJob
 # close together, so a delivery touches few shelves.
 BATCHES_PER_SHELF = 65_536
 SHELVES = 256
+# The days on which each run was launched are filed by a hash of the run, in this many drawers.
+DRAWERS = 64
 
 DEADLINE = 15 * MICROS_PER_MINUTE
 WINDOW_LENGTH = 60 * MICROS_PER_MINUTE
@@ -31,9 +36,12 @@ ON_TIME = "on_time"
 OVERDUE = "overdue"
 PENDING = "pending"
 
+_FINISHES_SCHEMA = "job_nm string, run_id string, seen_ts timestamp_ntz, seen_dt date"
+_WINDOW_COUNTS = ("observations", "running_runs", "failed_runs")
 
-def _with_neighbours(days: list[date], step: int) -> list[date]:
-    return sorted({*days, *(day + timedelta(days=step) for day in days)})
+
+def _with_neighbours(days: Iterable[date], *steps: int) -> list[date]:
+    return sorted({day + timedelta(days=step) for day in days for step in (0, *steps)})
 
 
 def _update_log(warehouse: Warehouse, log: Table, delivery: Delivery) -> None:
@@ -70,7 +78,8 @@ def _update_batches(warehouse: Warehouse, batches: Table, delivery: Delivery) ->
         lambda rows: rows.groupBy("shelf", "batch_id", *RUN).agg(*earliest),
     )
     all_finished = F.count("finish") == F.count("*")
-    per_batch = runs.rewritten_rows().groupBy("shelf", "batch_id")
+    delivered = FewKeys.of(delivery.rows, ["batch_id"])
+    per_batch = delivered.may_match(runs.table.read(runs.partitions)).groupBy("shelf", "batch_id")
     fresh = per_batch.agg(
         F.count("*").alias("runs"),
         F.count("finish").alias("finished_runs"),
@@ -78,7 +87,7 @@ def _update_batches(warehouse: Warehouse, batches: Table, delivery: Delivery) ->
         F.min("start_ts").alias("started_ts"),
         F.when(all_finished, F.max("finish.seen_ts")).alias("completed_ts"),
     )
-    batches.replace_partitions(fresh, runs.partitions)
+    replace_keys(batches, runs.partitions, delivered, fresh)
 
 
 BATCH_COMPLETION = StreamJob(
@@ -110,39 +119,56 @@ def _deadline() -> Column:
 
 
 def _update_deadlines(warehouse: Warehouse, deadlines: Table, delivery: Delivery) -> None:
-    """Assess anew the days on which a run got news or was overtaken by the clock.
+    """Assess anew the runs that got news or were overtaken by the clock.
 
     The clock is the latest time seen in any observation, so a run becomes overdue without a poll
     of its own. All finishing polls are kept, as the launch that they answer may be yet to come.
     """
-    latest = delivery.rows.agg(F.max(to_micros(F.col("seen_ts")))).first()[0]
+    latest = measure(delivery.rows, F.max(to_micros(F.col("seen_ts"))))
     if latest is None:
         return
-    clock = max(latest, deadlines.properties.get("clock", latest))
-    schema = "job_nm string, run_id string, seen_ts timestamp_ntz, seen_dt date"
-    finishes = warehouse.table("run_finishes", schema, partition_by="seen_dt")
-    finishes = merge_distinct(finishes, delivery.rows.where("finishes")).table
-
-    news = delivery.rows.where(F.col("finishes") | F.col("start_ts").isNotNull())
-    days = _days_to_assess(deadlines, news, clock)
-    launches = news.select(*RUN, "start_ts").dropna()
-    runs = (
-        launches.unionByName(deadlines.read(days).select(launches.columns))
-        .groupBy(*RUN)
-        .agg(F.min("start_ts").alias("start_ts"))
-        .withColumn("start_dt", F.col("start_ts").cast("date"))
-    )
+    former_clock = deadlines.properties.get("clock", latest)
+    clock = max(latest, former_clock)
+    launches = delivery.rows.select(*RUN, "start_ts").dropna()
+    polls = delivery.rows.where("finishes").select(*RUN, "seen_ts", "seen_dt")
+    finishes = warehouse.table("run_finishes", _FINISHES_SCHEMA, partition_by="seen_dt")
+    delivery.append(finishes, polls.distinct())
+
+    # Only a run that started shortly before the former clock, or later, can still be pending.
+    pending_from = date(1970, 1, 1) + timedelta(microseconds=former_clock - DEADLINE)
+    pending_days = deadlines.partitions_from(pending_from)
+    pending = deadlines.read(pending_days).where(F.col("state") == PENDING)
+    days = {
+        *map(date.fromisoformat, pending_days),
+        *_with_neighbours(distinct_dates(polls, "seen_dt"), -1),
+        *_launch_days(warehouse, delivery, launches),
+    }
     with Scratch(warehouse.spark) as scratch:
-        runs, start_days = scratch.keep_measured(runs, F.collect_set("start_dt"))
-        polls = finishes.read(_with_neighbours(start_days, 1))
-        deadlines.replace_partitions(_assess(runs, polls, clock), days, clock=clock)
+        concerned = [launches, polls, pending.where(_deadline() < clock)]
+        keys = FewKeys.of(scratch.keep(union_all(rows.select(*RUN) for rows in concerned)), RUN)
+        runs, start_days = scratch.keep_measured(
+            launches.unionByName(keys.may_match(deadlines.read(days)).select(launches.columns))
+            .groupBy(*RUN)
+            .agg(F.min("start_ts").alias("start_ts"))
+            .withColumn("start_dt", F.col("start_ts").cast("date")),
+            F.collect_set("start_dt"),
+        )
+        seen = keys.may_match(finishes.latest().read(_with_neighbours(start_days, 1)))
+        replace_keys(deadlines, sorted(days), keys, _assess(runs, seen, clock), clock=clock)
 
 
-def _days_to_assess(deadlines: Table, news: DataFrame, clock: int) -> list[date]:
-    stored = deadlines.read()
-    with_news = join_small(stored, news.select(*RUN).distinct(), RUN, "left_semi")
-    overtaken = stored.where((F.col("state") == PENDING) & (_deadline() < clock))
-    return touched_partitions(deadlines, with_news.unionByName(overtaken))
+def _launch_days(warehouse: Warehouse, delivery: Delivery, launches: DataFrame) -> list[date]:
+    """File the launches, and find all days on which their runs were ever launched."""
+    schema = "job_nm string, run_id string, start_dt date, drawer int"
+    index = warehouse.table("run_launch_days", schema, partition_by="drawer")
+    filed = launches.select(
+        *RUN,
+        F.col("start_ts").cast("date").alias("start_dt"),
+        F.pmod(F.hash(*RUN), F.lit(DRAWERS)).alias("drawer"),
+    )
+    delivery.append(index, filed.distinct().hint("rebalance", "drawer"))
+    drawers = index.latest().read(touched_partitions(index, filed))
+    return distinct_dates(FewKeys.of(filed, RUN).may_match(drawers), "start_dt")
 
 
 def _assess(runs: DataFrame, finishing_polls: DataFrame, clock: int) -> DataFrame:
@@ -180,38 +206,49 @@ def _window_observations(observations: DataFrame) -> DataFrame:
 
 
 def _update_windows(warehouse: Warehouse, windows: Table, delivery: Delivery) -> None:
-    """Recount the windows that start on the delivery's days or, across midnight, the day before."""
+    """Add to the windows what the delivery's runs bring beyond their stored observations.
+
+    The windows change first. If the job stops then, the repeated delivery finds the same news.
+    """
     schema = "job_nm string, run_id string, seen_ts timestamp_ntz, status string, seen_dt date"
     stored = warehouse.table("distinct_observations", schema, partition_by="seen_dt")
-    seen = merge_distinct(stored, delivery.rows)
-    days = _with_neighbours(seen.partitions, -1)
-    counted = status_windows(seen.table.read(_with_neighbours(days, 1)))
-    fresh = counted.withColumn("start_dt", F.col("window_start").cast("date"))
-    windows.replace_partitions(fresh.where(F.col("start_dt").isin(days)), days)
-
-
-def status_windows(observations: DataFrame) -> DataFrame:
-    """Per sliding window: its observations, and the runs seen running and seen failed in it."""
-    last_start = floor_to(to_micros(F.col("seen_ts")), WINDOW_STEP)
-    starts = F.array(*(last_start - back for back in range(0, WINDOW_LENGTH, WINDOW_STEP)))
-    runs = (
-        observations.withColumn("start", F.explode(starts))
-        .groupBy("start", *RUN)
-        .agg(
-            F.count("*").alias("observations"),
-            F.bool_or(F.col("status") == RUNNING).alias("running"),
-            F.bool_or(has_failed(F.col("status"))).alias("failed"),
-        )
+    days = distinct_dates(delivery.rows, "seen_dt")
+    earlier = FewKeys.of(delivery.rows, RUN).may_match(stored.read(_with_neighbours(days, -1, 1)))
+    both = earlier.withColumn("known", F.lit(True)).unionByName(
+        delivery.rows.withColumn("known", F.lit(False))
+    )
+    with Scratch(warehouse.spark) as scratch:
+        seen = scratch.keep(both.groupBy(earlier.columns).agg(F.max("known").alias("known")))
+        delivery.add(windows, _with_neighbours(days, -1), _window_gains(seen), _WINDOW_COUNTS)
+        delivery.append(stored, seen.where(~F.col("known")))
+
+
+def _window_gains(observations: DataFrame) -> DataFrame:
+    """Per window and run: its new observations, and 1 if only now it counts as running or failed.
+
+    Observations are reduced to flags per run and quarter hour before they are put in four windows.
+    """
+
+    def first_seen(condition: Column) -> Column:
+        return F.min(F.when(condition, (~F.col("known")).cast("int")))
+
+    quarter = floor_to(to_micros(F.col("seen_ts")), WINDOW_STEP).alias("quarter")
+    quarters = observations.groupBy(quarter, *RUN).agg(
+        F.count_if(~F.col("known")).alias("observations"),
+        first_seen(F.col("status") == RUNNING).alias("running_runs"),
+        first_seen(has_failed(F.col("status"))).alias("failed_runs"),
     )
-    counts = runs.groupBy("start").agg(
+    starts = F.array(*(F.col("quarter") - back for back in range(0, WINDOW_LENGTH, WINDOW_STEP)))
+    runs = quarters.withColumn("start", F.explode(starts)).groupBy("start", *RUN)
+    gains = runs.agg(
         F.sum("observations").alias("observations"),
-        F.count_if("running").alias("running_runs"),
-        F.count_if("failed").alias("failed_runs"),
+        *(F.coalesce(F.min(name), F.lit(0)).alias(name) for name in _WINDOW_COUNTS[1:]),
     )
-    return counts.select(
+    return gains.where(F.col("observations") > 0).select(
         from_micros(F.col("start")).alias("window_start"),
         from_micros(F.col("start") + WINDOW_LENGTH).alias("window_end"),
-        *counts.columns[1:],
+        *_WINDOW_COUNTS,
+        from_micros(F.col("start")).cast("date").alias("start_dt"),
     )
 
 

@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime, time
 from pathlib import Path
 
@@ -68,6 +68,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark writes to shuffles while doing ``work``."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().nextJobId())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+
+
 def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -101,9 +113,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_as_defined(result: pa.Table, name: str, folder: str) -> None:
     """``result`` has the columns, types and rows that the SQL definition gives on ``folder``."""
-    actual = result.drop_columns(list(FREELY_NUMBERED.get(name, ())))
+    stated = result.drop_columns(list(FREELY_NUMBERED.get(name, ())))
+    assert_as_stated(stated, definition(name), folder)
+
+
+def assert_as_stated(actual: pa.Table, statement: str, folder: str) -> None:
     with duck(folder) as connection:
-        expected = connection.sql(definition(name)).to_arrow_table()
+        expected = connection.sql(statement).to_arrow_table()
     found, wanted = ([(f.name, str(f.type)) for f in t.schema] for t in (actual, expected))
     assert found == wanted, f"{found} instead of {wanted}"
     assert_same_rows(tuples(actual), tuples(expected))

@@ -11,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.sources.catalog import ParquetSources
 from starloom.sources.schemas import SOURCE_SCHEMAS
-from starloom.streaming import balances, customers, runs
-from tests.support import arrow_table, assert_as_defined, rows_of
+from starloom.sources.table import Table
+from starloom.sources.warehouse import Warehouse
+from starloom.streaming import balances, customers, runner, runs
+from tests.support import arrow_table, assert_as_defined, data_folder, rows_of, shuffled_rows
 
 STREAMS = {
     "stream_balance_fact": balances.balance_fact_job,
@@ -60,6 +62,58 @@ def test_order_division_and_restarts_do_not_matter(spark, awkward, warehouse, tm
     assert_as_defined(stored.toArrow(), name, awkward)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_one_row_delivery_shuffles_only_rows_of_its_own_keys(spark, warehouse, tmp_path, name):
+    job = STREAMS[name](ParquetSources(spark, data_folder("sf0.1")))
+    rows = pq.read_table(f"{data_folder('sf0.1')}/{job.source}.parquet")
+    rows = rows.drop_null().sort_by("obs_tp" if job.source == "run_status" else "snap_dt")
+
+    def take_in(delivery) -> None:
+        deliver(tmp_path, job.source, delivery)
+        job.run(spark, str(tmp_path), warehouse.root)
+
+    assert shuffled_rows(spark, lambda: take_in(rows[1:])) > 5000
+    assert shuffled_rows(spark, lambda: take_in(rows[:1])) < 300
+
+
+@pytest.mark.parametrize("name", ["stream_corrected_totals", "stream_status_windows"])
+def test_a_stop_between_totals_and_state_counts_nothing_twice(
+    spark, awkward, warehouse, monkeypatch, name
+):
+    def stop(*arguments, **properties):
+        raise InterruptedError
+
+    job = STREAMS[name](None)
+    delivery = runner.Delivery(job.prepare(ParquetSources(spark, awkward).table(job.source)), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop)
+        job.apply(warehouse, job.table(warehouse), delivery)
+    for number in (0, 1):
+        job.apply(warehouse, job.table(warehouse), replace(delivery, number=number))
+    stored = job.table(warehouse).read().drop(*BOOKKEEPING_COLUMNS)
+    assert_as_defined(stored.toArrow(), name, awkward)
+
+
+@pytest.mark.parametrize("name", ["stream_customer_history", "stream_run_deadlines"])
+def test_deliveries_with_too_many_keys_to_broadcast(strained, awkward, name):
+    job, warehouse = STREAMS[name](None), Warehouse(strained)
+    rows = ParquetSources(strained, awkward).table(job.source)
+    for number in range(3):
+        delivered = job.prepare(rows.where(f"pmod(hash(*), 3) = {number}"))
+        job.apply(warehouse, job.table(warehouse), runner.Delivery(delivered, number))
+    stored = job.table(warehouse).read().drop(*BOOKKEEPING_COLUMNS)
+    assert_as_defined(stored.toArrow(), name, awkward)
+
+
+def test_appended_deliveries_do_not_pile_up_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "MOST_APPENDS", 2)
+    table, rows = warehouse.table("appended", "id bigint, day int", "day"), spark.range(1)
+    for number in range(8):
+        runner.Delivery(rows, number).append(table.latest(), rows.selectExpr("id", "1 AS day"))
+    assert len(table.latest().folders) <= 2
+    assert table.latest().read().count() == 8
+
+
 def test_a_silent_run_becomes_overdue_and_a_late_poll_clears_it(spark, warehouse, tmp_path):
     start = datetime(2022, 9, 30, 23, 55)
 
