@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import DEFAULT_LOAD_DATE, arrived_late, date_array, date_key
+from starloom.functions.dates import DEFAULT_LOAD_DATE, arrived_late, date_key
 from starloom.operators.joins import join_inner
 from starloom.operators.skew import join_small
 from starloom.plans.accounts import ACCOUNT_DAY, ROLES, account_balances, account_links
@@ -22,7 +22,6 @@ from starloom.sources.sinks import (
     REPORT_DATE,
     merge_latest,
     replace_report_date,
-    report_dates,
     touched_partitions,
 )
 from starloom.sources.table import Table
@@ -56,21 +55,23 @@ def merge_balances(warehouse: Warehouse, delivery: DataFrame) -> Table:
 def repair_account_keys(fact: Table, versions: DataFrame) -> Table:
     """Give fact rows without an account key that of their number's next version to start.
 
-    Only report dates in which a key can be filled are rewritten.
+    Only the versions of such numbers are looked at, each for the dates that its number lacks, and
+    only report dates in which a key can be filled are rewritten.
     """
     number_day = ["ac_nbr", REPORT_DATE]
     unkeyed = F.col("acg_ar_dim_id").isNull()
-    wanted = fact.read().where(unkeyed).select(*number_day).distinct()
     earliest = F.max(F.struct(-F.unix_date("eff_dt"), ACCOUNT_KEY))[ACCOUNT_KEY]
-    upcoming = (
-        versions.where(F.col("eff_dt") < F.col("end_dt"))
-        .withColumn("report_dt", F.explode(date_array(report_dates(fact))))
-        .where(F.col("report_dt") < F.col("eff_dt"))
-        .groupBy("ac_nbr", date_key(F.col("report_dt")).alias(REPORT_DATE))
-        .agg(earliest.alias("next_key"))
-    )
     with Scratch(fact.spark) as scratch:
-        repairs = scratch.keep(upcoming.join(wanted, number_day, "left_semi"))
+        lacking = fact.read().where(unkeyed).groupBy("ac_nbr")
+        wanted = scratch.keep(lacking.agg(F.collect_set(REPORT_DATE).alias("dates")))
+        proper = versions.where(F.col("eff_dt") < F.col("end_dt"))
+        repairs = scratch.keep(
+            join_small(proper, wanted, ["ac_nbr"], "inner")
+            .withColumn(REPORT_DATE, F.explode("dates"))
+            .where(F.col(REPORT_DATE) < date_key(F.col("eff_dt")))
+            .groupBy(*number_day)
+            .agg(earliest.alias("next_key"))
+        )
         partitions = touched_partitions(fact, repairs)
         if not partitions:
             return fact

@@ -16,7 +16,7 @@ from starloom.plans.facts.corrections import KEYED_FACT_SCHEMA, merge_balances,
 from starloom.sources.catalog import ParquetSources
 from starloom.sources.sinks import REPORT_DATE, report_dates
 from starloom.sources.warehouse import Warehouse
-from tests.support import evening, frame, plan_of, rows_of, sources_of
+from tests.support import evening, frame, plan_of, rows_of, shuffled_rows, sources_of
 
 FRIDAY, MONDAY = date(2022, 9, 30), date(2022, 10, 3)
 
@@ -88,3 +88,14 @@ def test_a_repair_rewrites_only_dates_in_which_it_fills_a_key(spark, warehouse):
     assert rows_of(repaired.read()) == [(friday, 1, "early", 9, 5, True), rows[1]]
     assert repaired.read([monday]).inputFiles() == fact.read([monday]).inputFiles()
     assert repair_account_keys(repaired, versions) == repaired
+
+
+def test_the_cost_of_a_repair_follows_the_missing_keys_and_not_the_dimension(spark, warehouse):
+    days = [date_key_of(FRIDAY - timedelta(days=back)) for back in range(500)]
+    rows = [(day, n, str(n), None if n < 3 else n, 5, False) for n, day in enumerate(days)]
+    fact = warehouse.table("fact", KEYED_FACT_SCHEMA, REPORT_DATE)
+    fact = fact.append(frame(spark, KEYED_FACT_SCHEMA, rows))
+    dimension = sources_of(spark, ac_ar_dim=[(n, str(n), MONDAY, OPEN_END) for n in range(5000)])
+    versions = dimension.table("ac_ar_dim")
+    assert shuffled_rows(spark, lambda: repair_account_keys(fact, versions)) < 20
+    assert fact.latest().read().where("repaired").count() == 3
