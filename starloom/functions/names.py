@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 _ACCENTED_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 # Letters with a stroke, which Unicode does not take apart.
 _STROKED_LETTERS = {"đ": "d", "ł": "l", "ø": "o"}
-# In a word of fewer than five letters, one different letter usually makes another name.
-_LONG_WORD = r"^\p{L}{5,}$"
+# In a word of fewer than five letters, one different letter often makes another name.
+LONG_WORD_LETTERS = 5
 
 
 @cache
@@ -29,8 +29,8 @@ def name_words(name: Column) -> Column:
     return F.sort_array(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def typo_keys(words: Column) -> Column:
-    """Hashes of a name as it is and with any one letter of its longer words left out.
+def typo_keys(words: Column, min_letters: int = LONG_WORD_LETTERS) -> Column:
+    """Hashes of a name as it is and with any one letter left out of a word of ``min_letters``.
 
     Two names share one of them if they differ by a letter that was added, dropped, replaced or
     swapped with its neighbour. Words with digits are never varied. A name hashes to the sum of
@@ -50,7 +50,7 @@ def typo_keys(words: Column) -> Column:
         return (so_far + digest(word)).cast("decimal(30,0)")
 
     def variants(whole: Column) -> Column:
-        varied = F.filter(words, lambda word: word.rlike(_LONG_WORD))
+        varied = F.filter(words, lambda word: word.rlike(rf"^\p{{L}}{{{min_letters},}}$"))
         offsets = F.array_append(F.flatten(F.transform(varied, changes)), F.lit(0))
         return F.array_distinct(F.transform(offsets, lambda offset: F.xxhash64(whole + offset)))
 

@@ -5,13 +5,16 @@ compared without regard to case, accents, punctuation and word order. With stron
 account, a customer code, or an id that differs only in case or padding) they may also differ by
 one slip of the keyboard. A unit is shared by many people, so there the words must be the same.
 
+A match is doubtful if it rests on a unit alone, as that of namesakes would, or on a slip in a short
+word, as that of relatives would. Doubtful matches never chain, and are only proposed for checking.
+
 Every rule is an equality of keys. Parties with a key in common are each tied to the least of them,
 so no pairs are compared, and no block of candidates is too large or cut short.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.link_types import LinkType
@@ -30,6 +33,7 @@ SAME_ID = "id"
 SAME_UNIT = "unit"
 
 _CLUE = ["evidence", "clue"]
+_MATCH_KEY = [*_CLUE, "sure", "name_key"]
 # Text without a letter or a digit is a placeholder.
 _MEANINGFUL = r"[\p{L}\p{N}]"
 
@@ -48,54 +52,81 @@ def named_parties(sources: Sources, day: date) -> DataFrame:
 def duplicate_parties(sources: Sources, day: date) -> DataFrame:
     """One row per party that should be merged into another, with that survivor and the evidence.
 
-    Matches chain into groups. The survivor of a group is the party that the snapshots have shown
-    most often, so a garbled id gives way to the proper one; on a tie, the one with the least id.
+    Sure matches chain into groups. The survivor of a group is the party that the snapshots have
+    shown most often, so a garbled id gives way to the proper one; on a tie, the one with the least
+    id. A survivor that doubtfully matches a group with a better one is proposed with
+    ``needs_check``, and ``group_size`` then counts both groups.
     """
-    parties = materialize(named_parties(sources, day))
-    matches = _matches(sources, day, parties)
-    components = connected_components(matches.select("ip_id", "first_id").toDF("source", "target"))
-    evidence = matches.groupBy("ip_id").agg(
-        F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence")
-    )
-    members = materialize(
-        components.toDF("ip_id", "component").join(parties, "ip_id").join(evidence, "ip_id")
-    )
-    survivors = members.groupBy("component").agg(
-        F.min(F.struct(-F.col("sightings"), "ip_id", "ip_nm", "words")).alias("survivor"),
-        F.count("*").alias("group_size"),
+    with Scratch(sources.table("ip").sparkSession) as scratch:
+        parties = scratch.keep(named_parties(sources, day))
+        matches = scratch.keep(_matches(scratch, sources, day, parties))
+        sure, doubtful = matches.where("sure"), matches.where("NOT sure")
+        members = scratch.keep(_with_survivors(scratch, matches, parties))
+        merges = members.join(sure.groupBy("ip_id").agg(_listed_evidence()), "ip_id").select(
+            "party", "survivor", "evidence", F.lit(False).alias("needs_check"), "survivor.members"
+        )
+        proposals = merges.union(_to_check(scratch, doubtful, members))
+        return materialize(_described(proposals.where("party.ip_id != survivor.ip_id")))
+
+
+def _matches(scratch: Scratch, sources: Sources, day: date, parties: DataFrame) -> DataFrame:
+    """Each party with the least party, ``first_id``, of every key that it shares with another."""
+    clues = scratch.keep(_clues(sources, day, parties))
+    shared_clues = scratch.keep(_shared(clues, _CLUE).drop("first_id"))
+    named = join_inner(shared_clues, parties.select("ip_id", "words"), ["ip_id"])
+    words, in_unit = F.col("words"), F.col("evidence") == SAME_UNIT
+    doubtful_keys = F.when(in_unit, F.array(F.xxhash64(words))).otherwise(typo_keys(words, 2))
+    name_keys = F.when(~F.col("sure"), doubtful_keys).when(~in_unit, typo_keys(words))
+    keyed = named.withColumn("sure", F.explode(F.lit([True, False]))).select(
+        "ip_id", *_CLUE, "sure", F.explode(name_keys).alias("name_key")
     )
-    name, other = F.array_join("words", " "), F.array_join("survivor.words", " ")
-    distance = F.try_divide(F.levenshtein(name, other), F.greatest(F.length(name), F.length(other)))
-    return (
-        join_inner(members, survivors, ["component"])
-        .where(F.col("ip_id") != F.col("survivor.ip_id"))
+    return _shared(scratch.keep(keyed), _MATCH_KEY)
+
+
+def _with_survivors(scratch: Scratch, matches: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each matched ``party`` and the ``survivor`` of its group, as structs that sort best first."""
+    edges = matches.where("sure").select("ip_id", "first_id").toDF("source", "target")
+    party = F.struct((-F.col("sightings")).alias("rank"), "ip_id", "ip_nm", "words")
+    members = scratch.keep(
+        parties.join(matches.select("ip_id").distinct(), "ip_id", "left_semi")
+        .join(connected_components(edges).toDF("ip_id", "component"), "ip_id", "left")
         .select(
             "ip_id",
-            "ip_nm",
-            F.col("survivor.ip_id").alias("survivor_id"),
-            F.col("survivor.ip_nm").alias("survivor_nm"),
-            (1 - distance).alias("name_similarity"),
-            "evidence",
-            (F.col("evidence") == SAME_UNIT).alias("needs_check"),
-            "group_size",
+            F.coalesce("component", "ip_id").alias("component"),
+            party.withField("members", F.lit(1).cast("bigint")).alias("party"),
         )
     )
+    survivor = F.min("party").withField("members", F.count("*")).alias("survivor")
+    return join_inner(members, members.groupBy("component").agg(survivor), ["component"])
 
 
-def _matches(sources: Sources, day: date, parties: DataFrame) -> DataFrame:
-    """Each party with the least party, ``first_id``, of every key that it shares with another."""
-    with Scratch(parties.sparkSession) as scratch:
-        clues = scratch.keep(_clues(sources, day, parties))
-        shared_clues = scratch.keep(_shared(clues, _CLUE).drop("first_id"))
-        words = F.col("words")
-        name_keys = F.when(F.col("evidence") == SAME_UNIT, F.array(F.xxhash64(words))).otherwise(
-            typo_keys(words)
-        )
-        keyed = join_inner(shared_clues, parties.select("ip_id", "words"), ["ip_id"]).select(
-            "ip_id", *_CLUE, F.explode(name_keys).alias("name_key")
-        )
-        matches = _shared(scratch.keep(keyed), [*_CLUE, "name_key"])
-        return materialize(matches.select("ip_id", "first_id", "evidence").distinct())
+def _to_check(scratch: Scratch, doubtful: DataFrame, members: DataFrame) -> DataFrame:
+    """Each survivor with the best one whose group shares a doubtful key with its own."""
+    keyed = scratch.keep(join_inner(doubtful, members.select("ip_id", "survivor"), ["ip_id"]))
+    best = keyed.groupBy(*_MATCH_KEY).agg(F.min("survivor").alias("best"))
+    pairs = join_inner(keyed, best, _MATCH_KEY).groupBy("survivor", "best").agg(_listed_evidence())
+    chosen = pairs.groupBy("survivor").agg(F.min(F.struct("best", "evidence")).alias("match"))
+    both = F.col("survivor.members") + F.col("match.best.members")
+    return chosen.select("survivor", "match.best", "match.evidence", F.lit(True), both)
+
+
+def _listed_evidence() -> Column:
+    return F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence")
+
+
+def _described(proposals: DataFrame) -> DataFrame:
+    name, other = F.array_join("party.words", " "), F.array_join("survivor.words", " ")
+    distance = F.try_divide(F.levenshtein(name, other), F.greatest(F.length(name), F.length(other)))
+    return proposals.select(
+        "party.ip_id",
+        "party.ip_nm",
+        F.col("survivor.ip_id").alias("survivor_id"),
+        F.col("survivor.ip_nm").alias("survivor_nm"),
+        (1 - distance).alias("name_similarity"),
+        "evidence",
+        "needs_check",
+        F.col("members").alias("group_size"),
+    )
 
 
 def _clues(sources: Sources, day: date, parties: DataFrame) -> DataFrame:
@@ -128,7 +159,7 @@ def duplicate_party_match(
 ) -> DataFrame:
     """Propose parties to merge, as of ``day`` or the latest snapshot of parties.
 
-    ``needs_check`` marks a proposal that rests on a name and a unit only, as namesakes would.
+    ``needs_check`` marks a proposal that rests on a unit alone or on a slip in a short word.
     """
     sources = ParquetSources(spark, source_dir)
     return duplicate_parties(sources, day or sources.latest_date("ip"))

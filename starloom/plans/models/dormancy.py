@@ -1,4 +1,4 @@
-"""Which active customers are about to fall dormant: a logistic regression on recent activity."""
+"""Which active customers are about to fall dormant: a logistic regression on their activity."""
 
 import math
 from datetime import date, timedelta
@@ -20,8 +20,6 @@ INTERCEPT = "intercept"
 CUSTOMER_TYPES = ("RETAIL", "AFFLUENT", "SME", "CORPORATE")
 # Customers whose hashed id starts with one of these digits are held out from training.
 TEST_DIGITS = ("0", "1", "2", "3")
-# How far back balances count as recent.
-ACTIVITY_DAYS = 90
 REGULARISATION = 0.001
 
 
@@ -43,10 +41,13 @@ def active_customers(sources: Sources, day: date) -> DataFrame:
     )
 
 
-def recent_activity(sources: Sources, day: date) -> DataFrame:
-    """Per holder on ``day``: how often its balances moved lately, how often they could have."""
-    recent = F.col("snap_dt").between(day - timedelta(days=ACTIVITY_DAYS), day)
-    balances = sources.table("ar_tvr_smy").where(recent).dropna(subset=["ar_id", "cls_bal_fcy"])
+def account_activity(sources: Sources, day: date, look_back: timedelta | None = None) -> DataFrame:
+    """Per holder on ``day``: how often its balances have moved, and how often they could have.
+
+    All balances up to ``day`` count, or those within ``look_back`` of it.
+    """
+    known = F.col("snap_dt").between(day - look_back, day) if look_back else F.col("snap_dt") <= day
+    balances = sources.table("ar_tvr_smy").where(known).dropna(subset=["ar_id", "cls_bal_fcy"])
     # Foreign amounts are compared, because local ones also move with the exchange rate.
     sub_accounts = (
         balances.groupBy("ar_id", "sub_ac_id", "snap_dt")
@@ -65,7 +66,7 @@ def recent_activity(sources: Sources, day: date) -> DataFrame:
 
 
 def features() -> dict[str, Column]:
-    """The model's inputs by name, for customers joined to their recent activity."""
+    """The model's inputs by name, for customers joined to their activity."""
     moves, chances = F.col("moves"), F.col("chances")
     # Smoothing keeps a customer with few observed days near the middle.
     movement = (moves + 0.5) / (chances + 1)
@@ -107,16 +108,18 @@ def customer_dormancy_model(
     source_dir: str,
     warehouse_dir: str | None = None,
     day: date = DEFAULT_LOAD_DATE,
+    look_back: timedelta | None = None,
 ) -> DataFrame:
     """Train on three quarters of the customers active on ``day``, and score them all.
 
-    Features use nothing dated after ``day``. Rows after it only give the labels.
+    Features use all balances up to ``day``, or those within ``look_back``, and nothing dated after
+    it. Rows after it only give the labels.
     """
     sources, warehouse = ParquetSources(spark, source_dir), Warehouse(spark, warehouse_dir)
     is_test = F.substring(sha256_hex(F.col("cst_id")), 1, 1).isin(*TEST_DIGITS)
     customers = materialize(
         active_customers(sources, day)
-        .join(recent_activity(sources, day), "cst_id", "left")
+        .join(account_activity(sources, day, look_back), "cst_id", "left")
         .withColumn("is_test", is_test)
     )
     train_dormancy_model(warehouse, customers.where(~F.col("is_test")))

@@ -1,8 +1,9 @@
 """Sketches against exact counts, models against held-out rows, and matches against known pairs."""
 
 import random
+import re
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -15,7 +16,7 @@ from starloom.functions.link_types import LinkType
 from starloom.plans.links.duplicates import duplicate_parties
 from starloom.plans.models import dormancy, run_times, segments
 from starloom.plans.reports import sketches
-from starloom.sources.catalog import ParquetSources
+from starloom.sources.catalog import FrameSources, ParquetSources
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from tests.awkward import type_id
 from tests.support import data_folder, duck, evening, frame, rows_of, sources_of, write_sources
@@ -146,6 +147,18 @@ def test_an_unseen_job_is_timed_by_its_mart_and_its_target(spark, warehouse):
     assert 100 < predicted["nameless"] < 3600
 
 
+def party_sources(spark, parties):
+    """Sources for parties given by id, name, account, unit and customer code."""
+    tables, when = defaultdict(list), (DAY, evening(DAY))
+    valid = (DAY, OPEN_END, evening(DAY))
+    for party, name, account, unit, code in parties:
+        tables["ip"].append((party, name, *when))
+        tables["cst"].append((party, code, None, None, None, None, None, *when))
+        tables["arx_rltnp"].append((account, party, type_id(LinkType.HOLDER), *valid))
+        tables["ipx_rltnp"].append((party, unit, type_id(LinkType.CUSTOMER_UNIT), *valid))
+    return sources_of(spark, **tables)
+
+
 def test_parties_match_on_a_similar_name_together_with_other_evidence(strained):
     # All parties are made up for the test: id, name, account, unit and customer code.
     parties = [
@@ -163,18 +176,60 @@ def test_parties_match_on_a_similar_name_together_with_other_evidence(strained):
         ("no name 2", "$", "acc2", "u1", None),
         *((f"m{n:03}", "Many Copies", "pool", "u1", None) for n in range(200)),
     ]
-    tables, when = defaultdict(list), (DAY, evening(DAY))
-    valid = (DAY, OPEN_END, evening(DAY))
-    for party, name, account, unit, code in parties:
-        tables["ip"].append((party, name, *when))
-        tables["cst"].append((party, code, None, None, None, None, None, *when))
-        tables["arx_rltnp"].append((account, party, type_id(LinkType.HOLDER), *valid))
-        tables["ipx_rltnp"].append((party, unit, type_id(LinkType.CUSTOMER_UNIT), *valid))
-    found = duplicate_parties(sources_of(strained, **tables), DAY)
+    found = duplicate_parties(party_sources(strained, parties), DAY)
     assert rows_of(found, "ip_id", "survivor_id", "evidence", "needs_check", "group_size") == [
         ("C1 ", "c1", "id", False, 2),
         ("a2", "a1", "account,code", False, 3),
         ("a3", "a1", "code", False, 3),
         ("b2", "b1", "unit", True, 2),
-        *((f"m{n:03}", "m000", "account,unit", False, 200) for n in range(1, 200)),
+        *((f"m{n:03}", "m000", "account", False, 200) for n in range(1, 200)),
+    ]
+
+
+def test_doubtful_matches_are_proposed_for_checking_and_never_chain(spark):
+    # All parties are made up for the test.
+    parties = [
+        *[("a", "Sel Torquin", None, "u", None), ("b", "Sel Torquin", None, "u", None)] * 2,
+        ("B ", "Sel Torquin", None, None, None),
+        ("h1", "Le Thi Hoa", "acc", "u", None),
+        ("h2", "Le Thi Hao", "acc", "u", None),
+    ]
+    found = duplicate_parties(party_sources(spark, parties), DAY)
+    assert rows_of(found, "ip_id", "survivor_id", "evidence", "needs_check", "group_size") == [
+        ("B ", "b", "id", False, 2),
+        ("b", "a", "unit", True, 3),
+        ("h2", "h1", "account", True, 2),
     ]
+
+
+def test_misspelt_copies_of_given_parties_are_found_and_little_else(spark):
+    folder, chance = data_folder("sf0.01"), random.Random(0)
+    holders = f"""
+        SELECT ip_id, arg_max(ip_nm, (snap_dt, ip.ld_ts, ip_nm)), min(ar_id)
+        FROM ip JOIN arx_rltnp ON obj_id = ip_id AND rltnp_tp_id = '{type_id(LinkType.HOLDER)}'
+        WHERE snap_dt <= '{DAY}' AND eff_dt <= '{DAY}' AND end_dt > '{DAY}'
+            AND regexp_matches(ip_nm, '[a-z]{{3}}') AND ar_id IS NOT NULL
+        GROUP BY ip_id ORDER BY ip_id
+    """
+    # Each copy is made up for the test: a given party with a letter dropped, on the same account.
+    copies = []
+    for party, name, account in chance.sample(exactly(folder, holders), 100):
+        at = chance.choice([match.start() for match in re.finditer("[a-z]{3}", name)])
+        copies.append((f"~{party}", name[:at] + name[at + 1 :], account, None, None))
+    given, planted = ParquetSources(spark, folder), party_sources(spark, copies)
+    sources = FrameSources({n: given.table(n).union(planted.table(n)) for n in SOURCE_SCHEMAS})
+    found = rows_of(duplicate_parties(sources, DAY), "ip_id", "survivor_id", "needs_check")
+    assert sum(party == f"~{survivor}" for party, survivor, _ in found) >= 95
+    sure = [party.strip("~ ").lower() == survivor for party, survivor, check in found if not check]
+    assert np.mean(sure) >= 0.95
+
+
+def test_dormancy_features_use_balances_of_any_age(spark):
+    days = [date(2019, 1, 1), DAY]
+    sources = sources_of(
+        spark,
+        ar_tvr_smy=[("a", 1, "y", Decimal(d.year), Decimal(1), d, evening(d)) for d in days],
+        arx_rltnp=[("a", "c", type_id(LinkType.HOLDER), DAY, OPEN_END, evening(DAY))],
+    )
+    assert rows_of(dormancy.account_activity(sources, DAY), "moves") == [(1,)]
+    assert rows_of(dormancy.account_activity(sources, DAY, timedelta(days=90)), "moves") == [(0,)]
