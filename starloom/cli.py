@@ -7,23 +7,27 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import ConfigurationError, StarloomError
 from starloom.jobs import JOBS
-from starloom.plans.daily_run import (
-    DAILY_JOBS,
-    DIMENSION_JOBS,
-    RunReport,
-    backfill,
-    run_day,
-    run_report,
-)
+from starloom.plans.backfill import backfill, restate
+from starloom.plans.daily_run import DAILY_JOBS, RunReport, run_day, run_report
+from starloom.plans.dimensions.erasure import erase_customers
 from starloom.plans.dimensions.recovery import repair_late_rows, roll_back
-from starloom.plans.facts.balance import load_fact
+from starloom.plans.dimensions.specs import DIMENSION_JOBS
+from starloom.plans.facts.balance import fact_table, load_fact, withhold_dates
+from starloom.plans.retention import archive_before
 from starloom.session import build_session
 from starloom.sources.catalog import ExtractedSources, ParquetSources, Sources
-from starloom.sources.database import SETTINGS_PREFIX, Database, DatabaseSources
+from starloom.sources.current_state import CurrentStateSources, read_mapping
+from starloom.sources.database import (
+    DEFAULT_RANGES,
+    SETTINGS_PREFIX,
+    Database,
+    DatabaseSources,
+    jdbc_scan,
+)
 from starloom.sources.warehouse import Warehouse
 
 EXIT_OK = 0
@@ -36,13 +40,33 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSION_JOBS.values()}
 
 
-def _sources(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
-    if arguments.sources:
-        return ParquetSources(spark, arguments.sources)
+def _database(spark: SparkSession) -> Database:
     database = Database.from_settings(spark)
     if database is None:
         raise ConfigurationError(f"give --sources, or name a database in {SETTINGS_PREFIX}url")
-    return ExtractedSources(DatabaseSources(database, arguments.table_prefix))
+    return database
+
+
+def _sources(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
+    if arguments.sources:
+        return ParquetSources(spark, arguments.sources)
+    tables = DatabaseSources(_database(spark), arguments.table_prefix, arguments.connections)
+    return ExtractedSources(tables)
+
+
+def _current_state(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
+    def from_folder(name: str) -> DataFrame:
+        return spark.read.parquet(f"{arguments.sources}/{name}.parquet")
+
+    def from_database(name: str) -> DataFrame:
+        table = arguments.table_prefix + name
+        return jdbc_scan(database, table, database.schema(table).names[0], arguments.connections)
+
+    mapping = read_mapping(arguments.mapping) if arguments.mapping else None
+    if arguments.sources:
+        return CurrentStateSources(from_folder, arguments.date, mapping)
+    database = _database(spark)
+    return ExtractedSources(CurrentStateSources(from_database, arguments.date, mapping))
 
 
 def _print_report(report: RunReport) -> int:
@@ -55,8 +79,9 @@ def _print_report(report: RunReport) -> int:
 
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run one day's loads, or those of them that have not succeeded yet."""
-    warehouse, sources = Warehouse(spark, arguments.warehouse), _sources(spark, arguments)
-    jobs = arguments.jobs or DAILY_JOBS
+    undated = arguments.current_state or arguments.mapping
+    sources = (_current_state if undated else _sources)(spark, arguments)
+    warehouse, jobs = Warehouse(spark, arguments.warehouse), arguments.jobs or DAILY_JOBS
     return _print_report(run_day(warehouse, sources, arguments.date, jobs, again=arguments.again))
 
 
@@ -67,7 +92,7 @@ def _status(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Bring all dimensions and the fact up to a date, each in one pass."""
+    """Load every date that the dimensions or the fact have missed, or all up to a date."""
     backfill(Warehouse(spark, arguments.warehouse), _sources(spark, arguments), arguments.date)
 
 
@@ -77,6 +102,31 @@ def _reload_fact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     load_fact(warehouse, _sources(spark, arguments), arguments.date, arguments.through)
 
 
+def _clear_fact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Empty a date of the balance fact, and keep backfills from loading it again."""
+    withhold_dates(fact_table(Warehouse(spark, arguments.warehouse)), [arguments.date])
+
+
+def _restate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Work late rows into the fact and its dimensions, and list the report dates that changed."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for report_date in restate(warehouse, _sources(spark, arguments), arguments.date):
+        print(report_date)
+
+
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Move the balances before a date, except month ends, and unused versions to an archive."""
+    live, archive = Warehouse(spark, arguments.warehouse), Warehouse(spark, arguments.archive)
+    archive_before(live, archive, arguments.date)
+
+
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Erase customers' names, and list the replaced folders that then have to be deleted."""
+    customers = spark.read.parquet(arguments.customers)
+    for folder in erase_customers(Warehouse(spark, arguments.warehouse), customers):
+        print(folder)
+
+
 def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Undo a dimension's loads after a date."""
     roll_back(Warehouse(spark, arguments.warehouse), arguments.dimension, arguments.date)
@@ -126,26 +176,36 @@ def _parser() -> argparse.ArgumentParser:
         if run in (_daily, _status):
             command.add_argument("--date", type=date.fromisoformat, default=date.today())
         else:
-            command.add_argument("--date", type=date.fromisoformat, required=True)
+            required = run not in (_backfill, _restate)
+            command.add_argument("--date", type=date.fromisoformat, required=required)
         if reads_sources:
             command.add_argument("--sources", help="folder of source tables, if not a database")
             command.add_argument("--table-prefix", default="", help="schema in it, as 'core.'")
+            command.add_argument("--connections", type=int, default=DEFAULT_RANGES)
         return command
 
     daily = warehouse_command("daily", _daily, reads_sources=True)
     daily.add_argument("--again", action="store_true", help="also run jobs that have succeeded")
+    daily.add_argument("--current-state", action="store_true", help="the sources have no dates")
+    daily.add_argument("--mapping", help="JSON file with such sources' table and column names")
     for command in (daily, warehouse_command("status", _status, reads_sources=False)):
         command.add_argument("jobs", nargs="*", help="by default all daily jobs")
     warehouse_command("backfill", _backfill, reads_sources=True)
     reload_fact = warehouse_command("reload-fact", _reload_fact, reads_sources=True)
     reload_fact.add_argument("--through", type=date.fromisoformat)
+    warehouse_command("clear-fact", _clear_fact, reads_sources=False)
+    warehouse_command("restate", _restate, reads_sources=True)
+    warehouse_command("archive", _archive, reads_sources=False).add_argument("archive")
     warehouse_command("roll-back", _roll_back, reads_sources=False).add_argument("dimension")
     repair_late = warehouse_command("repair-late", _repair_late, reads_sources=True)
     repair_late.add_argument("dimension", choices=_DIMENSIONS)
 
     compact = add_command("compact", _compact)
     compact.add_argument("table")
-    compact.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    erase = add_command("erase", _erase)
+    erase.add_argument("customers", help="Parquet table with the column cst_id")
+    for command in (compact, erase):
+        command.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
     job = add_command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name")

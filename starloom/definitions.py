@@ -36,5 +36,10 @@ def is_defined(name: str) -> bool:
 
 def definition(name: str) -> str:
     """The statement of this name, with those that it builds on filled in."""
-    template = Template(_files()[name].read_text(encoding="utf-8"))
+    return filled_in(_files()[name].read_text(encoding="utf-8"))
+
+
+def filled_in(statement: str) -> str:
+    """A statement with the definition of each ``${name}`` in its place."""
+    template = Template(statement)
     return template.safe_substitute({part: definition(part) for part in template.get_identifiers()})

@@ -20,6 +20,8 @@ from starloom.plans.dimensions.account_versions import (
     account_dim_key_assignment,
     account_version_as_of,
 )
+from starloom.plans.dimensions.comparison import dim_history_reconcile
+from starloom.plans.dimensions.erasure import customer_erasure
 from starloom.plans.dimensions.histories import (
     customer_change_log,
     customer_delta_staging,
@@ -79,11 +81,13 @@ from starloom.plans.reports.customers import (
     product_pair_holdings,
     top_customers_per_unit,
 )
+from starloom.plans.reports.mart import star_balance_mart
 from starloom.plans.reports.sketches import (
     approx_balance_quantiles,
     approx_customers_per_product,
     approx_hot_join_keys,
 )
+from starloom.plans.retention import warehouse_retention_archive
 from starloom.plans.runlog.log import (
     runlog_batch_done,
     runlog_launch_append,
@@ -143,6 +147,10 @@ _JOBS = (
     fact_report_date_reload,
     fact_missing_key_repair,
     warehouse_daily_run,
+    warehouse_retention_archive,
+    customer_erasure,
+    dim_history_reconcile,
+    star_balance_mart,
     runlog_launch_append,
     runlog_status_upsert,
     runlog_batch_done,

@@ -1,9 +1,9 @@
 SELECT * FROM (
-    SELECT 'ou_dim', ou_id, eff_dt, end_dt FROM (${dim_org_unit_load})
+    SELECT 'dim_org_unit_load', 'ou_dim', ou_id, eff_dt, end_dt FROM (${dim_org_unit_load})
     UNION ALL
-    SELECT 'ccy_dim', ccy_id, eff_dt, end_dt FROM (${dim_currency_load})
+    SELECT 'dim_currency_load', 'ccy_dim', ccy_id, eff_dt, end_dt FROM (${dim_currency_load})
     UNION ALL
-    SELECT 'pd_dim', pd_id, eff_dt, end_dt FROM (${dim_product_load})
+    SELECT 'dim_product_load', 'pd_dim', pd_id, eff_dt, end_dt FROM (${dim_product_load})
     UNION ALL
-    SELECT 'cst_dim', cst_id, eff_dt, end_dt FROM (${dim_customer_load})
-) versions (table_nm, id, eff_dt, end_dt)
+    SELECT 'dim_customer_load', 'cst_dim', cst_id, eff_dt, end_dt FROM (${dim_customer_load})
+) versions (job_nm, table_nm, id, eff_dt, end_dt)
