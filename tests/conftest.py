@@ -12,7 +12,7 @@ from tests.support import write_sources
 
 settings.register_profile(
     "spark",
-    max_examples=3,
+    max_examples=10,
     deadline=None,
     derandomize=True,
     phases=[Phase.explicit, Phase.generate],

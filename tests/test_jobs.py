@@ -9,10 +9,12 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.definitions import FREELY_NUMBERED, is_defined
 from starloom.examples import columns, lookups, versioning
 from starloom.jobs import JOBS
+from starloom.scratch import materialize
 from tests.support import assert_as_defined, data_folder, plan_of, write_sources
 
 EXAMPLES = {
@@ -38,6 +40,25 @@ def check(session, name: str, folder: str) -> int:
     return len(rows)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def scalable_writes() -> Iterator[None]:
+    """Hold every table and intermediate result to the same rule as a job's own plan."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert not UNSCALABLE.search(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
+def test_a_product_inside_a_write_is_noticed(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 @pytest.fixture(scope="module")
 def checks(request, spark, strained, awkward, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """The selected checks, started side by side, since each one leaves most cores idle."""
