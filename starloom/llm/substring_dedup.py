@@ -9,7 +9,7 @@ is removed is decided on the words themselves.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +28,9 @@ from starloom.scratch import Scratch, freeing_shuffles, materialize
 _TEXT = ["doc_id", "text_hash"]
 _TARGET = ["doc_id", "block"]
 _REFERENCE = ["reference_id", "reference_block"]
-_LINK = np.dtype([(name, np.int64) for name in (*_TARGET, *_REFERENCE)])
-_ENTRY = ("window", *_TARGET)
-_INDEX_ROWS = pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in (*_ENTRY, "links"))])
+_LINK = [*_TARGET, *_REFERENCE]
+_ENTRY = ["window", "holder_id", "holder_block"]
+_INDEX_ROWS = pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in (*_ENTRY, *_LINK))])
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _SPANS_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -137,41 +137,45 @@ def _links(texts: DataFrame, cutting: _Blocks) -> DataFrame:
     """The target and reference blocks that have to meet.
 
     Repeats are settled twice: within each piece of input, so that even the most frequent window
-    leaves it only once, and then among all pieces in the window's hash bucket.
+    leaves it only once, and then among all pieces in the window's hash bucket. What a piece settles
+    goes through that bucket too, so a task that runs again with its rows in another order is safe.
     """
     buckets = bucket_count(texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0])
 
-    def by_target(links: np.ndarray) -> pa.Table:
-        targets = mix((links["doc_id"] + links["block"]).view(np.uint64))
-        return pa.table(pack("bucket", targets % buckets, links=links))
-
     def settle_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _pieces_of(batches):
             firsts, links = _settle(cutting.entries(rows))
-            by_window = pa.table(pack("bucket", firsts[0] % buckets, **dict(zip(_ENTRY, firsts))))
-            parts = [_INDEX_ROWS.empty_table(), by_window, by_target(links)]
+            links[0] %= buckets
+            links = _distinct(links)
+            parts = [
+                _INDEX_ROWS.empty_table(),
+                _packed(firsts[0] % buckets, _ENTRY, firsts),
+                _packed(links[0], _LINK, links[1:]),
+            ]
             yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
     def settle_bucket(rows: pa.Table) -> pa.Table:
-        _, links = _settle(np.stack([unpack(rows[name], np.int64) for name in _ENTRY]))
-        return by_target(np.concatenate([links, unpack(rows["links"], _LINK)]))
+        _, found = _settle(_unpacked(rows, _ENTRY))
+        links = _distinct(np.hstack([found[1:], _unpacked(rows, _LINK)]))
+        return _packed(mix((links[0] + links[1]).view(np.uint64)) % buckets, _LINK, links)
 
     def distinct_links(rows: pa.Table) -> pa.Table:
-        links = _distinct(unpack(rows["links"], _LINK))
-        return pa.table({name: links[name] for name in _LINK.names})
+        return pa.table(list(_distinct(_unpacked(rows, _LINK))), _LINK)
 
-    packed = ", ".join(f"{name} binary" for name in _ENTRY)
     return (
-        texts.mapInArrow(settle_pieces, f"bucket bigint, {packed}, links binary")
+        texts.mapInArrow(settle_pieces, f"bucket bigint, {_typed([*_ENTRY, *_LINK], 'binary')}")
         .groupBy("bucket")
-        .applyInArrow(settle_bucket, "bucket bigint, links binary")
+        .applyInArrow(settle_bucket, f"bucket bigint, {_typed(_LINK, 'binary')}")
         .groupBy("bucket")
-        .applyInArrow(distinct_links, ", ".join(f"{name} bigint" for name in _LINK.names))
+        .applyInArrow(distinct_links, _typed(_LINK, "bigint"))
     )
 
 
 def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keep each window's entries of the least ``doc_id``, and link the others to one of those."""
+    """Keep each window's entries of the least ``doc_id``, and link the others to one of those.
+
+    A link has five rows: the window, the target's document and block, and the reference's.
+    """
     order = np.argsort(entries[0])
     _, sizes = runs(entries[0, order])
     repeated = order[np.repeat(sizes > 1, sizes)]
@@ -184,13 +188,24 @@ def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     kept[repeated] = False
     distinct, _ = runs(*shared)
     kept[repeated[distinct[~later[distinct]]]] = True
-    links = np.rec.fromarrays([*shared[1:, later], *first[1:, later]], _LINK)
-    return entries.compress(kept, axis=1), _distinct(np.asarray(links))
+    return entries.compress(kept, axis=1), np.vstack([shared[:, later], first[1:, later]])
 
 
 def _distinct(links: np.ndarray) -> np.ndarray:
-    links = links[np.lexsort([links[name] for name in _LINK.names])]
-    return links[runs(*(links[name] for name in _LINK.names))[0]]
+    links = links.take(np.lexsort(links[::-1]), axis=1)
+    return links.take(runs(*links)[0], axis=1)
+
+
+def _packed(buckets: np.ndarray, names: Sequence[str], values: np.ndarray) -> pa.Table:
+    return pa.table(pack("bucket", buckets, **dict(zip(names, values, strict=True))))
+
+
+def _unpacked(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
+    return np.stack([unpack(rows[name], np.int64) for name in names])
+
+
+def _typed(names: Sequence[str], kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
 
 
 def _pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
