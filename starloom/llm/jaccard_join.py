@@ -10,6 +10,7 @@ large group of near copies costs a few comparisons per member. Every join is bet
 so adaptive execution splits the partitions of frequent n-grams and of much-used pivots.
 """
 
+import math
 from fractions import Fraction
 from itertools import pairwise
 
@@ -65,11 +66,38 @@ def drop_near_duplicates(
     return kept.union(documents.where(~text_of().rlike(WORD)))
 
 
-def _classes_by_text(documents: DataFrame, n: int, threshold: float, fragments: int) -> DataFrame:
-    """Per text ``digest``: its set's ``size``, its ``component_id`` and whether it ``leads`` it."""
+def similar_pairs(
+    documents: DataFrame, n: int = 5, threshold: float = 0.75, fragments: int = 8
+) -> DataFrame:
+    """Every link between two different texts: ``doc_id``, ``other_doc_id`` and ``similarity``.
+
+    A text is named by the least id among its exact copies, and the smaller id comes first. The
+    links among near copies grow with the square of their number, so for groups use the classes.
+    """
+    spark, least = documents.sparkSession, _checked_threshold(n, threshold, fragments)
+    with freeing_shuffles(spark), Scratch(spark) as scratch:
+        sets = ordered_sets(scratch, documents, n, least).where(F.size("ranks") > 0)
+        postings = _prefix_postings(sets, least)
+        postings = scratch.keep(_hopeful(postings, scratch.keep(_contested(postings)), least))
+        pairs = scratch.keep(_candidates(postings, math.inf, least))
+        links = scratch.keep(_verified(pairs, scratch.keep(_segments(sets, fragments)), least))
+        ids = sets.select("node", "doc_id")
+        named = links.join(ids, "node").join(ids.toDF("other_node", "other_id"), "other_node")
+        both = F.sort_array(F.array("doc_id", "other_id"))
+        similarity = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
+        ordered = named.select(both[0], both[1], similarity)
+        return materialize(ordered.toDF("doc_id", "other_doc_id", "similarity"))
+
+
+def _checked_threshold(n: int, threshold: float, fragments: int) -> Fraction:
     if not (0 < threshold <= 1 and n >= 1 and fragments >= 1):
         raise ValueError("threshold must lie in (0, 1], and n and fragments must be at least 1")
-    spark, least = documents.sparkSession, Fraction(threshold).limit_denominator(10**6)
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _classes_by_text(documents: DataFrame, n: int, threshold: float, fragments: int) -> DataFrame:
+    """Per text ``digest``: its set's ``size``, its ``component_id`` and whether it ``leads`` it."""
+    spark, least = documents.sparkSession, _checked_threshold(n, threshold, fragments)
     with freeing_shuffles(spark), Scratch(spark) as scratch:
         sets = ordered_sets(scratch, documents, n, least)
         labels = _link(scratch, sets.where(F.size("ranks") > 0), least, fragments)
@@ -96,10 +124,10 @@ def _link(scratch: Scratch, sets: DataFrame, least: Fraction, fragments: int) ->
         contested, outsiders = scratch.keep_measured(_contested(postings), F.max("outsiders"))
         if not outsiders:
             return labels
-        hopeful = _suffices(F.col("remaining"), F.col("size") + F.col("least_size"), least)
-        postings = scratch.keep(never_broadcast(postings).join(contested, "rank").where(hopeful))
+        postings = scratch.keep(_hopeful(postings, contested, least))
         pairs = scratch.keep(_candidates(postings, pivots, least))
-        labels = merge_classes(scratch, labels, _verified(pairs, segments, least))
+        links = _verified(pairs, segments, least).select(*LINK_ENDS)
+        labels = merge_classes(scratch, labels, links)
         if outsiders <= pivots:
             return labels
         unfinished = postings.where(F.col("outsiders") > pivots).drop("label")
@@ -158,7 +186,13 @@ def _contested(postings: DataFrame) -> DataFrame:
     return ranks.where(F.col("outsiders") > 0)
 
 
-def _candidates(postings: DataFrame, pivots: int, least: Fraction) -> DataFrame:
+def _hopeful(postings: DataFrame, contested: DataFrame, least: Fraction) -> DataFrame:
+    """The postings of contested ranks that could be similar to at least the smallest holder."""
+    could_match = _suffices(F.col("remaining"), F.col("size") + F.col("least_size"), least)
+    return never_broadcast(postings).join(contested, "rank").where(could_match)
+
+
+def _candidates(postings: DataFrame, pivots: float, least: Fraction) -> DataFrame:
     """Pair each rank's hub and about ``pivots`` of its outsiders with holders of other classes.
 
     Every unconnected pair has an outsider, so a rank with no more outsiders than that is finished.
@@ -174,23 +208,27 @@ def _candidates(postings: DataFrame, pivots: int, least: Fraction) -> DataFrame:
     for word in range(PARITY_WORDS):
         differing += F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]))
     most_overlap = F.least("remaining", "other_remaining", F.shiftright(sizes - differing, 1))
+    # Either set of a pair may be the pivot of some rank, so the ends are put in order.
+    ends = [F.array("node", "label"), F.array("other_node", "other_label")]
+    first, second = F.least(*ends), F.greatest(*ends)
     return (
         pairs.where(F.col("label") != F.col("other_label"))
         .where(~F.col("pivot") | (F.col("node") < F.col("other_node")))
         .where(_suffices(most_overlap, sizes, least))
-        .select("node", "other_node", *LINK_ENDS, sizes.alias("sizes"))
+        .select(first[0], second[0], first[1], second[1], sizes)
+        .toDF("node", "other_node", *LINK_ENDS, "sizes")
         .distinct()
     )
 
 
 def _verified(pairs: DataFrame, segments: DataFrame, least: Fraction) -> DataFrame:
-    """The labels of those pairs whose partial overlaps add up to enough."""
+    """The pairs whose partial overlaps add up to enough, with that ``overlap``."""
     others = segments.toDF("other_node", "fragment", "other_segment")
     met = pairs.join(never_broadcast(segments), "node")
     met = met.join(never_broadcast(others), ["other_node", "fragment"])
     partial_overlap = F.size(F.array_intersect("segment", "other_segment"))
     overlaps = met.groupBy(pairs.columns).agg(F.sum(partial_overlap).alias("overlap"))
-    return overlaps.where(_suffices(F.col("overlap"), F.col("sizes"), least)).select(*LINK_ENDS)
+    return overlaps.where(_suffices(F.col("overlap"), F.col("sizes"), least))
 
 
 def _suffices(overlap: Column, sizes: Column, least: Fraction) -> Column:

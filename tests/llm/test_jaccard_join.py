@@ -1,12 +1,14 @@
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import jaccard_join
 from starloom.llm.components import merge_classes
-from starloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from starloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from starloom.llm.jobs import near_duplicate_components
 from starloom.scratch import Scratch
-from tests.llm.brute_force import jaccard_classes
+from tests.llm.brute_force import jaccard_classes, shingles_of
 from tests.llm.corpora import (
     GIVEN,
     ODD_ROWS,
@@ -31,6 +33,15 @@ def test_classes_are_those_of_comparing_all_pairs(strained, vocabulary, n, perce
     assert rows_of(classes, *RESULT) == sorted(jaccard_classes(rows, n, percent))
 
 
+def test_the_join_loses_no_link_between_different_texts(strained):
+    rows = edited_copies(7, vocabulary=30, length=40, count=300)
+    firsts = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    sets = sorted((doc_id, shingles_of(text, 2)) for text, doc_id in firsts.items() if text)
+    pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(sets, 2)]
+    found = rows_of(similar_pairs(texts_frame(strained, rows), n=2, threshold=0.6))
+    assert found == [pair for pair in pairs if pair[2] >= 0.6] != []
+
+
 def test_exactly_the_threshold_links_and_links_form_chains(spark):
     texts = ["a b c", "a b c d", "b c d", "p q r s t u", "p q r s t v"]
     classes = near_duplicate_classes(texts_frame(spark, enumerate(texts)), n=1)
@@ -75,6 +86,7 @@ def test_one_row_of_each_class_stays_and_all_without_words(spark):
 
 def test_no_documents(spark):
     assert rows_of(near_duplicate_classes(no_documents(spark))) == []
+    assert rows_of(similar_pairs(no_documents(spark))) == []
 
 
 def test_the_job_gives_every_document_its_class(spark):
