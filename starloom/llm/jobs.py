@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.bpe import decode, encode, load_tokenizer
 from starloom.llm.corpus import WORD, read_table
+from starloom.llm.fingerprints import fingerprint
 from starloom.llm.jaccard_join import near_duplicate_classes
 from starloom.llm.language_id import identify_language, train_language_model
 from starloom.llm.mixing import cycling_weights, mix_sources
@@ -72,6 +73,12 @@ def token_totals(
     return ledger.totals()
 
 
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's fingerprint."""
+    documents = read_table(spark, source_dir, "documents")
+    return documents.select("doc_id", fingerprint().alias("fingerprint"))
+
+
 def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: counts and a digest of what the patterns match, and all secrets' spans."""
     documents = read_table(spark, source_dir, "documents")
@@ -122,3 +129,19 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     mixed = mix_sources(documents, cycling_weights(documents, SOURCE_WEIGHT_CYCLE))
     taken = F.col("size") * F.col("copies")
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+_JOBS = (
+    substring_dedup,
+    near_duplicate_components,
+    document_fingerprints,
+    quality_scores,
+    language_predictions,
+    secret_report,
+    source_mix,
+    bpe_round_trip,
+    token_totals,
+    embedding_neighbours,
+)
+
+JOBS = {job.__name__: job for job in _JOBS}

@@ -4,8 +4,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm.__main__ import main
 from starloom.llm.fingerprints import compare_texts, fingerprint, likeness, parse
-from tests.llm.corpora import given, no_documents, odd_documents, odd_results, texts_frame
+from tests.llm.corpora import GIVEN, given, no_documents, odd_documents, odd_results, texts_frame
 from tests.support import frame, rows_of
 
 
@@ -63,3 +64,9 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert rows_of(no_documents(spark).select(fingerprint())) == []
+
+
+def test_the_job_runs_from_the_command_line(spark, tmp_path):
+    main(["document_fingerprints", "--sources", GIVEN, "--output", f"{tmp_path}/prints"])
+    stored = spark.read.parquet(f"{tmp_path}/prints").dropna()
+    assert rows_of(stored, "doc_id") == sorted(given("documents", "doc_id"))
