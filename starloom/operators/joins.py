@@ -2,6 +2,9 @@
 
 Daily rows carry their business date in ``snap_dt``, so one join serves any number of load dates.
 Nothing is deduplicated: a row comes out once per match, and a null key matches nothing.
+
+Each lookup measures its hot keys. A load of several can measure them all at once instead, from the
+``*_sides`` of each, and pass them in as ``hot``.
 """
 
 from collections.abc import Sequence
@@ -9,13 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.skew import (
-    HotKeys,
-    join_many_to_many,
-    join_skewed,
-    join_small,
-    never_broadcast,
-)
+from starloom.operators.skew import HotKeys, join_skewed, join_small, never_broadcast
 from starloom.operators.validity import valid_on_dates
 
 
@@ -29,12 +26,29 @@ def join_lookup(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return join_skewed(left, right, on, "left")
 
 
-def join_as_of(
+def as_of_sides(
     left: DataFrame, versions: DataFrame, on: Sequence[str], dates: Sequence[date]
+) -> list[DataFrame]:
+    """The two sets of keys that ``join_as_of`` measures."""
+    valid = valid_on_dates(versions, dates)
+    return [left.select(*on, "snap_dt"), valid.select(*on, "snap_dt").dropna()]
+
+
+def join_as_of(
+    left: DataFrame,
+    versions: DataFrame,
+    on: Sequence[str],
+    dates: Sequence[date],
+    hot: Sequence[HotKeys] = (),
 ) -> DataFrame:
     """Look up the versions that are valid on each row's ``snap_dt``, which is one of ``dates``."""
-    valid = valid_on_dates(versions, dates)
-    return _attach(left, valid, on, measured_on=(left, valid))
+    hot = hot or HotKeys.find_each(*as_of_sides(left, versions, on, dates))
+    return _attach(left, valid_on_dates(versions, dates), *hot)
+
+
+def bridge_sides(left: DataFrame, links: DataFrame, ends: tuple[str, str]) -> list[DataFrame]:
+    """The two sets of keys that ``join_bridge`` measures."""
+    return [left.select(ends[0], "snap_dt"), links.select(ends[0], "snap_dt").dropna()]
 
 
 def join_bridge(
@@ -42,7 +56,7 @@ def join_bridge(
     links: DataFrame,
     target: DataFrame,
     ends: tuple[str, str],
-    measured_on: DataFrame | None = None,
+    hot: Sequence[HotKeys] = (),
 ) -> DataFrame:
     """Follow each row's links into ``target``, a small table such as products, on the same date.
 
@@ -50,10 +64,14 @@ def join_bridge(
     ``left`` and the one that it shares with ``target``. A row without a link, or with a link that
     leads nowhere, stays with nulls. The links are resolved first, so ``left`` is joined only once.
     """
-    near, far = ends
-    links = links.select(near, far, "snap_dt")
-    resolved = join_small(links, target, [far, "snap_dt"], "left")
-    return _attach(left, resolved.drop(far), [near], (measured_on or left, links))
+    hot = hot or HotKeys.find_each(*bridge_sides(left, links, ends))
+    resolved = join_small(links.select(*ends, "snap_dt"), target, [ends[1], "snap_dt"], "left")
+    return _attach(left, resolved.drop(ends[1]), *hot)
+
+
+def multi_role_sides(left: DataFrame, links: DataFrame, ends: tuple[str, str]) -> list[DataFrame]:
+    """The three sets of keys that ``join_multi_role`` measures."""
+    return [*bridge_sides(left, links, ends), links.select(ends[1], "snap_dt")]
 
 
 def join_multi_role(
@@ -61,16 +79,13 @@ def join_multi_role(
     links: DataFrame,
     targets: Sequence[DataFrame],
     ends: tuple[str, str],
-    measured_on: DataFrame | None = None,
+    hot: Sequence[HotKeys] = (),
 ) -> DataFrame:
     """Like ``join_bridge``, trying each link's far end against several tables of any size."""
-    near, far = ends
-    links = links.select(near, far, "snap_dt")
-    resolved = HotKeys.find(links, [far, "snap_dt"]).join(links, targets, "left")
-    return _attach(left, resolved.drop(far), [near], (measured_on or left, links))
+    *near, far = hot or HotKeys.find_each(*multi_role_sides(left, links, ends))
+    resolved = far.join(links.select(*ends, "snap_dt"), targets, "left")
+    return _attach(left, resolved.drop(ends[1]), *near)
 
 
-def _attach(
-    left: DataFrame, dated: DataFrame, on: Sequence[str], measured_on: tuple[DataFrame, DataFrame]
-) -> DataFrame:
-    return join_many_to_many(left, never_broadcast(dated), [*on, "snap_dt"], "left", measured_on)
+def _attach(left: DataFrame, dated: DataFrame, hot: HotKeys, crowded: HotKeys) -> DataFrame:
+    return hot.join_crowded(left, never_broadcast(dated), crowded, "left")

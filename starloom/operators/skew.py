@@ -6,6 +6,7 @@ right side of a lookup is usually an aggregate, so these joins split the hot key
 
 import math
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -47,11 +48,11 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str]) -> Self:
         """Measure the keys of ``rows``. Null counts as a key, since nulls share a task as well."""
-        return cls.find_each([rows], on)[0]
+        return cls.find_each(rows.select(*on))[0]
 
     @classmethod
-    def find_each(cls, sides: Sequence[DataFrame], on: Sequence[str]) -> list[Self]:
-        """Measure the sides of one join together.
+    def find_each(cls, *sides: DataFrame) -> list[Self]:
+        """Measure the sides of one or more joins in one pass. Each holds only its key columns.
 
         The size of a slice follows from their row count and the parallelism. So few keys can exceed
         it that all of them are fetched, however large the input.
@@ -59,11 +60,10 @@ class HotKeys:
         least = _setting(sides[0], ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least)
         most_slices = _SLICES_PER_TASK * parallelism(sides[0].sparkSession)
-        keys, described = [rows.select(*on) for rows in sides], ["side", "digest", "text"]
-        samples = [
-            rows.sample(fraction, seed=0).select(F.lit(side), F.xxhash64(*on), _key_text(on))
-            for side, rows in enumerate(keys)
-        ]
+        described, samples = ["side", "digest", "text"], []
+        for side, keys in enumerate(sides):
+            description = F.lit(side), F.xxhash64(*keys.columns), _key_text(keys.columns)
+            samples.append(keys.sample(fraction, seed=0).select(*description))
         # The first row, which belongs to no side, counts all keys.
         counted = (
             reduce(DataFrame.union, samples)
@@ -81,10 +81,15 @@ class HotKeys:
             return cls(key, slices, [each.text for each in hot])
 
         return [
-            of(rows.schema, [key for key in counted if key.side == side and key.rows > per_slice])
-            for side, rows in enumerate(keys)
+            of(keys.schema, [key for key in counted if key.side == side and key.rows > per_slice])
+            for side, keys in enumerate(sides)
         ]
 
+    def __or__(self, other: Self) -> Self:
+        """The keys that are hot in either of two inputs, with the slices of both."""
+        slices = Counter(self.slices) + Counter(other.slices)
+        return type(self)(self.key, slices, sorted({*self.texts, *other.texts}))
+
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's slices in the column ``salt``."""
         # No random numbers: a task that runs again must send each row to the same slice.
@@ -113,6 +118,22 @@ class HotKeys:
             left = left.join(right, on, how)
         return left.drop(_SALT)
 
+    def join_crowded(
+        self, left: DataFrame, right: DataFrame, crowded: Self, how: Literal["inner", "left"]
+    ) -> DataFrame:
+        """``join`` for a right side that has hot keys of its own, the ``crowded`` ones.
+
+        In a left join, those must occur in ``right`` and hold no null.
+        """
+        if not crowded.slices:
+            return self.join(left, [right], how)
+        right = crowded.spread(right, _RIGHT_SALT).withColumn("_matched", F.lit(True))
+        joined = self.join(crowded.repeat(left, _RIGHT_SALT), [right], how, also_on=[_RIGHT_SALT])
+        # A crowded key has matches, so a copy of its left row that found an empty slice is no miss.
+        is_crowded = _key_text(self.key.names).isin(list(crowded.texts))
+        wanted = joined.where(F.col("_matched").isNotNull() | ~is_crowded)
+        return wanted.drop(_RIGHT_SALT, "_matched")
+
     def _slice_count(self) -> Column:
         digest = F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in self.key))
         entries = ", ".join(f"{key}L, {count}L" for key, count in self.slices.items())
@@ -121,6 +142,12 @@ class HotKeys:
         return F.when(is_hot, F.element_at(F.expr(f"map({entries})"), digest)).otherwise(1)
 
 
+def find_hot_keys(**joins: Sequence[DataFrame]) -> dict[str, list[HotKeys]]:
+    """``HotKeys.find_each`` for the sides of several named joins."""
+    found = iter(HotKeys.find_each(*(keys for sides in joins.values() for keys in sides)))
+    return {name: [next(found) for _ in sides] for name, sides in joins.items()}
+
+
 def join_skewed(
     left: DataFrame,
     right: DataFrame,
@@ -136,28 +163,6 @@ def join_skewed(
     return hot_keys.join(left, [right], how)
 
 
-def join_many_to_many(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: Literal["inner", "left"],
-    measured_on: tuple[DataFrame, DataFrame],
-) -> DataFrame:
-    """``join_skewed`` for when the right side is not one row per key and may have hot keys too.
-
-    ``measured_on`` has rows for each side. In a left join, every key of those for the right side
-    must occur in ``right``.
-    """
-    hot, crowded = HotKeys.find_each([measured_on[0], measured_on[1].dropna(subset=list(on))], on)
-    if not crowded.slices:
-        return hot.join(left, [right], how)
-    right = crowded.spread(right, _RIGHT_SALT).withColumn("_matched", F.lit(True))
-    joined = hot.join(crowded.repeat(left, _RIGHT_SALT), [right], how, also_on=[_RIGHT_SALT])
-    # A crowded key has matches, so a copy of its left row that found its slice empty is no miss.
-    wanted = F.col("_matched").isNotNull() | ~_key_text(on).isin(list(crowded.texts))
-    return joined.where(wanted).drop(_RIGHT_SALT, "_matched")
-
-
 def join_small(
     left: DataFrame,
     right: DataFrame,

@@ -1,8 +1,8 @@
 """Bring a whole warehouse back in line with its sources, after an outage or after late rows.
 
 A change to a dimension's past can make the keys of stored fact rows stale. The fact therefore notes
-the earliest such date before any dimension is touched, and keeps the note until it has been compared
-from there on. A job that stops halfway is completed by the next one.
+the earliest such date before any dimension is touched, and keeps the note until it has been
+compared from there on. A job that stops halfway is completed by the next one.
 """
 
 from collections.abc import Collection

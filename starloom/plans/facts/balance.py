@@ -16,11 +16,18 @@ from starloom.errors import BackdatedLoad, DimensionsNotReady
 from starloom.functions.amounts import cast_measure
 from starloom.functions.dates import date_key, in_steps
 from starloom.functions.link_types import LinkType
-from starloom.operators.joins import join_as_of, join_bridge, join_multi_role
-from starloom.operators.skew import join_many_to_many, join_small
-from starloom.operators.snapshots import project_rename, union_all
+from starloom.operators.joins import (
+    as_of_sides,
+    bridge_sides,
+    join_as_of,
+    join_bridge,
+    join_multi_role,
+    multi_role_sides,
+)
+from starloom.operators.skew import find_hot_keys, join_small
+from starloom.operators.snapshots import project_rename
 from starloom.operators.validity import valid_on_dates
-from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, ROLES, account_links, main_links
+from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, account_links, main_links
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, account_numbers
 from starloom.plans.dimensions.loader import catch_up, dimension_table, ending_from
 from starloom.plans.dimensions.progress import checked_through, loaded_through
@@ -65,26 +72,10 @@ def fact_account_balance(
     """The fact rows of the given dates. A failed lookup gives a null key; orphans are dropped.
 
     Four of the keys depend on the account alone and are resolved per account first, so the
-    balances, by far the largest input, are shuffled once.
+    balances, by far the largest input, are shuffled once. One pass over the sources' keys finds the
+    hot ones of all the joins.
     """
-    balances = sources.snapshots("ar_tvr_smy", dates).select(*ACCOUNT_DAY, "ccy_id", *AMOUNTS)
-    currency_day = ["ccy_id", "snap_dt"]
-    currencies = valid_on_dates(dimensions[CURRENCY], dates).select(*currency_day, "ccy_dim_id")
-    priced = join_small(balances, currencies, currency_day, "left").drop("ccy_id")
-    keys = _account_keys(sources, dimensions, dates)
-    # An account has many combinations of keys if it has many rows or many links.
-    causes = [sources.snapshots("ar", dates), account_links(sources, dates, *ROLES.values())]
-    fan_out = union_all(rows.select(*ACCOUNT_DAY) for rows in causes).dropna()
-    rows = join_many_to_many(priced, keys, ACCOUNT_DAY, "inner", measured_on=(balances, fan_out))
-    return rows.withColumns(fact_columns()).select(
-        F.col("ac_ar_dim_id").alias("acg_ar_dim_id"),
-        *("cst_dim_id", "ccy_dim_id", "pd_dim_id", "ou_dim_id", *AMOUNTS, REPORT_DATE),
-    )
 
-
-def _account_keys(
-    sources: Sources, dimensions: Mapping[Dimension, DataFrame], dates: Sequence[date]
-) -> DataFrame:
     def coded(dimension: Dimension, code: str, source_code: str) -> tuple[DataFrame, DataFrame]:
         """Each entity of the day as ``obj_id``, and the versions, both with their code."""
         columns = {"obj_id": dimension.source_key, "code": source_code, "snap_dt": "snap_dt"}
@@ -95,21 +86,43 @@ def _account_keys(
         )
 
     def keys_of_few(entities: DataFrame, versions: DataFrame) -> DataFrame:
-        """Products and units do not grow with the bank, so Spark is left to broadcast them."""
+        """Products and units do not grow with the bank, so no key of theirs can fill a task."""
         valid = valid_on_dates(versions, dates)
         return entities.join(valid, ["code", "snap_dt"], "left").drop("code")
 
-    accounts = account_numbers(sources.snapshots("ar", dates))
-    keys = join_as_of(accounts, sources.table(ACCOUNT_DIMENSION), ["ac_nbr"], dates).drop("ac_nbr")
+    balances = sources.snapshots("ar_tvr_smy", dates).select(*ACCOUNT_DAY, "ccy_id", *AMOUNTS)
+    accounts, ends = account_numbers(sources.snapshots("ar", dates)), ACCOUNT_LINK_ENDS
+    by_number = accounts, sources.table(ACCOUNT_DIMENSION), ["ac_nbr"], dates
+    by_code = *coded(CUSTOMER, "cst_code", "unq_id_in_src_stm"), ["code"], dates
+    to_products = account_links(sources, dates, LinkType.MAIN_PRODUCT)
+    to_parties = account_links(sources, dates, LinkType.HOLDER, LinkType.BOOKING_UNIT)
+    hot = find_hot_keys(
+        numbers=as_of_sides(*by_number),
+        codes=as_of_sides(*by_code),
+        products=bridge_sides(accounts, to_products, ends),
+        parties=multi_role_sides(accounts, to_parties, ends),
+        balances=[balances.select(ACCOUNT_DAY)],
+    )
+
     products = keys_of_few(*coded(PRODUCT, "pd_code", "unq_id_in_src_stm"))
-    parties = [
-        join_as_of(*coded(CUSTOMER, "cst_code", "unq_id_in_src_stm"), ["code"], dates).drop("code"),
-        keys_of_few(*coded(ORG_UNIT, "ou_code", "ou_code")),
-    ]
-    product_links = account_links(sources, dates, LinkType.MAIN_PRODUCT)
-    party_links = account_links(sources, dates, LinkType.HOLDER, LinkType.BOOKING_UNIT)
-    keys = join_bridge(keys, product_links, products, ACCOUNT_LINK_ENDS, measured_on=accounts)
-    return join_multi_role(keys, party_links, parties, ACCOUNT_LINK_ENDS, measured_on=accounts)
+    units = keys_of_few(*coded(ORG_UNIT, "ou_code", "ou_code"))
+    customers = join_as_of(*by_code, hot["codes"]).drop("code")
+    keys = join_as_of(*by_number, hot["numbers"]).drop("ac_nbr")
+    keys = join_bridge(keys, to_products, products, ends, hot["products"])
+    keys = join_multi_role(keys, to_parties, [customers, units], ends, hot["parties"])
+
+    currency_day = ["ccy_id", "snap_dt"]
+    currencies = valid_on_dates(dimensions[CURRENCY], dates).select(*currency_day, "ccy_dim_id")
+    priced = join_small(balances, currencies, currency_day, "left").drop("ccy_id")
+    # An account has many combinations of keys if it has many rows or many links.
+    (pooled,), (repeated, many_products), (_, many_parties, _) = (
+        hot[join] for join in ("balances", "products", "parties")
+    )
+    rows = pooled.join_crowded(priced, keys, repeated | many_products | many_parties, "inner")
+    return rows.withColumns(fact_columns()).select(
+        F.col("ac_ar_dim_id").alias("acg_ar_dim_id"),
+        *("cst_dim_id", "ccy_dim_id", "pd_dim_id", "ou_dim_id", *AMOUNTS, REPORT_DATE),
+    )
 
 
 def withheld_dates(fact: Table) -> dict[date, str]:

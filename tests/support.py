@@ -3,12 +3,14 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import date, datetime, time
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,7 +79,12 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     jobs = range(first, context.dagScheduler().nextJobId())
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+    written = 0
+    for stage in stages:
+        # Spark soon forgets the stages that it skipped, which wrote nothing.
+        with suppress(Py4JJavaError):
+            written += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    return written
 
 
 def tuples(table: pa.Table) -> list[tuple]:

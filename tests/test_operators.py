@@ -20,7 +20,6 @@ from starloom.operators.skew import (
     ROWS_PER_SLICE_SETTING,
     FewKeys,
     HotKeys,
-    join_many_to_many,
     join_skewed,
     join_small,
 )
@@ -73,7 +72,9 @@ def test_a_join_split_on_both_sides_gives_the_rows_of_a_plain_one(strained, how)
 
     left = side("a", {"left": 20, "right": 2, "both": 9, None: 5, "unmatched": 1, "plain": 1})
     right = side("b", {"left": 2, "right": 20, "both": 9, None: 9, "unwanted": 9, "plain": 1})
-    joined = join_many_to_many(left, right, ["k"], how, measured_on=(left, right))
+    hot, crowded = HotKeys.find_each(left.select("k"), right.select("k").dropna())
+    assert len(hot.slices) == len(crowded.slices) == 3
+    joined = hot.join_crowded(left, right, crowded, how)
     assert rows_of(joined) == rows_of(left.join(right, "k", how))
 
 
