@@ -112,7 +112,8 @@ def run_day(
 def run_report(warehouse: Warehouse, day: date, job_names: Sequence[str] = DAILY_JOBS) -> RunReport:
     """Where the named jobs stand for ``day``, by the latest row of each in the run log."""
     rows = log_table(warehouse).read([day]).where(F.col("job_nm").isin(list(job_names)))
-    logged = dict(rows.groupBy("job_nm").agg(F.max_by("status", "seen_ts")).collect())
+    latest = F.max_by("status", F.coalesce("seen_ts", "end_ts"))
+    logged = dict(rows.groupBy("job_nm").agg(latest).collect())
     return RunReport({name: logged.get(name) for name in job_names})
 
 

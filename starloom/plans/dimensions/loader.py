@@ -20,12 +20,7 @@ from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END, in_steps
 from starloom.operators.scd2 import scd2_apply
 from starloom.operators.skew import join_small, row_bytes
 from starloom.operators.surrogate_keys import surrogate_keys
-from starloom.plans.dimensions.progress import (
-    checked_through,
-    loaded_dates,
-    loaded_through,
-    progress,
-)
+from starloom.plans.dimensions.progress import checked_through, loaded_through, progress
 from starloom.plans.dimensions.specs import NULL_KEY, Dimension
 from starloom.scratch import Scratch
 from starloom.sources.catalog import Sources
@@ -164,8 +159,7 @@ def _stage(
             delta, last_key = number_delta(dimension, delta, base)
             delta = delta.observe(staged, F.count("*").alias("rows"), last_key.alias("last_key"))
             staging = stage_overwrite(staging_table(warehouse, dimension), delta)
-    checked = max(*dates, checked_through(base) or date.min)
-    reached = progress({*loaded_dates(base), *arrived}, checked)
+    reached = progress(base, arrived, max(*dates, checked_through(base) or date.min))
     return StagedLoad(dimension, base, staging, reached, **staged.get)
 
 

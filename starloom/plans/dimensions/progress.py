@@ -2,6 +2,9 @@
 
 A load may run before its extract has arrived. That date has then been checked, which lets the fact
 go ahead, but it has not been loaded, so the next catch-up takes it in.
+
+A table that was stored before the dates were listed has only the latest one, as ``loaded_through``.
+That stays its lower limit, and a backfill replays the dates before it once.
 """
 
 from collections.abc import Iterable
@@ -17,21 +20,26 @@ def loaded_dates(table: Table) -> set[date]:
 
 
 def loaded_through(table: Table) -> date | None:
-    """The latest of the ``loaded_dates``, or the checked date of a table that has no such list."""
-    if "loaded_dates" not in table.properties:
-        return checked_through(table)
-    return max(loaded_dates(table), default=None)
+    """The latest date whose source rows the table holds."""
+    known = [*loaded_dates(table), _date(table, "loaded_through")]
+    return max(filter(None, known), default=None)
 
 
 def checked_through(table: Table) -> date | None:
     """The latest date for which a load has run, with or without source rows."""
-    text = table.properties.get("checked_through") or table.properties.get("loaded_through")
-    return date.fromisoformat(text) if text else None
+    return _date(table, "checked_through") or _date(table, "loaded_through")
 
 
-def progress(loaded: Iterable[date], checked: date) -> dict[str, Any]:
-    """The properties that record these dates."""
+def progress(table: Table, arrived: Iterable[date], checked: date) -> dict[str, Any]:
+    """The properties of a table that has gained these dates and holds none after ``checked``."""
+    loaded, unlisted = {*loaded_dates(table), *arrived}, _date(table, "loaded_through")
     return {
-        "loaded_dates": sorted(map(date.isoformat, loaded)),
+        "loaded_dates": sorted(day.isoformat() for day in loaded if day <= checked),
+        "loaded_through": min(unlisted, checked).isoformat() if unlisted else None,
         "checked_through": checked.isoformat(),
     }
+
+
+def _date(table: Table, name: str) -> date | None:
+    text = table.properties.get(name)
+    return date.fromisoformat(text) if text else None

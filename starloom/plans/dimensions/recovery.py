@@ -52,8 +52,7 @@ def roll_back(warehouse: Warehouse, name: str, day: date) -> Table:
     kept = versions.where(~started_later).withColumn(
         "end_dt", F.when(closed_later, OPEN_END).otherwise(F.col("end_dt"))
     )
-    still_loaded = (loaded for loaded in loaded_dates(table) if loaded <= day)
-    reached = progress(still_loaded, min(day, checked_through(table) or day))
+    reached = progress(table, [], min(day, checked_through(table) or day))
     return table.replace_partitions(kept, partitions, **reached)
 
 
@@ -106,9 +105,8 @@ def _replay(
     unseen: Sequence[date],
 ) -> Table:
     """Redo the history of the keys that have a ``late`` row, or any row on an ``unseen`` date."""
-    key, loaded = dimension.key, {*loaded_dates(table), *unseen}
+    key, sources = dimension.key, respecting_erasure(warehouse, sources)
     latest = max(filter(None, [loaded_through(table), *unseen]), default=None)
-    sources = respecting_erasure(warehouse, sources)
     which_rows = late & (F.col("snap_dt") <= latest) | is_on_dates(unseen)
     touched = dimension.keys_touched(sources, which_rows).dropna()
     if archived := table.properties.get("archived_through"):
@@ -132,7 +130,7 @@ def _replay(
 
         untouched = stored.join(late_keys, key, "left_anti")
         versions = untouched.unionByName(scd2_apply(standing, delta, key))
-        reached = progress({*loaded, latest}, checked_through(table))
+        reached = progress(table, unseen, checked_through(table))
         return table.replace_partitions(versions, partitions, last_key=last_key, **reached)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import SchemaMismatch
 from starloom.functions.dates import format_timestamp
 from starloom.functions.run_status import (
     CODE_UNDER_WAY,
@@ -33,9 +34,12 @@ PROVENANCE = [*OBSERVED_ORDER, "obs_tp"]
 
 
 def log_table(warehouse: Warehouse) -> Table:
-    """The stored run log, with the ``PROVENANCE`` of its rows."""
+    """The stored run log, with the ``PROVENANCE`` of its rows. One that lacks it is widened."""
     schema = f"{LOG_SCHEMA}, seen_ts timestamp_ntz, seq bigint, obs_tp string"
-    return warehouse.table("etl_log", schema, partition_by="etl_dt")
+    try:
+        return warehouse.table("etl_log", schema, partition_by="etl_dt")
+    except SchemaMismatch:
+        return warehouse.table("etl_log", LOG_SCHEMA, partition_by="etl_dt").widen(schema)
 
 
 def runlog_classify(observations: DataFrame) -> DataFrame:

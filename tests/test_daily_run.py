@@ -11,10 +11,16 @@ from starloom.jobs import JOBS
 from starloom.plans.daily_run import DAILY_JOBS, FACT_JOB, run_day, run_report
 from starloom.plans.dimensions.loader import catch_up
 from starloom.plans.dimensions.specs import RESOURCE
-from starloom.plans.runlog.log import PROVENANCE, append_launches, apply_observations, log_table
+from starloom.plans.runlog.log import (
+    LOG_SCHEMA,
+    PROVENANCE,
+    append_launches,
+    apply_observations,
+    log_table,
+)
 from starloom.sources.catalog import FrameSources, OnTimeSources, ParquetSources
 from starloom.sources.schemas import SOURCE_SCHEMAS
-from tests.support import assert_as_defined, rows_of
+from tests.support import assert_as_defined, evening, frame, rows_of
 
 DAY = date(2022, 9, 30)
 
@@ -56,6 +62,12 @@ def test_any_division_order_and_repetition_give_the_same_log(warehouse, sources,
     assert_as_defined(log.read().drop(*PROVENANCE).toArrow(), "runlog_status_upsert", awkward)
 
 
+def test_a_log_stored_without_provenance_is_still_read(spark, warehouse):
+    row = FACT_JOB, DAY, "run", 1, DAY, evening(DAY), evening(DAY), "SUCCEEDED"
+    warehouse.table("etl_log", LOG_SCHEMA, "etl_dt").append(frame(spark, LOG_SCHEMA, [row]))
+    assert run_report(warehouse, DAY, [FACT_JOB]).succeeded
+
+
 def test_launches_are_appended_and_handed_on(warehouse, sources, awkward):
     observations = sources.table("run_status")
     first = append_launches(warehouse, observations.where("seq < 100"))

@@ -13,6 +13,8 @@ from starloom.plans.daily_run import run_day
 from starloom.plans.dimensions.comparison import reconcile_histories
 from starloom.plans.dimensions.erasure import erase_customers
 from starloom.plans.dimensions.loader import catch_up, dimension_table
+from starloom.plans.dimensions.progress import loaded_through
+from starloom.plans.dimensions.recovery import load_skipped_dates, roll_back
 from starloom.plans.dimensions.specs import CUSTOMER, DIMENSION_JOBS, PARTY, RESOURCE
 from starloom.plans.facts.balance import (
     FACT_DIMENSIONS,
@@ -98,6 +100,15 @@ def test_a_backfill_fills_a_missing_middle_date_once(
     assert fact_table(warehouse).read([20220929]).inputFiles() == thursday
 
 
+def test_a_dimension_stored_without_its_list_of_dates_gets_what_it_lost(spark, warehouse, sources):
+    rows = frame(spark, RESOURCE.schema, [(1, "desk", "old", THURSDAY, OPEN_END)])
+    dimension_table(warehouse, RESOURCE).append(rows, loaded_through=str(MONDAY), last_key=1)
+    assert loaded_through(roll_back(warehouse, RESOURCE.name, FRIDAY)) == FRIDAY
+    load_skipped_dates(warehouse, RESOURCE, sources)
+    stored = catch_up(warehouse, RESOURCE, sources).read()
+    assert rows_of(stored, "eff_dt", "rsc_code") == [(THURSDAY, "old"), (FRIDAY, "new")]
+
+
 def test_a_cleared_date_stays_empty_until_it_is_asked_for(warehouse, tables, tmp_path):
     place, origin = ["--warehouse", warehouse.root], ["--sources", write_sources(tmp_path, tables)]
     assert cli.main(["clear-fact", *place, "--date", str(FRIDAY)]) == cli.EXIT_OK
