@@ -71,17 +71,13 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between two different texts: ``doc_id``, ``other_doc_id`` and ``similarity``.
 
-    A text is named by the least id among its exact copies, and the smaller id comes first. The
-    links among near copies grow with the square of their number, so for groups use the classes.
+    A text is named by the ``text_id`` that ``count_links`` gives its copies, and the smaller comes
+    first. Links among near copies grow with the square of their number; for groups use the classes.
     """
     spark, least = documents.sparkSession, _checked_threshold(n, threshold, fragments)
     with freeing_shuffles(spark), Scratch(spark) as scratch:
-        sets = ordered_sets(scratch, documents, n, least).where(F.size("ranks") > 0)
-        postings = _prefix_postings(sets, least)
-        postings = scratch.keep(_hopeful(postings, scratch.keep(_contested(postings)), least))
-        pairs = scratch.keep(_candidates(postings, math.inf, least))
-        links = scratch.keep(_verified(pairs, scratch.keep(_segments(sets, fragments)), least))
-        ids = sets.select("node", "doc_id")
+        sets = ordered_sets(scratch, documents, n, least)
+        links, ids = _all_links(scratch, sets, least, fragments), sets.select("node", "doc_id")
         named = links.join(ids, "node").join(ids.toDF("other_node", "other_id"), "other_node")
         both = F.sort_array(F.array("doc_id", "other_id"))
         similarity = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
@@ -89,6 +85,35 @@ def similar_pairs(
         return materialize(ordered.toDF("doc_id", "other_doc_id", "similarity"))
 
 
+def count_links(
+    documents: DataFrame, n: int = 5, threshold: float = 0.75, fragments: int = 8
+) -> DataFrame:
+    """Add ``text_id``, the least id among a row's exact copies, and ``n_links``.
+
+    That is the number of other rows that it links with directly. Exact copies, repeated rows among
+    them, are counted without being paired; different texts cost what ``similar_pairs`` does. A text
+    that is null or has no words has no links.
+    """
+    spark, least = documents.sparkSession, _checked_threshold(n, threshold, fragments)
+    rows = wrap(documents, digest=text_digest())
+    with freeing_shuffles(spark), Scratch(spark) as scratch:
+        sets = ordered_sets(scratch, documents, n, least)
+        copies = rows.groupBy("digest").agg(F.count("*").alias("copies"))
+        texts = scratch.keep(sets.select("node", "digest", "doc_id", "size").join(copies, "digest"))
+        links = _all_links(scratch, sets, least, fragments)
+        both_ways = links.select("node", "other_node").union(links.select("other_node", "node"))
+        others = texts.select(F.col("node").alias("other_node"), "copies")
+        near = both_ways.join(others, "other_node").groupBy("node").agg(F.sum("copies"))
+        n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.nvl("near", F.lit(0)))
+        counted = materialize(
+            texts.join(near.toDF("node", "near"), "node", "left").select(
+                "digest", "doc_id", n_links.otherwise(0).alias("n_links")
+            )
+        )
+    joined = join_skewed(rows, counted, ["digest"], "left")
+    return unwrap(joined, text_id=F.col("doc_id"), n_links=F.col("n_links"))
+
+
 def _checked_threshold(n: int, threshold: float, fragments: int) -> Fraction:
     if not (0 < threshold <= 1 and n >= 1 and fragments >= 1):
         raise ValueError("threshold must lie in (0, 1], and n and fragments must be at least 1")
@@ -115,6 +140,15 @@ def _classes_by_text(documents: DataFrame, n: int, threshold: float, fragments:
         )
 
 
+def _all_links(scratch: Scratch, sets: DataFrame, least: Fraction, fragments: int) -> DataFrame:
+    """Each similar pair of sets once, from a single round in which every set is a pivot."""
+    sets = sets.where(F.size("ranks") > 0)
+    postings = _prefix_postings(sets, least)
+    postings = scratch.keep(_hopeful(postings, scratch.keep(_contested(postings)), least))
+    pairs = scratch.keep(_candidates(postings, math.inf, least))
+    return scratch.keep(_verified(pairs, scratch.keep(_segments(sets, fragments)), least))
+
+
 def _link(scratch: Scratch, sets: DataFrame, least: Fraction, fragments: int) -> DataFrame:
     """Each set's ``node``, ``doc_id`` and ``digest``, and a ``label`` that connected sets share."""
     labels = sets.select("node", "doc_id", "digest", F.col("node").alias("label"))

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm import jaccard_join
 from starloom.llm.components import merge_classes
-from starloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from starloom.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from starloom.llm.jobs import near_duplicate_components
 from starloom.scratch import Scratch
 from tests.llm.brute_force import jaccard_classes, shingles_of
@@ -42,6 +47,27 @@ def test_the_join_loses_no_link_between_different_texts(strained):
     assert found == [pair for pair in pairs if pair[2] >= 0.6] != []
 
 
+def links_of_each_row(rows, n, percent):
+    sets = [shingles_of(text, n) for _, text in rows]
+    for (doc_id, text), own in zip(rows, sets, strict=True):
+        copies = {other for other, same in rows if (same or "") == (text or "")} - {None}
+        similar = sum(100 * len(own & other) >= percent * len(own | other) for other in sets)
+        yield doc_id, min(copies, default=None), similar - 1 if own else 0
+
+
+def test_link_counts_take_in_the_copies_of_both_ends(strained):
+    rows = edited_copies(7, vocabulary=30, length=40, count=200)
+    rows += [(1000 + n, rows[n % 9][1]) for n in range(100)]
+    counted = count_links(texts_frame(strained, rows), n=2, threshold=0.6)
+    expected = sorted(links_of_each_row(rows, 2, 60))
+    assert rows_of(counted, "doc_id", "text_id", "n_links") == expected
+
+
+def test_link_counts_of_odd_rows(spark):
+    counted = odd_results(count_links(odd_documents(spark)), "doc_id", "text_id", "n_links")
+    assert counted == in_order(links_of_each_row([row[:2] for row in ODD_ROWS], 5, 75))
+
+
 def test_exactly_the_threshold_links_and_links_form_chains(spark):
     texts = ["a b c", "a b c d", "b c d", "p q r s t u", "p q r s t v"]
     classes = near_duplicate_classes(texts_frame(spark, enumerate(texts)), n=1)
@@ -87,6 +113,7 @@ def test_one_row_of_each_class_stays_and_all_without_words(spark):
 def test_no_documents(spark):
     assert rows_of(near_duplicate_classes(no_documents(spark))) == []
     assert rows_of(similar_pairs(no_documents(spark))) == []
+    assert rows_of(count_links(no_documents(spark))) == []
 
 
 def test_the_job_gives_every_document_its_class(spark):
