@@ -1,6 +1,6 @@
 """Operators on periods of days, from ``eff_dt`` up to but excluding ``end_dt``.
 
-Rows are first reduced to one per key and day, so the calendar bounds every window and array.
+Rows are first reduced to one per key and day, so the calendar bounds every window and join key.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.scd2 import has_changed, with_previous
-from starloom.operators.skew import join_skewed
 
 
 def merge_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,40 +54,32 @@ def least_over_time(periods: DataFrame, key: str, values: Sequence[str]) -> Data
     few aligned blocks of 1, 2, 4, ... steps; blocks are reduced first and unfolded afterwards.
     No period may be empty or inverted. Days that no period covers give no row.
     """
-    cuts = (
-        periods.select(key, F.explode(F.array("eff_dt", "end_dt")).alias("cut"))
-        .groupBy(key)
-        .agg(F.array_sort(F.collect_set("cut")).alias("cuts"))
-    )
+    timeline = Window.partitionBy(key).orderBy("eff_dt")
+    cuts = periods.select(key, F.explode(F.array("eff_dt", "end_dt")).alias("eff_dt")).distinct()
+    numbered = cuts.withColumn("step", F.row_number().over(timeline) - 1)
     least = [F.min(name).alias(name) for name in values]
-    distinct = periods.groupBy(key, "eff_dt", "end_dt").agg(*least)
-    blocks = _covering_blocks(join_skewed(distinct, cuts, [key], "inner", measured_on=periods))
+    blocks = _covering_blocks(
+        periods.groupBy(key, "eff_dt", "end_dt")
+        .agg(*least)
+        .join(numbered.toDF(key, "eff_dt", "start"), [key, "eff_dt"])
+        .join(numbered.toDF(key, "end_dt", "stop"), [key, "end_dt"])
+    )
     reduced = blocks.groupBy(key, "first_step", "width").agg(*least)
     each_step = F.sequence("first_step", F.col("first_step") + F.col("width") - 1)
     steps = reduced.withColumn("step", F.explode(each_step)).groupBy(key, "step").agg(*least)
-    dated = steps.join(cuts, key).select(
-        key,
-        *values,
-        F.get("cuts", "step").alias("eff_dt"),
-        F.get("cuts", F.col("step") + 1).alias("end_dt"),
-    )
+    step_dates = numbered.withColumn("end_dt", F.lead("eff_dt").over(timeline))
+    dated = steps.join(step_dates, [key, "step"]).drop("step")
     return merge_equal_neighbours(dated, key, values).drop("merged")
 
 
 def _covering_blocks(periods: DataFrame) -> DataFrame:
-    """For each width, the first and the last aligned block that lie wholly within the period."""
+    """For each width, the first and the last aligned block from ``start`` up to ``stop``."""
     start, stop, width = F.col("start"), F.col("stop"), F.col("width")
-    steps = periods.withColumns(
-        {
-            "start": (F.array_position("cuts", F.col("eff_dt")) - 1).cast("int"),
-            "stop": (F.array_position("cuts", F.col("end_dt")) - 1).cast("int"),
-        }
-    ).drop("cuts")
     levels = F.sequence(F.lit(0), F.length(F.bin(stop - start)) - 1)
     first = start + F.pmod(-start, width)
     last = stop - F.pmod(stop, width) - width
     return (
-        steps.withColumn("level", F.explode(levels))
+        periods.withColumn("level", F.explode(levels))
         .withColumn("width", F.expr("shiftleft(1, level)"))
         .where(first <= last)
         .withColumn("first_step", F.explode(F.array_distinct(F.array(first, last))))

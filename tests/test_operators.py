@@ -233,6 +233,15 @@ def test_a_timeline_holds_the_least_value_of_each_day(strained, periods):
     assert_same_rows(rows_of(least_over_time(rows, "k", ["v"])), expected)
 
 
+def test_a_much_relinked_key_carries_no_list_of_its_dates(spark):
+    links = [("k", n, day(n), day(n + 5000)) for n in range(20_000)]
+    rows = frame(spark, "k string, v int, eff_dt date, end_dt date", links)
+    timeline = least_over_time(rows, "k", ["v"])
+    later = [("k", n, day(n + 4999), day(n + 5000)) for n in range(1, 20_000)]
+    assert rows_of(timeline) == [links[0], *later]
+    assert "collect_" not in plan_of(timeline)
+
+
 @pytest.fixture(scope="module")
 def edges():
     chance = random.Random(0)
