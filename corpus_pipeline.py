@@ -14,7 +14,7 @@ from starloom.llm.jobs import SOURCE_WEIGHT_CYCLE, TOKENIZER, held_out
 from starloom.llm.mixing import cycling_weights, mixed_documents
 from starloom.llm.quality import keep_good, train_quality_model
 from starloom.llm.secret_scan import labelled_tokens, redact_secrets, train_secret_model
-from starloom.scratch import Scratch, materialize
+from starloom.scratch import Scratch, materialize, releasing_results
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in earlier:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
+            with releasing_results():
+                docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))

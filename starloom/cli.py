@@ -18,6 +18,7 @@ from starloom.plans.dimensions.recovery import repair_late_rows, roll_back
 from starloom.plans.dimensions.specs import DIMENSION_JOBS
 from starloom.plans.facts.balance import fact_table, load_fact, withhold_dates
 from starloom.plans.retention import archive_before
+from starloom.scratch import releasing_results
 from starloom.session import build_session
 from starloom.sources.catalog import ExtractedSources, ParquetSources, Sources
 from starloom.sources.current_state import CurrentStateSources, read_mapping
@@ -224,7 +225,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
         return EXIT_OK
     try:
-        return arguments.run(build_session(), arguments) or EXIT_OK
+        with releasing_results():
+            return arguments.run(build_session(), arguments) or EXIT_OK
     except (StarloomError, FileNotFoundError, AnalysisException) as refusal:
         print(f"starloom: {refusal}", file=sys.stderr)
         return EXIT_REFUSED

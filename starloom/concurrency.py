@@ -1,8 +1,10 @@
 """Independent steps side by side in one Spark session, so that small ones fill idle executors."""
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +23,7 @@ def as_they_finish(
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = {pool.submit(inheritable_thread_target(spark)(work), i): i for i in items}
+        running = {pool.submit(_as_caller(spark, work), item): item for item in items}
         while running:
             ended, _ = wait(running, return_when=FIRST_COMPLETED)
             yield {running.pop(outcome): outcome.exception() for outcome in ended}
@@ -37,9 +39,14 @@ def run_together(
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, work: Callable[[], Item]) -> Iterator[Future[Item]]:
     """Do ``work`` alongside the block, which ends only when the work has, and fails if it does."""
     with ThreadPoolExecutor(max_workers=1) as pool:
-        outcome = pool.submit(inheritable_thread_target(spark)(work))
-        yield
+        outcome = pool.submit(_as_caller(spark, work))
+        yield outcome
         outcome.result()
+
+
+def _as_caller(spark: SparkSession, work: Callable) -> Callable:
+    """``work`` for one other thread, with this thread's Spark properties and context variables."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(work))

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,7 @@ from starloom.errors import ConfigurationError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_releasing: ContextVar[ExitStack | None] = ContextVar("releasing", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,8 +78,22 @@ def measure(rows: DataFrame, aggregate: Column) -> Any:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` for a result that is handed on lazily, so that its files have to stay."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Write ``rows`` for a result that is handed on lazily.
+
+    Its files stay, unless the caller has said with ``releasing_results`` how long it needs them.
+    """
+    scratch = Scratch(rows.sparkSession)
+    if (block := _releasing.get()) is not None:
+        block.enter_context(scratch)
+    return scratch.keep(rows)
+
+
+@contextmanager
+def releasing_results() -> Iterator[None]:
+    """Remove what ``materialize`` writes in the block when it ends, so save results before then."""
+    with ExitStack() as block:
+        block.callback(_releasing.reset, _releasing.set(block))
+        yield
 
 
 @contextmanager

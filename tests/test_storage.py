@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import as_they_finish, run_together
 from starloom.errors import ConcurrentChange, ConfigurationError, SchemaMismatch
-from starloom.scratch import Scratch, shared_folder
+from starloom.scratch import Scratch, materialize, releasing_results, shared_folder
 from starloom.sources.sinks import (
     append_columns,
     replace_report_date,
@@ -130,10 +130,28 @@ def test_a_table_keeps_its_layout_until_it_is_widened(warehouse, table):
     assert rows_of(widened.read()) == [("a", FRIDAY, None), ("b", MONDAY, None)]
 
 
-def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
-    def path_of(rows):
-        return Path(rows.inputFiles()[0].removeprefix("file:"))
+def path_of(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file:"))
+
+
+def test_a_block_releases_its_own_results_and_those_of_its_threads(spark):
+    earlier, passing = materialize(spark.range(3)), []
+
+    def work(size):
+        passing.append(path_of(materialize(spark.range(size))))
 
+    with pytest.raises(ZeroDivisionError), releasing_results():
+        run_together(spark, work, [1, 2])
+        with releasing_results():
+            work(3)
+        work(4)
+        assert [path.exists() for path in passing] == [True, True, False, True]
+        raise ZeroDivisionError
+    assert not any(path.exists() for path in passing)
+    assert path_of(earlier).exists() and path_of(materialize(spark.range(3))).exists()
+
+
+def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
     lasting = path_of(Scratch(spark).keep(spark.range(3)))
     with Scratch(spark) as scratch:
         passing = path_of(scratch.keep(spark.range(3)))
