@@ -184,10 +184,18 @@ def join_small(
 def is_small(rows: DataFrame, size: int | None = None) -> bool:
     """Whether the sum of ``row_bytes``, given as ``size`` or measured now, allows a broadcast."""
     if size is None:
-        size = measure(rows, F.sum(row_bytes(*rows.columns))) or 0
+        (size,) = broadcast_sizes(rows)
     return size <= _broadcast_limit(rows)
 
 
+def broadcast_sizes(*tables: DataFrame) -> list[int]:
+    """The sum of ``row_bytes`` of each table, all measured in one job."""
+    sized = (rows.select(F.lit(n), row_bytes(*rows.columns)) for n, rows in enumerate(tables))
+    sums = (F.sum(F.when(F.col("table") == n, F.col("bytes"))) for n in range(len(tables)))
+    measured = measure(reduce(DataFrame.union, sized).toDF("table", "bytes"), F.struct(*sums))
+    return [size or 0 for size in measured]
+
+
 def row_bytes(*columns: str) -> Column:
     """About how much room these columns of a row take in a broadcast."""
     return sum(F.nvl(F.octet_length(F.col(name).cast("string")), F.lit(0)) + 8 for name in columns)

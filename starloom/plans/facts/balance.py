@@ -6,12 +6,14 @@ that, and ``fact_account_grain`` is the fact to use for plain sums.
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_together
+from starloom.concurrency import meanwhile, run_together
 from starloom.errors import BackdatedLoad, DimensionsNotReady
 from starloom.functions.amounts import cast_measure
 from starloom.functions.dates import date_key, in_steps
@@ -24,7 +26,14 @@ from starloom.operators.joins import (
     join_multi_role,
     multi_role_sides,
 )
-from starloom.operators.skew import find_hot_keys, join_small
+from starloom.operators.skew import (
+    HotKeys,
+    broadcast_sizes,
+    find_hot_keys,
+    is_small,
+    join_skewed,
+    join_small,
+)
 from starloom.operators.snapshots import project_rename
 from starloom.operators.validity import valid_on_dates
 from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, account_links, main_links
@@ -66,22 +75,55 @@ def fact_columns() -> dict[str, Column]:
     return {**measures, REPORT_DATE: date_key(F.col("snap_dt"))}
 
 
+@dataclass(frozen=True)
+class FactSources:
+    """The source rows behind the fact of some dates, and the ``hot`` keys of the joins among them.
+
+    None of this needs a dimension, so it can be got ready while the dimensions are loading.
+    """
+
+    origin: Sources
+    dates: Sequence[date]
+    balances: DataFrame
+    accounts: DataFrame
+    account_versions: DataFrame
+    to_products: DataFrame
+    to_parties: DataFrame
+    hot: Mapping[str, Sequence[HotKeys]]
+
+    @classmethod
+    def of(cls, sources: Sources, dates: Sequence[date]) -> Self:
+        """Check the tables, and find the hot keys of all their joins in one pass."""
+        balances = sources.snapshots("ar_tvr_smy", dates).select(*ACCOUNT_DAY, "ccy_id", *AMOUNTS)
+        accounts = account_numbers(sources.snapshots("ar", dates))
+        versions = sources.table(ACCOUNT_DIMENSION)
+        to_products = account_links(sources, dates, LinkType.MAIN_PRODUCT)
+        to_parties = account_links(sources, dates, LinkType.HOLDER, LinkType.BOOKING_UNIT)
+        hot = find_hot_keys(
+            numbers=as_of_sides(accounts, versions, ["ac_nbr"], dates),
+            products=bridge_sides(accounts, to_products, ACCOUNT_LINK_ENDS),
+            parties=multi_role_sides(accounts, to_parties, ACCOUNT_LINK_ENDS),
+            balances=[balances.select(ACCOUNT_DAY)],
+        )
+        return cls(sources, dates, balances, accounts, versions, to_products, to_parties, hot)
+
+
 def fact_account_balance(
-    sources: Sources, dimensions: Mapping[Dimension, DataFrame], dates: Sequence[date]
+    given: FactSources, dimensions: Mapping[Dimension, DataFrame]
 ) -> DataFrame:
     """The fact rows of the given dates. A failed lookup gives a null key; orphans are dropped.
 
     Four of the keys depend on the account alone and are resolved per account first, so the
-    balances, by far the largest input, are shuffled once. One pass over the sources' keys finds the
-    hot ones of all the joins.
+    balances, by far the largest input, are shuffled once.
     """
+    dates, hot, ends = given.dates, given.hot, ACCOUNT_LINK_ENDS
 
     def coded(dimension: Dimension, code: str, source_code: str) -> tuple[DataFrame, DataFrame]:
         """Each entity of the day as ``obj_id``, and the versions, both with their code."""
         columns = {"obj_id": dimension.source_key, "code": source_code, "snap_dt": "snap_dt"}
         versions = dimensions[dimension].withColumnRenamed(code, "code")
         return (
-            project_rename(sources.snapshots(dimension.source, dates), columns),
+            project_rename(given.origin.snapshots(dimension.source, dates), columns),
             versions.select("code", dimension.surrogate_key, "eff_dt", "end_dt"),
         )
 
@@ -90,30 +132,17 @@ def fact_account_balance(
         valid = valid_on_dates(versions, dates)
         return entities.join(valid, ["code", "snap_dt"], "left").drop("code")
 
-    balances = sources.snapshots("ar_tvr_smy", dates).select(*ACCOUNT_DAY, "ccy_id", *AMOUNTS)
-    accounts, ends = account_numbers(sources.snapshots("ar", dates)), ACCOUNT_LINK_ENDS
-    by_number = accounts, sources.table(ACCOUNT_DIMENSION), ["ac_nbr"], dates
-    by_code = *coded(CUSTOMER, "cst_code", "unq_id_in_src_stm"), ["code"], dates
-    to_products = account_links(sources, dates, LinkType.MAIN_PRODUCT)
-    to_parties = account_links(sources, dates, LinkType.HOLDER, LinkType.BOOKING_UNIT)
-    hot = find_hot_keys(
-        numbers=as_of_sides(*by_number),
-        codes=as_of_sides(*by_code),
-        products=bridge_sides(accounts, to_products, ends),
-        parties=multi_role_sides(accounts, to_parties, ends),
-        balances=[balances.select(ACCOUNT_DAY)],
-    )
-
     products = keys_of_few(*coded(PRODUCT, "pd_code", "unq_id_in_src_stm"))
     units = keys_of_few(*coded(ORG_UNIT, "ou_code", "ou_code"))
-    customers = join_as_of(*by_code, hot["codes"]).drop("code")
-    keys = join_as_of(*by_number, hot["numbers"]).drop("ac_nbr")
-    keys = join_bridge(keys, to_products, products, ends, hot["products"])
-    keys = join_multi_role(keys, to_parties, [customers, units], ends, hot["parties"])
+    customers = join_as_of(*coded(CUSTOMER, "cst_code", "unq_id_in_src_stm"), ["code"], dates)
+    parties = [customers.drop("code"), units]
+    keys = join_as_of(given.accounts, given.account_versions, ["ac_nbr"], dates, hot["numbers"])
+    keys = join_bridge(keys.drop("ac_nbr"), given.to_products, products, ends, hot["products"])
+    keys = join_multi_role(keys, given.to_parties, parties, ends, hot["parties"])
 
     currency_day = ["ccy_id", "snap_dt"]
     currencies = valid_on_dates(dimensions[CURRENCY], dates).select(*currency_day, "ccy_dim_id")
-    priced = join_small(balances, currencies, currency_day, "left").drop("ccy_id")
+    priced = join_small(given.balances, currencies, currency_day, "left").drop("ccy_id")
     # An account has many combinations of keys if it has many rows or many links.
     (pooled,), (repeated, many_products), (_, many_parties, _) = (
         hot[join] for join in ("balances", "products", "parties")
@@ -144,7 +173,15 @@ def missed_dates(warehouse: Warehouse, sources: Sources) -> list[date]:
 
 
 def fact_rows(warehouse: Warehouse, sources: Sources, dates: Sequence[date]) -> DataFrame:
-    """The fact rows of some dates by the stored dimensions; refused while one of those is behind.
+    """The fact rows of some dates by the stored dimensions; refused while one is behind."""
+    dimensions = _stored_dimensions(warehouse, sources, dates)
+    return fact_account_balance(FactSources.of(sources, dates), dimensions)
+
+
+def _stored_dimensions(
+    warehouse: Warehouse, sources: Sources, dates: Sequence[date]
+) -> dict[Dimension, DataFrame]:
+    """The versions that can be valid on these dates; refused while a dimension is behind.
 
     It is behind if no load has run for the last date, or an extract has arrived since one did.
     """
@@ -159,25 +196,33 @@ def fact_rows(warehouse: Warehouse, sources: Sources, dates: Sequence[date]) ->
 
     if behind := [d.name for d, table in tables.items() if is_behind(d, table)]:
         raise DimensionsNotReady(f"not loaded through {max(dates)}: {', '.join(behind)}")
-    dimensions = {d: table.read(ending_from(table, min(dates))) for d, table in tables.items()}
-    return fact_account_balance(sources, dimensions, dates)
+    return {d: table.read(ending_from(table, min(dates))) for d, table in tables.items()}
 
 
 def load_fact_dates(warehouse: Warehouse, sources: Sources, dates: Collection[date]) -> Table:
     """Replace the fact's rows for these dates, in steps that each take effect as a whole."""
+    fact = _loadable_fact(warehouse, dates)
+    for step in in_steps(dates):
+        fact = _store(fact, fact_rows(warehouse, sources, step), step)
+    return fact
+
+
+def _loadable_fact(warehouse: Warehouse, dates: Collection[date]) -> Table:
     fact = fact_table(warehouse)
     if archived := [day for day in dates if withheld_dates(fact).get(day) == ARCHIVED]:
         raise BackdatedLoad(f"{min(archived)} has been moved to the archive")
-    for step in in_steps(dates):
-        rows, withheld = fact_rows(warehouse, sources, step), withheld_dates(fact)
-        if withheld.keys() & step:
-            rest = {day.isoformat(): why for day, why in withheld.items() if day not in step}
-            fact = replace_report_dates(fact, rows, step, withheld=rest)
-        else:
-            fact = replace_report_dates(fact.unguarded(), rows, step)
     return fact
 
 
+def _store(fact: Table, rows: DataFrame, dates: Sequence[date]) -> Table:
+    """Replace the rows of these dates, which are then no longer withheld."""
+    withheld = withheld_dates(fact)
+    if withheld.keys().isdisjoint(dates):
+        return replace_report_dates(fact.unguarded(), rows, dates)
+    rest = {day.isoformat(): why for day, why in withheld.items() if day not in dates}
+    return replace_report_dates(fact, rows, dates, withheld=rest)
+
+
 def load_fact(
     warehouse: Warehouse, sources: Sources, first: date, last: date | None = None
 ) -> Table:
@@ -197,29 +242,41 @@ def live_dates(warehouse: Warehouse, sources: Sources, first: date, last: date)
 def load_star(warehouse: Warehouse, sources: Sources) -> Table:
     """Bring the fact's dimensions up to the latest balances, then load every date of balances."""
     last = sources.latest_date("ar_tvr_smy")
-    run_together(
-        warehouse.spark,
-        lambda dimension: catch_up(warehouse, dimension, sources, through=last),
-        FACT_DIMENSIONS,
-    )
-    return load_fact(warehouse, sources, min([last, *sources.dates("ar_tvr_smy")]), last)
+    dates = live_dates(warehouse, sources, min([last, *sources.dates("ar_tvr_smy")]), last)
+
+    def get_ready() -> list[FactSources]:
+        return [FactSources.of(sources, step) for step in in_steps(dates)]
+
+    with meanwhile(warehouse.spark, get_ready) as steps:
+        run_together(
+            warehouse.spark,
+            lambda dimension: catch_up(warehouse, dimension, sources, through=last),
+            FACT_DIMENSIONS,
+        )
+    fact = _loadable_fact(warehouse, dates)
+    for step in steps.result():
+        dimensions = _stored_dimensions(warehouse, sources, step.dates)
+        fact = _store(fact, fact_account_balance(step, dimensions), step.dates)
+    return fact
 
 
 def with_versions(
     warehouse: Warehouse, rows: DataFrame, wanted: Mapping[Dimension, Sequence[str | Column]]
 ) -> DataFrame:
     """Add the ``wanted`` columns of the versions that the rows' surrogate keys identify."""
-    keyed = rows
-    for dimension, columns in wanted.items():
-        key = dimension.surrogate_key
-        versions = dimension_table(warehouse, dimension).read().select(key, *columns)
-        if dimension is CUSTOMER:
+    lookups = {
+        d.surrogate_key: dimension_table(warehouse, d).read().select(d.surrogate_key, *columns)
+        for d, columns in wanted.items()
+    }
+    keyed, sizes = rows, broadcast_sizes(*lookups.values())
+    for (key, versions), size in zip(lookups.items(), sizes, strict=True):
+        if key != CUSTOMER.surrogate_key or is_small(versions, size):
+            rows = join_small(rows, versions, [key], "left", keyed, size)
+        else:
             # Customers can be too many to broadcast, and the rows without one need no shuffle.
             known = F.col(key).isNotNull()
-            found = join_small(rows.where(known), versions, [key], "left", keyed.where(known))
+            found = join_skewed(rows.where(known), versions, [key], "left", keyed.where(known))
             rows = found.unionByName(rows.where(~known), allowMissingColumns=True)
-        else:
-            rows = join_small(rows, versions, [key], "left", keyed)
     return rows
 
 
