@@ -56,12 +56,11 @@ def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the source tables of a folder as views."""
+    """DuckDB with the tables of a folder as views."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
