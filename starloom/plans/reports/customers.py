@@ -14,7 +14,7 @@ from starloom.operators.scd2 import with_previous
 from starloom.operators.skew import join_small, never_broadcast
 from starloom.operators.snapshots import latest_per_key
 from starloom.plans.accounts import ACCOUNT_DAY, account_balances, linked, party_links, per_holder
-from starloom.scratch import Scratch
+from starloom.scratch import result_scratch
 from starloom.sources.catalog import ParquetSources, Sources
 
 TOP_PLACES = 10
@@ -169,7 +169,8 @@ def product_pair_holdings(
     """
     sources = ParquetSources(spark, source_dir)
     basket, customers = F.col("basket"), F.sum("customers").alias("customers")
-    baskets, everyone = Scratch(spark).keep_measured(_baskets(sources, day), F.sum("customers"))
+    scratch = result_scratch(spark)
+    baskets, everyone = scratch.keep_measured(_baskets(sources, day), F.sum("customers"))
     pairs = (
         baskets.select("*", F.posexplode(basket).alias("at", "pd_id_a"))
         .groupBy("pd_id_a", F.slice(basket, F.col("at") + 2, F.size(basket)).alias("ending"))

@@ -77,20 +77,23 @@ def measure(rows: DataFrame, aggregate: Column) -> Any:
     return observation.get["measure"]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` for a result that is handed on lazily.
+def result_scratch(spark: SparkSession) -> Scratch:
+    """A folder for what a lazily returned result reads.
 
-    Its files stay, unless the caller has said with ``releasing_results`` how long it needs them.
+    It stays, unless the caller has said with ``releasing_results`` how long it is needed.
     """
-    scratch = Scratch(rows.sparkSession)
-    if (block := _releasing.get()) is not None:
-        block.enter_context(scratch)
-    return scratch.keep(rows)
+    scratch, block = Scratch(spark), _releasing.get()
+    return scratch if block is None else block.enter_context(scratch)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a ``result_scratch``, and return them as read back."""
+    return result_scratch(rows.sparkSession).keep(rows)
 
 
 @contextmanager
 def releasing_results() -> Iterator[None]:
-    """Remove what ``materialize`` writes in the block when it ends, so save results before then."""
+    """Remove each ``result_scratch`` of the block when it ends, so save results before then."""
     with ExitStack() as block:
         block.callback(_releasing.reset, _releasing.set(block))
         yield
