@@ -15,8 +15,8 @@ from starloom.errors import StaleKeys
 from starloom.functions.dates import arrived_late, date_key_of, in_steps
 from starloom.operators.snapshots import union_all
 from starloom.plans.dimensions.loader import catch_up, dimension_table
-from starloom.plans.dimensions.progress import checked_through
-from starloom.plans.dimensions.recovery import load_skipped_dates, repair_late_rows, skipped_dates
+from starloom.plans.dimensions.progress import checked_through, loaded_through
+from starloom.plans.dimensions.recovery import load_skipped_dates, repair_late_rows, unseen_dates
 from starloom.plans.dimensions.specs import DIMENSION_JOBS, Dimension
 from starloom.plans.facts.balance import (
     FACT_DIMENSIONS,
@@ -29,7 +29,7 @@ from starloom.plans.facts.balance import (
 from starloom.plans.facts.reconciliation import stale_keys
 from starloom.scratch import Scratch, measure
 from starloom.sources.catalog import Sources
-from starloom.sources.sinks import REPORT_DATE, differing_partitions
+from starloom.sources.sinks import REPORT_DATE, differing_partitions, report_dates
 from starloom.sources.warehouse import Warehouse
 
 # The daily tables from which the fact and its dimensions are made.
@@ -44,9 +44,9 @@ def backfill(
 ) -> None:
     """Load every date, or every one up to ``through``, that the sources have and the tables lack.
 
-    That includes holes, and dates whose load ran before the extract arrived. Fact dates that were
-    cleared or archived stay empty. Loaded ones stay as they are, unless a dimension had skipped a
-    date before them and they come out differently with it.
+    That includes holes, and dates whose load ran before one of their extracts arrived. Fact dates
+    that were cleared or archived stay empty. Loaded ones stay as they are, unless a dimension
+    lacked an extract of that date or an earlier one, and they come out differently with it.
     """
     if through is None:
         main_sources = {"ar_tvr_smy", *(dimension.source for dimension in dimensions)}
@@ -58,8 +58,13 @@ def backfill(
         load_skipped_dates(warehouse, dimension, sources)
         catch_up(warehouse, dimension, sources, through)
 
-    skipped = (day for d in FACT_DIMENSIONS for day in skipped_dates(warehouse, d, sources))
-    _doubt_fact(warehouse, min(skipped, default=None))
+    def pending(dimension: Dimension) -> list[date]:
+        table = dimension_table(warehouse, dimension)
+        last = max(through, loaded_through(table) or through)
+        return unseen_dates(table, dimension, sources, last)
+
+    if changing := [day for d in dimensions if d in FACT_DIMENSIONS for day in pending(d)]:
+        doubt_loaded_dates(warehouse, min(changing))
     run_together(warehouse.spark, complete, dimensions)
     _settle_fact(warehouse, sources)
     missed = [day for day in missed_dates(warehouse, sources) if day <= through]
@@ -88,6 +93,12 @@ def restate(warehouse: Warehouse, sources: Sources, arrived_since: date | None =
     return changed
 
 
+def doubt_loaded_dates(warehouse: Warehouse, since: date) -> None:
+    """Have the next backfill or restatement compare the fact's dates from ``since`` on, if any."""
+    if any(day >= since for day in report_dates(fact_table(warehouse))):
+        _doubt_fact(warehouse, since)
+
+
 def _doubt_fact(warehouse: Warehouse, since: date | None) -> None:
     fact = fact_table(warehouse)
     if since and since.isoformat() < (fact.properties.get("in_doubt_from") or date.max.isoformat()):

@@ -26,10 +26,11 @@ from starloom.functions.run_status import (
     SUCCEEDED,
 )
 from starloom.operators.snapshots import union_all
-from starloom.plans.backfill import backfill
+from starloom.plans.backfill import backfill, doubt_loaded_dates
 from starloom.plans.dimensions.loader import dimension_table, load_date
 from starloom.plans.dimensions.progress import loaded_through
-from starloom.plans.dimensions.specs import DIMENSION_JOBS
+from starloom.plans.dimensions.recovery import completed_dates, load_skipped_dates
+from starloom.plans.dimensions.specs import DIMENSION_JOBS, Dimension
 from starloom.plans.facts.balance import (
     FACT_DIMENSIONS,
     FACT_JOB,
@@ -80,7 +81,7 @@ def run_day(
 ) -> RunReport:
     """Run the named jobs for ``day``. Those that the log shows as succeeded run only ``again``.
 
-    A job that succeeded before its extract was there runs again once it is, and so does the fact.
+    A job that succeeded before an extract was there runs again once it is, and so does the fact.
     A job that fails is logged as such and holds back only the fact, if the fact reads its table.
     """
     unknown = [name for name in job_names if name not in DAILY_JOBS]
@@ -99,6 +100,8 @@ def run_day(
         statuses[FACT_JOB] = STARTING
         _Run(warehouse, day).log(LAUNCH, {FACT_JOB: STARTING})
         due.append(FACT_JOB)
+    if set(needed) & set(due):
+        doubt_loaded_dates(warehouse, day + timedelta(days=1) if FACT_JOB in due else day)
     statuses |= _run_logged(warehouse, sources, day, [name for name in due if name != FACT_JOB])
 
     ready = all(statuses[name] == SUCCEEDED for name in needed)
@@ -118,10 +121,12 @@ def run_report(warehouse: Warehouse, day: date, job_names: Sequence[str] = DAILY
 
 
 def _ran_too_early(warehouse: Warehouse, sources: Sources, day: date, job_name: str) -> bool:
-    """Whether a job has stored nothing for ``day``, although its source has rows now."""
+    """Whether a job went without an extract of ``day`` that is there now."""
     if job_name == FACT_JOB:
         fact, source = fact_table(warehouse), "ar_tvr_smy"
         lacking = day not in {*report_dates(fact), *withheld_dates(fact)}
+    elif _lookup_came_since(warehouse, sources, day, DIMENSION_JOBS[job_name]):
+        return True
     else:
         dimension = DIMENSION_JOBS[job_name]
         latest, source = loaded_through(dimension_table(warehouse, dimension)), dimension.source
@@ -129,6 +134,14 @@ def _ran_too_early(warehouse: Warehouse, sources: Sources, day: date, job_name:
     return lacking and not sources.snapshots(source, [day]).isEmpty()
 
 
+def _lookup_came_since(
+    warehouse: Warehouse, sources: Sources, day: date, dimension: Dimension
+) -> bool:
+    """Whether ``day``, the latest date, can be completed. Earlier ones are left to a backfill."""
+    table = dimension_table(warehouse, dimension)
+    return day == loaded_through(table) and day in completed_dates(table, sources)
+
+
 def _now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat()
 
@@ -165,6 +178,8 @@ def _run_logged(
     def load(name: str) -> None:
         if name == FACT_JOB:
             load_fact(warehouse, sources, day)
+        elif _lookup_came_since(warehouse, sources, day, DIMENSION_JOBS[name]):
+            load_skipped_dates(warehouse, DIMENSION_JOBS[name], sources, since=day)
         else:
             load_date(warehouse, DIMENSION_JOBS[name], sources, day)
 

@@ -8,7 +8,8 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -148,10 +149,14 @@ def _stage(
 
     sources, staged = respecting_erasure(warehouse, sources), Observation()
     refused = F.when(F.col("reason").isNotNull(), row_bytes(dimension.key, "snap_dt", "reason"))
+    # One row with all its looked-up values shows that their extracts are there, at no extra pass.
+    filled = reduce(and_, map(F.isnotnull, dimension.lookups.values()), F.lit(True))
+    seen_dates = F.collect_set("snap_dt"), F.collect_set(F.when(filled, F.col("snap_dt")))
     with Scratch(warehouse.spark) as scratch:
-        candidates, (arrived, refused_bytes) = scratch.keep_measured(
-            dimension.candidates(sources, dates), F.struct(F.collect_set("snap_dt"), F.sum(refused))
+        candidates, (arrived, complete, refused_bytes) = scratch.keep_measured(
+            dimension.candidates(sources, dates), F.struct(*seen_dates, F.sum(refused))
         )
+        awaited = dimension.missing_lookups(sources, set(arrived) - set(complete))
         if not arrived:
             logger.warning("%s has no rows from %s to %s", dimension.source, min(dates), max(dates))
         with meanwhile(warehouse.spark, set_rejects_aside):
@@ -159,7 +164,8 @@ def _stage(
             delta, last_key = number_delta(dimension, delta, base)
             delta = delta.observe(staged, F.count("*").alias("rows"), last_key.alias("last_key"))
             staging = stage_overwrite(staging_table(warehouse, dimension), delta)
-    reached = progress(base, arrived, max(*dates, checked_through(base) or date.min))
+    gained = {day: awaited.get(day, []) for day in arrived}
+    reached = progress(base, gained, max(*dates, checked_through(base) or date.min))
     return StagedLoad(dimension, base, staging, reached, **staged.get)
 
 

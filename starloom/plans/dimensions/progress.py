@@ -1,13 +1,14 @@
 """Which dates a stored dimension holds, kept with its rows as properties of the table.
 
 A load may run before its extract has arrived. That date has then been checked, which lets the fact
-go ahead, but it has not been loaded, so the next catch-up takes it in.
+go ahead, but it has not been loaded, so the next catch-up takes it in. If only a source that it
+looks values up in was missing, the date is loaded but awaits that source.
 
 A table that was stored before the dates were listed has only the latest one, as ``loaded_through``.
 That stays its lower limit, and a backfill replays the dates before it once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
@@ -30,13 +31,24 @@ def checked_through(table: Table) -> date | None:
     return _date(table, "checked_through") or _date(table, "loaded_through")
 
 
-def progress(table: Table, arrived: Iterable[date], checked: date) -> dict[str, Any]:
-    """The properties of a table that has gained these dates and holds none after ``checked``."""
+def awaited_sources(table: Table) -> dict[date, list[str]]:
+    """The dates that were loaded without the extracts of some sources, with the names of those."""
+    awaited = table.properties.get("awaited", {})
+    return {date.fromisoformat(day): names for day, names in awaited.items()}
+
+
+def progress(table: Table, arrived: Mapping[date, list[str]], checked: date) -> dict[str, Any]:
+    """The properties of a table that has gained some dates and holds none after ``checked``.
+
+    ``arrived`` has those dates, each with the sources that it still awaits.
+    """
     loaded, unlisted = {*loaded_dates(table), *arrived}, _date(table, "loaded_through")
+    awaited = {day: names for day, names in {**awaited_sources(table), **arrived}.items() if names}
     return {
         "loaded_dates": sorted(day.isoformat() for day in loaded if day <= checked),
         "loaded_through": min(unlisted, checked).isoformat() if unlisted else None,
         "checked_through": checked.isoformat(),
+        "awaited": {day.isoformat(): sorted(awaited[day]) for day in awaited if day <= checked},
     }
 
 

@@ -20,6 +20,7 @@ from starloom.plans.dimensions.loader import (
     stage_load,
 )
 from starloom.plans.dimensions.progress import (
+    awaited_sources,
     checked_through,
     loaded_dates,
     loaded_through,
@@ -52,7 +53,7 @@ def roll_back(warehouse: Warehouse, name: str, day: date) -> Table:
     kept = versions.where(~started_later).withColumn(
         "end_dt", F.when(closed_later, OPEN_END).otherwise(F.col("end_dt"))
     )
-    reached = progress(table, [], min(day, checked_through(table) or day))
+    reached = progress(table, {}, min(day, checked_through(table) or day))
     return table.replace_partitions(kept, partitions, **reached)
 
 
@@ -70,30 +71,37 @@ def repair_late_rows(
     latest = checked_through(table)
     if latest is None:
         return table
-    unseen = _unseen_dates(table, dimension, sources, latest)
+    unseen = unseen_dates(table, dimension, sources, latest)
     if unseen and arrived_since:
         rows = sources.snapshots(dimension.source, unseen)
         unseen = distinct_dates(rows.where(F.col("ld_ts").cast("date") >= arrived_since))
     return _replay(warehouse, dimension, table, sources, arrived_late(arrived_since), unseen)
 
 
-def skipped_dates(warehouse: Warehouse, dimension: Dimension, sources: Sources) -> list[date]:
-    """The dates of the source that were never loaded, although a later one was."""
-    table = dimension_table(warehouse, dimension)
-    return _unseen_dates(table, dimension, sources, loaded_through(table) or date.min)
-
-
-def load_skipped_dates(warehouse: Warehouse, dimension: Dimension, sources: Sources) -> Table:
-    """Work in the ``skipped_dates`` as ``repair_late_rows`` would, and no other late rows."""
+def load_skipped_dates(
+    warehouse: Warehouse, dimension: Dimension, sources: Sources, since: date = date.min
+) -> Table:
+    """Work in the ``unseen_dates`` from ``since`` to the latest loaded, and no other late rows."""
     table = dimension_table(warehouse, dimension)
-    if skipped := skipped_dates(warehouse, dimension, sources):
+    unseen = unseen_dates(table, dimension, sources, loaded_through(table) or date.min)
+    if skipped := [day for day in unseen if day >= since]:
         return _replay(warehouse, dimension, table, sources, F.lit(False), skipped)
     return table
 
 
-def _unseen_dates(table: Table, dimension: Dimension, sources: Sources, last: date) -> list[date]:
+def unseen_dates(table: Table, dimension: Dimension, sources: Sources, last: date) -> list[date]:
+    """The dates up to ``last`` that have an extract which no load has seen, unless archived."""
     unseen = set(sources.dates(dimension.source)) - loaded_dates(table)
-    return sorted(day for day in unseen if day <= last)
+    unseen |= completed_dates(table, sources)
+    archived = table.properties.get("archived_through", "")
+    return sorted(day for day in unseen if day <= last and day.isoformat() > archived)
+
+
+def completed_dates(table: Table, sources: Sources) -> set[date]:
+    """The loaded dates for which an awaited source has delivered since."""
+    awaited = awaited_sources(table)
+    held = {name: set(sources.dates(name)) for name in set().union(*awaited.values())}
+    return {day for day, names in awaited.items() if any(day in held[name] for name in names)}
 
 
 def _replay(
@@ -130,7 +138,8 @@ def _replay(
 
         untouched = stored.join(late_keys, key, "left_anti")
         versions = untouched.unionByName(scd2_apply(standing, delta, key))
-        reached = progress(table, unseen, checked_through(table))
+        gained = dimension.missing_lookups(sources, unseen)
+        reached = progress(table, gained, checked_through(table))
         return table.replace_partitions(versions, partitions, last_key=last_key, **reached)
 
 

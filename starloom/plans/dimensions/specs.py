@@ -1,6 +1,6 @@
 """The warehouse's dimensions. One loader serves them all, so a dimension is only a description."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from datetime import date
 
@@ -68,6 +68,16 @@ class Dimension:
         values = [f"{name} {self.types.get(name, 'string')}" for name in names]
         return ", ".join([*surrogate, *values, "eff_dt date", "end_dt date"])
 
+    @property
+    def lookups(self) -> Mapping[str, str]:
+        """The other daily sources that a load reads, each with the column that it fills."""
+        return {}
+
+    def missing_lookups(self, sources: Sources, dates: Collection[date]) -> dict[date, list[str]]:
+        """For each date, the ``lookups`` that have no extract of it."""
+        held = {name: set(sources.dates(name)) for name in self.lookups} if dates else {}
+        return {day: [name for name in held if day not in held[name]] for day in dates}
+
     def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
         """One row per key, null too, and date, with a ``reason`` to reject it unless loadable."""
         return self._with_reason(self._own_rows(sources, dates), CONFLICTING_ROWS)
@@ -110,6 +120,10 @@ class CustomerDimension(Dimension):
     unit_link: LinkType
     unit_column: str
 
+    @property
+    def lookups(self) -> Mapping[str, str]:
+        return {"ip": "cst_nm", "ou": "prim_ou_code"}
+
     def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
         """A customer has one joined row exactly when its rows, names and units each agree.
 

@@ -100,6 +100,30 @@ def test_a_backfill_fills_a_missing_middle_date_once(
     assert fact_table(warehouse).read([20220929]).inputFiles() == thursday
 
 
+@pytest.mark.parametrize(("name", "day"), [("cst", MONDAY), ("ip", FRIDAY), ("ou", MONDAY)])
+def test_a_backfill_takes_in_one_extract_that_came_after_the_others(
+    spark, warehouse, tables, sources, uninterrupted, name, day
+):
+    backfill(warehouse, sources_of(spark, **tables | {name: without_day(tables, day)[name]}))
+    backfill(warehouse, sources)
+    filled = versions(warehouse)
+    backfill(warehouse, sources)
+    assert versions(warehouse) == filled
+    assert content(warehouse) == uninterrupted
+
+
+def test_a_day_that_ran_before_its_names_came_runs_again(spark, warehouse, tables, sources):
+    nameless = sources_of(spark, **tables | {"ip": without_day(tables, MONDAY)["ip"]})
+    catch_up(warehouse, CUSTOMER, sources, FRIDAY)
+    for state in (nameless, sources):
+        assert run_day(warehouse, state, MONDAY, ["dim_customer_load"]).succeeded
+    assert rows_of(warehouse.read("cst_dim"), "cst_nm", "eff_dt", "end_dt") == [
+        ("Ann", THURSDAY, OPEN_END),
+        ("Bob", THURSDAY, FRIDAY),
+        ("Rob", FRIDAY, OPEN_END),
+    ]
+
+
 def test_a_dimension_stored_without_its_list_of_dates_gets_what_it_lost(spark, warehouse, sources):
     rows = frame(spark, RESOURCE.schema, [(1, "desk", "old", THURSDAY, OPEN_END)])
     dimension_table(warehouse, RESOURCE).append(rows, loaded_through=str(MONDAY), last_key=1)
