@@ -5,6 +5,7 @@ the earliest such date before any dimension is touched, and keeps the note until
 compared from there on. A job that stops halfway is completed by the next one.
 """
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -20,6 +21,7 @@ from starloom.plans.dimensions.recovery import load_skipped_dates, repair_late_r
 from starloom.plans.dimensions.specs import DIMENSION_JOBS, Dimension
 from starloom.plans.facts.balance import (
     FACT_DIMENSIONS,
+    archived_before,
     fact_rows,
     fact_table,
     live_dates,
@@ -32,6 +34,8 @@ from starloom.sources.catalog import Sources
 from starloom.sources.sinks import REPORT_DATE, differing_partitions, report_dates
 from starloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The daily tables from which the fact and its dimensions are made.
 STAR_SOURCES = ("ou", "ccy", "pd", "cst", "ip", "ar", "ar_tvr_smy")
 
@@ -68,7 +72,10 @@ def backfill(
     run_together(warehouse.spark, complete, dimensions)
     _settle_fact(warehouse, sources)
     missed = [day for day in missed_dates(warehouse, sources) if day <= through]
-    load_fact_dates(warehouse, sources, missed)
+    cut_off = archived_before(fact_table(warehouse))
+    if closed := [day.isoformat() for day in missed if day < cut_off]:
+        logger.warning("not loaded, being before the archive's cut-off: %s", ", ".join(closed))
+    load_fact_dates(warehouse, sources, [day for day in missed if day >= cut_off])
 
 
 def restate(warehouse: Warehouse, sources: Sources, arrived_since: date | None = None) -> list[int]:
@@ -112,9 +119,7 @@ def _settle_fact(warehouse: Warehouse, sources: Sources) -> list[int]:
         return replaced
     first = date.fromisoformat(fact.properties["in_doubt_from"])
     last = min(checked_through(dimension_table(warehouse, d)) or date.min for d in FACT_DIMENSIONS)
-    closed_before = fact.properties.get("archived_before", "")
-    dates = live_dates(warehouse, sources, first, last)
-    for step in in_steps(day for day in dates if day.isoformat() >= closed_before):
+    for step in in_steps(live_dates(warehouse, sources, first, last)):
         with Scratch(warehouse.spark) as scratch:
             rows = scratch.keep(fact_rows(warehouse, sources, step))
             changed = differing_partitions(fact, fact.read(map(date_key_of, step)), rows)

@@ -12,6 +12,7 @@ from starloom.operators.skew import join_small
 from starloom.operators.snapshots import union_all
 from starloom.plans.dimensions.loader import catch_up, dimension_table
 from starloom.plans.dimensions.specs import CUSTOMER, DATED_CUSTOMER, DIMENSION_JOBS, PARTY
+from starloom.plans.retention import archives_of
 from starloom.sources.catalog import ParquetSources, Sources
 from starloom.sources.erased import erased_table, without_names
 from starloom.sources.table import Table, until_committed
@@ -28,11 +29,17 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> list[str]:
     """Set the names of these ``cst_id``s to null in every table, and in all loads to come.
 
     Each table changes as a whole, and its earlier versions can no longer be opened. Their files
-    still hold the names: the result lists those folders, which the caller has to delete. An archive
-    is a warehouse of its own and needs its own call. A call that stops can simply be repeated.
+    still hold the names: the result lists those folders, which the caller has to delete. The
+    warehouse's archives are erased too, but one that was moved since needs a call of its own. A
+    call that stops can simply be repeated.
     """
     register = erased_table(warehouse)
     erased = register.append(customers.select("cst_id").dropna().subtract(register.read())).read()
+    places = [warehouse, *archives_of(warehouse)]
+    return [folder for place in places for folder in _erase_names(place, erased)]
+
+
+def _erase_names(warehouse: Warehouse, erased: DataFrame) -> list[str]:
     columns = {
         dimension.name + suffix: (dimension.key, name)
         for dimension, name in _NAME_COLUMNS.items()

@@ -160,6 +160,11 @@ def withheld_dates(fact: Table) -> dict[date, str]:
     return {date.fromisoformat(day): why for day, why in withheld.items()}
 
 
+def archived_before(fact: Table) -> date:
+    """The latest cut-off of an archiving. The versions of earlier dates may be gone."""
+    return date.fromisoformat(fact.properties.get("archived_before", date.min.isoformat()))
+
+
 def withhold_dates(fact: Table, dates: Collection[date], why: str = CLEARED) -> Table:
     """Empty report dates, and keep all loads but one that names such a date from filling them."""
     withheld = fact.properties.get("withheld", {}) | {day.isoformat(): why for day in dates}
@@ -211,6 +216,8 @@ def _loadable_fact(warehouse: Warehouse, dates: Collection[date]) -> Table:
     fact = fact_table(warehouse)
     if archived := [day for day in dates if withheld_dates(fact).get(day) == ARCHIVED]:
         raise BackdatedLoad(f"{min(archived)} has been moved to the archive")
+    if closed := [day for day in dates if day < archived_before(fact)]:
+        raise BackdatedLoad(f"{min(closed)} is closed, as its versions may be in the archive")
     return fact
 
 
@@ -233,10 +240,10 @@ def load_fact(
 
 
 def live_dates(warehouse: Warehouse, sources: Sources, first: date, last: date) -> list[date]:
-    """The dates in a range that have balances or fact rows, and are not withheld."""
+    """The dates in a range that have balances or fact rows, and are not withheld or closed."""
     fact = fact_table(warehouse)
     known = {*sources.dates("ar_tvr_smy"), *report_dates(fact)} - withheld_dates(fact).keys()
-    return sorted(day for day in known if first <= day <= last)
+    return sorted(day for day in known if max(first, archived_before(fact)) <= day <= last)
 
 
 def load_star(warehouse: Warehouse, sources: Sources) -> Table:

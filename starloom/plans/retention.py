@@ -4,6 +4,7 @@ Rows reach the archive before they leave the live tables, and fact rows leave be
 do. A run that stops has therefore lost nothing, and running it again doubles nothing.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,19 @@ from starloom.plans.facts.balance import (
     ARCHIVED,
     FACT_DIMENSIONS,
     FACT_JOB,
+    archived_before,
     fact_table,
     load_star,
     withhold_dates,
 )
 from starloom.scratch import Scratch
 from starloom.sources.catalog import ParquetSources
+from starloom.sources.files import Files
 from starloom.sources.sinks import REPORT_DATE, merge_distinct, replace_report_dates, report_dates
 from starloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_CUT_OFF = date(2022, 10, 5)
 
 
@@ -35,17 +40,22 @@ def archive_before(warehouse: Warehouse, archive: Warehouse, cut_off: date) -> N
     """Move the report dates before ``cut_off``, except each month's last, and the unused versions.
 
     A version moves if it ended by ``cut_off`` and no live fact row has its key. The time before the
-    cut-off is closed from then on: backfills and restatements leave it as it is.
+    cut-off is closed from then on: backfills and restatements leave it as it is, and a load of
+    such a date is refused. The warehouse remembers the archive, so that an erasure reaches it.
     """
-    if archive.root == warehouse.root or cut_off >= OPEN_END:
+    if _address(archive) == _address(warehouse) or cut_off >= OPEN_END:
         raise ConfigurationError("an archive needs a folder of its own and a cut-off in the past")
     fact = fact_table(warehouse)
     month_ends = {(day.year, day.month): day for day in report_dates(fact)}.values()
     if dates := [day for day in report_dates(fact) if day < cut_off and day not in month_ends]:
         replace_report_dates(fact_table(archive), fact.read(map(date_key_of, dates)), dates)
         fact = withhold_dates(fact, dates, ARCHIVED)
-    if cut_off.isoformat() > fact.properties.get("archived_before", ""):
-        fact.annotate(archived_before=cut_off.isoformat())
+    noted = {
+        "archived_before": max(cut_off, archived_before(fact)).isoformat(),
+        "archives": sorted({*fact.properties.get("archives", ()), _address(archive)}),
+    }
+    if not noted.items() <= fact.properties.items():
+        fact.annotate(**noted)
     run_together(
         warehouse.spark,
         lambda dimension: _archive_versions(warehouse, archive, dimension, cut_off),
@@ -53,6 +63,21 @@ def archive_before(warehouse: Warehouse, archive: Warehouse, cut_off: date) -> N
     )
 
 
+def archives_of(warehouse: Warehouse) -> list[Warehouse]:
+    """The archives that rows were moved to, with a warning for each that is no longer there."""
+    archives = []
+    for root in fact_table(warehouse).properties.get("archives", ()):
+        if Files(warehouse.spark, root).is_folder(root):
+            archives.append(Warehouse(warehouse.spark, root))
+        else:
+            logger.warning("the archive %s is empty, or has been moved or deleted", root)
+    return archives
+
+
+def _address(warehouse: Warehouse) -> str:
+    return Files(warehouse.spark, warehouse.root).absolute(warehouse.root)
+
+
 def _archive_versions(
     warehouse: Warehouse, archive: Warehouse, dimension: Dimension, cut_off: date
 ) -> None:

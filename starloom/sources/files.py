@@ -10,6 +10,11 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """The path in a form that means the same from any working folder."""
+        given = self._path(path)
+        return path if given.isAbsolute() else self._system.makeQualified(given).toUri().getPath()
+
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 

@@ -184,6 +184,32 @@ def test_a_stopped_archiving_loses_and_doubles_nothing(spark, warehouse, sources
         load_fact(warehouse, sources, THURSDAY)
 
 
+@pytest.fixture(scope="module")
+def archived(spark, tables):
+    """A warehouse whose fact lacks Thursday, and its archive of all before Monday."""
+    warehouse, archive = Warehouse(spark), Warehouse(spark)
+    balances = without_day(tables, THURSDAY)["ar_tvr_smy"]
+    load_star(warehouse, sources_of(spark, **tables | {"ar_tvr_smy": balances}))
+    archive_before(warehouse, archive, MONDAY)
+    return warehouse, archive
+
+
+def test_no_date_is_loaded_once_its_versions_may_be_in_the_archive(archived, sources):
+    warehouse, _ = archived
+    backfill(warehouse, sources, dimensions=FACT_DIMENSIONS)
+    assert report_dates(fact_table(warehouse)) == [FRIDAY, MONDAY]
+    for day in (THURSDAY, FRIDAY):
+        with pytest.raises(BackdatedLoad, match="archive"):
+            load_fact(warehouse, sources, day)
+
+
+def test_an_erasure_reaches_the_archive(spark, archived):
+    warehouse, archive = archived
+    replaced = erase_customers(warehouse, frame(spark, "cst_id string", [("bob",)]))
+    assert rows_of(archive.read("cst_dim"), "cst_id", "cst_nm") == [("bob", None)]
+    assert set(archive.open("cst_dim").unused_folders()) < set(replaced)
+
+
 def test_erased_names_stay_only_in_the_folders_listed_for_deletion(
     spark, warehouse, sources, tmp_path
 ):
