@@ -46,11 +46,15 @@ class TokenLedger:
 
     Null is a value like any other in ids, sources, languages and versions, and a null count is 0.
     Rows of a batch that share an id all count, and are later revised or deleted together.
+
+    Once the journal holds more than ``most_batches``, they are netted into the last. No total
+    changes, and a revision reads about one row per stored count instead of all past changes.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "token") -> None:
+    def __init__(self, warehouse: Warehouse, name: str = "token", most_batches: int = 64) -> None:
         self._warehouse = warehouse
         self._name = name
+        self._most_batches = most_batches
 
     def next_batch(self) -> int:
         """The number of the first batch that is not committed."""
@@ -101,12 +105,19 @@ class TokenLedger:
                 raise ValueError(f"batch {_batches(journal)} has to come before batch {batch}")
             with Scratch(journal.spark) as scratch:
                 signed = changes(journal.read().drop("batch"), scratch)
-                net = signed.groupBy(*_COUNT).agg(F.sum("change").alias("change"))
-                delta = net.where(F.col("change") != 0).withColumn("batch", F.lit(batch))
-                return journal.append(delta, batches=batch + 1)
+                return journal.append(_netted(signed, batch), batches=batch + 1)
 
         until_committed(append)
-        until_committed(self._roll_up)
+        rolled_up = _batches(until_committed(self._roll_up))
+        until_committed(lambda: self._shorten_journal(rolled_up))
+
+    def _shorten_journal(self, rolled_up: int) -> Table:
+        """Only batches that the totals already include may lose their own numbers."""
+        journal = self._journal()
+        settled = [batch for batch in journal.partitions() if int(batch) < rolled_up]
+        if len(settled) <= self._most_batches:
+            return journal
+        return journal.replace_partitions(_netted(journal.read(settled), rolled_up - 1), settled)
 
     def _roll_up(self) -> Table:
         totals = self._warehouse.table(f"{self._name}_totals", _TOTALS_SCHEMA)
@@ -136,6 +147,11 @@ def _signed(counts: DataFrame) -> DataFrame:
     )
 
 
+def _netted(signed: DataFrame, batch: int) -> DataFrame:
+    net = signed.groupBy(*_COUNT).agg(F.sum("change").alias("change"))
+    return net.where(F.col("change") != 0).withColumn("batch", F.lit(batch))
+
+
 def _negated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change", -F.col("change"))
 

@@ -55,6 +55,15 @@ def test_a_batch_takes_effect_once_and_in_its_turn(spark, warehouse):
     assert rows_of(ledger.deltas(), "batch", "change", "n_tokens") == [(0, 1, 10), (1, -1, 10)]
 
 
+def test_the_journal_does_not_grow_with_the_number_of_revisions(spark, warehouse):
+    ledger = TokenLedger(warehouse, most_batches=2)
+    for batch in (0, 1, 2, 1, 3):
+        ledger.commit(batch, frame(spark, COUNTS, [(1, "web", "en", "v1", 10 + batch)]))
+    journal = rows_of(ledger.deltas(), "batch", "change", "n_tokens")
+    assert journal == [(2, 1, 12), (3, -1, 12), (3, 1, 13)]
+    assert rows_of(ledger.totals()) == [("web", "en", "v1", 1, 13)]
+
+
 def test_a_commit_that_stops_halfway_is_completed_by_its_retry(spark, warehouse, monkeypatch):
     def stop(*arguments, **properties):
         raise InterruptedError
