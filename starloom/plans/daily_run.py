@@ -165,7 +165,7 @@ class _Run:
             F.lit(_now()).cast("timestamp_ntz").alias("seen_ts"),
         )
         status = F.get(F.lit(list(statuses.values())), "seq")
-        apply_observations(self.warehouse, observations.withColumn("status", status))
+        apply_observations(self.warehouse, observations.withColumn("status", status), [self.day])
 
 
 def _run_logged(

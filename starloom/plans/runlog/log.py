@@ -1,5 +1,8 @@
 """The run log: a launch adds a row, and a polled status replaces all rows of its job and day."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,13 +121,20 @@ def append_launches(warehouse: Warehouse, observations: DataFrame) -> Table:
     return log
 
 
-def apply_observations(warehouse: Warehouse, observations: DataFrame) -> Table:
-    """Apply launches and polls to the stored log as one change, rewriting only their days."""
-    days = touched_partitions(log_table(warehouse), observations)
+def apply_observations(
+    warehouse: Warehouse, observations: DataFrame, days: Sequence[date] = ()
+) -> Table:
+    """Apply launches and polls to the stored log as one change, rewriting only their days.
+
+    A caller that knows all those ``days`` saves the pass that finds them.
+    """
 
     def apply() -> Table:
         log = log_table(warehouse)
-        return log.replace_partitions(runlog_upsert(log.read(days), observations), days)
+        if not log.partitions():
+            return log.overwrite(runlog_upsert(log.read(), observations))
+        touched = days or touched_partitions(log, observations)
+        return log.replace_partitions(runlog_upsert(log.read(touched), observations), touched)
 
     return until_committed(apply)
 
