@@ -1,8 +1,11 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.llm import neighbours
 from starloom.llm.jobs import embedding_neighbours
 from starloom.llm.multiprobe import HashTables, perturbations
 from starloom.llm.neighbours import build_index, nearest_neighbours
@@ -67,6 +70,16 @@ def test_a_crowded_bucket_is_split_and_ties_go_to_the_smaller_id(strained):
     assert recall(found, vectors, list(range(0, 300, 3)), 5) == 1
 
 
+def test_a_query_that_finds_its_buckets_empty_gets_the_best_of_all_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ENTRIES_PER_CELL", 100)
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(400, 8)).tolist()))
+    table = frame(spark, VECTORS, vectors.items())
+    index = build_index(table, table, k=5)
+    misfiled = replace(index, entries=index.entries.withColumn("bucket", F.lit(0).cast("bigint")))
+    found = rows_of(misfiled.search(table.where("vec_id < 10"), 5))
+    assert index.cells > 30 and recall(found, vectors, list(range(10)), 5) == 1
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-3.0, 0.0]), (3, [2.0, 5.0]), (3, [1.0, 9.0])]
     vectors = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
