@@ -86,7 +86,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     text = text or ""
     lowered = text.encode().lower().decode()
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, lowered) if len(m[2]) >= 12]
+    found = [("assign", *m.span()) for m in re.finditer(assign, lowered) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(found, key=lambda span: span[1])

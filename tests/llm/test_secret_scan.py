@@ -44,7 +44,14 @@ def test_patterns_match_as_stated_whatever_surrounds_them(model):
 
 def test_a_short_value_uses_up_the_keyword_inside_it(model):
     assert model.spans("token=secret = correcthorse") == []
-    assert model.spans("😀 secret = correcthorse") == [("assign", 11, 23)]
+    assert model.spans("😀 secret = correcthorse") == [("assign", 2, 23)]
+
+
+def test_an_assignment_is_reported_from_its_keyword_and_masked_from_its_value(spark, model):
+    rows = texts_frame(spark, [(1, "my API_KEY': 'correct.horse' ok")])
+    ((secrets,),) = rows_of(find_secrets(rows, model), "secrets")
+    assert [tuple(secret.values()) for secret in secrets] == [("assign", 3, 27)]
+    assert rows_of(redact_secrets(rows, model)) == [(1, "my API_KEY': '[SECRET]' ok")]
 
 
 @pytest.mark.parametrize("alphabet", KEY_ALPHABETS)
@@ -75,7 +82,7 @@ def test_overlapping_secrets_get_one_mark(spark, model):
     rows = texts_frame(spark, [(1, text)])
     ((secrets,),) = rows_of(find_secrets(rows, model), "secrets")
     found = [tuple(secret.values()) for secret in secrets]
-    assert found == [("assign", 11, 31), ("hex", 11, 31), (RANDOM, 36, 56)]
+    assert found == [("assign", 2, 31), ("hex", 11, 31), (RANDOM, 36, 56)]
     assert rows_of(redact_secrets(rows, model)) == [(1, 'é token = "[SECRET]" or [SECRET], done')]
 
 
