@@ -5,13 +5,18 @@ Nothing is deduplicated: a row comes out once per match, and a null key matches
 
 Each lookup measures its hot keys. A load of several can measure them all at once instead, from the
 ``*_sides`` of each, and pass them in as ``hot``.
+
+Given ``days``, the rows, links and targets of a lookup, and its result, carry such sets of dates in
+place of ``snap_dt``. What stays the same over many dates is then shuffled and joined only once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.day_sets import DAYS, DaySets
 from starloom.operators.skew import HotKeys, join_skewed, join_small, never_broadcast
 from starloom.operators.validity import valid_on_dates
 
@@ -27,11 +32,15 @@ def join_lookup(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def as_of_sides(
-    left: DataFrame, versions: DataFrame, on: Sequence[str], dates: Sequence[date]
+    left: DataFrame,
+    versions: DataFrame,
+    on: Sequence[str],
+    dates: Sequence[date],
+    days: DaySets | None = None,
 ) -> list[DataFrame]:
     """The two sets of keys that ``join_as_of`` measures."""
-    valid = valid_on_dates(versions, dates)
-    return [left.select(*on, "snap_dt"), valid.select(*on, "snap_dt").dropna()]
+    key = _key(on, days)
+    return [left.select(key), _valid(versions, dates, days).select(key).dropna()]
 
 
 def join_as_of(
@@ -40,15 +49,19 @@ def join_as_of(
     on: Sequence[str],
     dates: Sequence[date],
     hot: Sequence[HotKeys] = (),
+    days: DaySets | None = None,
 ) -> DataFrame:
     """Look up the versions that are valid on each row's ``snap_dt``, which is one of ``dates``."""
-    hot = hot or HotKeys.find_each(*as_of_sides(left, versions, on, dates))
-    return _attach(left, valid_on_dates(versions, dates), *hot)
+    hot = hot or HotKeys.find_each(*as_of_sides(left, versions, on, dates, days))
+    return _attach(left, _valid(versions, dates, days), hot, days)
 
 
-def bridge_sides(left: DataFrame, links: DataFrame, ends: tuple[str, str]) -> list[DataFrame]:
+def bridge_sides(
+    left: DataFrame, links: DataFrame, ends: tuple[str, str], days: DaySets | None = None
+) -> list[DataFrame]:
     """The two sets of keys that ``join_bridge`` measures."""
-    return [left.select(ends[0], "snap_dt"), links.select(ends[0], "snap_dt").dropna()]
+    key = _key(ends[:1], days)
+    return [left.select(key), links.select(key).dropna()]
 
 
 def join_bridge(
@@ -57,6 +70,7 @@ def join_bridge(
     target: DataFrame,
     ends: tuple[str, str],
     hot: Sequence[HotKeys] = (),
+    days: DaySets | None = None,
 ) -> DataFrame:
     """Follow each row's links into ``target``, a small table such as products, on the same date.
 
@@ -64,14 +78,17 @@ def join_bridge(
     ``left`` and the one that it shares with ``target``. A row without a link, or with a link that
     leads nowhere, stays with nulls. The links are resolved first, so ``left`` is joined only once.
     """
-    hot = hot or HotKeys.find_each(*bridge_sides(left, links, ends))
-    resolved = join_small(links.select(*ends, "snap_dt"), target, [ends[1], "snap_dt"], "left")
-    return _attach(left, resolved.drop(ends[1]), *hot)
+    hot = hot or HotKeys.find_each(*bridge_sides(left, links, ends, days))
+    links, far = links.select(*ends, DAYS if days else "snap_dt"), _key(ends[1:], days)
+    resolved = _joined(links, [target], far, days, partial(join_small, on=far, how="left"))
+    return _attach(left, resolved.drop(ends[1]), hot, days, links)
 
 
-def multi_role_sides(left: DataFrame, links: DataFrame, ends: tuple[str, str]) -> list[DataFrame]:
+def multi_role_sides(
+    left: DataFrame, links: DataFrame, ends: tuple[str, str], days: DaySets | None = None
+) -> list[DataFrame]:
     """The three sets of keys that ``join_multi_role`` measures."""
-    return [*bridge_sides(left, links, ends), links.select(ends[1], "snap_dt")]
+    return [*bridge_sides(left, links, ends, days), links.select(_key(ends[1:], days))]
 
 
 def join_multi_role(
@@ -80,12 +97,45 @@ def join_multi_role(
     targets: Sequence[DataFrame],
     ends: tuple[str, str],
     hot: Sequence[HotKeys] = (),
+    days: DaySets | None = None,
 ) -> DataFrame:
     """Like ``join_bridge``, trying each link's far end against several tables of any size."""
-    *near, far = hot or HotKeys.find_each(*multi_role_sides(left, links, ends))
-    resolved = far.join(links.select(*ends, "snap_dt"), targets, "left")
-    return _attach(left, resolved.drop(ends[1]), *near)
+    *near, far = hot or HotKeys.find_each(*multi_role_sides(left, links, ends, days))
+    links = links.select(*ends, DAYS if days else "snap_dt")
+    resolved = _joined(
+        links, targets, far.key.names, days, lambda rows, *found: far.join(rows, found, "left")
+    )
+    return _attach(left, resolved.drop(ends[1]), near, days, links)
+
+
+def _key(on: Sequence[str], days: DaySets | None) -> list[str]:
+    return list(on) if days else [*on, "snap_dt"]
+
 
+def _valid(versions: DataFrame, dates: Sequence[date], days: DaySets | None) -> DataFrame:
+    return days.of_periods(versions) if days else valid_on_dates(versions, dates)
+
+
+def _joined(
+    left: DataFrame,
+    rights: Sequence[DataFrame],
+    on: Sequence[str],
+    days: DaySets | None,
+    join: Callable[..., DataFrame],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    return days.join(left, rights, on, join, like) if days else join(left, *rights)
+
+
+def _attach(
+    left: DataFrame,
+    dated: DataFrame,
+    hot: Sequence[HotKeys],
+    days: DaySets | None,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    def join(rows: DataFrame, found: DataFrame) -> DataFrame:
+        return frequent.join_crowded(rows, never_broadcast(found), crowded, "left")
 
-def _attach(left: DataFrame, dated: DataFrame, hot: HotKeys, crowded: HotKeys) -> DataFrame:
-    return hot.join_crowded(left, never_broadcast(dated), crowded, "left")
+    frequent, crowded = hot
+    return _joined(left, [dated], frequent.key.names, days, join, like)

@@ -7,7 +7,7 @@ right side of a lookup is usually an aggregate, so these joins split the hot key
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Literal, Self
@@ -104,6 +104,18 @@ class HotKeys:
         every_slice = F.sequence(F.lit(0).cast("bigint"), self._slice_count() - 1)
         return rows.withColumn(salt, F.explode(every_slice))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        is_hot = self._digest().isin(list(self.slices))
+        return rows.where(~is_hot), rows.where(is_hot)
+
+    def condense(self, rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``rows``, with those of hot keys replaced by the few that ``shrink`` makes of them."""
+        if not self.slices:
+            return rows
+        ordinary, hot = self.split(rows)
+        return ordinary.unionByName(shrink(hot), allowMissingColumns=True)
+
     def join(
         self, left: DataFrame, rights: Sequence[DataFrame], how: str, also_on: Sequence[str] = ()
     ) -> DataFrame:
@@ -134,8 +146,11 @@ class HotKeys:
         wanted = joined.where(F.col("_matched").isNotNull() | ~is_crowded)
         return wanted.drop(_RIGHT_SALT, "_matched")
 
+    def _digest(self) -> Column:
+        return F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in self.key))
+
     def _slice_count(self) -> Column:
-        digest = F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in self.key))
+        digest = self._digest()
         entries = ", ".join(f"{key}L, {count}L" for key, count in self.slices.items())
         # A map is searched from end to end, so a hashed test keeps ordinary keys away from it.
         is_hot = digest.isin(list(self.slices))

@@ -5,11 +5,13 @@ key with a billion copies costs no more than a billion keys.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import HotKeys
+
 
 def project_rename(rows: DataFrame, columns: Mapping[str, str | Column]) -> DataFrame:
     """Keep only ``columns``, each filled from a source column or an expression."""
@@ -36,6 +38,30 @@ def screen(rows: DataFrame, keys: Sequence[str], flag: str = "conflicting") -> D
     return extremes.select(*keys, "least.*", (F.col("least") != F.col("most")).alias(flag))
 
 
+def screen_together(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """``screen`` several daily tables in one shuffle, which leaves a key's dates side by side.
+
+    Per ``key`` and ``snap_dt``, the structs ``least`` and ``most`` hold each table's extreme rows
+    under its name, or null where it has none. Only hot keys are reduced before the shuffle.
+    """
+    key_day = [key, "snap_dt"]
+
+    def extremes(rows: DataFrame) -> DataFrame:
+        least = F.struct(*(F.min(name).alias(name) for name in tables))
+        most = F.struct(*(F.max(name).alias(name) for name in tables))
+        return rows.groupBy(key_day).agg(least.alias("least"), most.alias("most"))
+
+    def extreme_rows(rows: DataFrame) -> DataFrame:
+        return extremes(rows).select(*key_day, F.inline(F.array("least", "most")))
+
+    parts = (
+        rows.select(*key_day, F.struct(*rows.drop(*key_day).columns).alias(name))
+        for name, rows in tables.items()
+    )
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return extremes(HotKeys.find(rows, [key]).condense(rows, extreme_rows).repartition(key))
+
+
 def accepted_snapshots(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` and ``snap_dt``, without null keys and keys whose rows conflict."""
     screened = screen(rows.where(F.col(key).isNotNull()), [key, "snap_dt"])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import OPEN_END, parse_date
 from starloom.functions.link_types import LinkType
 from starloom.operators.scd2 import scd2_delta, scd2_track_validity
-from starloom.operators.skew import join_small, never_broadcast, row_bytes
-from starloom.operators.snapshots import project_rename, screen
+from starloom.operators.skew import join_small, row_bytes
+from starloom.operators.snapshots import project_rename, screen, screen_together
 from starloom.operators.validity import filter_relation_type, is_valid_on
 from starloom.plans.accounts import party_links
 from starloom.scratch import measure
@@ -80,7 +80,9 @@ class Dimension:
 
     def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
         """One row per key, null too, and date, with a ``reason`` to reject it unless loadable."""
-        return self._with_reason(self._own_rows(sources, dates), CONFLICTING_ROWS)
+        rows = self._own_rows(sources, dates)
+        screened = screen(rows, [self.key, "snap_dt"], CONFLICTING_ROWS)
+        return self._with_reason(screened, CONFLICTING_ROWS)
 
     def keys_touched(self, sources: Sources, which_rows: Column) -> DataFrame:
         """The keys and dates whose candidate draws on a snapshot row that meets the condition."""
@@ -95,14 +97,10 @@ class Dimension:
 
     def _own_rows(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
         values = {name: c if isinstance(c, str) else c() for name, c in self.columns.items()}
-        rows = sources.snapshots(self.source, dates)
-        return self._screened(rows, self.source_key, values, CONFLICTING_ROWS)
+        return self._keyed(sources.snapshots(self.source, dates), self.source_key, values)
 
-    def _screened(
-        self, rows: DataFrame, key: str, values: Mapping[str, str | Column], flag: str
-    ) -> DataFrame:
-        renamed = project_rename(rows, {self.key: key, "snap_dt": "snap_dt", **values})
-        return screen(renamed, [self.key, "snap_dt"], flag)
+    def _keyed(self, rows: DataFrame, key: str, values: Mapping[str, str | Column]) -> DataFrame:
+        return project_rename(rows, {self.key: key, "snap_dt": "snap_dt", **values})
 
     def _with_reason(self, screened: DataFrame, *flags: str) -> DataFrame:
         no_key = F.when(F.col(self.key).isNull(), NULL_KEY)
@@ -127,21 +125,30 @@ class CustomerDimension(Dimension):
     def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
         """A customer has one joined row exactly when its rows, names and units each agree.
 
-        The three are screened apart and joined one to one, so repeated rows never multiply.
+        The three are screened side by side and not joined, so repeated rows never multiply.
         """
-        unit_day, customer_day = ["obj_ip_id", "snap_dt"], [self.key, "snap_dt"]
+        unit_day = ["obj_ip_id", "snap_dt"]
         units = sources.snapshots("ou", dates).select("ou_id", "snap_dt", self.unit_column)
         links = party_links(sources, dates, self.unit_link)
         size = measure(units, F.sum(row_bytes(*units.columns))) or 0
         units = units.toDF(*unit_day, "unit").distinct()
         linked = join_small(links, units, unit_day, "left", size=size)
-        placed = self._screened(linked, "sbj_ip_id", {"prim_ou_code": "unit"}, CONFLICTING_UNITS)
-        named = self._screened(
-            sources.snapshots("ip", dates), "ip_id", {"cst_nm": "ip_nm"}, CONFLICTING_NAMES
-        )
-        parties = named.join(never_broadcast(placed), customer_day, "left")
-        customers = self._own_rows(sources, dates).join(parties, customer_day, "left")
-        return self._with_reason(customers, CONFLICTING_ROWS, CONFLICTING_NAMES, CONFLICTING_UNITS)
+        placed = self._keyed(linked, "sbj_ip_id", {"prim_ou_code": "unit"})
+        named = self._keyed(sources.snapshots("ip", dates), "ip_id", {"cst_nm": "ip_nm"})
+        tables = {
+            CONFLICTING_ROWS: self._own_rows(sources, dates),
+            CONFLICTING_NAMES: named.dropna(subset=[self.key]),
+            CONFLICTING_UNITS: placed.dropna(subset=[self.key]),
+        }
+        own, name, unit = (F.col("least")[flag] for flag in tables)
+        differs = {flag: F.col("least")[flag] != F.col("most")[flag] for flag in tables}
+        differs[CONFLICTING_UNITS] &= name.isNotNull()
+        values = {column: own[column] for column in self.columns} | {
+            "cst_nm": name["cst_nm"],
+            "prim_ou_code": F.when(name.isNotNull(), unit["prim_ou_code"]),
+        }
+        customers = screen_together(tables, self.key).where(own.isNotNull())
+        return self._with_reason(self._keyed(customers, self.key, values | differs), *tables)
 
     def keys_touched(self, sources: Sources, which_rows: Column) -> DataFrame:
         """A row of a party touches its customer, and a row of a unit all who are linked to it."""

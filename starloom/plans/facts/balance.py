@@ -18,6 +18,7 @@ from starloom.errors import BackdatedLoad, DimensionsNotReady
 from starloom.functions.amounts import cast_measure
 from starloom.functions.dates import date_key, in_steps
 from starloom.functions.link_types import LinkType
+from starloom.operators.day_sets import DAYS, DaySets
 from starloom.operators.joins import (
     as_of_sides,
     bridge_sides,
@@ -33,10 +34,11 @@ from starloom.operators.skew import (
     is_small,
     join_skewed,
     join_small,
+    never_broadcast,
 )
-from starloom.operators.snapshots import project_rename
-from starloom.operators.validity import valid_on_dates
-from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, account_links, main_links
+from starloom.operators.snapshots import project_rename, union_all
+from starloom.operators.validity import filter_relation_type, valid_on_dates
+from starloom.plans.accounts import ACCOUNT_DAY, ACCOUNT_LINK_ENDS, main_links
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, account_numbers
 from starloom.plans.dimensions.loader import catch_up, dimension_table, ending_from
 from starloom.plans.dimensions.progress import checked_through, loaded_through
@@ -86,6 +88,7 @@ class FactSources:
     dates: Sequence[date]
     balances: DataFrame
     accounts: DataFrame
+    customers: DataFrame
     account_versions: DataFrame
     to_products: DataFrame
     to_parties: DataFrame
@@ -94,18 +97,34 @@ class FactSources:
     @classmethod
     def of(cls, sources: Sources, dates: Sequence[date]) -> Self:
         """Check the tables, and find the hot keys of all their joins in one pass."""
+        days, ends = DaySets(dates), ACCOUNT_LINK_ENDS
+
+        def links(*types: LinkType) -> DataFrame:
+            return days.of_periods(filter_relation_type(sources.table("arx_rltnp"), *types))
+
         balances = sources.snapshots("ar_tvr_smy", dates).select(*ACCOUNT_DAY, "ccy_id", *AMOUNTS)
         accounts = account_numbers(sources.snapshots("ar", dates))
+        customers = _coded(sources, dates, CUSTOMER, "unq_id_in_src_stm")
         versions = sources.table(ACCOUNT_DIMENSION)
-        to_products = account_links(sources, dates, LinkType.MAIN_PRODUCT)
-        to_parties = account_links(sources, dates, LinkType.HOLDER, LinkType.BOOKING_UNIT)
+        to_products = links(LinkType.MAIN_PRODUCT)
+        to_parties = links(LinkType.HOLDER, LinkType.BOOKING_UNIT)
         hot = find_hot_keys(
-            numbers=as_of_sides(accounts, versions, ["ac_nbr"], dates),
-            products=bridge_sides(accounts, to_products, ACCOUNT_LINK_ENDS),
-            parties=multi_role_sides(accounts, to_parties, ACCOUNT_LINK_ENDS),
-            balances=[balances.select(ACCOUNT_DAY)],
+            numbers=as_of_sides(accounts, versions, ["ac_nbr"], dates, days),
+            products=bridge_sides(accounts, to_products, ends, days),
+            parties=multi_role_sides(accounts, to_parties, ends, days)[1:],
+            customers=[customers.select("code")],
+            balances=[balances.select("ar_id")],
         )
-        return cls(sources, dates, balances, accounts, versions, to_products, to_parties, hot)
+        # Both kinds of link start from the same accounts, which are measured once.
+        hot["parties"].insert(0, hot["products"][0])
+        tables = balances, accounts, customers, versions, to_products, to_parties
+        return cls(sources, dates, *tables, hot)
+
+
+def _coded(sources: Sources, dates: Sequence[date], dimension: Dimension, code: str) -> DataFrame:
+    """Each entity of the day as ``obj_id``, with the ``code`` by which its versions are found."""
+    columns = {"obj_id": dimension.source_key, "code": code, "snap_dt": "snap_dt"}
+    return project_rename(sources.snapshots(dimension.source, dates), columns)
 
 
 def fact_account_balance(
@@ -113,32 +132,36 @@ def fact_account_balance(
 ) -> DataFrame:
     """The fact rows of the given dates. A failed lookup gives a null key; orphans are dropped.
 
-    Four of the keys depend on the account alone and are resolved per account first, so the
-    balances, by far the largest input, are shuffled once.
+    Four of the keys depend on the account alone. They are resolved first, once for all the dates on
+    which they stay the same, so the balances, by far the largest input, are shuffled once.
     """
-    dates, hot, ends = given.dates, given.hot, ACCOUNT_LINK_ENDS
-
-    def coded(dimension: Dimension, code: str, source_code: str) -> tuple[DataFrame, DataFrame]:
-        """Each entity of the day as ``obj_id``, and the versions, both with their code."""
-        columns = {"obj_id": dimension.source_key, "code": source_code, "snap_dt": "snap_dt"}
-        versions = dimensions[dimension].withColumnRenamed(code, "code")
-        return (
-            project_rename(given.origin.snapshots(dimension.source, dates), columns),
-            versions.select("code", dimension.surrogate_key, "eff_dt", "end_dt"),
-        )
+    dates, hot, ends, days = given.dates, given.hot, ACCOUNT_LINK_ENDS, DaySets(given.dates)
 
-    def keys_of_few(entities: DataFrame, versions: DataFrame) -> DataFrame:
-        """Products and units do not grow with the bank, so no key of theirs can fill a task."""
-        valid = valid_on_dates(versions, dates)
-        return entities.join(valid, ["code", "snap_dt"], "left").drop("code")
+    def versions(dimension: Dimension, code: str) -> DataFrame:
+        coded = dimensions[dimension].withColumnRenamed(code, "code")
+        return coded.select("code", dimension.surrogate_key, "eff_dt", "end_dt")
 
-    products = keys_of_few(*coded(PRODUCT, "pd_code", "unq_id_in_src_stm"))
-    units = keys_of_few(*coded(ORG_UNIT, "ou_code", "ou_code"))
-    customers = join_as_of(*coded(CUSTOMER, "cst_code", "unq_id_in_src_stm"), ["code"], dates)
-    parties = [customers.drop("code"), units]
-    keys = join_as_of(given.accounts, given.account_versions, ["ac_nbr"], dates, hot["numbers"])
-    keys = join_bridge(keys.drop("ac_nbr"), given.to_products, products, ends, hot["products"])
-    keys = join_multi_role(keys, given.to_parties, parties, ends, hot["parties"])
+    def keyed(entities: DataFrame, known: DataFrame, *sides: HotKeys) -> DataFrame:
+        """Each entity with the surrogate keys of the ``known`` versions that have its code."""
+        entities = days.of_snapshots(entities, sides[0])
+        return join_as_of(entities, known, ["code"], dates, sides, days).drop("code")
+
+    def keys_of_few(dimension: Dimension, code: str, source_code: str) -> DataFrame:
+        """Products and units do not grow with the bank, so no key of theirs can fill a task."""
+        entities = _coded(given.origin, dates, dimension, source_code)
+        none = HotKeys(entities.select("code").schema)
+        return keyed(entities, versions(dimension, code), none, none)
+
+    products = keys_of_few(PRODUCT, "pd_code", "unq_id_in_src_stm")
+    units = keys_of_few(ORG_UNIT, "ou_code", "ou_code")
+    known = versions(CUSTOMER, "cst_code")
+    _, codes = as_of_sides(given.customers, known, ["code"], dates, days)
+    customers = keyed(given.customers, known, *hot["customers"], *HotKeys.find_each(codes))
+    accounts = days.of_snapshots(given.accounts, hot["numbers"][0])
+    keys = join_as_of(accounts, given.account_versions, ["ac_nbr"], dates, hot["numbers"], days)
+    keys = keys.drop("ac_nbr")
+    keys = join_bridge(keys, given.to_products, products, ends, hot["products"], days)
+    keys = join_multi_role(keys, given.to_parties, [customers, units], ends, hot["parties"], days)
 
     currency_day = ["ccy_id", "snap_dt"]
     currencies = valid_on_dates(dimensions[CURRENCY], dates).select(*currency_day, "ccy_dim_id")
@@ -147,7 +170,9 @@ def fact_account_balance(
     (pooled,), (repeated, many_products), (_, many_parties, _) = (
         hot[join] for join in ("balances", "products", "parties")
     )
-    rows = pooled.join_crowded(priced, keys, repeated | many_products | many_parties, "inner")
+    crowded = repeated | many_products | many_parties
+    rows = pooled.join_crowded(priced, never_broadcast(keys), crowded, "inner")
+    rows = rows.where(F.col(DAYS).bitwiseAND(days.of_date()) != 0)
     return rows.withColumns(fact_columns()).select(
         F.col("ac_ar_dim_id").alias("acg_ar_dim_id"),
         *("cst_dim_id", "ccy_dim_id", "pd_dim_id", "ou_dim_id", *AMOUNTS, REPORT_DATE),
@@ -180,7 +205,8 @@ def missed_dates(warehouse: Warehouse, sources: Sources) -> list[date]:
 def fact_rows(warehouse: Warehouse, sources: Sources, dates: Sequence[date]) -> DataFrame:
     """The fact rows of some dates by the stored dimensions; refused while one is behind."""
     dimensions = _stored_dimensions(warehouse, sources, dates)
-    return fact_account_balance(FactSources.of(sources, dates), dimensions)
+    steps = (FactSources.of(sources, step) for step in in_steps(set(dates)))
+    return union_all(fact_account_balance(step, dimensions) for step in steps)
 
 
 def _stored_dimensions(
