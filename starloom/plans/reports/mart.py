@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key_of
+from starloom.operators.skew import HotKeys
 from starloom.plans.dimensions.specs import CURRENCY, CUSTOMER, ORG_UNIT, PRODUCT
 from starloom.plans.facts.balance import AMOUNTS, fact_table, load_star, with_versions
-from starloom.scratch import Scratch
 from starloom.sources.catalog import ParquetSources
 from starloom.sources.sinks import REPORT_DATE, replace_report_dates, report_dates
 from starloom.sources.table import Table
@@ -27,7 +27,12 @@ _DESCRIPTIONS = {
     PRODUCT: ["pd_code"],
     ORG_UNIT: ["ou_code"],
 }
+_CELL = (REPORT_DATE, "side", "cst_tp", "cst_lc_st_tp", "ou_code", "pd_code", "ccy_code")
 _SUMS = ("fact_rows", "deposit_lcy", "debt_lcy", "balance_fcy")
+_SUMS_TYPE = (
+    "struct<fact_rows: bigint, deposit_lcy: decimal(38,0), debt_lcy: decimal(38,0), "
+    "balance_fcy: decimal(38,0)>"
+)
 
 
 def mart_table(warehouse: Warehouse) -> Table:
@@ -38,37 +43,62 @@ def mart_table(warehouse: Warehouse) -> Table:
 def refresh_mart(warehouse: Warehouse, dates: Sequence[date]) -> Table:
     """Replace these dates of the mart, describing each fact row as its versions did then.
 
-    The fact repeats a balance for each link, so ``side`` keeps holders and units apart. Fact rows
-    are summed per combination of keys before any join, which takes the skew out of pooled accounts.
+    The fact repeats a balance for each link, so ``side`` keeps holders and units apart. The rows of
+    pooled accounts are summed per combination of keys before any join, which takes their skew out.
     """
-    fact, local = fact_table(warehouse).read(map(date_key_of, dates)), F.col("cls_bal_lcy")
-    positions = fact.groupBy(fact.drop(*AMOUNTS).columns).agg(
-        F.count("*").alias("fact_rows"),
-        _whole_total(F.when(local > 0, local)).alias("deposit_lcy"),
-        (-_whole_total(F.when(local < 0, local))).alias("debt_lcy"),
-        _whole_total(F.col("cls_bal_fcy")).alias("balance_fcy"),
+    fact = fact_table(warehouse).read(map(date_key_of, dates))
+    keys = fact.drop(*AMOUNTS).columns
+    positions = HotKeys.find(fact, ["acg_ar_dim_id"]).condense(
+        fact.withColumn("sums", F.lit(None).cast(_SUMS_TYPE)),
+        lambda pooled: pooled.groupBy(keys).agg(_total(_own_sums())),
     )
     of_customer, of_unit = F.col("cst_dim_id").isNotNull(), F.col("ou_dim_id").isNotNull()
     sided = {
         "side": F.when(of_customer, "customer").when(of_unit, "unit").otherwise("none"),
         "ou_code": F.when(of_customer, F.col("prim_ou_code")).otherwise(F.col("ou_code")),
     }
-    with Scratch(warehouse.spark) as scratch:
-        rows = (
-            with_versions(warehouse, scratch.keep(positions), _DESCRIPTIONS)
-            .withColumns(sided)
-            .groupBy(REPORT_DATE, *sided, "cst_tp", "cst_lc_st_tp", "pd_code", "ccy_code")
-            .agg(
-                *(F.sum(name).alias(name) for name in _SUMS),
-                F.count_distinct("acg_ar_dim_id").alias("accounts"),
-                F.count_distinct("cst_dim_id").alias("customers"),
-            )
+    described = with_versions(warehouse, positions, _DESCRIPTIONS).withColumns(sided)
+    return replace_report_dates(mart_table(warehouse), _cells(described), dates)
+
+
+def _cells(positions: DataFrame) -> DataFrame:
+    """The sums and distinct counts of each cell, for which the positions are shuffled once.
+
+    Two distinct counts in one aggregate would shuffle every position three times over.
+    """
+
+    def member(account: Column, customer: Column, sums: Column) -> Column:
+        return F.struct(account.alias("account"), customer.alias("customer"), sums.alias("sums"))
+
+    nothing, customer = F.lit(None), F.col("cst_dim_id")
+    account = member(F.col("acg_ar_dim_id"), nothing, F.coalesce("sums", _own_sums()))
+    both = F.array(account, member(nothing, customer, nothing))
+    members = F.inline(F.when(customer.isNull(), F.array(account)).otherwise(both))
+    return (
+        positions.repartition(*_CELL)
+        .select(*_CELL, members)
+        .groupBy(*_CELL, "account", "customer")
+        .agg(_total(F.col("sums")))
+        .groupBy(*_CELL)
+        .agg(
+            _total(F.col("sums")),
+            F.count("account").alias("accounts"),
+            F.count("customer").alias("customers"),
         )
-        return replace_report_dates(mart_table(warehouse), rows, dates)
+        .select(*_CELL, "sums.*", "accounts", "customers")
+    )
+
+
+def _own_sums() -> Column:
+    """What a single fact row adds to its cell."""
+    local = F.col("cls_bal_lcy")
+    debt = F.when(local < 0, -local.cast("decimal(20,0)"))
+    return F.struct(F.lit(1), F.when(local > 0, local), debt, "cls_bal_fcy").cast(_SUMS_TYPE)
 
 
-def _whole_total(amount: Column) -> Column:
-    return F.coalesce(F.sum(amount.cast("decimal(28,0)")), F.lit(0))
+def _total(sums: Column) -> Column:
+    totals = (F.coalesce(F.sum(sums[name]), F.lit(0)).alias(name) for name in _SUMS)
+    return F.struct(*totals).alias("sums")
 
 
 def star_balance_mart(
