@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.scratch import measure
+from starloom.scratch import Scratch, measure
 
 # A key with no more rows than this is never spread over several tasks.
 ROWS_PER_SLICE_SETTING = "spark.starloom.skew.rowsPerSlice"
@@ -29,6 +29,8 @@ _SAMPLED_ROWS_PER_SLICE = 100
 # A slice need not be smaller than this part of the rows that an average task joins anyway.
 _SLICES_PER_TASK = 8
 _BYTES_PER_BROADCAST_HASH = 32
+# A sieve has at most 2**19 words of 64 bits, which can always be broadcast.
+_SIEVE_WORD_BITS = 19
 _SALT = "_salt"
 _RIGHT_SALT = "_right_salt"
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -244,6 +246,20 @@ class FewKeys:
         return rows.join(self.hashes, F.xxhash64(*self.on) == F.col("_wanted"), how)
 
 
+def sieve(keys: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """A filter that needs no shuffle and keeps all rows with one of ``keys``, and some others.
+
+    Unlike ``FewKeys`` it works for any number of keys, since it broadcasts one bit for each of a
+    fixed number of hash buckets. The more keys there are, the more other rows pass.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(digest, 64 - _SIEVE_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
+    marks = scratch.keep(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks")))
+    marked = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(bit) != 0)
+    return lambda rows: rows.join(F.broadcast(marks), marked, "left_semi")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join shuffle ``rows``, however small Spark takes them to be.
 

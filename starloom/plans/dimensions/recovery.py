@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END, arrived_late, is_on_dates
 from starloom.operators.scd2 import scd2_apply
+from starloom.operators.skew import sieve
 from starloom.operators.snapshots import union_all
 from starloom.plans.dimensions.account_versions import ACCOUNT_DIMENSION, stored_account_dimension
 from starloom.plans.dimensions.loader import (
@@ -132,7 +133,8 @@ def _replay(
         standing = replaced.where(F.col("eff_dt") < since).withColumn("end_dt", F.lit(OPEN_END))
 
         dates = [day for day in sources.dates(dimension.source) if since <= day <= latest]
-        candidates = dimension.candidates(sources, dates).join(late_keys, key, "left_semi")
+        candidates = dimension.candidates(sources, dates, sieve(late_keys.select(key), scratch))
+        candidates = candidates.join(late_keys, key, "left_semi")
         delta, last_key = number_delta(dimension, dimension.delta(candidates, standing), table)
         delta, last_key = scratch.keep_measured(_inherit_keys(dimension, delta, replaced), last_key)
 

@@ -32,6 +32,12 @@ CUSTOMER_PROFILE = {
 }
 CUSTOMER_VALUES = ("cst_code", "cst_nm", "cst_tp", "cst_lc_st_tp", "prim_ou_code")
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_keys(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
@@ -78,9 +84,14 @@ class Dimension:
         held = {name: set(sources.dates(name)) for name in self.lookups} if dates else {}
         return {day: [name for name in held if day not in held[name]] for day in dates}
 
-    def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
-        """One row per key, null too, and date, with a ``reason`` to reject it unless loadable."""
-        rows = self._own_rows(sources, dates)
+    def candidates(
+        self, sources: Sources, dates: Sequence[date], narrow: KeyFilter = _all_keys
+    ) -> DataFrame:
+        """One row per key, null too, and date, with a ``reason`` to reject it unless loadable.
+
+        ``narrow`` leaves out the rows of keys that are not wanted, before any are shuffled.
+        """
+        rows = narrow(self._own_rows(sources, dates))
         screened = screen(rows, [self.key, "snap_dt"], CONFLICTING_ROWS)
         return self._with_reason(screened, CONFLICTING_ROWS)
 
@@ -122,7 +133,9 @@ class CustomerDimension(Dimension):
     def lookups(self) -> Mapping[str, str]:
         return {"ip": "cst_nm", "ou": "prim_ou_code"}
 
-    def candidates(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
+    def candidates(
+        self, sources: Sources, dates: Sequence[date], narrow: KeyFilter = _all_keys
+    ) -> DataFrame:
         """A customer has one joined row exactly when its rows, names and units each agree.
 
         The three are screened side by side and not joined, so repeated rows never multiply.
@@ -140,6 +153,7 @@ class CustomerDimension(Dimension):
             CONFLICTING_NAMES: named.dropna(subset=[self.key]),
             CONFLICTING_UNITS: placed.dropna(subset=[self.key]),
         }
+        tables = {flag: narrow(rows) for flag, rows in tables.items()}
         own, name, unit = (F.col("least")[flag] for flag in tables)
         differs = {flag: F.col("least")[flag] != F.col("most")[flag] for flag in tables}
         differs[CONFLICTING_UNITS] &= name.isNotNull()

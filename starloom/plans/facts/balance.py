@@ -301,6 +301,11 @@ def with_versions(
         d.surrogate_key: dimension_table(warehouse, d).read().select(d.surrogate_key, *columns)
         for d, columns in wanted.items()
     }
+    return with_lookups(rows, lookups)
+
+
+def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the columns of given versions, each table under the name of its surrogate key."""
     keyed, sizes = rows, broadcast_sizes(*lookups.values())
     for (key, versions), size in zip(lookups.items(), sizes, strict=True):
         if key != CUSTOMER.surrogate_key or is_small(versions, size):
