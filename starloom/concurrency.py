@@ -41,12 +41,18 @@ def run_together(
 @contextmanager
 def meanwhile(spark: SparkSession, work: Callable[[], Item]) -> Iterator[Future[Item]]:
     """Do ``work`` alongside the block, which ends only when the work has, and fails if it does."""
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        outcome = pool.submit(_as_caller(spark, work))
+    with in_advance(spark, work) as outcome:
         yield outcome
         outcome.result()
 
 
+@contextmanager
+def in_advance(spark: SparkSession, work: Callable[[], Item]) -> Iterator[Future[Item]]:
+    """``meanwhile`` for work that may not be needed: only asking for its result can fail."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(_as_caller(spark, work))
+
+
 def _as_caller(spark: SparkSession, work: Callable) -> Callable:
     """``work`` for one other thread, with this thread's Spark properties and context variables."""
     return partial(copy_context().run, inheritable_thread_target(spark)(work))

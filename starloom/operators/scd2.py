@@ -4,14 +4,19 @@ A version is valid from ``eff_dt`` up to but excluding ``end_dt``. The operators
 with at most one row per key and ``snap_dt``, for one date or for many; many dates at once give
 the same versions as one date after the other. A window over a key therefore holds at most one row
 per load date, however often the source repeats that key.
+
+A caller whose rows are all of one date, and whose keys are distinct and not null in the baseline
+too, can name that ``day``. There is then nothing to put in order, so no window is needed.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import OPEN_END
+from starloom.operators.skew import is_small
 from starloom.operators.validity import stamp_validity, touches
 
 # The values of ``rec_ind`` in a delta: a key seen for the first time, and a changed one.
@@ -44,7 +49,11 @@ def filter_changed(pairs: DataFrame, tracked: Sequence[str]) -> DataFrame:
 
 
 def scd2_delta(
-    snapshots: DataFrame, baseline: DataFrame | None, key: str, tracked: Sequence[str]
+    snapshots: DataFrame,
+    baseline: DataFrame | None,
+    key: str,
+    tracked: Sequence[str],
+    day: date | None = None,
 ) -> DataFrame:
     """The snapshot rows that open a version, valid from their date and flagged in ``rec_ind``.
 
@@ -52,21 +61,40 @@ def scd2_delta(
     Unchanged keys and keys that have left the source give no row.
     """
     stamped = stamp_validity(snapshots, F.col("snap_dt")).drop("snap_dt")
+    if day is None or baseline is None:
+        pairs = _along_timeline(stamped, baseline, key, tracked)
+    else:
+        current = baseline.select(key, F.struct(*tracked).alias("previous"))
+        pairs = stamped.join(current, key, "left")
+    flag = flag_insert_update(F.col("previous")).alias("rec_ind")
+    return filter_changed(pairs, tracked).select(*stamped.columns, flag)
+
+
+def _along_timeline(
+    stamped: DataFrame, baseline: DataFrame | None, key: str, tracked: Sequence[str]
+) -> DataFrame:
     timeline = stamped.withColumn("incoming", F.lit(True))
     if baseline is not None:
         compared = dict.fromkeys([key, *tracked, "eff_dt"])
         stored = baseline.select(*compared, F.lit(False).alias("incoming"))
         timeline = timeline.unionByName(stored, allowMissingColumns=True)
-    pairs = with_previous(timeline, key, tracked, ["eff_dt", "incoming"]).where("incoming")
-    flag = flag_insert_update(F.col("previous")).alias("rec_ind")
-    return filter_changed(pairs, tracked).select(*stamped.columns, flag)
+    return with_previous(timeline, key, tracked, ["eff_dt", "incoming"]).where("incoming")
 
 
 def scd2_track_validity(
-    snapshots: DataFrame, baseline: DataFrame | None, key: str, tracked: Sequence[str]
+    snapshots: DataFrame,
+    baseline: DataFrame | None,
+    key: str,
+    tracked: Sequence[str],
+    day: date | None = None,
 ) -> DataFrame:
     """``scd2_delta`` with the validity dates tracked too: each new date versions every key."""
-    return scd2_delta(snapshots, baseline, key, [*tracked, "eff_dt", "end_dt"])
+    if day is not None and baseline is not None:
+        # A version of another day differs whatever its values are, so they are not even read.
+        of_day = F.col("eff_dt").eqNullSafe(day)
+        earlier = baseline.where(~of_day).select(key, "eff_dt", "end_dt")
+        baseline = baseline.where(of_day).unionByName(earlier, allowMissingColumns=True)
+    return scd2_delta(snapshots, baseline, key, [*tracked, "eff_dt", "end_dt"], day)
 
 
 def join_semi_updated(dimension: DataFrame, delta: DataFrame, key: str) -> DataFrame:
@@ -83,10 +111,24 @@ def close_at(versions: DataFrame, day: Column) -> DataFrame:
     return versions.withColumns({"hit": hit, "end_dt": F.when(hit, day).otherwise(F.col("end_dt"))})
 
 
-def scd2_close(dimension: DataFrame, delta: DataFrame, key: str) -> DataFrame:
-    """End the current version of every key that ``delta`` updates, on the day it first does."""
+def scd2_close(
+    dimension: DataFrame,
+    delta: DataFrame,
+    key: str,
+    day: date | None = None,
+    size: int | None = None,
+) -> DataFrame:
+    """End the current version of every key that ``delta`` updates, on the day it first does.
+
+    If the ``size`` of the updated keys is known and small, the dimension is not shuffled.
+    """
     updates = delta.where(F.col("rec_ind") == UPDATE)
-    closings = updates.groupBy(key).agg(F.min("eff_dt").alias("close_dt"))
+    if day is None:
+        closings = updates.groupBy(key).agg(F.min("eff_dt").alias("close_dt"))
+    else:
+        closings = updates.select(key, F.lit(day).alias("close_dt"))
+    if size is not None and is_small(closings, size):
+        closings = F.broadcast(closings)
     closed = close_at(dimension.join(closings, key, "left"), F.col("close_dt"))
     return closed.select(dimension.columns)
 
@@ -97,10 +139,16 @@ def chain_versions(versions: DataFrame, key: str) -> DataFrame:
     return versions.withColumn("end_dt", F.coalesce(successor, F.lit(OPEN_END)))
 
 
-def scd2_apply(dimension: DataFrame, delta: DataFrame, key: str) -> DataFrame:
+def scd2_apply(
+    dimension: DataFrame,
+    delta: DataFrame,
+    key: str,
+    day: date | None = None,
+    size: int | None = None,
+) -> DataFrame:
     """The dimension after a delta: replaced versions closed and all new ones added."""
-    added = chain_versions(delta, key).select(dimension.columns)
-    return scd2_close(dimension, delta, key).unionByName(added)
+    added = (chain_versions(delta, key) if day is None else delta).select(dimension.columns)
+    return scd2_close(dimension, delta, key, day, size).unionByName(added)
 
 
 def scd2_history(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

@@ -1,19 +1,23 @@
-"""One day's loads from a single entry point: the dimensions side by side, and then the fact.
+"""One day's loads from a single entry point: the dimensions side by side, the fact after its own.
 
 A run that is started again reads the run log and leaves out the jobs that have succeeded, unless
 their extract has arrived only since. Repeating any other job is safe, however far it had got.
 """
 
 import logging
+import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import as_they_finish
+from starloom.concurrency import as_they_finish, in_advance, meanwhile
 from starloom.errors import UnknownJob
 from starloom.functions.dates import date_key_of
 from starloom.functions.run_status import (
@@ -34,8 +38,9 @@ from starloom.plans.dimensions.specs import DIMENSION_JOBS, Dimension
 from starloom.plans.facts.balance import (
     FACT_DIMENSIONS,
     FACT_JOB,
+    FactSources,
     fact_table,
-    load_fact,
+    load_prepared,
     withheld_dates,
 )
 from starloom.plans.runlog.log import apply_observations, log_table
@@ -47,6 +52,9 @@ logger = logging.getLogger(__name__)
 
 DAILY_JOBS = (*DIMENSION_JOBS, FACT_JOB)
 
+# The fact and the last dimensions log to the same day, and take turns rather than start over.
+_LOG_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -102,12 +110,9 @@ def run_day(
         due.append(FACT_JOB)
     if set(needed) & set(due):
         doubt_loaded_dates(warehouse, day + timedelta(days=1) if FACT_JOB in due else day)
-    statuses |= _run_logged(warehouse, sources, day, [name for name in due if name != FACT_JOB])
-
-    ready = all(statuses[name] == SUCCEEDED for name in needed)
-    if FACT_JOB in due and ready and not stop_before_fact:
-        statuses |= _run_logged(warehouse, sources, day, [FACT_JOB])
-    report = RunReport(statuses)
+    if stop_before_fact:
+        due = [name for name in due if name != FACT_JOB]
+    report = RunReport(statuses | _run_due(warehouse, sources, day, due))
     logger.info("the run for %s has %s", day, "finished" if report.finished else "jobs left")
     return report
 
@@ -165,33 +170,58 @@ class _Run:
             F.lit(_now()).cast("timestamp_ntz").alias("seen_ts"),
         )
         status = F.get(F.lit(list(statuses.values())), "seq")
-        apply_observations(self.warehouse, observations.withColumn("status", status), [self.day])
+        observations = observations.withColumn("status", status)
+        with _LOG_LOCK:
+            apply_observations(self.warehouse, observations, [self.day])
 
 
-def _run_logged(
-    warehouse: Warehouse, sources: Sources, day: date, job_names: Collection[str]
+def _run_due(
+    warehouse: Warehouse, sources: Sources, day: date, due: Collection[str]
 ) -> dict[str, str]:
-    """Log the jobs as started, run them side by side and log how each one ends."""
-    if not job_names:
-        return {}
+    """Run the dimensions, and the fact as soon as those of them that it reads have succeeded."""
 
-    def load(name: str) -> None:
-        if name == FACT_JOB:
-            load_fact(warehouse, sources, day)
-        elif _lookup_came_since(warehouse, sources, day, DIMENSION_JOBS[name]):
+    def load_dimension(name: str) -> None:
+        if _lookup_came_since(warehouse, sources, day, DIMENSION_JOBS[name]):
             load_skipped_dates(warehouse, DIMENSION_JOBS[name], sources, since=day)
         else:
             load_date(warehouse, DIMENSION_JOBS[name], sources, day)
 
-    run, outcomes = _Run(warehouse, day), {}
+    def run_fact() -> dict[str, str]:
+        (outcome,) = _run_logged(
+            warehouse, day, [FACT_JOB], lambda _: load_prepared(warehouse, prepared.result())
+        )
+        return outcome
+
+    dimensions = [name for name in due if name != FACT_JOB]
+    needed = [name for name in dimensions if DIMENSION_JOBS[name] in FACT_DIMENSIONS]
+    outcomes, fact = {}, None
+    with ExitStack() as alongside:
+        if FACT_JOB in due:
+            prepare = partial(FactSources.of, sources, [day])
+            prepared = alongside.enter_context(in_advance(warehouse.spark, prepare))
+        for ended in chain([{}], _run_logged(warehouse, day, dimensions, load_dimension)):
+            outcomes |= ended
+            ready = all(outcomes.get(name) == SUCCEEDED for name in needed)
+            if FACT_JOB in due and ready and fact is None:
+                fact = alongside.enter_context(meanwhile(warehouse.spark, run_fact))
+    return outcomes | (fact.result() if fact else {})
+
+
+def _run_logged(
+    warehouse: Warehouse, day: date, job_names: Collection[str], load: Callable[[str], object]
+) -> Iterator[dict[str, str]]:
+    """Log the jobs as started, run them side by side, and log and yield how each one ends."""
+    if not job_names:
+        return
+    run = _Run(warehouse, day)
     run.log(LAUNCH, dict.fromkeys(job_names, STARTING))
     for errors in as_they_finish(warehouse.spark, load, job_names):
         for name, error in errors.items():
-            outcomes[name] = FAILED if error else SUCCEEDED
             if error:
                 logger.error("%s failed for %s", name, day, exc_info=error)
-        run.log(POLL, {name: outcomes[name] for name in errors})
-    return outcomes
+        outcomes = {name: FAILED if error else SUCCEEDED for name, error in errors.items()}
+        run.log(POLL, outcomes)
+        yield outcomes
 
 
 def day_summary(warehouse: Warehouse, day: date) -> DataFrame:

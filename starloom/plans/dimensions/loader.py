@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from starloom.concurrency import meanwhile
 from starloom.errors import BackdatedLoad
 from starloom.functions.dates import DEFAULT_LOAD_DATE, OPEN_END, in_steps
-from starloom.operators.scd2 import scd2_apply
+from starloom.operators.scd2 import UPDATE, scd2_apply
 from starloom.operators.skew import join_small, row_bytes
 from starloom.operators.surrogate_keys import surrogate_keys
 from starloom.plans.dimensions.progress import checked_through, loaded_through, progress
-from starloom.plans.dimensions.specs import NULL_KEY, Dimension
+from starloom.plans.dimensions.specs import NULL_KEY, Dimension, loadable
 from starloom.scratch import Scratch
 from starloom.sources.catalog import Sources
 from starloom.sources.erased import respecting_erasure
@@ -73,16 +73,20 @@ class StagedLoad:
     base: Table
     staging: Table
     progress: Mapping[str, Any]
+    only_date: date | None
     rows: int
     last_key: int
+    updated_bytes: int
 
     def publish(self) -> Table:
         """Close and add versions in one change; refused if the dimension changed after staging."""
         properties = {**self.progress, "last_key": self.last_key}
         logger.info("%s: %d new versions", self.dimension.name, self.rows)
         if self.rows:
-            open_versions = self.base.read([OPEN_END])
-            versions = scd2_apply(open_versions, self.staging.read(), self.dimension.key)
+            open_versions, delta = self.base.read([OPEN_END]), self.staging.read()
+            versions = scd2_apply(
+                open_versions, delta, self.dimension.key, self.only_date, self.updated_bytes
+            )
             return self.base.replace_partitions(versions, [OPEN_END], **properties)
         if properties.items() <= self.base.properties.items():
             return self.base
@@ -152,21 +156,34 @@ def _stage(
     # One row with all its looked-up values shows that their extracts are there, at no extra pass.
     filled = reduce(and_, map(F.isnotnull, dimension.lookups.values()), F.lit(True))
     seen_dates = F.collect_set("snap_dt"), F.collect_set(F.when(filled, F.col("snap_dt")))
+    updated = F.when(F.col("rec_ind") == UPDATE, row_bytes(dimension.key))
+    day = min(dates) if len(dates) == 1 else None
+    candidates, baseline = dimension.candidates(sources, dates), base.read([OPEN_END])
+    if day:
+        # Compared where they were screened, the unchanged ones are neither written nor moved again.
+        candidates = dimension.delta_and_refused(candidates, baseline, day)
     with Scratch(warehouse.spark) as scratch:
         candidates, (arrived, complete, refused_bytes) = scratch.keep_measured(
-            dimension.candidates(sources, dates), F.struct(*seen_dates, F.sum(refused))
+            candidates, F.struct(*seen_dates, F.sum(refused))
         )
+        if day and not arrived and not sources.snapshots(dimension.source, dates).isEmpty():
+            arrived = [day]
         awaited = dimension.missing_lookups(sources, set(arrived) - set(complete))
         if not arrived:
             logger.warning("%s has no rows from %s to %s", dimension.source, min(dates), max(dates))
         with meanwhile(warehouse.spark, set_rejects_aside):
-            delta = dimension.delta(candidates, base.read([OPEN_END]))
+            delta = loadable(candidates) if day else dimension.delta(candidates, baseline)
             delta, last_key = number_delta(dimension, delta, base)
-            delta = delta.observe(staged, F.count("*").alias("rows"), last_key.alias("last_key"))
+            delta = delta.observe(
+                staged,
+                F.count("*").alias("rows"),
+                last_key.alias("last_key"),
+                F.coalesce(F.sum(updated), F.lit(0)).alias("updated_bytes"),
+            )
             staging = stage_overwrite(staging_table(warehouse, dimension), delta)
     gained = {day: awaited.get(day, []) for day in arrived}
     reached = progress(base, gained, max(*dates, checked_through(base) or date.min))
-    return StagedLoad(dimension, base, staging, reached, **staged.get)
+    return StagedLoad(dimension, base, staging, reached, day, **staged.get)
 
 
 def number_delta(dimension: Dimension, delta: DataFrame, base: Table) -> tuple[DataFrame, Column]:

@@ -39,6 +39,11 @@ def _all_keys(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def loadable(candidates: DataFrame) -> DataFrame:
+    """The candidates that there is no reason to reject."""
+    return candidates.where(F.col("reason").isNull()).drop("reason")
+
+
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """A versioned dimension that is loaded from the daily snapshots of ``source``.
@@ -102,9 +107,20 @@ class Dimension:
 
     def delta(self, candidates: DataFrame, baseline: DataFrame | None) -> DataFrame:
         """The versions that the loadable candidates open on top of ``baseline``."""
-        accepted = candidates.where(F.col("reason").isNull()).drop("reason")
-        compare = scd2_track_validity if self.dated else scd2_delta
-        return compare(accepted, baseline, self.key, self.tracked)
+        return self._compare(loadable(candidates), baseline, self.key, self.tracked)
+
+    def delta_and_refused(self, candidates: DataFrame, baseline: DataFrame, day: date) -> DataFrame:
+        """The ``delta`` of one date and its refused candidates, in one pass over them.
+
+        No stored version has a ``reason``, so a candidate with one always counts as changed.
+        """
+        baseline = baseline.withColumn("reason", F.lit(None).cast("string"))
+        changed = self._compare(candidates, baseline, self.key, [*self.tracked, "reason"], day)
+        return changed.withColumn("snap_dt", F.lit(day))
+
+    @property
+    def _compare(self) -> Callable[..., DataFrame]:
+        return scd2_track_validity if self.dated else scd2_delta
 
     def _own_rows(self, sources: Sources, dates: Sequence[date]) -> DataFrame:
         values = {name: c if isinstance(c, str) else c() for name, c in self.columns.items()}

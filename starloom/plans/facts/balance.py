@@ -265,6 +265,13 @@ def load_fact(
     return load_fact_dates(warehouse, sources, live_dates(warehouse, sources, first, last))
 
 
+def load_prepared(warehouse: Warehouse, given: FactSources) -> Table:
+    """Replace the fact's rows for the dates of sources that were got ready beforehand."""
+    fact = _loadable_fact(warehouse, given.dates)
+    dimensions = _stored_dimensions(warehouse, given.origin, given.dates)
+    return _store(fact, fact_account_balance(given, dimensions), given.dates)
+
+
 def live_dates(warehouse: Warehouse, sources: Sources, first: date, last: date) -> list[date]:
     """The dates in a range that have balances or fact rows, and are not withheld or closed."""
     fact = fact_table(warehouse)

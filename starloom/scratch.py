@@ -57,10 +57,13 @@ class Scratch:
         own = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and return them as read back."""
+    def keep(self, rows: DataFrame, partition_by: str | None = None, **options: Any) -> DataFrame:
+        """Write ``rows``, with any ``options`` of Spark's writer, and return them as read back.
+
+        ``partition_by`` names their last column, if its values are to be read one at a time.
+        """
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path, partitionBy=partition_by, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_measured(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
